@@ -38,33 +38,19 @@ def cell_columns(side: float) -> list[Column]:
     return [cell_index("x", side).alias("cell_x"), cell_index("y", side).alias("cell_y")]
 
 
-def each_cell(low: ColumnOrName, high: ColumnOrName, side: float | Column) -> Column:
-    """One row per cell that the closed interval from `low` to `high` touches."""
-    return F.explode(F.sequence(cell_index(low, side), cell_index(high, side)))
-
-
 def each_offset(reach: int) -> Column:
     """One row per whole number from `-reach` to `reach`."""
     return F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
 
 
-def bounds_of_points() -> list[Column]:
-    """Aggregates for the box around the points in columns `x` and `y`."""
-    ends = (F.min("x"), F.min("y"), F.max("x"), F.max("y"))
-    return [end.alias(name) for end, name in zip(ends, BOX_COLUMNS)]
-
-
-def squared_length(dx: Column, dy: Column) -> Column:
-    return dx * dx + dy * dy
+def merged_bounds() -> list[Column]:
+    """Aggregates for the box around the boxes in `BOX_COLUMNS`."""
+    return [F.expr(f"{name[-3:]}({name}) AS {name}") for name in BOX_COLUMNS]
 
 
-def squared_distances_to_box(x: ColumnOrName, y: ColumnOrName) -> tuple[Column, Column]:
-    """Squared distance to the nearest and the farthest point of the box in `BOX_COLUMNS`."""
-    x, y = column(x), column(y)
-    x_min, y_min, x_max, y_max = map(F.col, BOX_COLUMNS)
-    zero = F.lit(0.0)
-    nearest = squared_length(
-        F.greatest(x_min - x, x - x_max, zero), F.greatest(y_min - y, y - y_max, zero)
-    )
-    farthest = squared_length(F.greatest(x - x_min, x_max - x), F.greatest(y - y_min, y_max - y))
+def squared_distances_to_box(x: str, y: str) -> tuple[str, str]:
+    """SQL for the squared distance to the nearest and the farthest point of `BOX_COLUMNS`."""
+    gaps = f"greatest(x_min - {x}, {x} - x_max, 0)", f"greatest(y_min - {y}, {y} - y_max, 0)"
+    spans = f"greatest({x} - x_min, x_max - {x})", f"greatest({y} - y_min, y_max - {y})"
+    nearest, farthest = (f"({dx} * {dx} + {dy} * {dy})" for dx, dy in (gaps, spans))
     return nearest, farthest

@@ -15,6 +15,7 @@ from pinmap.functions.columns import ColumnOrName, column
 
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
+BOOLEAN_PATTERN = r"(?i)true|false"
 # MM/dd/yyyy, MM/dd/yyyy hh:mm:ss a, and yyyy-MM-dd HH:mm:ss, with every field at full width.
 DATE_PATTERN = r"[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 INCIDENT_TIME_PATTERN = DATE_PATTERN + r" (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]"
@@ -42,6 +43,23 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(matches_whole(text, DECIMAL_PATTERN), column(text).try_cast("double"))
 
 
+def parse_boolean(text: ColumnOrName) -> Column:
+    """`true` or `false` in any case."""
+    return F.when(matches_whole(text, BOOLEAN_PATTERN), column(text).try_cast("boolean"))
+
+
+def inferred_type(text: ColumnOrName) -> Column:
+    """An aggregate: the narrowest type that all non-empty values fit, or else `string`."""
+    tests = {
+        "integer": parse_integer(text).isNotNull(),
+        "double": matches_whole(text, f"{DECIMAL_PATTERN}|NaN"),
+        "boolean": matches_whole(text, BOOLEAN_PATTERN),
+    }
+    filled = column(text) != ""
+    fitting = (F.when(F.bool_and(F.when(filled, fits)), kind) for kind, fits in tests.items())
+    return F.coalesce(*fitting, F.lit("string"))
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """The midnight that starts a day written as `MM/dd/yyyy`."""
     month, day, year = _numbers(text, (1, 2), (4, 2), (7, 4))

@@ -33,3 +33,9 @@ def tokens(text: ColumnOrName) -> Column:
     trimmed = F.rtrim(whole, F.lit(ASCII_WHITE_SPACE))
     only_spaces = (trimmed == "") & (whole != "")
     return F.when(only_spaces, F.array()).otherwise(F.split(F.lower(trimmed), r"\s"))
+
+
+def prefixed_tokens(text: ColumnOrName, prefix: str) -> Column:
+    """Each non-empty token once, marked so that several texts can share one vocabulary."""
+    distinct = F.array_remove(F.array_distinct(tokens(text)), "")
+    return F.transform(distinct, lambda token: F.concat(F.lit(prefix), token))

@@ -40,12 +40,11 @@ def layer_edges(polygons: DataFrame, key: str) -> DataFrame:
     return explode_edges(spread(polygons.select(key, "rings"), key).where(geometry.has_geometry()))
 
 
-def edge_cells(edges: DataFrame, margin: float = 0.0) -> DataFrame:
-    """Repeat each edge for every cell of width `side` within `margin` of the edge's box."""
+def edge_cells(edges: DataFrame) -> DataFrame:
+    """Repeat each edge for every cell of width `side` that the edge's box touches."""
 
     def cells(low: str, high: str) -> str:
-        first, last = f"floor(({low} - {margin}D) / side)", f"floor(({high} + {margin}D) / side)"
-        return f"explode(sequence({first}, {last}))"
+        return f"explode(sequence(floor({low} / side), floor({high} / side)))"
 
     rows = edges.selectExpr("*", f"{cells('edge.y1', 'edge.y2')} AS cell_y")
     return rows.selectExpr("*", f"{cells(geometry.west('edge'), geometry.east('edge'))} AS cell_x")
@@ -65,10 +64,15 @@ def self_crossings(polygons: DataFrame, key: str) -> DataFrame:
             OR exists(array({all_edges}), edges -> {any_cross}))"""
     )
     sized = spread(suspects, key).selectExpr("*", f"power(4, {polygon_level()}) AS side")
+    return edge_crossings(explode_edges(sized), key)
+
+
+def edge_crossings(edges: DataFrame, key: str) -> DataFrame:
+    """`key` and `crossing_y` of crossing edges with equal `key`, on that key's grid of `side`."""
     return (
-        _edges_sharing_a_cell(explode_edges(sized), [key])
+        _edges_sharing_a_cell(edges, [key])
         .where(f"edge < other_edge AND {geometry.edges_cross('edge', 'other_edge')}")
-        .selectExpr(key, f"{geometry.crossing_y('edge', 'other_edge')} AS crossing_y")
+        .selectExpr(key, "side", f"{geometry.crossing_y('edge', 'other_edge')} AS crossing_y")
     )
 
 

@@ -6,10 +6,15 @@ Hadoop client; they open fully qualified URIs through Arrow.
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from posixpath import dirname
+from urllib.parse import quote, unquote, urlsplit
 
+import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -62,6 +67,17 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
 
+@contextmanager
+def staging_folder(target: Location) -> Iterator[Location]:
+    """A new hidden folder beside `target`, removed again with whatever is left in it."""
+    staging = target.parent / f".staging-{uuid.uuid4().hex}"
+    staging.make_folder()
+    try:
+        yield staging
+    finally:
+        staging._system.delete(staging._path, True)
+
+
 def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and path for a URI that Hadoop has qualified."""
     parts = urlsplit(uri)
@@ -72,7 +88,26 @@ def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def write_from_task(uri: str, content: bytes) -> None:
-    """Write one whole file from inside a task. Its folder must exist."""
+    """Write a file. It appears whole, even if the task runs twice."""
     system, path = task_file_system(uri)
-    with system.open_output_stream(path, compression=None) as stream:
+    system.create_dir(dirname(path))
+    draft = f"{dirname(path)}/.draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as stream:
         stream.write(content)
+    system.move(draft, path)
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Have the executors write rows of a relative path and its content into `folder`."""
+    target = Location(files.sparkSession, folder)
+    target.make_folder()
+    uri = target.uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*batch.columns):
+                write_from_task(f"{uri}/{quote(name.as_py())}", content.as_py())
+            yield pa.record_batch({"files": [batch.num_rows]})
+
+    written = files.toDF("name", "content").mapInArrow(write, "files long")
+    written.write.save(format="noop", mode="append")

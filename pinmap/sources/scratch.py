@@ -1,12 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import json
 import re
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +56,18 @@ class Measured:
 
 
 def measure(frame: DataFrame, **statistics: Column) -> Measured:
-    """Materialize `frame`, taking its size and the given aggregates in the same pass."""
+    """Materialize `frame`, taking its size and the given aggregates in the same pass.
+
+    The aggregates come back as JSON values: numbers, text, lists or None.
+    """
     row_bytes = " + ".join(_value_bytes(quoted(f.name), f.dataType) for f in frame.schema)
     sizes = F.expr("count(*) AS _rows"), F.expr(f"sum({row_bytes}) AS _bytes")
     others = (value.alias(name) for name, value in statistics.items())
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *sizes, *others))
-    seen = dict(observation.get)
+    observed = frame.observe("measured", *sizes, *others)
+    stored = materialize(observed)
+    # An `Observation` would wait for an event that a busy cluster may drop, and in Spark 4.1 it
+    # leaves the caller's session unable to score MLlib models.
+    seen = json.loads(observed._jdf.queryExecution().observedMetrics().apply("measured").json())
     return Measured(stored, seen.pop("_rows"), seen.pop("_bytes") or 0, seen)
 
 
