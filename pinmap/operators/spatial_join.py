@@ -1,12 +1,8 @@
 """The point-in-polygon join, as an equi-join on grid cells.
 
-Each polygon is cut into cells on a grid that suits its own size. A cell records the few edges
-near it and the parity of all the polygon's edges further east. That is everything the even-odd
-ray test needs, so the cost per point does not depend on how many vertices a polygon has. No
-edge is clipped: the answer is the one that testing against the whole polygon gives.
-
-Most points need no ray test at all. A cell is divided into 8 by 8 squares, and two 64-bit masks
-say which squares an edge comes `near` and which of the others lie `inside`.
+The polygons are cut into cells once (see `polygon_cells`) and the result is measured. While it
+is small it is broadcast, and the points are neither shuffled nor leave the JVM. A larger layer is
+first trimmed to the cells that hold points and, if still large, joined by a salted shuffle.
 
 A point has one cell per grid and a polygon one grid, so a pair meets at most once. Repeated
 points stay repeated and nothing has to be de-duplicated.
@@ -21,14 +17,10 @@ from pinmap.functions import geometry
 from pinmap.functions.columns import quoted
 from pinmap.functions.nested_grids import cell_key, point_key, point_keys
 from pinmap.functions.parsing import is_finite
-from pinmap.operators.edges import edge_cells, explode_edges, polygon_level
-from pinmap.operators.joins import fits_broadcast, lookup_join, spread
+from pinmap.operators.joins import fits_broadcast, lookup_join
+from pinmap.operators.polygon_cells import polygon_cells
 from pinmap.sources.scratch import Measured, measure
 
-# Bit 8 * row + column stands for one square. Entry n masks the first n rows, or columns.
-FIRST_ROWS = [2 ** (8 * rows) - 1 for rows in range(8)] + [-1]
-FIRST_COLUMNS = [(2**columns - 1) * 0x0101010101010101 for columns in range(8)] + [-1]
-
 
 class ZoneGrid:
     """A polygon layer cut into cells, ready for any number of batch or streaming joins.
@@ -38,7 +30,12 @@ class ZoneGrid:
 
     def __init__(self, polygons: DataFrame, attributes: Sequence[str]):
         self._attributes = list(attributes)
-        self._cells = _measure_cells(_cut_into_cells(polygons, self._attributes))
+        cells = polygon_cells(polygons, attributes).selectExpr(
+            "level AS _level",
+            f"{cell_key('level', 'cell_x', 'cell_y')} AS _cell",
+            "struct(zone, power(4, level) AS side, near, inside, crossings, edges) AS _part",
+        )
+        self._cells = _measure_cells(cells)
 
     def join(self, points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """One row per point and polygon that covers it, boundaries included."""
@@ -91,7 +88,7 @@ def spatial_join(
 
 
 def _square_in(mask: str, x: str, y: str) -> str:
-    column, row = (f"(floor({value} * 8 / _part.side) & 7)" for value in (x, y))
+    column, row = (f"(floor({value} / _part.side * 8) & 7)" for value in (x, y))
     return f"bit_get({mask}, int(8 * {row} + {column})) = 1"
 
 
@@ -112,84 +109,3 @@ def _levels(cells: Measured) -> list[int]:
 def _probes(points: DataFrame, cells: Measured, x: str, y: str) -> DataFrame:
     located = points.where(is_finite(x, y))
     return located.selectExpr("*", f"{point_keys(_levels(cells), x, y)} AS _cell")
-
-
-def _cut_into_cells(polygons: DataFrame, attributes: list[str]) -> DataFrame:
-    """One row per polygon and `_cell`, with the polygon's `_part` there."""
-    # A polygon is identified by its content, which a retried task reproduces; a row number is not.
-    shapes = polygons.selectExpr(
-        f"struct({', '.join(map(quoted, attributes))}) AS zone",
-        "xxhash64(rings, array_size(rings), get(rings, 0)) AS outline",
-        "rings",
-    )
-    shapes = (
-        spread(shapes, "zone", "outline")
-        .groupBy("zone", "outline", "rings")
-        .agg(F.expr("int(count(*)) AS copies"))
-        .selectExpr("*", f"explode(IF({geometry.has_geometry()}, array({polygon_level()}), NULL))")
-        .selectExpr("zone", "outline", "copies", "col AS level", "power(4, col) AS side", "rings")
-    )
-    westwards = "OVER (PARTITION BY zone, outline, cell_y ORDER BY cell_x DESC)"
-    swept = _border_cells(explode_edges(shapes)).selectExpr(
-        "*", f"bit_xor(rising) {westwards} AS passed", f"lead(cell_x) {westwards} AS next_x"
-    )
-    # The sign of a mask is its top row. Once an odd number of edges has passed through it, the
-    # cells up to the next border cell lie wholly inside.
-    filled = swept.selectExpr(
-        "*", "explode(sequence(IF(passed < 0, next_x + 1, cell_x), cell_x)) AS part_x"
-    )
-    part = """struct(
-        zone,
-        side,
-        IF(part_x = cell_x, near, 0) AS near,
-        IF(part_x = cell_x, passed ^ rising ^ shadow, -1) AS inside,
-        IF((passed ^ rising) < 0, 1, 0) AS crossings,
-        IF(part_x = cell_x, edges, NULL) AS edges)"""
-    return filled.selectExpr(
-        "level AS _level",
-        f"{cell_key('level', 'part_x', 'cell_y')} AS _cell",
-        f"explode(array_repeat({part}, copies)) AS _part",
-    )
-
-
-def _border_cells(edges: DataFrame) -> DataFrame:
-    """Per polygon and cell that an edge's box touches: those `edges` and three masks.
-
-    `near` holds the squares in an edge's box, `rising` the rows of squares whose top an odd
-    number of edges pass (an edge counts in its westernmost cell), and `shadow` the squares west
-    of these edges within the cell.
-
-    East of a cell, the boundary runs in chains that end above the cell's row, below it, or at
-    the far end of one of the cell's own edges. Only a chain's ends decide whether a ray crosses
-    it an odd number of times. Ends above the row count for every ray, which `rising` adds up.
-    An end within the row counts for the rays below it, like a plumb line dropped from it, so
-    such lines are added to `edges`.
-    """
-    west, east = geometry.west("edge"), geometry.east("edge")
-
-    def before(masks: list[int], coordinate: str, cell: str, plus: int = 0) -> str:
-        square = f"least(greatest(floor({coordinate} * 8 / side) - 8 * {cell} + {plus}, 0), 8)"
-        return f"array({', '.join(f'{mask}L' for mask in masks)})[int({square})]"
-
-    def spanned(masks: list[int], low: str, high: str, cell: str, plus: int) -> str:
-        return f"({before(masks, low, cell)} ^ {before(masks, high, cell, plus)})"
-
-    def plumb_line(x: str, y: str) -> str:
-        line = f"named_struct('x1', {x}, 'y1', cell_y * side, 'x2', {x}, 'y2', {y})"
-        return f"IF(floor({y} / side) = cell_y AND floor({x} / side) > cell_x, {line}, NULL)"
-
-    rows = spanned(FIRST_ROWS, "edge.y1", "edge.y2", "cell_y", plus=1)
-    row_tops = spanned(FIRST_ROWS, "edge.y1", "edge.y2", "cell_y", plus=0)
-    masked = edge_cells(edges).selectExpr(
-        "*",
-        f"{rows} & {spanned(FIRST_COLUMNS, west, east, 'cell_x', plus=1)} AS near",
-        f"IF(floor({west} / side) = cell_x, {row_tops}, 0) AS rising",
-        f"{before(FIRST_COLUMNS, west, 'cell_x')} AS further_west",
-    )
-    lines = ("edge", plumb_line("edge.x1", "edge.y1"), plumb_line("edge.x2", "edge.y2"))
-    return masked.groupBy("zone", "outline", "copies", "level", "side", "cell_y", "cell_x").agg(
-        F.expr(f"concat({', '.join(f'collect_list({line})' for line in lines)}) AS edges"),
-        F.expr("bit_or(near) AS near"),
-        F.expr("bit_xor(rising) AS rising"),
-        F.expr("bit_xor(rising & further_west) AS shadow"),
-    )
