@@ -61,11 +61,12 @@ def revision_changes(incidents: DataFrame, old_areas: DataFrame, new_areas: Data
     tagged = incidents.select("incident_id", "x", "y")
     for edition, areas in (("old", old_areas), ("new", new_areas)):
         tagged = ZoneGrid(areas, ["zip_code"]).tag(tagged, edition)
+    is_old = F.col("place") < F.array_size("old")
     return (
         tagged.where("old != new")
-        .selectExpr("incident_id", "array_size(old) AS olds", "posexplode(concat(old, new).zip_code)")
-        .groupBy("incident_id", F.col("col").alias("zip_code"))
-        .agg(F.expr("count_if(pos < olds) AS old_count"), F.expr("count_if(pos >= olds) new_count"))
+        .selectExpr("*", "posexplode(concat(old, new).zip_code) AS (place, zip_code)")
+        .groupBy("incident_id", "zip_code")
+        .agg(F.count_if(is_old).alias("old_count"), F.count_if(~is_old).alias("new_count"))
         .where("old_count != new_count")
     )
 

@@ -52,7 +52,8 @@ def heat_surface(incidents: DataFrame, side: float, bandwidth: float) -> DataFra
     squared, limit = F.col("x_squared") + F.col("y_squared"), bandwidth * bandwidth
     closeness = 1 - squared / limit
     heat = F.sum(F.col("count") * closeness * closeness).alias("heat")
-    return reached.where(squared < limit).groupBy(CELL).agg(F.sum("count").alias("incident_count"), heat)
+    cells = reached.where(squared < limit).groupBy(CELL)
+    return cells.agg(F.sum("count").alias("incident_count"), heat)
 
 
 def hotspot_scores(incidents: DataFrame, area: Box, side: float) -> DataFrame:
@@ -71,8 +72,8 @@ def hotspot_scores(incidents: DataFrame, area: Box, side: float) -> DataFrame:
         mean=F.avg("own"),
         deviation=F.stddev_pop("own"),
     )
-    size = F.count("*")
-    spread_of_sum = counts.statistics["deviation"] * F.sqrt(size * (cells - size) / max(cells - 1, 1))
+    size, mean, deviation = F.count("*"), counts.statistics["mean"], counts.statistics["deviation"]
+    deviation_of_sum = deviation * F.sqrt(size * (cells - size) / max(cells - 1, 1))
     return (
         counts.frame.withColumn("dx", each_offset(1))
         .withColumn("dy", each_offset(1))
@@ -82,7 +83,7 @@ def hotspot_scores(incidents: DataFrame, area: Box, side: float) -> DataFrame:
         .agg(
             F.expr("sum(IF(dx = 0 AND dy = 0, own, 0)) AS incident_count"),
             F.sum("own").alias("local_count"),
-            F.try_divide(F.sum("own") - counts.statistics["mean"] * size, spread_of_sum).alias("z_score"),
+            F.try_divide(F.sum("own") - mean * size, deviation_of_sum).alias("z_score"),
         )
     )
 
@@ -92,7 +93,8 @@ def dense_regions(incidents: DataFrame, side: float, factor: int = 2) -> DataFra
 
     A region is named after its first cell, by least `cell_x` and then least `cell_y`.
     """
-    counts = measure(cell_counts(incidents.where(GLOBE.holds()), side), total=F.sum("incident_count"))
+    occupied = cell_counts(incidents.where(GLOBE.holds()), side)
+    counts = measure(occupied, total=F.sum("incident_count"))
     threshold = -(-factor * (counts.statistics["total"] or 0) // max(counts.rows, 1))
     # Cells are numbered in the order that names a region, so the least number is the name.
     column, middle = 2**32, 2**31

@@ -110,7 +110,8 @@ def _city_totals(weekly: DataFrame, durations: Sequence[int], history_weeks: int
 
 def _strongest(findings: DataFrame) -> DataFrame:
     """The findings that no stronger one overlaps in any cell and week."""
-    parts = _over_reach(findings).selectExpr("*", "explode(sequence(week - weeks + 1, week)) during")
+    each_week = "explode(sequence(week - weeks + 1, week)) AS during"
+    parts = _over_reach(findings).selectExpr("*", each_week)
     order = ["p_value", "reach", "weeks", "week", "cell_x", "cell_y"]
     won = top_k(parts, ["near_x", "near_y", "during"], order, 1, "place").groupBy(findings.columns)
     return won.count().where("count = weeks * (2 * reach + 1) * (2 * reach + 1)")

@@ -16,7 +16,13 @@ from pinmap.functions.periods import HOUR_SECONDS, clock_seconds, from_clock_sec
 from pinmap.operators.components import with_component
 from pinmap.operators.joins import lookup_join
 from pinmap.operators.nearest import nearest_points
-from pinmap.operators.proximity import aggregating, events_within, groups_within, tight_cell
+from pinmap.operators.proximity import (
+    Question,
+    aggregating,
+    events_within,
+    search_within,
+    tight_cell,
+)
 from pinmap.sources.scratch import materialize, measure
 
 
@@ -42,8 +48,8 @@ def posts_following(incidents: DataFrame, posts: DataFrame, radius: float, hours
     """Per offense type, the incidents that posts follow within `radius` and `hours`."""
     probes = _events(incidents).withColumnRenamed("second", "since")
     later = dated_posts(located_posts(posts)).where(is_finite("x", "y"))
-    second = clock_seconds("post_time").alias("second")
-    later = materialize(later.select(F.col("post_id").alias("event_id"), "x", "y", second).distinct())
+    later = later.select("post_id", "x", "y", clock_seconds("post_time").alias("second"))
+    later = materialize(later.withColumnRenamed("post_id", "event_id").distinct())
     followed = (
         events_within(probes, later, radius, hours * HOUR_SECONDS + 1)
         .groupBy("incident_id", "primary_type")
@@ -91,9 +97,12 @@ def density_clusters(incidents: DataFrame, radius: float, at_least: int, one_in:
         "x", "y", "coalesce(knot, address) AS seeker", "knot IS NOT NULL AS is_core"
     )
     seekers = materialize(seekers)
-    summary = aggregating(F.min("knot").alias("knot"))
-    reached = groups_within(seekers, cores, radius, summary, narrow=_not_yet_linked)
-    reached = materialize(reached.select("seeker", "is_core", "knot").distinct())
+    which_knots = Question(
+        aggregating(F.min("knot").alias("knot")),
+        answer=lambda met: met.select("seeker", "is_core", "knot").distinct(),
+        narrow=_not_yet_linked,
+    )
+    reached = materialize(search_within(seekers, cores, radius, which_knots))
     clusters = (
         with_component(reached, "knot", reached.where("is_core").select("seeker", "knot"))
         .groupBy("seeker")
@@ -117,9 +126,11 @@ def series(incidents: DataFrame, radius: float, hours: int) -> DataFrame:
     events = _events(incidents.where("primary_type IS NOT NULL")).withColumns(
         {"slot": F.floor(F.col("second") / span), "cell": tight_cell(radius)}
     )
-    knots = events.groupBy(knot_key).agg(F.min("incident_id").alias("knot"), F.count("*").alias("n"))
+    knots = events.groupBy(knot_key).agg(
+        F.min("incident_id").alias("knot"), F.count("*").alias("size")
+    )
     # Most incidents are alone in their knot, and need no entry to find its name.
-    events = lookup_join(events, knots.where("n > 1").drop("n"), knot_key, "left")
+    events = lookup_join(events, knots.where("size > 1").drop("size"), knot_key, "left")
     events = events.withColumn("knot", F.coalesce("knot", "incident_id")).drop("cell")
 
     seekers = (
@@ -127,14 +138,13 @@ def series(incidents: DataFrame, radius: float, hours: int) -> DataFrame:
         .agg((F.min("second") - span).alias("since"))
         .withColumn("slot", F.expr("explode(array(slot, slot - 1))"))
     )
-    summary = aggregating(F.min("knot").alias("knot"), F.max("second").alias("latest"))
-    in_time = "latest >= since AND seeker != knot"
-
-    def narrow(found: DataFrame, undecided: DataFrame) -> DataFrame:
-        return _not_yet_linked(found.where(in_time), undecided.where(in_time))
-
-    reached = groups_within(seekers, events, radius, summary, ["primary_type", "slot"], narrow)
-    links = reached.where(in_time).select("seeker", "knot").distinct()
+    which_knots = Question(
+        aggregating(F.min("knot").alias("knot"), F.max("second").alias("latest")),
+        answer=lambda met: met.select("seeker", "knot").distinct(),
+        relevant="latest >= since AND seeker != knot",
+        narrow=_not_yet_linked,
+    )
+    links = search_within(seekers, events, radius, which_knots, ["primary_type", "slot"])
     members = with_component(events, "knot", links).withColumnRenamed("component", "series_id")
     chains = members.groupBy("series_id").agg(
         F.count("*").alias("series_size"),
@@ -154,19 +164,22 @@ def _events(incidents: DataFrame) -> DataFrame:
 def _crowded(addresses: DataFrame, radius: float, needed: int) -> DataFrame:
     """The addresses with `needed` incidents in reach. A count stops once it settles that."""
 
-    def narrow(found: DataFrame, undecided: DataFrame) -> DataFrame:
-        sure = found.selectExpr("address", "nearby AS least", "nearby AS most")
+    probes = addresses.drop("weight")
+
+    def total(met: DataFrame) -> DataFrame:
+        return met.groupBy(probes.columns).agg(F.sum("nearby").alias("nearby"))
+
+    def unsettled(totals: DataFrame, undecided: DataFrame) -> DataFrame:
+        sure = totals.selectExpr("address", "nearby AS least", "nearby AS most")
         bounds = sure.union(undecided.selectExpr("address", "0", "nearby")).groupBy("address")
-        unsettled = bounds.agg(F.expr(f"sum(least) < {needed} AND sum(most) >= {needed} AS open"))
-        return lookup_join(undecided, unsettled.where("open"), ["address"], "semi")
+        judged = bounds.agg(F.expr(f"sum(least) < {needed} AND sum(most) >= {needed} AS open"))
+        return lookup_join(undecided, judged.where("open"), ["address"], "semi")
 
-    probes, summary = addresses.drop("weight"), aggregating(F.sum("weight").alias("nearby"))
-    reached = groups_within(probes, addresses, radius, summary, narrow=narrow)
-    totals = reached.groupBy(probes.columns).agg(F.sum("nearby").alias("nearby"))
+    how_many = Question(aggregating(F.sum("weight").alias("nearby")), total, narrow=unsettled)
+    totals = search_within(probes, addresses, radius, how_many)
     return totals.where(F.col("nearby") >= needed).drop("nearby")
 
 
-def _not_yet_linked(found: DataFrame, undecided: DataFrame) -> DataFrame:
+def _not_yet_linked(links: DataFrame, undecided: DataFrame) -> DataFrame:
     """One link between a seeker and a knot is enough."""
-    link = ["seeker", "knot"]
-    return lookup_join(undecided, found.select(link).distinct(), link, "anti")
+    return lookup_join(undecided, links, ["seeker", "knot"], "anti")

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class Range:
     box: Box
 
     @classmethod
-    def parse(cls, start: str, end: str, *bounds: float | str, whole_end_day: bool = False) -> "Range":
+    def parse(cls, start: str, end: str, *bounds: float | str, whole_end_day: bool = False) -> Self:
         """From two `MM/dd/yyyy` dates and x_min, y_min, x_max, y_max.
 
         A date means the midnight that starts it, so the rest of the end day is left out unless

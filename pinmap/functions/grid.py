@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.functions.columns import ColumnOrName, column
@@ -43,6 +43,11 @@ def each_offset(reach: int) -> Column:
     return F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
 
 
+def with_own_box(points: DataFrame) -> DataFrame:
+    """Add `BOX_COLUMNS` for the box that holds just the row's point."""
+    return points.withColumns({name: F.col(axis) for name, axis in zip(BOX_COLUMNS, "xyxy")})
+
+
 def merged_bounds() -> list[Column]:
     """Aggregates for the box around the boxes in `BOX_COLUMNS`."""
     return [F.expr(f"{name[-3:]}({name}) AS {name}") for name in BOX_COLUMNS]

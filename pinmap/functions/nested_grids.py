@@ -21,7 +21,8 @@ def grid_level(side: str, x: str, y: str) -> str:
 
 
 def cell_key(level: str | int, cell_x: str, cell_y: str) -> str:
-    return f"(shiftleft(shiftleft(bigint({level}), {AXIS_BITS}) + {cell_x}, {AXIS_BITS}) + {cell_y})"
+    column = f"shiftleft(bigint({level}), {AXIS_BITS}) + {cell_x}"
+    return f"(shiftleft({column}, {AXIS_BITS}) + {cell_y})"
 
 
 def point_key(level: int, x: str, y: str) -> str:

@@ -6,8 +6,9 @@ from pinmap.jobs.outcome import Outcome
 from pinmap.ml import experiments
 from pinmap.ml.classifier import ArrestClassifier
 from pinmap.ml.features import examples_of, labelled
+from pinmap.ml.fitting import for_fitting
 from pinmap.sources.dataset import read_incidents
-from pinmap.sources.scratch import materialize
+from pinmap.sources.scratch import measure
 
 SCORED_PREVIEW = 5
 
@@ -15,7 +16,7 @@ SCORED_PREVIEW = 5
 def predict_arrests(
     spark: SparkSession, input_path: str, seed: int = 42, model_path: str = ""
 ) -> Outcome:
-    """Tune, train and test the classifier, score all labelled incidents, and optionally save it."""
+    """Tune, train and test the classifier, score the labelled incidents, and optionally save it."""
     trial = experiments.tune_and_test(read_incidents(spark, input_path), seed)
     if model_path:
         trial.classifier.save(model_path)
@@ -35,7 +36,7 @@ def predict_arrests(
 
 def train_classifier(spark: SparkSession, input_path: str, model_path: str) -> Outcome:
     """Fit the classifier with its default settings on all labelled incidents, and save it."""
-    examples = materialize(examples_of(labelled(read_incidents(spark, input_path))))
+    examples = for_fitting(measure(examples_of(labelled(read_incidents(spark, input_path)))))
     classifier = ArrestClassifier.fit(examples)
     classifier.save(model_path)
     return Outcome(examples, figures={"labels": classifier.labels})

@@ -8,21 +8,34 @@ from pinmap.jobs.posts import posts_with_keyword
 from pinmap.sources.dataset import COUNTY_KEY, COUNTY_NAME, ZIP_KEY, read_incidents
 from pinmap.sources.parquet import write_parquet
 from pinmap.sources.scratch import materialize
-from pinmap.sources.shapefile_reader import read_layer, scan_shapefiles, typed_records, unreadable_files
+from pinmap.sources.shapefile_reader import (
+    read_layer,
+    scan_shapefiles,
+    typed_records,
+    unreadable_files,
+)
 from pinmap.sources.shapefile_writer import write_shapefiles
 
 
 def ingest_layer(
-    spark: SparkSession, input_path: str, output_path: str, unreadable_path: str
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    unreadable_path: str,
+    mode: str = "error",
 ) -> Outcome:
-    """Write a folder of shapefiles as one Parquet table, and list the files that were unreadable."""
+    """Write a folder of shapefiles as one Parquet table, and list the unreadable files."""
     scan = materialize(scan_shapefiles(spark, input_path))
-    layer = write_parquet(typed_records(scan), output_path)
-    return Outcome(layer, write_parquet(unreadable_files(scan, input_path), unreadable_path))
+    layer = write_parquet(typed_records(scan), output_path, mode)
+    return Outcome(layer, write_parquet(unreadable_files(scan, input_path), unreadable_path, mode))
 
 
 def export_layer(
-    spark: SparkSession, input_path: str, output_path: str, file_sets: int = 0, replace: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    file_sets: int = 0,
+    replace: bool = False,
 ) -> Outcome:
     """Write a Parquet layer as `file_sets` shapefiles; by default, one per input partition."""
     layer = spark.read.parquet(input_path)

@@ -8,6 +8,7 @@ from pinmap.jobs.outcome import Outcome
 from pinmap.operators.spatial_join import spatial_join
 from pinmap.sources.dataset import COUNTY_KEY, COUNTY_NAME
 from pinmap.sources.delimited import read_points
+from pinmap.sources.files import require_apart
 from pinmap.sources.parquet import write_parquet
 from pinmap.sources.shapefile_reader import read_layer
 
@@ -26,9 +27,10 @@ def convert_posts(
     spark: SparkSession, input_path: str, layer_path: str, output_path: str, key: str = COUNTY_KEY
 ) -> Outcome:
     """Write raw posts as Parquet with `CountyID`, `keywords` and `Timestamp`, overwriting."""
+    require_apart(spark, output_path, input_path, layer_path)
     counties = read_layer(spark, layer_path, [key])
     converted = converted_posts(_read_posts(spark, input_path), counties, key)
-    return Outcome(write_parquet(converted, output_path))
+    return Outcome(write_parquet(converted, output_path, "overwrite"))
 
 
 def converted_posts(
@@ -36,7 +38,7 @@ def converted_posts(
 ) -> DataFrame:
     """One row per post (with `x` and `y`) and county that covers it."""
     placed = spatial_join(posts, counties.withColumnRenamed(key, "CountyID"), ["CountyID"])
-    return placed.select("CountyID", keywords(text).alias("keywords"), F.col(time).alias("Timestamp"))
+    return placed.select("CountyID", keywords(text), time).toDF("CountyID", "keywords", "Timestamp")
 
 
 def count_by_keyword(spark: SparkSession, input_path: str, keyword: str) -> Outcome:

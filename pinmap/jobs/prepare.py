@@ -11,6 +11,7 @@ from pinmap.operators import raw_lines
 from pinmap.operators.spatial_join import spatial_join
 from pinmap.sources.dataset import RAW_INCIDENT_COLUMNS, RAW_INCIDENT_TYPES, ZIP_KEY, read_zip_areas
 from pinmap.sources.delimited import inferred_types, read_delimited, read_lines, with_types
+from pinmap.sources.files import require_apart
 from pinmap.sources.parquet import write_parquet
 from pinmap.sources.scratch import materialize
 
@@ -31,28 +32,38 @@ def prepare_incidents(
     A line is written once for each area that covers it, and the output is overwritten. `x`, `y`
     and `ID` are numbers. Other columns stay text unless `infer_types` spends a pass on them.
     """
+    require_apart(spark, output_path, input_path, layer_path)
     text = read_delimited(spark, input_path)
     types = (inferred_types(text) if infer_types else {}) | RAW_INCIDENT_TYPES
     areas = read_zip_areas(spark, layer_path, zip_key).withColumnRenamed("zip_code", "ZIPCode")
     prepared = spatial_join(with_types(text, types), areas, ["ZIPCode"])
-    return Outcome(write_parquet(prepared, output_path, files=files))
+    return Outcome(write_parquet(prepared, output_path, "overwrite", files))
 
 
-def profile_files(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+def profile_files(
+    spark: SparkSession, input_path: str, output_path: str, mode: str = "error"
+) -> Outcome:
     """Write each raw file's column names and inferred types, and show where files disagree."""
-    profiles = write_parquet(raw_lines.column_profiles(read_lines(spark, input_path)), output_path)
+    lines = read_lines(spark, input_path)
+    profiles = write_parquet(raw_lines.column_profiles(lines), output_path, mode)
     kinds = profiles.groupBy("clean_name", "inferred_type").agg(F.count("*").alias("files"))
     return Outcome(profiles, kinds.orderBy("clean_name", "inferred_type"))
 
 
 def quarantine_files(
-    spark: SparkSession, input_path: str, accepted_path: str, quarantine_path: str
+    spark: SparkSession,
+    input_path: str,
+    accepted_path: str,
+    quarantine_path: str,
+    mode: str = "error",
 ) -> Outcome:
     """Load the sound lines of raw incident files, and set the others aside with a reason."""
-    return quarantine_lines(read_lines(spark, input_path), accepted_path, quarantine_path)
+    return quarantine_lines(read_lines(spark, input_path), accepted_path, quarantine_path, mode)
 
 
-def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> Outcome:
+def quarantine_lines(
+    lines: DataFrame, accepted_path: str, quarantine_path: str, mode: str = "error"
+) -> Outcome:
     """Write accepted lines as a typed table; write and return the rejected ones.
 
     The quarantine folder gets the rejected `lines`, and the `counts` of both kinds per file.
@@ -66,14 +77,14 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str)
     text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
     judged = materialize(judged.select(*origin, *fields, "incident_time", text, "reason"))
 
-    write_parquet(judged.where("reason IS NULL").drop("line_text", "reason"), accepted_path)
+    write_parquet(judged.where("reason IS NULL").drop("line_text", "reason"), accepted_path, mode)
     rejected = judged.where("reason IS NOT NULL").select(*origin, "line_text", "reason")
     counts = judged.groupBy("file_name").agg(
         F.expr("count_if(reason IS NULL) AS accepted"), F.count("reason").alias("rejected")
     )
-    counts = write_parquet(counts, f"{quarantine_path}/counts")
+    counts = write_parquet(counts, f"{quarantine_path}/counts", mode)
     worst = counts.orderBy(F.desc("rejected"), "file_name").limit(PREVIEW_FILES)
-    return Outcome(write_parquet(rejected, f"{quarantine_path}/lines"), worst)
+    return Outcome(write_parquet(rejected, f"{quarantine_path}/lines", mode), worst)
 
 
 def _rejection() -> Column:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinmap.analysis import calendar, density, ranges
+from pinmap.functions.columns import quoted
 from pinmap.jobs.outcome import Outcome
 from pinmap.operators.diff import set_differences
 from pinmap.sources.dataset import RAW_INCIDENT_COLUMNS, read_incidents
 from pinmap.sources.delimited import read_csv, write_csv, write_headers_only
+from pinmap.sources.files import require_apart
 from pinmap.sources.parquet import write_parquet
 from pinmap.sources.scratch import materialize, measure
 
@@ -26,8 +28,9 @@ def count_by_period(
 
     Periods are in calendar order, or with `by_label` in text order (`2015-10` before `2015-2`).
     """
+    require_apart(spark, output_path, input_path)
     counts = calendar.period_counts(read_incidents(spark, input_path), unit)
-    stored = write_parquet(calendar.sorted_periods(counts, by_label), output_path)
+    stored = write_parquet(calendar.sorted_periods(counts, by_label), output_path, "overwrite")
     return Outcome(stored, calendar.sorted_periods(stored, by_label).limit(PERIOD_PREVIEW))
 
 
@@ -67,19 +70,25 @@ def export_requests(
     return Outcome(totals, totals.orderBy("request_id").limit(REPORT_PREVIEW))
 
 
-def report_trend(spark: SparkSession, report_path: str, output_path: str = "") -> Outcome:
+def report_trend(
+    spark: SparkSession, report_path: str, output_path: str = "", mode: str = "error"
+) -> Outcome:
     """Count an exported report's incidents per month, for a line plot."""
     trend = calendar.monthly_trend(_read_report(spark, report_path))
-    trend = write_parquet(trend, output_path) if output_path else trend
+    trend = write_parquet(trend, output_path, mode) if output_path else trend
     return Outcome(trend, trend.orderBy("position"))
 
 
 def report_density(
-    spark: SparkSession, report_path: str, cell_size: float, output_path: str = ""
+    spark: SparkSession,
+    report_path: str,
+    cell_size: float,
+    output_path: str = "",
+    mode: str = "error",
 ) -> Outcome:
     """Count an exported report's incidents per map cell, for a location plot."""
     cells = density.cell_counts(_read_report(spark, report_path), cell_size)
-    cells = write_parquet(cells, output_path) if output_path else cells
+    cells = write_parquet(cells, output_path, mode) if output_path else cells
     return Outcome(cells, cells.orderBy(F.desc("incident_count")).limit(REPORT_PREVIEW))
 
 
@@ -90,11 +99,15 @@ def find_extent(spark: SparkSession, input_path: str) -> Outcome:
 
 
 def compare_tables(
-    spark: SparkSession, left_path: str, right_path: str, left_name: str = "left", right_name: str = "right"
+    spark: SparkSession,
+    left_path: str,
+    right_path: str,
+    left_name: str = "left",
+    right_name: str = "right",
 ) -> Outcome:
     """List the distinct rows that only one of two Parquet tables has, over the left's columns."""
     left = spark.read.parquet(left_path)
-    right = spark.read.parquet(right_path).select(left.columns)
+    right = spark.read.parquet(right_path).select(*map(quoted, left.columns))
     rows = measure(set_differences(left, right, left_name, right_name))
     left_rows, right_rows = (
         rows.frame.where(F.col("side") == name).limit(DIFFERENCE_PREVIEW)

@@ -13,6 +13,7 @@ from pinmap.jobs.outcome import Outcome
 from pinmap.operators.joins import lookup_join
 from pinmap.operators.spatial_join import ZoneGrid
 from pinmap.sources.dataset import ZIP_KEY, read_incidents, read_zip_areas
+from pinmap.sources.files import require_apart
 from pinmap.sources.keyed_table import KeyedTable
 from pinmap.sources.parquet import write_parquet
 from pinmap.sources.scratch import Measured, measure
@@ -76,7 +77,8 @@ class DailyCounts:
         newer = _newer_versions(self._entries(updates), self._ledger.read())
         if newer.rows:
             arrivals = newer.frame.selectExpr("incident_day", "1")
-            departures = newer.frame.where("stored IS NOT NULL").selectExpr("stored.incident_day", "-1")
+            replaced = newer.frame.where("stored IS NOT NULL")
+            departures = replaced.selectExpr("stored.incident_day", "-1")
             days = self.read().union(arrivals).union(departures).groupBy("incident_day")
             counts = days.agg(F.sum("incident_count").alias("incident_count"))
             self._counts.replace(counts.where("incident_count > 0"), version)
@@ -119,18 +121,25 @@ def refresh_counts(
 
 
 def store_by_year(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
-    """Store incidents with a typed time in a folder per year, so that range reports read little."""
+    """Store incidents with a typed time in a folder per year, so that range reports read little.
+
+    The store is overwritten.
+    """
+    require_apart(spark, output_path, input_path)
     timed = with_time(read_incidents(spark, input_path))
     yearly = timed.withColumn("incident_year", F.year("incident_time"))
     # Rebalancing gives a small year one file and splits a large one into many.
-    laid_out = yearly.hint("rebalance", "incident_year").sortWithinPartitions("incident_year", "incident_time")
-    return Outcome(write_parquet(laid_out, output_path, partition_by=["incident_year"]))
+    balanced = yearly.hint("rebalance", "incident_year")
+    ordered = balanced.sortWithinPartitions("incident_year", "incident_time")
+    return Outcome(write_parquet(ordered, output_path, "overwrite", partition_by=["incident_year"]))
 
 
-def summarise_ranges(spark: SparkSession, input_path: str, output_path: str) -> Outcome:
+def summarise_ranges(
+    spark: SparkSession, input_path: str, output_path: str, mode: str = "error"
+) -> Outcome:
     """Store incident counts per day and map cell, from which any range can be estimated."""
     summary = ranges.cell_day_summary(read_incidents(spark, input_path))
-    return Outcome(write_parquet(summary, output_path))
+    return Outcome(write_parquet(summary, output_path, mode))
 
 
 def estimate_ranges(spark: SparkSession, summary_path: str, requests_path: str) -> Outcome:
@@ -153,4 +162,5 @@ def _newer_versions(updates: DataFrame, stored: DataFrame) -> Measured:
     newest = measure(newest.select("newest.*"))
     touched = lookup_join(stored, newest.frame.select(ID), ID, "semi").distinct()
     compared = newest.frame.join(touched.select(*ID, F.struct("*").alias("stored")), ID, "left")
-    return measure(compared.where(f"stored IS NULL OR {VERSION} > struct(stored.updated_on, stored.change_id)"))
+    is_newer = f"{VERSION} > struct(stored.updated_on, stored.change_id)"
+    return measure(compared.where(f"stored IS NULL OR {is_newer}"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexerModel
@@ -19,6 +19,7 @@ from pinmap.analysis.records import LABELS
 from pinmap.ml.features import DEFAULT_SLOTS, TEXTS, hashing_stages, with_model_texts
 from pinmap.ml.fitting import fit_without_summary
 from pinmap.plans.concurrent import side_by_side
+from pinmap.sources.scratch import materialize
 
 
 class Settings(NamedTuple):
@@ -46,9 +47,8 @@ class ArrestClassifier:
     def fit(cls, examples: DataFrame, settings: Settings = Settings()) -> ArrestClassifier:
         """Fit on weighted examples, which are read twice and so are best materialized."""
         training = _Training.of(examples)
-        stages = [*hashing_stages(settings.slots), training.indexer()]
-        features = PipelineModel(stages).transform(with_model_texts(examples))
-        return cls(PipelineModel([*stages, training.fit(features, settings)]))
+        stages = training.stages(settings.slots)
+        return cls(PipelineModel([*stages, training.fit(_features(stages, examples), settings)]))
 
     @classmethod
     def load(cls, path: str) -> ArrestClassifier:
@@ -69,41 +69,38 @@ class ArrestClassifier:
         """
         hidden = rows.select(F.struct("*").alias("_row"), *TEXTS)
         chances = vector_to_array(F.col("probability"))
-        return self.pipeline.transform(with_model_texts(hidden)).select(
-            "_row.*", chances[1].alias("score"), chances[self.labels.index("true")].alias("probability")
-        )
+        of_arrest = chances[self.labels.index("true")]
+        scored = self.pipeline.transform(with_model_texts(hidden))
+        return scored.select("_row.*", chances[1].alias("score"), of_arrest.alias("probability"))
 
 
-def compare_settings(
-    train: DataFrame, validation: DataFrame, grid: Sequence[Settings] = GRID
-) -> dict[Settings, float]:
-    """The exact area under the validation ROC curve of a model fitted with each of `grid`.
+def compare_settings(examples: DataFrame, grid: Sequence[Settings] = GRID) -> dict[Settings, float]:
+    """For each of `grid`, the exact ROC area on the examples marked `validates`.
 
-    Settings with the same slots share their features, and the fits run side by side.
+    Models are fitted on the other examples. Settings with the same slots share their features,
+    and the fits run side by side.
     """
-    spark, training = train.sparkSession, _Training.of(train)
-    both = train.withColumn("held_out", F.lit(False))
-    both = both.unionByName(validation.withColumn("held_out", F.lit(True)))
-    both = training.indexer().transform(with_model_texts(both))
-    features = {
-        slots: PipelineModel(hashing_stages(slots))
-        .transform(both)
-        .select("features", "label", "weight", "held_out")
-        .persist()
-        for slots in {settings.slots for settings in grid}
-    }
+    spark, training = examples.sparkSession, _Training.of(examples.where("NOT validates"))
+
+    def features_for(slots: tuple[int, int]) -> DataFrame:
+        return _features(training.stages(slots), examples, "validates")
 
     def roc_area(settings: Settings) -> float:
         rows = features[settings.slots]
-        model = training.fit(rows.where("NOT held_out"), settings)
+        model = training.fit(rows.where("NOT validates"), settings)
         evaluator = BinaryClassificationEvaluator(weightCol="weight", numBins=0)
-        return evaluator.evaluate(model.transform(rows.where("held_out")))
+        return evaluator.evaluate(model.transform(rows.where("validates")))
+
+    layouts = sorted({settings.slots for settings in grid})
+    features = dict(zip(layouts, side_by_side(spark, features_for, layouts)))
+    return dict(zip(grid, side_by_side(spark, roc_area, grid)))
+
 
-    try:
-        return dict(zip(grid, side_by_side(spark, roc_area, grid)))
-    finally:
-        for rows in features.values():
-            rows.unpersist()
+def _features(stages: list[Transformer], examples: DataFrame, *kept: str) -> DataFrame:
+    """What a solver reads. The assembler's name for every slot would travel with each task."""
+    rows = PipelineModel(stages).transform(with_model_texts(examples))
+    unnamed = rows.withMetadata("features", {})
+    return materialize(unnamed.select("features", "label", "weight", *kept))
 
 
 @dataclass(frozen=True)
@@ -125,8 +122,9 @@ class _Training:
         # scales every variance, and with it the penalty, by one factor, which this undoes.
         return cls(labels, max(total - squares / total, 1) / max(total - 1, 1))
 
-    def indexer(self) -> StringIndexerModel:
-        return StringIndexerModel.from_labels(self.labels, inputCol="arrest", outputCol="label")
+    def stages(self, slots: Sequence[int]) -> list[Transformer]:
+        indexer = StringIndexerModel.from_labels(self.labels, inputCol="arrest", outputCol="label")
+        return [*hashing_stages(slots), indexer]
 
     def fit(self, features: DataFrame, settings: Settings) -> Model:
         regression = LogisticRegression(

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pinmap.analysis.zones import type_shares
 from pinmap.functions.grid import Box
+from pinmap.ml.fitting import for_fitting
 from pinmap.operators.joins import lookup_join
 from pinmap.operators.ranking import with_position
 from pinmap.sources.scratch import materialize, measure
@@ -51,24 +53,12 @@ def offense_profile_groups(
     Groups are numbered by their least `zip_code`; `distance` is that to the group's mean profile.
     """
     shares = materialize(type_shares(prepared).where(F.col("area_count") >= at_least))
-    slots = measure(with_position(shares.select("primary_type").distinct(), ["primary_type"], "slot"))
-    size = slots.rows + 1
-    as_vector = F.udf(lambda entries: SparseVector(size, entries), VectorUDT(), useArrow=False)
-    profiles = (
-        lookup_join(shares, slots, ["primary_type"])
-        .groupBy("zip_code")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, share))) AS entries"))
-        .select("zip_code", as_vector("entries").alias("features"))
-        .orderBy("zip_code")
-    )
-    assigned = _converged_kmeans(materialize(profiles), groups, seed)
-    found = assigned.groupBy("prediction").agg(F.min("zip_code").alias("first"), F.count("*").alias("size"))
-    found = sorted(found.collect(), key=lambda group: group.first)
-    numbering = prepared.sparkSession.createDataFrame(
-        [(group.prediction, number, group.size) for number, group in enumerate(found)],
-        "prediction int, group_no int, size long",
+    assigned = _converged_kmeans(_profile_vectors(shares), groups, seed)
+    found = assigned.groupBy("prediction").agg(
+        F.min("zip_code").alias("first"), F.count("*").alias("size")
     )
-    members = shares.join(assigned, "zip_code").join(numbering, "prediction")
+    numbered = with_position(found, ["first"], "place").selectExpr("*", "place - 1 AS group_no")
+    members = shares.join(assigned, "zip_code").join(numbered, "prediction")
     mean = F.sum("share").over(Window.partitionBy("group_no", "primary_type")) / F.col("size")
     areas = (
         members.withColumn("mean", mean)
@@ -87,7 +77,26 @@ def _axes(centres: Sequence[Point]) -> list[str]:
 def _assign(addresses: DataFrame, centres: Sequence[Point]) -> DataFrame:
     squares = (f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in centres)
     measured = addresses.selectExpr("*", f"array({', '.join(squares)}) AS squares")
-    return measured.selectExpr("*", "int(array_position(squares, array_min(squares))) - 1 centre_no")
+    nearest = "int(array_position(squares, array_min(squares))) - 1"
+    return measured.selectExpr("*", f"{nearest} AS centre_no")
+
+
+def _profile_vectors(shares: DataFrame) -> DataFrame:
+    """`zip_code` and its shares as sparse `features`, sorted so that a seed repeats its run."""
+    types = shares.select("primary_type").distinct()
+    slots = measure(with_position(types, ["primary_type"], "slot"))
+    profiles = measure(
+        lookup_join(shares, slots, ["primary_type"])
+        .groupBy("zip_code")
+        .agg(F.expr("sort_array(collect_list(struct(slot, share))) AS entries"))
+        .orderBy("zip_code")
+    )
+    # JSON is the one way to build a sparse vector without leaving the JVM.
+    size = slots.rows + 1
+    fields = f"0 AS type, {size} AS size, entries.slot AS indices, entries.share AS values"
+    written = F.expr(f"to_json(struct(struct({fields}) AS features))")
+    vector = F.from_json(written, T.StructType().add("features", VectorUDT()))["features"]
+    return materialize(for_fitting(profiles).select("zip_code", vector.alias("features")))
 
 
 def _converged_kmeans(profiles: DataFrame, groups: int, seed: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pinmap.analysis.records import is_arrest, with_time
 from pinmap.functions.text import prefixed_tokens
 from pinmap.ml.experiments import with_verdict
 from pinmap.ml.features import TEXTS, examples_of, is_every_fifth, labelled
-from pinmap.ml.fitting import fit_without_summary
+from pinmap.ml.fitting import fit_without_summary, for_fitting
 from pinmap.sources.scratch import materialize, measure
 
 CONTEXT = ("location_description", "domestic", "district", "hour")
@@ -41,9 +41,10 @@ def score_with_context(incidents: DataFrame) -> DataFrame:
         maxIter=MAX_ITERATIONS,
     )
     terms = _terms()
-    train = examples.frame.withColumns({"terms": terms, "label": is_arrest().cast("double")})
-    model = fit_without_summary(regression, hasher.transform(train))
-    scored = model.transform(hasher.transform(rows.where(is_every_fifth()).withColumn("terms", terms)))
+    train = for_fitting(examples).withColumn("label", is_arrest().cast("double"))
+    test = rows.where(is_every_fifth())
+    train, test = (hasher.transform(side.withColumn("terms", terms)) for side in (train, test))
+    scored = fit_without_summary(regression, train).transform(test)
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return with_verdict(scored.select("incident_id", "arrest", probability))
 
@@ -51,6 +52,7 @@ def score_with_context(incidents: DataFrame) -> DataFrame:
 def _terms() -> Column:
     """Every input as a word. Neighbouring hours share the overlapping shifts they lie in."""
     facts = [f"concat_ws('=', '{name}', string({name}))" for name in CONTEXT]
-    shifts = [f"concat_ws('=', 'shift', string(pmod(hour - {h}, 24)))" for h in range(HOURS_PER_SHIFT)]
+    starts = (f"pmod(hour - {passed}, 24)" for passed in range(HOURS_PER_SHIFT))
+    shifts = [f"concat_ws('=', 'shift', string({start}))" for start in starts]
     words = (prefixed_tokens(name, f"{name}=") for name in TEXTS)
     return F.concat(*words, F.expr(f"array({', '.join(facts + shifts)})"))

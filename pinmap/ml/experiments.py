@@ -1,5 +1,6 @@
 """Tuning, testing and backtesting the arrest classifier, and the rule it has to beat."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,8 +9,16 @@ from pyspark.sql import functions as F
 
 from pinmap.analysis.records import LABELS, dated, is_arrest
 from pinmap.ml import metrics
-from pinmap.ml.classifier import ArrestClassifier, Settings, compare_settings
-from pinmap.ml.features import TEXTS, examples_of, is_every_fifth, is_held_out, join_on_texts, labelled
+from pinmap.ml.classifier import GRID, ArrestClassifier, Settings, compare_settings
+from pinmap.ml.features import (
+    TEXTS,
+    examples_of,
+    is_every_fifth,
+    is_held_out,
+    join_on_texts,
+    labelled,
+)
+from pinmap.ml.fitting import for_fitting
 from pinmap.plans.concurrent import side_by_side
 from pinmap.sources.scratch import materialize, measure
 
@@ -29,17 +38,19 @@ class Trial:
 
 @dataclass(frozen=True)
 class Backtest:
+    """Each year's incidents as scored from earlier years, and the measures of every year."""
+
     scored: DataFrame
     yearly_metrics: DataFrame
 
 
-def tune_and_test(incidents: DataFrame, seed: int) -> Trial:
+def tune_and_test(incidents: DataFrame, seed: int, grid: Sequence[Settings] = GRID) -> Trial:
     """Hold out a fifth for testing, tune on an inner split of the rest, and refit on all of it."""
     rows = labelled(incidents).withColumn("is_test", is_held_out(seed))
     validates = is_held_out(seed, purpose="validation").alias("validates")
-    examples = materialize(examples_of(rows, "is_test", validates))
+    examples = for_fitting(measure(examples_of(rows, "is_test", validates)))
     train = examples.where("NOT is_test")
-    areas = compare_settings(train.where("NOT validates"), train.where("validates"))
+    areas = compare_settings(train, grid)
     best = max(areas, key=areas.get)
     classifier = ArrestClassifier.fit(train, best)
 
@@ -60,7 +71,7 @@ def grid_results(incidents: DataFrame) -> DataFrame:
         train=F.expr("sum(IF(validates, 0, weight))"),
         validation=F.expr("sum(IF(validates, weight, 0))"),
     )
-    areas = compare_settings(examples.frame.where("NOT validates"), examples.frame.where("validates"))
+    areas = compare_settings(for_fitting(examples))
     best = max(areas, key=areas.get)
     sizes = examples.statistics["train"], examples.statistics["validation"]
     rows = [(*settings, *sizes, area, settings == best) for settings, area in areas.items()]
@@ -72,7 +83,7 @@ def backtest(incidents: DataFrame) -> Backtest:
     year = F.year("incident_time").alias("incident_year")
     rows = dated(labelled(incidents)).select("incident_id", year, "arrest", *TEXTS).distinct()
     rows = materialize(rows)
-    examples = materialize(examples_of(rows, "incident_year"))
+    examples = for_fitting(measure(examples_of(rows, "incident_year")))
     labels_by_year = examples.groupBy("incident_year").agg(F.collect_set("arrest")).collect()
     years, seen = [], set()
     for number, labels in sorted(labels_by_year):

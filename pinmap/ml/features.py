@@ -64,9 +64,8 @@ def label_index(incidents: DataFrame) -> DataFrame:
 
 def token_counts(incidents: DataFrame) -> DataFrame:
     """Occurrences of each token in each text column, the rows holding it and their arrests."""
-    stacked = ", ".join(f"'{name}', {name}" for name in TEXTS)
     texts = (
-        incidents.select(F.expr(f"stack({len(TEXTS)}, {stacked}) AS (source_column, text)"), "arrest")
+        incidents.unpivot("arrest", list(TEXTS), "source_column", "text")
         .groupBy("source_column", "text")
         .agg(F.count("*").alias("rows"), F.count_if(is_arrest()).alias("arrests"))
         .withColumn("tokens", once(F.sort_array(tokens("text"))))

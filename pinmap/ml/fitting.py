@@ -1,8 +1,19 @@
 """Fitting MLlib estimators."""
 
+import math
+
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
+from pinmap.sources.scratch import Measured
+
+ROWS_PER_TASK = 25_000
+
+
+def for_fitting(examples: Measured) -> DataFrame:
+    """The table in no more partitions than it fills, since a solver runs a job per iteration."""
+    return examples.frame.coalesce(max(math.ceil(examples.rows / ROWS_PER_TASK), 1))
+
 
 def fit_without_summary(estimator: Estimator, rows: DataFrame) -> Model:
     """Fit a model that can be sent to the executors from any session.

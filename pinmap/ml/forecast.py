@@ -21,7 +21,8 @@ def held_out_forecast(incidents: DataFrame) -> DataFrame:
     """
     monthly = (
         dated(incidents.where("district IS NOT NULL"))
-        .groupBy("district", F.expr("year(incident_time) year"), F.expr("month(incident_time) month"))
+        .withColumns({"year": F.year("incident_time"), "month": F.month("incident_time")})
+        .groupBy("district", "year", "month")
         .count()
     )
     monthly = measure(monthly, latest=F.max("year"))

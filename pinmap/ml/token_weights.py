@@ -1,5 +1,6 @@
 """A readable arrest model: one weight for each word, with no hashing or scaling."""
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pinmap.analysis.records import is_arrest
 from pinmap.functions.text import prefixed_tokens
 from pinmap.ml.features import TEXTS, examples_of, labelled
-from pinmap.ml.fitting import fit_without_summary
-from pinmap.sources.scratch import measure
+from pinmap.ml.fitting import fit_without_summary, for_fitting
+from pinmap.sources.scratch import materialize, measure
 
 MAX_FITTED_TERMS = 2**16
 INTERCEPT = "intercept="
@@ -38,7 +39,7 @@ def token_weights(
     # No example holds the intercept's term, which keeps the vocabulary from being empty.
     vocabulary = [row.term for row in commonest.take(max_fitted)] + [INTERCEPT]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    features = counter.transform(examples.frame)
+    features = materialize(counter.transform(for_fitting(examples)).withMetadata("features", {}))
     regression = LogisticRegression(
         weightCol="weight", standardization=False, regParam=penalty, maxIter=500, tol=1e-9
     )
@@ -50,10 +51,11 @@ def token_weights(
         .select("terms", "weight", residual.alias("residual"))
         .withColumn("term", F.explode(F.array_append("terms", INTERCEPT)))
         .groupBy("term")
-        .agg(F.sum("weight").alias("row_count"), (F.sum("residual") / total / penalty).alias("implied"))
+        .agg(F.sum("weight").alias("row_count"), F.sum("residual").alias("residual"))
+        .withColumn("implied", F.col("residual") / total / penalty)
     )
     weights = [*model.coefficients.toArray()[:-1].tolist(), model.intercept]
-    fitted = incidents.sparkSession.createDataFrame(zip(vocabulary, weights), "term string, fit double")
+    fitted = incidents.sparkSession.createDataFrame(pa.table({"term": vocabulary, "fit": weights}))
     return implied.join(fitted, "term", "left").selectExpr(
         "split(term, '=', 2)[0] AS source_column",
         "split(term, '=', 2)[1] AS token",

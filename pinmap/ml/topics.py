@@ -2,8 +2,9 @@
 
 A post has only a handful of keywords, too few to blend topics as LDA assumes. The model is a
 mixture of unigrams (Nigam et al., 2000): one topic per post, fitted by expectation-maximisation.
-Every pass reads all posts on the executors and sums, per keyword, the shares of its posts that
-each topic claims. Only that table of fixed size comes back.
+Keywords are hashed into slots, so the model has a fixed size however large the vocabulary.
+Every pass reads all posts on the executors and sums, per slot, the shares of its posts that each
+topic claims. Only those sums come back.
 """
 
 from collections.abc import Iterator
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from pinmap.analysis.keywords import keyword_counts
 from pinmap.functions.text import distinct_keywords
+from pinmap.ml.fitting import for_fitting
 from pinmap.operators.spatial_join import spatial_join
-from pinmap.sources.scratch import materialize
+from pinmap.sources.scratch import measure
 
-VOCABULARY_SIZE = 4096
+SLOTS = 2**16
+# A slot with fewer posts would only tie those posts to the topic they happened to start in.
 MIN_POSTS = 3
 # Every topic starts from this many keywords' worth of the overall frequencies.
 SMOOTHING = 100.0
@@ -29,67 +32,69 @@ LABEL_KEYWORDS = 8
 
 @dataclass(frozen=True)
 class TopicModel:
-    """`chances` of each keyword (row) in each topic (column), and the topics' `shares` of posts."""
+    """`chances` of the used `slots` (rows) in each topic (columns), and the topics' `shares`."""
 
-    vocabulary: list[str]
+    slots: np.ndarray
     chances: np.ndarray
     shares: np.ndarray
 
-    def labels(self) -> list[str]:
-        """For each topic, the keywords that most set it apart from posts in general."""
+    def labels(self, names: list[str]) -> list[str]:
+        """For each topic, the names of the slots that most set it apart from posts in general."""
         overall = (self.chances @ self.shares)[:, None]
         ranking = np.argsort(-self.chances * np.log(self.chances / overall), axis=0, kind="stable")
-        return [",".join(self.vocabulary[w] for w in top[:LABEL_KEYWORDS]) for top in ranking.T]
+        return [",".join(names[row] for row in top[:LABEL_KEYWORDS]) for top in ranking.T]
 
-    def memberships(self, keywords: str) -> Column:
-        """A post's probability of each topic. Without known keywords, these are the `shares`."""
+    def memberships(self, slots: str) -> Column:
+        """A post's probability of each topic. Without used slots, these are the `shares`."""
 
         @F.arrow_udf("array<double>")
         def infer(posts: pa.Array) -> pa.Array:
             claims = self._claims(posts)[0]
-            return pa.ListArray.from_arrays(range(0, claims.size + 1, claims.shape[1]), claims.ravel())
+            offsets = np.arange(0, claims.size + 1, len(self.shares))
+            return pa.ListArray.from_arrays(offsets, claims.ravel())
 
-        return infer(keywords)
+        return infer(slots)
 
     def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One task's sums for each topic: one for each keyword, and last the number of posts."""
-        size = len(self.vocabulary)
+        """One task's sums for each topic: one for each used slot, and last the number of posts."""
+        size = len(self.slots)
         counts = np.zeros((len(self.shares), size + 1))
         for batch in batches:
-            claims, posts, words = self._claims(batch.column(0))
+            claims, posts, rows = self._claims(batch.column(0))
             counts[:, size] += claims.sum(axis=0)
-            counts[:, :size] += [np.bincount(words, claim[posts], size) for claim in claims.T]
+            counts[:, :size] += [np.bincount(rows, claim[posts], size) for claim in claims.T]
         columns = {f"topic_{number}": sums for number, sums in enumerate(counts)}
-        yield pa.record_batch({"word": np.arange(size + 1), **columns})
-
-    def _claims(self, keywords: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = pc.index_in(keywords.flatten(), pa.array(self.vocabulary, pa.string()))
-        posts = pc.list_parent_indices(keywords).filter(words.is_valid()).to_numpy()
-        words = words.drop_null().to_numpy()
-        evidence = [np.bincount(posts, logs[words], len(keywords)) for logs in np.log(self.chances.T)]
+        yield pa.record_batch({"place": np.arange(size + 1), **columns})
+
+    def _claims(self, slots: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each topic's claim on each post, and the post and model row of every keyword."""
+        rows = pc.index_in(slots.flatten(), pa.array(self.slots))
+        posts = pc.list_parent_indices(slots).filter(rows.is_valid()).to_numpy()
+        rows = rows.drop_null().to_numpy()
+        evidence = [np.bincount(posts, np.log(topic[rows]), len(slots)) for topic in self.chances.T]
         logs = np.transpose(evidence) + np.log(self.shares)
         odds = np.exp(logs - logs.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True), posts, words
-
-
-def fit_topics(posts: DataFrame, topics: int, passes: int, seed: int) -> TopicModel:
-    """Learn from materialized posts with distinct `keywords`. The largest topic comes first."""
-    common = keyword_counts(posts).where(F.col("post_count") >= MIN_POSTS)
-    common = common.orderBy(F.desc("post_count"), "keyword").take(VOCABULARY_SIZE)
-    vocabulary = [row.keyword for row in common]
-    overall = np.array([row.post_count for row in common], float)[:, None]
-    overall /= overall.sum()
-    counts = overall * np.random.default_rng(seed).gamma(1.0, size=(len(vocabulary), topics))
-    sizes = np.ones(topics)
-    schema = ", ".join(["word long", *(f"topic_{number} double" for number in range(topics))])
+        return odds / odds.sum(axis=1, keepdims=True), posts, rows
+
+
+def fit_topics(posts: DataFrame, used: pa.Table, topics: int, passes: int, seed: int) -> TopicModel:
+    """Learn from materialized posts with `slots`, given each used `slot` and its `post_count`.
+
+    The largest topic comes first.
+    """
+    slots, sizes = used["slot"].to_numpy(), np.ones(topics)
+    overall = used["post_count"].to_numpy()[:, None]
+    overall = overall / overall.sum()
+    counts = overall * np.random.default_rng(seed).gamma(1.0, size=(len(slots), topics))
+    schema = ", ".join(["place long", *(f"topic_{number} double" for number in range(topics))])
     for _ in range(passes):
-        model = TopicModel(vocabulary, counts / counts.sum(axis=0), sizes / sizes.sum())
-        partial = posts.select("keywords").mapInArrow(model.expected_counts, schema)
-        sums = partial.groupBy("word").sum(*partial.columns[1:]).toArrow().sort_by("word")
+        model = TopicModel(slots, counts / counts.sum(axis=0), sizes / sizes.sum())
+        partial = posts.select("slots").mapInArrow(model.expected_counts, schema)
+        sums = partial.groupBy("place").sum(*partial.columns[1:]).toArrow().sort_by("place")
         sums = np.column_stack(sums.columns[1:])
         counts, sizes = sums[:-1] + SMOOTHING * overall, sums[-1] + 1
     order = np.argsort(-sizes, kind="stable")
-    return TopicModel(vocabulary, (counts / counts.sum(axis=0))[:, order], sizes[order] / sizes.sum())
+    return TopicModel(slots, (counts / counts.sum(axis=0))[:, order], sizes[order] / sizes.sum())
 
 
 def county_topic_mix(
@@ -101,15 +106,30 @@ def county_topic_mix(
     posts with a keyword, also those in no county. A county's shares sum to 1.
     """
     keywords = distinct_keywords("keywords").alias("keywords")
-    posts = posts.select("post_id", keywords, "x", "y").where("array_size(keywords) > 0")
-    posts = materialize(posts.distinct())
-    model = fit_topics(posts, topics, passes, seed)
-    placed = spatial_join(posts, counties, ["geoid"]).withColumn("mix", model.memberships("keywords"))
-    shares = F.expr(f"array({', '.join(f'avg(mix[{n}])' for n in range(topics))}) AS shares")
+    posts = posts.select("post_id", keywords, "x", "y").where("array_size(keywords) > 0").distinct()
+    posts = for_fitting(measure(posts.withColumn("slots", F.transform("keywords", _slot))))
+    used = _used_slots(posts)
+    model = fit_topics(posts, used, topics, passes, seed)
+    labels = F.lit(model.labels(used["name"].to_pylist()))
+    shares = F.array(*(F.avg(F.col("mix")[number]) for number in range(topics)))
     return (
-        placed.groupBy("geoid")
-        .agg(shares, F.count("*").alias("post_count"))
+        spatial_join(posts, counties, ["geoid"])
+        .withColumn("mix", model.memberships("slots"))
+        .groupBy("geoid")
+        .agg(shares.alias("shares"), F.count("*").alias("post_count"))
         .selectExpr("*", "posexplode(shares) AS (topic_no, topic_share)")
-        .withColumn("topic_keywords", F.lit(model.labels())[F.col("topic_no")])
+        .withColumn("topic_keywords", labels[F.col("topic_no")])
         .select("geoid", "topic_no", "topic_keywords", "topic_share", "post_count")
     )
+
+
+def _slot(keyword: Column) -> Column:
+    return F.pmod(F.hash(keyword), F.lit(SLOTS))
+
+
+def _used_slots(posts: DataFrame) -> pa.Table:
+    """At most `SLOTS` rows, each with its commonest keyword as its `name`."""
+    slots = keyword_counts(posts).groupBy(_slot(F.col("keyword")).alias("slot"))
+    name = F.expr("min_by(keyword, struct(-post_count, keyword)) AS name")
+    named = slots.agg(F.sum("post_count").alias("post_count"), name)
+    return named.where(F.col("post_count") >= MIN_POSTS).toArrow().sort_by("slot")

@@ -14,7 +14,8 @@ def count_differences(
     Columns are matched by name. Null equals null and NaN equals NaN. Copies are counted within
     each task first, so a row that repeats very often does not skew the shuffle.
     """
-    both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
+    both = left.selectExpr("*", "true AS _left")
+    both = both.unionByName(right.selectExpr("*", "false AS _left"))
     counts = both.groupBy(*map(quoted, left.columns)).agg(
         F.count_if("_left").alias(left_count), F.count_if(~F.col("_left")).alias(right_count)
     )

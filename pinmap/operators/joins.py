@@ -46,7 +46,10 @@ def salted_join(
         rows, table = (side.withColumn("_ways", F.lit(STREAM_SALTS)) for side in (rows, table))
     else:
         hot = F.broadcast(_hot_keys(rows, keys))
-        rows, table = (side.join(hot, list(keys), "left") for side in (rows, table))
+        rows, table = (
+            side.join(hot, F.struct(*keys) == F.col("_hot"), "left").drop("_hot")
+            for side in (rows, table)
+        )
     ways = F.coalesce("_ways", F.lit(1))
     rows = rows.withColumn("_salt", F.pmod(_row_hash(rows), ways)).drop("_ways")
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
@@ -66,11 +69,12 @@ def task_count(rows: DataFrame) -> int:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that hold over a quarter of a task's fair share, so at most four per task."""
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    """Keys, null too, that hold over a quarter of a task's fair share: at most four per task."""
+    sampled = rows.select(F.struct(*keys).alias("_hot")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sampled.groupBy("_hot").count()
     total = counts.agg(F.sum("count")).scalar()
     ways = F.ceil(F.col("count") * 4 * task_count(rows) / total).cast("int")
-    return materialize(counts.select(*keys, ways.alias("_ways")).where(F.col("_ways") > 1))
+    return materialize(counts.select("_hot", ways.alias("_ways")).where(F.col("_ways") > 1))
 
 
 def _row_hash(rows: DataFrame) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.functions import geometry
-from pinmap.functions.grid import BOX_COLUMNS, merged_bounds, squared_distances_to_box
+from pinmap.functions.grid import merged_bounds, squared_distances_to_box, with_own_box
 from pinmap.functions.parsing import is_finite
 from pinmap.operators.edges import edge_cells, layer_edges
 from pinmap.operators.joins import lookup_join
@@ -36,8 +36,7 @@ def nearest_points(
     ]
     cell = ["cell_x", "cell_y"]
     points = points.where(is_finite("x", "y")).selectExpr(point_key, "x", "y", *leaf)
-    boxed = points.withColumns(dict(zip(BOX_COLUMNS, map(F.col, "xyxy"))))
-    leaves = materialize(boxed.groupBy(*cell).agg(*merged_bounds()))
+    leaves = materialize(with_own_box(points).groupBy(*cell).agg(*merged_bounds()))
 
     centre = [centre_key, "centre_x", "centre_y"]
     quadrants = "stack(4, -1L, -1L, -1L, 0L, 0L, -1L, 0L, 0L) AS (cell_x, cell_y)"

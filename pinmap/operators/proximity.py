@@ -8,77 +8,94 @@ are opened, into smaller groups. The answer is exact.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinmap.functions.grid import BOX_COLUMNS, merged_bounds, squared_distances_to_box
+from pinmap.functions.grid import BOX_COLUMNS, merged_bounds, squared_distances_to_box, with_own_box
 from pinmap.operators.joins import lookup_join
-from pinmap.sources.scratch import materialize, measure
+from pinmap.sources.scratch import Measured, materialize, measure
 
 CROWDED_SETTING = "spark.pinmap.crowdedCellPoints"
 # Above this many distinct points, opening a cell in steps is cheaper than meeting each point.
-DEFAULT_CROWDED_POINTS = 512
-MAX_DEPTH = 12
+DEFAULT_CROWDED_POINTS = 128
+PARTS_ACROSS = 4
+# Cells this deep are near the resolution of a double; their points are all met one by one.
+MAX_DEPTH = 16
 
 Summarise = Callable[[DataFrame, list[str]], DataFrame]
-Narrow = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def groups_within(
+@dataclass(frozen=True)
+class Question:
+    """What a search asks about the targets in reach of a probe.
+
+    - `summarise(targets, by)` gives one row per `by`, with `merged_bounds()` and a summary.
+    - `answer(met)` turns probes beside summaries into the result.
+    - `relevant` is a condition on a probe and a summary; other groups are passed over.
+    - `narrow(answers, undecided)` keeps only the cells that can still change the answers. With
+      it, `answer` must also accept its own output.
+    """
+
+    summarise: Summarise
+    answer: Callable[[DataFrame], DataFrame]
+    relevant: str = "true"
+    narrow: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+
+def search_within(
     probes: DataFrame,
     targets: DataFrame,
     radius: float,
-    summarise: Summarise,
+    question: Question,
     keys: Sequence[str] = (),
-    narrow: Narrow | None = None,
 ) -> DataFrame:
-    """Each probe beside summaries of disjoint groups that make up the targets within `radius`.
+    """Answer `question` from disjoint groups that make up the targets within `radius` of a probe.
 
-    Both tables have finite `x` and `y`, and meet only where their `keys` are equal.
-    `summarise(targets, by)` returns one row per `by`, with `merged_bounds()` and the summary.
-    `narrow(found, undecided)` may drop the probes and cells that can no longer change the
-    caller's answer. No group reaches across two of the cells given by `tight_cell`.
+    Both tables have finite `x` and `y`, and meet only where their `keys` are equal. No group
+    reaches across two of the cells given by `tight_cell`.
     """
-    limit = int(probes.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_CROWDED_POINTS)))
     cell = [*keys, "_cell_x", "_cell_y"]
-    nearest, farthest = squared_distances_to_box("x", "y")
-    reach, side = f"{radius * radius}D", 2 * radius
-    pending = probes
-    for axis in "xy":
-        # The margin allows for distances that are within the radius only after rounding.
-        ends = (f"({axis} + {shift * radius}D)" for shift in (-1 - 1e-9, 0, 1 + 1e-9))
-        touched = ", ".join(_cell(end, side) for end in ends)
-        pending = pending.selectExpr("*", f"explode(array_distinct(array({touched}))) _cell_{axis}")
-    targets = targets.withColumns(dict(zip(BOX_COLUMNS, map(F.col, "xyxy"))))
+    reached, enclosed = (f"{d} <= {radius * radius}D" for d in squared_distances_to_box("x", "y"))
+
+    def meet(waiting: DataFrame, members: DataFrame, part: list[str], asked: Question) -> DataFrame:
+        parts = members.selectExpr("*", f"{part[0]} AS _part_x", f"{part[1]} AS _part_y")
+        summaries = asked.summarise(parts, [*cell, "_part_x", "_part_y"])
+        return lookup_join(waiting, summaries, cell).where(reached).where(asked.relevant)
 
-    found = None
+    # Keys thin the targets out, so wider cells pay: a probe then overlaps fewer of them.
+    side = 2 * radius * (PARTS_ACROSS if keys else 1)
+    pending, targets = _overlapped_cells(probes, radius, side), with_own_box(targets)
+    found, settled = [], None
     for depth in range(MAX_DEPTH + 1):
         placed = targets.withColumns({f"_cell_{a}": F.expr(_cell(a, side)) for a in "xy"})
-        points = placed.groupBy(*cell).agg(F.count_distinct("x", "y").alias("_points"))
-        crowded = measure(points.where((F.col("_points") > limit) & F.lit(depth < MAX_DEPTH)))
-        side /= 4
-        if crowded.rows:
-            placed = lookup_join(placed, crowded, cell, "left")
-            group = {f"_group_{a}": f"nvl2(_points, {_cell(a, side)}, {a})" for a in "xy"}
-        else:
-            group = {f"_group_{a}": a for a in "xy"}
-        grouped = placed.selectExpr("*", *(f"{value} AS {name}" for name, value in group.items()))
-        met = lookup_join(pending, summarise(grouped, [*cell, *group]), cell)
-
-        inside = met.where(f"{farthest} <= {reach}").drop("_cell_x", "_cell_y", *group, *BOX_COLUMNS)
-        found = inside if found is None else found.unionByName(inside)
-        if not crowded.rows:
+        crowded = _crowded_cells(placed, cell)
+        is_last = not crowded.rows or depth == MAX_DEPTH
+        scattered = placed if is_last else lookup_join(placed, crowded, cell, "anti")
+        found.append(meet(pending, scattered, ["x", "y"], question))
+        if is_last:
             break
-        undecided = met.where(f"{nearest} <= {reach} AND {farthest} > {reach}")
-        if narrow:
-            undecided = narrow(found, undecided)
-        opened = measure(undecided.selectExpr(*probes.columns, "_group_x _cell_x", "_group_y _cell_y"))
+
+        side /= PARTS_ACROSS
+        part = [_cell(axis, side) for axis in "xy"]
+        targets = materialize(lookup_join(placed, crowded, cell, "semi"))
+        if side > radius / 2:
+            undecided = meet(pending, targets, part, _WHERE_ONLY)
+        else:
+            met = meet(pending, targets, part, question)
+            found.append(met.where(enclosed))
+            undecided = met.where(f"NOT {enclosed}")
+            if question.narrow:
+                found, settled = [], materialize(_answers(question, found, settled))
+                undecided = question.narrow(settled, undecided)
+        opened = undecided.selectExpr(*probes.columns, "_part_x AS _cell_x", "_part_y AS _cell_y")
+        opened = measure(opened)
         if not opened.rows:
             break
         pending = opened.frame
-        targets = materialize(placed.where("_points IS NOT NULL").select(*targets.columns))
-    return found
+    return _answers(question, found, settled) if found else settled
 
 
 def aggregating(*summary: Column) -> Summarise:
@@ -86,6 +103,10 @@ def aggregating(*summary: Column) -> Summarise:
     return lambda targets, by: targets.groupBy(*by).agg(*merged_bounds(), *summary)
 
 
+# Parts wider than a tight cell are never taken whole; their boxes only show which to open.
+_WHERE_ONLY = Question(aggregating(), answer=lambda met: met)
+
+
 def tight_cell(radius: float) -> Column:
     """A cell so small that all its points lie within `radius` of each other."""
     return F.expr(f"struct({_cell('x', radius / 2)} AS x, {_cell('y', radius / 2)} AS y)")
@@ -108,18 +129,41 @@ def events_within(
         "*", "explode(array(first_slot, first_slot + 1)) AS slot"
     )
     events = events.selectExpr("*", f"floor(second / {span}) AS slot")
-    met = groups_within(slotted, events, radius, _timelines, [*keys, "slot"])
-    met = met.selectExpr("*", f"since + (slot - first_slot) * {span} AS cut", "0 AS place")
-    for step in (4**power for power in reversed(range((span.bit_length() + 1) // 2))):
-        passed = (f"WHEN get(seconds, place + {n * step - 1}) < cut THEN {n}" for n in (3, 2, 1))
-        met = met.withColumn("place", F.expr(f"place + {step} * CASE {' '.join(passed)} ELSE 0 END"))
     last = "IF(slot = first_slot, array_size(seconds), place) - 1"
     skipped = "IF(slot = first_slot, coalesce(get(totals, place - 1), 0), 0)"
-    match = f"""named_struct(
-        'matches', get(totals, {last}) - {skipped},
-        'last_second', get(seconds, {last}),
-        'last_id', get(ids, {last}))"""
-    return met.selectExpr(*probes.columns, f"inline(array({match}))").where("matches > 0")
+
+    def count(met: DataFrame) -> DataFrame:
+        cut = met.selectExpr("*", f"since + (slot - first_slot) * {span} AS cut")
+        return _with_place(cut, span).selectExpr(
+            *probes.columns,
+            f"totals[{last}] - {skipped} AS matches",
+            f"seconds[{last}] AS last_second",
+            f"ids[{last}] AS last_id",
+        )
+
+    overlaps = f"element_at(seconds, -1) >= since AND seconds[0] < since + {span}"
+    question = Question(_timelines, count, overlaps)
+    return search_within(slotted, events, radius, question, [*keys, "slot"])
+
+
+def _answers(question: Question, found: list[DataFrame], settled: DataFrame | None) -> DataFrame:
+    fresh = question.answer(reduce(DataFrame.unionByName, found))
+    return fresh if settled is None else question.answer(fresh.unionByName(settled))
+
+
+def _overlapped_cells(probes: DataFrame, radius: float, side: float) -> DataFrame:
+    for axis in "xy":
+        # The margin allows for distances that are within the radius only after rounding.
+        ends = (f"({axis} + {shift * radius}D)" for shift in (-1 - 1e-9, 0, 1 + 1e-9))
+        touched = f"array_distinct(array({', '.join(_cell(end, side) for end in ends)}))"
+        probes = probes.selectExpr("*", f"explode({touched}) AS _cell_{axis}")
+    return probes
+
+
+def _crowded_cells(placed: DataFrame, cell: list[str]) -> Measured:
+    limit = int(placed.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_CROWDED_POINTS)))
+    sizes = placed.groupBy(*cell).agg(F.count_distinct("x", "y").alias("points"))
+    return measure(sizes.where(F.col("points") > limit).drop("points"))
 
 
 def _timelines(events: DataFrame, by: list[str]) -> DataFrame:
@@ -136,6 +180,15 @@ def _timelines(events: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def _with_place(met: DataFrame, span: int) -> DataFrame:
+    """Add the number of sorted `seconds` before `cut`, by a bisection unrolled into columns."""
+    met = met.withColumn("place", F.lit(0))
+    for step in (2**power for power in reversed(range(span.bit_length()))):
+        further = f"IF(get(seconds, place + {step - 1}) < cut, place + {step}, place)"
+        met = met.withColumn("place", F.expr(further))
+    return met
+
+
 def _cell(coordinate: str, side: float) -> str:
     """A cell number as a double, which stays right for coordinates too large for 64 bits."""
     scaled = f"({coordinate} / {side}D)"

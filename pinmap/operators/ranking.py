@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinmap.functions.columns import ColumnOrName
+from pinmap.functions.columns import ColumnOrName, column
 from pinmap.sources.scratch import materialize
 
 
@@ -30,9 +30,9 @@ def running_totals(
     The table is cut into ranges of `order`. Each range is summed where it lies, and starts from
     the sums of the ranges before it, of which there is one per partition.
     """
-    terms = {f"_term_{name}": F.col(v) if isinstance(v, str) else v for name, v in totals.items()}
-    ranged = rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), **terms})
-    ranged = materialize(ranged)
+    terms = {f"_term_{name}": column(value) for name, value in totals.items()}
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged.withColumns(terms))
     sums = {row[0]: row[1:] for row in ranged.groupBy("_range").sum(*terms).collect()}
     ranges = range(max(sums, default=0))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

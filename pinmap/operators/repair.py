@@ -116,7 +116,8 @@ def _outline_steps(trapezoids: Iterable[dict]) -> dict[Corner, list[tuple[Corner
     """The clockwise outline of a union of trapezoids: from each corner, the next and its edge."""
     edges = [piece[side] for piece in trapezoids for side in ("west", "east")]
     snap_x = _snapping(
-        (x for piece in trapezoids for x in piece["xs"]), {e[x] for e in edges for x in ("x1", "x2")}
+        (x for piece in trapezoids for x in piece["xs"]),
+        {e[x] for e in edges for x in ("x1", "x2")},
     )
     snap_y = _snapping(
         (piece[y] for piece in trapezoids for y in SLAB_ENDS),

@@ -24,8 +24,10 @@ def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of `(spark, data_dir)` in `pinmap.queries`."""
     found = {}
     for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, query in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-            if name[0] != "_" and list(inspect.signature(query).parameters) == ["spark", "data_dir"]:
+        module = importlib.import_module(listed.name)
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(query).parameters)
+            if parameters == ["spark", "data_dir"] and not name.startswith("_"):
                 found[name] = query
     return found
 
@@ -33,7 +35,7 @@ def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str = "") -> Outcome:
     """Run a ready-made query over a dataset folder, and optionally write its result as Parquet."""
     result = _by_name(dataset_queries(), name, "query")(spark, data_dir)
-    result = write_parquet(result, output_path, mode="error") if output_path else result
+    result = write_parquet(result, output_path) if output_path else result
     return Outcome(result, result.limit(QUERY_PREVIEW))
 
 
@@ -77,7 +79,9 @@ JOBS: dict[str, Callable[..., Outcome | StreamingQuery]] = {
 }
 
 
-def run_job(spark: SparkSession, job: str, /, *args: Any, **kwargs: Any) -> Outcome | StreamingQuery:
+def run_job(
+    spark: SparkSession, job: str, /, *args: Any, **kwargs: Any
+) -> Outcome | StreamingQuery:
     """Run one of `JOBS`. A streaming job is returned running."""
     return _by_name(JOBS, job, "job")(spark, *args, **kwargs)
 

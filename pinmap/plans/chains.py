@@ -5,6 +5,7 @@ redoes the others, and an error in any stage ends the run.
 """
 
 import hashlib
+import operator
 import re
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
@@ -15,19 +16,23 @@ from pyspark.sql import functions as F
 from pinmap.analysis.ranges import REPORT_SCHEMA, Range
 from pinmap.jobs import maps, posts, prepare, reports
 from pinmap.jobs.outcome import Outcome
+from pinmap.plans.concurrent import side_by_side
 from pinmap.sources.delimited import read_csv
 from pinmap.sources.files import Location
-from pinmap.sources.shapefile_reader import read_layer
+from pinmap.sources.shapefile_reader import read_shapefiles
 
 
-def run_stages(spark: SparkSession, root: str, stages: Mapping[str, Callable]) -> list[str]:
-    """Run, in order, each job whose folder under `root` is unfinished; return those that ran."""
+def run_stages(spark: SparkSession, root: str, *steps: Mapping[str, Callable]) -> list[str]:
+    """Run each job whose folder under `root` is unfinished, and return those folders.
+
+    Steps run in order. The jobs of one step do not read each other's output and run together.
+    """
     ran = []
-    for folder, job in stages.items():
-        output_path = f"{root}/{folder}"
-        if not Location(spark, output_path).is_complete():
-            job(output_path=output_path)
-            ran.append(folder)
+    for step in steps:
+        due = [folder for folder in step if not Location(spark, f"{root}/{folder}").is_complete()]
+        jobs = (partial(step[folder], output_path=f"{root}/{folder}") for folder in due)
+        side_by_side(spark, operator.call, jobs)
+        ran += due
     return ran
 
 
@@ -43,19 +48,20 @@ def incident_chain(
     y_max: float,
     output_path: str,
 ) -> Outcome:
-    """Prepare raw incidents, then write the ZIP map, yearly counts, a range report and its trend."""
+    """Prepare raw incidents, then write the ZIP map, yearly counts, a report and its trend."""
     bounds = (start, end, x_min, y_min, x_max, y_max)
     # A bad argument should stop the run before the long first stage, not after it.
     Range.parse(*bounds)
-    prepared = f"{output_path}/prepared"
-    stages = {
-        "prepared": partial(prepare.prepare_incidents, spark, input_path, layer_path),
-        "zip": partial(maps.map_zip_counts, spark, prepared, layer_path, replace=True),
-        "year": partial(reports.count_by_period, spark, prepared, "year"),
-        "report": partial(reports.export_range, spark, prepared, *bounds, mode="overwrite"),
-        "trend": partial(reports.report_trend, spark, f"{output_path}/report"),
-    }
-    ran = run_stages(spark, output_path, stages)
+    prepared, report = f"{output_path}/prepared", f"{output_path}/report"
+    ran = run_stages(
+        spark,
+        output_path,
+        {"prepared": partial(prepare.prepare_incidents, spark, input_path, layer_path)},
+        {"zip": partial(maps.map_zip_counts, spark, prepared, layer_path, replace=True)},
+        {"year": partial(reports.count_by_period, spark, prepared, "year")},
+        {"report": partial(reports.export_range, spark, prepared, *bounds, mode="overwrite")},
+        {"trend": partial(reports.report_trend, spark, report, mode="overwrite")},
+    )
     counts = incident_chain_counts(spark, output_path)
     return Outcome(counts, counts.orderBy("stage", "item"), {"ran": ran})
 
@@ -65,7 +71,7 @@ def incident_chain_counts(spark: SparkSession, root: str) -> DataFrame:
     read = spark.read.parquet
     counts = {
         "prepared": read(f"{root}/prepared").selectExpr("'all'", "count(*)"),
-        "zip": read_layer(spark, f"{root}/zip", ["ZIPCode", "count"])
+        "zip": read_shapefiles(spark, f"{root}/zip", ["ZIPCode", "count"])
         .selectExpr("ZIPCode", "bigint(count)")
         .distinct(),
         "year": read(f"{root}/year").selectExpr("nvl(string(TimePeriod), 'unknown')", "CrimeCount"),
@@ -84,13 +90,15 @@ def post_chain(
         raise ValueError("give at least one keyword")
     converted = f"{output_path}/converted"
     folders = {keyword: map_folder(keyword) for keyword in keywords}
-    stages = {"converted": partial(posts.convert_posts, spark, input_path, layer_path)} | {
-        folder: partial(maps.map_keyword_counts, spark, converted, keyword, layer_path, replace=True)
-        for keyword, folder in folders.items()
-    }
-    ran = run_stages(spark, output_path, stages)
+    draw = partial(maps.map_keyword_counts, spark, converted, layer_path=layer_path, replace=True)
+    ran = run_stages(
+        spark,
+        output_path,
+        {"converted": partial(posts.convert_posts, spark, input_path, layer_path)},
+        {folder: partial(draw, keyword) for keyword, folder in folders.items()},
+    )
     written = (
-        read_layer(spark, f"{output_path}/{folder}", ["CountyID", "NAME", "count"]).select(
+        read_shapefiles(spark, f"{output_path}/{folder}", ["CountyID", "NAME", "count"]).select(
             F.lit(keyword).alias("keyword"), "CountyID", "NAME", F.col("count").cast("long")
         )
         for keyword, folder in folders.items()

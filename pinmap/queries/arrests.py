@@ -27,7 +27,8 @@ def arrest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled incident scored by the tuned classifier, beside its test metrics."""
     outcome = predict_arrests(spark, table_path(data_dir, "incidents"), SEED)
     reported = ("accuracy", "weighted_precision", "weighted_recall")
-    return outcome.table.withColumns({m: F.lit(outcome.figures[m]).cast("double") for m in reported})
+    figures = {name: F.lit(outcome.figures[name]).cast("double") for name in reported}
+    return outcome.table.withColumns(figures)
 
 
 def incident_text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ TOKEN_COUNTS_SQL = r"""
     SELECT source_column, token, count(*) AS occurrence_count, count(DISTINCT line) AS row_count,
         count(DISTINCT line) FILTER (arrest = 'true') AS arrest_count
     FROM (
-        SELECT *, unnest(string_split(rtrim(regexp_replace(text, '[\s\v]', ' ', 'g'), ' '), ' ')) AS token
+        SELECT *, regexp_replace(text, '[\s\v]', ' ', 'g') AS spaced,
+            unnest(string_split(rtrim(spaced, ' '), ' ')) AS token
         FROM texts WHERE NOT regexp_full_match(text, '[\s\v]+'))
     GROUP BY ALL"""
 
@@ -91,12 +93,14 @@ BASELINE_METRICS_SQL = f"""
             count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n,
             sum(mid_rank) FILTER (positive) AS rank_sum
         FROM (
-            SELECT *, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS mid_rank
+            SELECT *, rank() OVER (ORDER BY score)
+                + (count(*) OVER (PARTITION BY score) - 1) / 2 AS mid_rank
             FROM {_SHARE_SCORES_SQL}))
     SELECT true_pos, false_pos, p - true_pos AS false_neg, n - false_pos AS true_neg,
         (true_pos + true_neg) / nullif(p + n, 0) AS accuracy,
         (p * true_pos / greatest(true_pos + false_pos, 1)
-            + n * true_neg / greatest(true_neg + false_neg, 1)) / nullif(p + n, 0) AS weighted_precision,
+            + n * true_neg / greatest(true_neg + false_neg, 1))
+            / nullif(p + n, 0) AS weighted_precision,
         (p * true_pos / greatest(p, 1) + n * true_neg / greatest(n, 1))
             / nullif(p + n, 0) AS weighted_recall,
         (rank_sum - p * (p + 1) / 2) / nullif(p * n, 0) AS roc_area

@@ -52,7 +52,8 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKDAY_HOUR_SHARES_SQL = f"""
     SELECT primary_type, isodow(t)::INT AS weekday, hour(t)::INT AS hour_of_day,
-        count(*) AS incident_count, count(*) / sum(count(*)) OVER (PARTITION BY primary_type) AS share
+        count(*) AS incident_count,
+        count(*) / sum(count(*)) OVER (PARTITION BY primary_type) AS share
     FROM {sql.TIMED} WHERE t IS NOT NULL GROUP BY 1, 2, 3"""
 
 

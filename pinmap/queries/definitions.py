@@ -2,7 +2,8 @@
 
 
 def strict_time(text: str, shape: str, layout: str) -> str:
-    return f"IF(regexp_full_match({text}, '{shape}'), try_strptime(upper({text}), '{layout}'), NULL)"
+    time = f"try_strptime(upper({text}), '{layout}')"
+    return f"IF(regexp_full_match({text}, '{shape}'), {time}, NULL)"
 
 
 def incident_time(text: str) -> str:
@@ -64,12 +65,15 @@ def covering(points: str, layer: str, key: str) -> str:
         SELECT p.x, p.y, {key}
         FROM (SELECT DISTINCT x, y FROM {points} WHERE isfinite(x) AND isfinite(y)) p
         JOIN (
-            SELECT *, min(a.x) OVER whole AS west, max(a.x) OVER whole AS east, unnest(generate_series(
-                floor(least(a.y, b.y) * 256)::BIGINT, floor(greatest(a.y, b.y) * 256)::BIGINT)) AS band
+            SELECT *, min(a.x) OVER whole AS west, max(a.x) OVER whole AS east,
+                unnest(generate_series(
+                    floor(least(a.y, b.y) * 256)::BIGINT, floor(greatest(a.y, b.y) * 256)::BIGINT
+                )) AS band
             FROM {edges(layer, key)} WINDOW whole AS (PARTITION BY {key})
         ) ON band = floor(p.y * 256) AND p.x BETWEEN west AND east
         GROUP BY ALL
-        HAVING bool_or({on_edge("a", "b", "p")}) OR count_if({ray_crosses("a", "b", "p")}) % 2 = 1)"""
+        HAVING bool_or({on_edge("a", "b", "p")})
+            OR count_if({ray_crosses("a", "b", "p")}) % 2 = 1)"""
 
 
 def components(nodes: str, links: str) -> str:
@@ -85,7 +89,8 @@ def near(a: str, b: str, radius: float) -> str:
     """Whether two points are at most `radius` apart."""
     squared = f"({a}.x - {b}.x) * ({a}.x - {b}.x) + ({a}.y - {b}.y) * ({a}.y - {b}.y)"
     reach = f"{radius}::DOUBLE"
-    return f"{b}.x BETWEEN {a}.x - 2 * {reach} AND {a}.x + 2 * {reach} AND {squared} <= {reach} * {reach}"
+    roughly = f"{b}.x BETWEEN {a}.x - 2 * {reach} AND {a}.x + 2 * {reach}"
+    return f"{roughly} AND {squared} <= {reach} * {reach}"
 
 
 ON_GLOBE = "isfinite(x) AND isfinite(y) AND abs(x) <= 180 AND abs(y) <= 90"
@@ -99,7 +104,8 @@ PREPARED = f"(SELECT * FROM {TIMED} JOIN {ZIP_COVER} USING (x, y))"
 POSTS = f"""(
     SELECT post_id, {decimal("longitude")} AS x, {decimal("latitude")} AS y,
         {post_time("time_text")} AS t,
-        list_sort(list_distinct([k FOR k IN string_split(lower(post_text), ',') IF k != ''])) AS words
+        list_sort(list_distinct([k FOR k IN string_split(lower(post_text), ',') IF k != '']))
+            AS words
     FROM posts)"""
 COUNTY_POSTS = f"(SELECT * FROM {POSTS} JOIN {covering(POSTS, 'counties', 'geoid')} USING (x, y))"
 

@@ -39,7 +39,8 @@ HEAT_SURFACE_SQL = f"""
     around AS (SELECT *, floor(y * 512)::BIGINT + unnest(range(-5, 6)) AS cell_y FROM across)
     SELECT cell_x, cell_y, count(*) AS incident_count, sum((1 - ratio) ** 2) AS heat
     FROM (
-        SELECT *, (((cell_x + 0.5) / 512 - x) ** 2 + ((cell_y + 0.5) / 512 - y) ** 2) * 128 * 128 AS ratio
+        SELECT *, (((cell_x + 0.5) / 512 - x) ** 2 + ((cell_y + 0.5) / 512 - y) ** 2)
+            * 128 * 128 AS ratio
         FROM around)
     WHERE ratio < 1 GROUP BY ALL"""
 
@@ -78,8 +79,10 @@ DENSE_REGIONS_SQL = f"""
         SELECT p.node AS a, q.node AS b FROM dense p JOIN dense q
         ON q.cell_x BETWEEN p.cell_x - 1 AND p.cell_x + 1 AND abs(q.cell_y - p.cell_y) <= 1)
     SELECT cell_x, cell_y, incident_count,
-        arg_min(cell_x, node) OVER region AS region_x, arg_min(cell_y, node) OVER region AS region_y,
-        count(*) OVER region AS region_cells, sum(incident_count) OVER region::BIGINT AS region_incidents
+        arg_min(cell_x, node) OVER region AS region_x,
+        arg_min(cell_y, node) OVER region AS region_y,
+        count(*) OVER region AS region_cells,
+        sum(incident_count) OVER region::BIGINT AS region_incidents
     FROM dense JOIN {sql.components("dense", "links")} USING (node)
     WINDOW region AS (PARTITION BY component)"""
 

@@ -22,15 +22,20 @@ KEY_ATTRIBUTES = ("ZCTA5CE10", "GEOID", "PARCELNO")
 NAME_ATTRIBUTES = ("NAME", "LANDUSE")
 LEAST_ZIP_SHARE = 0.001
 OUTLINE_TOLERANCE = 1 / 128
-SHAPE_COUNTS = (f"{geometry.ring_count()} AS ring_count", f"{geometry.vertex_count()} AS vertex_count")
+SHAPE_COUNTS = (
+    f"{geometry.ring_count()} AS ring_count",
+    f"{geometry.vertex_count()} AS vertex_count",
+)
+AREA = f"{geometry.oriented_area()} AS area"
 
 
 def ingest_polygon_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, name and measures of every record of the archived layers, once each is a table."""
-    archives = reduce(
-        DataFrame.unionByName,
-        (read_table(spark, data_dir, t).withColumn("source_table", F.lit(t)) for t in ARCHIVE_TABLES),
+    tables = (
+        read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
+        for name in ARCHIVE_TABLES
     )
+    archives = reduce(DataFrame.unionByName, tables)
 
     def ingest(origin: tuple[str, str]) -> DataFrame:
         own = archives.where((F.col("source_table") == origin[0]) & (F.col("layer") == origin[1]))
@@ -108,7 +113,7 @@ def repair_parcel_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_polygons(read_table(spark, data_dir, "parcels"), "parcel_id").selectExpr(
         "* EXCEPT (rings)",
         *SHAPE_COUNTS,
-        f"{geometry.oriented_area()} AS area",
+        AREA,
         "to_json(rings) AS rings_json",
     )
 
@@ -123,12 +128,13 @@ def zip_county_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simplify_zip_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices that a country-wide map needs of each ZIP area."""
-    return simplified_vertices(read_table(spark, data_dir, "zip_areas"), "zip_code", OUTLINE_TOLERANCE)
+    zip_areas = read_table(spark, data_dir, "zip_areas")
+    return simplified_vertices(zip_areas, "zip_code", OUTLINE_TOLERANCE)
 
 
 def described_map(written: DataFrame) -> DataFrame:
     """The records of a written map, with measures in place of their geometry."""
-    return written.selectExpr("* EXCEPT (rings)", *SHAPE_COUNTS, f"{geometry.oriented_area()} AS area")
+    return written.selectExpr("* EXCEPT (rings)", *SHAPE_COUNTS, AREA)
 
 
 def map_measures_sql(layer: str, key: str) -> str:

@@ -51,7 +51,8 @@ def nearest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_INCIDENTS_SQL = f"""
     SELECT request_id,
-        row_number() OVER (PARTITION BY request_id ORDER BY distance, incident_id)::INT AS distance_rank,
+        row_number() OVER (PARTITION BY request_id ORDER BY distance, incident_id)::INT
+            AS distance_rank,
         incident_id, distance
     FROM (
         SELECT request_id, (x_min + x_max) / 2 AS cx, (y_min + y_max) / 2 AS cy
@@ -71,7 +72,8 @@ DENSITY_CLUSTERS_SQL = f"""
     WITH points AS (SELECT DISTINCT incident_id, x, y FROM incidents WHERE {sql.LOCATED}),
     sites AS (SELECT x, y, min(incident_id) AS node, count(*) AS n FROM points GROUP BY x, y),
     pairs AS MATERIALIZED (
-        SELECT p.node AS a, q.node AS b, q.n FROM sites p JOIN sites q ON {sql.near("p", "q", 1 / 512)}),
+        SELECT p.node AS a, q.node AS b, q.n
+        FROM sites p JOIN sites q ON {sql.near("p", "q", 1 / 512)}),
     cores AS (
         SELECT a AS node FROM pairs GROUP BY a
         HAVING sum(n) >= 5 AND 2000 * sum(n) >= (SELECT count(*) FROM points)),

@@ -77,7 +77,8 @@ def partition_incident_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 YEARLY_EXTENTS_SQL = f"""
-    SELECT year(t)::INT AS incident_year, count(*) AS row_count, count(*) FILTER (ok) AS point_count,
+    SELECT year(t)::INT AS incident_year, count(*) AS row_count,
+        count(*) FILTER (ok) AS point_count,
         min(x) FILTER (ok) AS min_x, max(x) FILTER (ok) AS max_x,
         min(y) FILTER (ok) AS min_y, max(y) FILTER (ok) AS max_y,
         min(t) AS first_time, max(t) AS last_time
@@ -87,7 +88,8 @@ YEARLY_EXTENTS_SQL = f"""
 def batch_range_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and time span of every saved request, once all their reports are written."""
     incidents, requests = (table_path(data_dir, name) for name in ("incidents", "report_requests"))
-    return reports.export_requests(spark, incidents, requests, scratch_folder(spark, "reports")).table
+    output = scratch_folder(spark, "reports")
+    return reports.export_requests(spark, incidents, requests, output).table
 
 
 REQUEST_TOTALS_SQL = f"""
@@ -104,4 +106,5 @@ def approx_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export(spark: SparkSession, data_dir: str, folder: str) -> Outcome:
-    return reports.export_range(spark, table_path(data_dir, "incidents"), *DOWNTOWN_2018_2019, folder)
+    incidents = table_path(data_dir, "incidents")
+    return reports.export_range(spark, incidents, *DOWNTOWN_2018_2019, folder)

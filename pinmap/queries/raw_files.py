@@ -58,7 +58,8 @@ def infer_incident_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLUMN_PROFILES_SQL = f"""
     WITH header AS (
-        SELECT file_name, unnest(fields) AS raw_name, generate_subscripts(fields, 1)::INT AS position
+        SELECT file_name, unnest(fields) AS raw_name,
+            generate_subscripts(fields, 1)::INT AS position
         FROM {sql.SPLIT_LINES} WHERE line_no = 1),
     cells AS (
         SELECT header.*, line_no, nullif(fields[position], '') AS v

@@ -71,7 +71,8 @@ LATEST_VERSIONS_SQL = """
     SELECT incident_id, change_id, updated_on, date_text, primary_type, arrest,
         count(DISTINCT change_id) OVER (PARTITION BY incident_id) AS version_count
     FROM incident_updates
-    QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY updated_on DESC, change_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY incident_id ORDER BY updated_on DESC, change_id DESC) = 1"""
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,8 @@ def stream_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BLOCK_BURSTS_SQL = f"""
     WITH steps AS (
-        SELECT *, t > lag(t) OVER (PARTITION BY street_block ORDER BY t) + INTERVAL 24 HOURS AS breaks
+        SELECT *,
+            t > lag(t) OVER (PARTITION BY street_block ORDER BY t) + INTERVAL 24 HOURS AS breaks
         FROM (SELECT DISTINCT incident_id, street_block, t FROM {sql.TIMED})
         WHERE t IS NOT NULL AND street_block IS NOT NULL)
     SELECT street_block, min(t) AS first_time, max(t) AS last_time, count(*) AS incident_count

@@ -14,7 +14,8 @@ TABLES = ("incidents", "incident_updates")
 _CURRENT_SQL = """(
     FROM (FROM incidents UNION ALL BY NAME FROM incident_updates)
     QUALIFY row_number() OVER (
-        PARTITION BY incident_id ORDER BY updated_on DESC NULLS LAST, change_id DESC NULLS LAST) = 1)"""
+        PARTITION BY incident_id ORDER BY updated_on DESC NULLS LAST, change_id DESC NULLS LAST
+    ) = 1)"""
 
 
 def incident_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ ZIP_MAP_SQL = f"""
 def sql_over_prepared_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """An analyst's statement: incidents whose description holds `3"`, per area and type."""
     incidents, zip_areas = _tables(spark, data_dir)
-    tables = {"prepared_incidents": zones.with_zip_code(incidents, zip_areas), "zip_areas": zip_areas}
+    prepared = zones.with_zip_code(incidents, zip_areas)
+    tables = {"prepared_incidents": prepared, "zip_areas": zip_areas}
     return answer_sql(MENTIONS_STATEMENT, tables, {"text": '3"'})
 
 
@@ -168,7 +169,8 @@ def zip_top_offense_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_OFFENSE_TYPES_SQL = f"""
     SELECT zip_code,
-        row_number() OVER (PARTITION BY zip_code ORDER BY count(*) DESC, primary_type)::INT AS type_rank,
+        row_number() OVER (PARTITION BY zip_code ORDER BY count(*) DESC, primary_type)::INT
+            AS type_rank,
         primary_type, count(*) AS incident_count,
         count(*) / sum(count(*)) OVER (PARTITION BY zip_code) AS share
     FROM {sql.PREPARED} WHERE primary_type IS NOT NULL
@@ -219,22 +221,26 @@ NEIGHBOUR_MEANS_SQL = f"""
         FROM zip_areas LEFT JOIN {_ZIP_COUNTS_SQL} USING (zip_code)),
     sides AS (
         SELECT * FROM {sql.edges("zip_areas", "zip_code")},
-        generate_series(floor(least(a.x, b.x) * 128)::INT, floor(greatest(a.x, b.x) * 128)::INT) i(i),
-        generate_series(floor(least(a.y, b.y) * 128)::INT, floor(greatest(a.y, b.y) * 128)::INT) j(j)),
+        generate_series(floor(least(a.x, b.x) * 128)::INT, floor(greatest(a.x, b.x) * 128)::INT)
+            AS across(i),
+        generate_series(floor(least(a.y, b.y) * 128)::INT, floor(greatest(a.y, b.y) * 128)::INT)
+            AS upwards(j)),
     touching AS (
         SELECT DISTINCT s.zip_code, o.zip_code AS neighbour FROM sides s JOIN sides o USING (i, j)
         WHERE s.zip_code != o.zip_code AND (
             {sql.on_edge("s.a", "s.b", "o.a")} OR {sql.on_edge("o.a", "o.b", "s.a")}
             OR sign({sql.turn("s.a", "s.b", "o.a")}) * sign({sql.turn("s.a", "s.b", "o.b")}) < 0
             AND sign({sql.turn("o.a", "o.b", "s.a")}) * sign({sql.turn("o.a", "o.b", "s.b")}) < 0))
-    SELECT own.*, count(neighbour)::INT AS neighbour_count, avg(other.incident_count) AS neighbour_mean
+    SELECT own.*, count(neighbour)::INT AS neighbour_count,
+        avg(other.incident_count) AS neighbour_mean
     FROM counts own LEFT JOIN touching USING (zip_code)
     LEFT JOIN counts other ON other.zip_code = neighbour GROUP BY ALL"""
 
 
 def incidents_by_county_and_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per county and ZIP area, with county totals."""
-    return zones.county_and_zip_counts(*read_tables(spark, data_dir, "incidents", "counties", "zip_areas"))
+    tables = read_tables(spark, data_dir, "incidents", "counties", "zip_areas")
+    return zones.county_and_zip_counts(*tables)
 
 
 COUNTY_ZIP_COUNTS_SQL = f"""

@@ -150,7 +150,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.max("serial").alias("last_serial"), F.count("*").alias("lines")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_serial")).alias("shift"))
+    shifts = splits.withColumn("shift", last_line_no - F.col("last_serial"))
     numbered = lookup_join(lines, shifts, ["file_name", "split"])
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 

@@ -24,8 +24,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        unqualified = self._hadoop.Path(str(path))
+        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(unqualified)
 
@@ -67,6 +66,14 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
 
+def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Refuse an output folder that is or holds an input, which overwriting would destroy."""
+    output = f"{str(Location(spark, output_path)).rstrip('/')}/"
+    for path in input_paths:
+        if f"{Location(spark, path)}/".startswith(output):
+            raise ValueError(f"the output {output_path} would replace the input {path}")
+
+
 @contextmanager
 def staging_folder(target: Location) -> Iterator[Location]:
     """A new hidden folder beside `target`, removed again with whatever is left in it."""

@@ -24,7 +24,11 @@ class KeyedTable:
     """The table at `path`. A key may have several rows, which are always replaced together."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
     ):
         self._spark = spark
         self._root = Location(spark, path)

@@ -13,7 +13,8 @@ def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_L
 
     A long file is written by many tasks, as pieces that each start with the file's header.
     """
-    body = lines.selectExpr("file_name", f"line_no DIV {piece_lines} AS piece", "line_no", "line_text")
+    piece = f"line_no DIV {piece_lines} AS piece"
+    body = lines.selectExpr("file_name", piece, "line_no", "line_text")
     later_pieces = body.where(F.col("line_no") >= piece_lines).select("file_name", "piece")
     headers = body.where("line_no = 1").drop("piece").join(later_pieces.distinct(), "file_name")
     pieces = body.unionByName(headers).selectExpr(

@@ -49,6 +49,12 @@ def read_layer(spark: SparkSession, path: str, attributes: Sequence[str]) -> Dat
     """The given attributes and the `rings` of a layer kept as shapefiles or as Parquet."""
     if not _listing(spark, path, "*.{zip,ZIP,shp}").inputFiles():
         return spark.read.parquet(path).select(*map(quoted, attributes), "rings")
+    # One task decodes a whole archive; the work on its polygons is shared out by size.
+    return read_shapefiles(spark, path, attributes).hint("rebalance")
+
+
+def read_shapefiles(spark: SparkSession, path: str, attributes: Sequence[str]) -> DataFrame:
+    """The given attributes, as text, and the `rings` of all live records in readable files."""
     is_record = F.col("record_no").isNotNull()
 
     def required(name: str) -> Column:
@@ -57,7 +63,8 @@ def read_layer(spark: SparkSession, path: str, attributes: Sequence[str]) -> Dat
         error = F.raise_error(F.concat(F.lit(f"no attribute {name} in "), "file"))
         return F.when(missing, error).otherwise(F.col("attributes")[name]).alias(name)
 
-    return scan_shapefiles(spark, path).where(is_record).select(*map(required, attributes), "rings")
+    records = scan_shapefiles(spark, path).where(is_record)
+    return records.select(*map(required, attributes), "rings")
 
 
 def typed_records(scan: DataFrame) -> DataFrame:

@@ -93,7 +93,8 @@ def decode_table(dbf: bytes, encoding: str) -> tuple[list[Field], list[list[str
         return [trim(row[span], b" \0").decode(encoding, "replace") or None for span, trim in spans]
 
     starts = range(header_bytes, header_bytes + count * row_bytes, row_bytes)
-    return fields, [None if dbf[at] == DELETED else values(dbf[at : at + row_bytes]) for at in starts]
+    rows = (dbf[start : start + row_bytes] for start in starts)
+    return fields, [None if row[0] == DELETED else values(row) for row in rows]
 
 
 def encode_shape(shape: Shape) -> bytes:
@@ -146,7 +147,12 @@ class FileSet:
             head = struct.pack(">i20xi", FILE_CODE, words)
             return b"".join([head, struct.pack("<2i4d32x", VERSION, POLYGON, *extent), *parts])
 
-        return {"shp": with_header(shp), "shx": with_header(shx), "dbf": self._dbf(), "cpg": b"UTF-8"}
+        return {
+            "shp": with_header(shp),
+            "shx": with_header(shx),
+            "dbf": self._dbf(),
+            "cpg": b"UTF-8",
+        }
 
     def _dbf(self) -> bytes:
         sizes = (len(self), 33 + 32 * len(self._fields), 1 + sum(self._widths))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pinmap.functions import geometry
 from pinmap.functions.columns import quoted
 from pinmap.sources.files import Location, staging_folder, task_file_system, write_from_task
-from pinmap.sources.shapefile_reader import as_type, read_layer
+from pinmap.sources.shapefile_reader import as_type, read_shapefiles
 from pinmap.sources.shapefile_records import NAME_BYTES, Field, FileSet, Shape, encode_shape
 
 FORMAT_LIMIT_BYTES = 2**31 - 1
@@ -58,7 +58,7 @@ def write_shapefiles(
         write = partial(_write_sets, fields=fields, folder=staging.uri, limit=max_file_bytes)
         stems = [row.stem for row in records.mapInArrow(write, "stem string").collect()]
         _publish(stems or [_save(FileSet(fields, max_file_bytes), staging.uri)], staging, target)
-    stored = read_layer(layer.sparkSession, path, [field.name for field in fields])
+    stored = read_shapefiles(layer.sparkSession, path, [field.name for field in fields])
     typed = (as_type(F.col(f.name), c.dataType.simpleString()) for f, c in zip(fields, columns))
     return stored.select(*typed, "rings").toDF(*stored.columns)
 

@@ -108,7 +108,8 @@ def track_block_runs(
     """
     arriving = parquet_stream(spark, input_path, pace, "incident_id", "street_block", "date_text")
     usable = dated(arriving.where("street_block IS NOT NULL")).drop("date_text")
-    return upsert_into(usable.dropDuplicates(["incident_id"]), output_path, RUN_KEY, pace, _merge_runs)
+    fresh = usable.dropDuplicates(["incident_id"])
+    return upsert_into(fresh, output_path, RUN_KEY, pace, _merge_runs)
 
 
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Merge = Callable[[KeyedTable, DataFrame, int], None]
@@ -35,7 +36,8 @@ class Pace:
     files_per_batch: int = 4096
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+        return spark.readStream.options(**options)
 
 
 def parquet_stream(spark: SparkSession, path: str, pace: Pace, *columns: str) -> DataFrame:
@@ -78,7 +80,9 @@ def upsert_into(
     return _start(rows.sparkSession, writer, output_path, pace)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, output_path: str, pace: Pace) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output_path: str, pace: Pace
+) -> StreamingQuery:
     """Progress is kept inside the output folder, so the two cannot be separated."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{output_path}/_progress")
