@@ -52,6 +52,13 @@ def zip_by_distance(incidents: DataFrame, zip_areas: DataFrame, reach: float) ->
     return nearest.select("incident_id", "zip_code", "distance")
 
 
+def zip_by_swapping(incidents: DataFrame, zip_areas: DataFrame) -> DataFrame:
+    """The incidents that lie in an area only once `x` and `y` are exchanged, with that point."""
+    grid = ZoneGrid(zip_areas, ["zip_code"])
+    swapped = _uncovered(grid.join(incidents, x="y", y="x"), grid)
+    return swapped.selectExpr("incident_id", "y AS x", "x AS y", "zip_code").distinct()
+
+
 def revision_changes(incidents: DataFrame, old_areas: DataFrame, new_areas: DataFrame) -> DataFrame:
     """Incidents and ZIP codes that two editions of the layer pair a different number of times.
 

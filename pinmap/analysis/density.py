@@ -10,7 +10,7 @@ from pinmap.functions.grid import GLOBE, Box, cell_columns, each_offset
 from pinmap.functions.parsing import is_finite
 from pinmap.operators.components import with_component
 from pinmap.operators.joins import lookup_join
-from pinmap.operators.ranking import top_k
+from pinmap.operators.ranking import running_totals, top_k
 from pinmap.sources.scratch import measure
 
 CELL = ["cell_x", "cell_y"]
@@ -118,6 +118,23 @@ def dense_regions(incidents: DataFrame, side: float, factor: int = 2) -> DataFra
     )
 
 
+def address_concentration(incidents: DataFrame) -> DataFrame:
+    """How incidents concentrate on exact points. Copies of a row count once.
+
+    There is a row for each number of `incidents_each` that some points have. The shares are
+    those of all points, and of all incidents, at points with at least that many.
+    """
+    addresses = incidents.where(is_finite("x", "y")).groupBy("x", "y")
+    sizes = addresses.agg(F.count_distinct("incident_id").alias("incidents_each"))
+    levels = sizes.groupBy("incidents_each").agg(
+        F.count("*").alias("address_count"), F.sum("incidents_each").alias("incident_count")
+    )
+    terms = {"address_share": "address_count", "incident_share": "incident_count"}
+    levels = measure(levels, **{share: F.sum(count) for share, count in terms.items()})
+    so_far = running_totals(levels.frame, [F.desc("incidents_each")], **terms)
+    return so_far.withColumns({share: F.col(share) / levels.statistics[share] for share in terms})
+
+
 def stratified_sample(incidents: DataFrame, side: float, per_cell: int, seed: int) -> DataFrame:
     """Up to `per_cell` incidents of every cell, weighted to stand for all of the cell's.
 

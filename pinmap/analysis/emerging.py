@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinmap.analysis.records import dated
+from pinmap.functions.columns import zero_if_null
 from pinmap.functions.grid import GLOBE, cell_columns
-from pinmap.operators.joins import lookup_join
+from pinmap.operators.joins import lookup_join, spread
 from pinmap.operators.ranking import top_k
 from pinmap.sources.scratch import materialize, measure
 
 # Weeks are numbered from Monday, 29 December 1969.
 DAYS_BEFORE_EPOCH = 3
-PLACE = "cell_x, cell_y, reach"
+PLACE = ("cell_x", "cell_y", "reach")
 
 
 def emerging_hotspots(
@@ -36,43 +37,13 @@ def emerging_hotspots(
     week = F.expr(f"floor((unix_date(date(incident_time)) + {DAYS_BEFORE_EPOCH}) / 7) AS week")
     located = dated(incidents.where(GLOBE.holds())).select("incident_id", *cell_columns(side), week)
     weekly = materialize(located.distinct().groupBy("cell_x", "cell_y", "week").count())
-    places = _over_reach(weekly.selectExpr("*", f"explode(sequence(0, {max_reach})) AS reach"))
-    places = places.groupBy("near_x", "near_y", "reach", "week").sum("count")
-
-    def total(latest: int, weeks: int) -> str:
-        frame = f"RANGE BETWEEN {latest + weeks - 1} PRECEDING AND {latest} PRECEDING"
-        return f"coalesce(sum(count) OVER (PARTITION BY {PLACE} ORDER BY week {frame}), 0)"
-
-    trials = (
-        f"struct({d} AS weeks, {total(0, d)} AS seen, {total(d, history_weeks)} AS past)"
-        for d in durations
-    )
-    places = measure(
-        places.toDF("cell_x", "cell_y", "reach", "week", "count").selectExpr(
-            "*",
-            f"array({', '.join(trials)}) AS trials",
-            f"row_number() OVER (PARTITION BY {PLACE} ORDER BY week) = 1 AS is_first",
-        ),
-        distinct=F.count_if("is_first"),
-    )
-    tests = places.statistics["distinct"] * len(durations)
-
-    # Of a place's `seen + past` incidents, chance puts each in the run with probability `share`.
-    share = "(city_seen / (city_seen + city_past))"
-    ratio = f"""seen * ln(seen / (seen + past) / {share})
-        + IF(past > 0, past * ln(past / (seen + past) / (1 - {share})), 0)"""
-    spread = "sqrt(2 * pi() * seen * past / (seen + past))"
-    falling = "(1 - past / (seen + 1) * city_seen / city_past)"
-    tail = f"exp(-log_likelihood_ratio) / greatest({spread} * {falling}, 1)"
+    places = _place_totals(weekly, durations, history_weeks, max_reach)
+    places = measure(places, distinct=F.count_if("is_first"))
     city = _city_totals(weekly, durations, history_weeks)
-    findings = (
-        lookup_join(places.frame.selectExpr("*", "inline(trials)"), city, ["week", "weeks"])
-        .where("double(seen) * city_past > double(past) * city_seen")
-        .selectExpr("*", f"{ratio} AS log_likelihood_ratio")
-        .selectExpr("*", f"{tests} * {tail} AS p_value")
-        .where(F.col("p_value") <= alpha)
-        .drop("trials", "is_first", "count")
-    )
+    runs = places.frame.selectExpr(*PLACE, "week", "inline(runs)")
+    tests = places.statistics["distinct"] * len(durations)
+    excesses = _excesses(lookup_join(runs, city, ["week", "weeks"]), tests)
+    findings = excesses.where(F.col("p_value") <= alpha)
     return _strongest(findings).selectExpr(
         *(f"(cell_{axis} - reach) * {side}D AS {axis}_min" for axis in "xy"),
         *(f"(cell_{axis} + reach + 1) * {side}D AS {axis}_max" for axis in "xy"),
@@ -92,6 +63,29 @@ def _over_reach(cells: DataFrame) -> DataFrame:
     return cells
 
 
+def _place_totals(
+    weekly: DataFrame, durations: Sequence[int], history_weeks: int, max_reach: int
+) -> DataFrame:
+    """Per place and week with incidents, the `runs` that end there: incidents `seen` and `past`."""
+    reach = F.explode(F.sequence(F.lit(0), F.lit(max_reach)))
+    near = _over_reach(spread(weekly, "week", "cell_x").withColumn("reach", reach))
+    places = near.groupBy("near_x", "near_y", "reach", "week").sum("count")
+    by_week = Window.partitionBy(*PLACE).orderBy("week")
+
+    def until(weeks_ago: int) -> Column:
+        # Spark sums a sliding frame afresh for every row, but carries a growing one along.
+        so_far = by_week.rangeBetween(Window.unboundedPreceding, -weeks_ago)
+        return zero_if_null(F.sum("count").over(so_far))
+
+    def run(weeks: int) -> Column:
+        seen, past = until(0) - until(weeks), until(weeks) - until(weeks + history_weeks)
+        return F.struct(F.lit(weeks).alias("weeks"), seen.alias("seen"), past.alias("past"))
+
+    return places.toDF(*PLACE, "week", "count").withColumns(
+        {"runs": F.array(*map(run, durations)), "is_first": F.row_number().over(by_week) == 1}
+    )
+
+
 def _city_totals(weekly: DataFrame, durations: Sequence[int], history_weeks: int) -> DataFrame:
     """The city's incidents in each run of `weeks` ending in `week`, and in that run's history."""
     return (
@@ -108,6 +102,23 @@ def _city_totals(weekly: DataFrame, durations: Sequence[int], history_weeks: int
     )
 
 
+def _excesses(runs: DataFrame, tests: int) -> DataFrame:
+    """The runs with more incidents than expected, with `log_likelihood_ratio` and `p_value`."""
+    # Of a place's `seen + past` incidents, chance puts each in the run with probability `share`.
+    share = "(city_seen / (city_seen + city_past))"
+    ratio = f"""seen * ln(seen / (seen + past) / {share})
+        + IF(past > 0, past * ln(past / (seen + past) / (1 - {share})), 0)"""
+    # Stirling's formula bounds the first term of the tail, and a geometric series the others.
+    stirling = "sqrt(2 * pi() * seen * past / (seen + past))"
+    falling = "(1 - past / (seen + 1) * city_seen / city_past)"
+    tail = f"exp(-log_likelihood_ratio) / greatest({stirling} * {falling}, 1)"
+    return (
+        runs.where("double(seen) * city_past > double(past) * city_seen")
+        .selectExpr("*", f"{ratio} AS log_likelihood_ratio")
+        .selectExpr("*", f"{tests} * {tail} AS p_value")
+    )
+
+
 def _strongest(findings: DataFrame) -> DataFrame:
     """The findings that no stronger one overlaps in any cell and week."""
     each_week = "explode(sequence(week - weeks + 1, week)) AS during"

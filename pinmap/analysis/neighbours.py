@@ -25,6 +25,8 @@ from pinmap.operators.proximity import (
 )
 from pinmap.sources.scratch import materialize, measure
 
+HALF_ID = 2**32
+
 
 def near_repeats(incidents: DataFrame, radius: float, hours: int) -> DataFrame:
     """Incidents that follow others of their type within `radius` and `hours`, strictly later.
@@ -35,12 +37,17 @@ def near_repeats(incidents: DataFrame, radius: float, hours: int) -> DataFrame:
     events = _events(incidents.where("primary_type IS NOT NULL"))
     probes = events.selectExpr("incident_id", "primary_type", "x", "y", f"second - {span} AS since")
     earlier = events.withColumnRenamed("incident_id", "event_id")
-    latest = f"min(struct(since + {span} - last_second AS gap, last_id)) AS latest"
+    # The least of a struct would make Spark sort every group met. A gap and the low half of an
+    # id fit one number, so only the few high halves that remain are compared as structs.
+    packed = f"(since + {span} - last_second) * {HALF_ID} + pmod(last_id, {HALF_ID})"
+    latest = f"min(struct(packed DIV {HALF_ID} AS gap, high + packed % {HALF_ID} AS id)) AS latest"
     return (
         events_within(probes, earlier, radius, span, ["primary_type"])
+        .groupBy("incident_id", F.expr(f"last_id - pmod(last_id, {HALF_ID}) AS high"))
+        .agg(F.sum("matches").alias("matches"), F.expr(f"min({packed}) AS packed"))
         .groupBy("incident_id")
         .agg(F.sum("matches").alias("forerunner_count"), F.expr(latest))
-        .selectExpr("* EXCEPT (latest)", "latest.last_id AS latest_id", "latest.gap AS gap_seconds")
+        .selectExpr("* EXCEPT (latest)", "latest.id AS latest_id", "latest.gap AS gap_seconds")
     )
 
 

@@ -24,6 +24,7 @@ def dated(incidents: DataFrame) -> DataFrame:
 
 
 def incident_day() -> Column:
+    """The calendar day of `incident_time`."""
     return F.col("incident_time").cast("date").alias("incident_day")
 
 
@@ -33,10 +34,12 @@ def is_labelled() -> Column:
 
 
 def is_arrest() -> Column:
+    """Whether `arrest`, as text or boolean, is exactly `true`."""
     return F.col("arrest").cast("string") == "true"
 
 
 def with_keywords(posts: DataFrame) -> DataFrame:
+    """Add the list of `keywords` in each post's text."""
     return posts.withColumn("keywords", keywords("post_text"))
 
 

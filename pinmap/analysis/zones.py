@@ -1,4 +1,4 @@
-"""Incidents per ZIP area.
+"""Incidents per ZIP area, county and land use.
 
 `prepared` incidents carry a `zip_code`, one row for each area that covers them. Rows are always
 counted before they meet the layer again, so geometry is never grouped, and windows run over
@@ -26,6 +26,7 @@ def with_zip_code(incidents: DataFrame, zip_areas: DataFrame) -> DataFrame:
 
 
 def zip_counts(prepared: DataFrame, *also_by: str) -> DataFrame:
+    """`incident_count` for each area with any, and for each value of `also_by` in it."""
     return prepared.groupBy("zip_code", *also_by).agg(F.count("*").alias("incident_count"))
 
 
@@ -146,3 +147,19 @@ def incidents_beside_posts(
         .fillna(0)
         .withColumn("keyword_share", F.try_divide("keyword_count", "post_count"))
     )
+
+
+def land_use_counts(incidents: DataFrame, parcels: DataFrame) -> DataFrame:
+    """For each land use, its parcels and the incidents and arrests on them.
+
+    Parcels overlap, so an incident counts once for a use however many of its parcels cover it.
+    """
+    placed = spatial_join(incidents, parcels, ["land_use"])
+    placed = placed.select("land_use", "incident_id", "arrest").distinct()
+    both = placed.unionByName(parcels.select("land_use"), allowMissingColumns=True)
+    counts = both.groupBy("land_use").agg(
+        F.count_if(F.col("incident_id").isNull()).alias("parcel_count"),
+        F.count("incident_id").alias("incident_count"),
+        F.count_if(is_arrest()).alias("arrest_count"),
+    )
+    return counts.withColumn("incidents_per_parcel", F.expr("incident_count / parcel_count"))

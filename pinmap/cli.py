@@ -13,14 +13,19 @@ from pinmap.streaming.runner import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print its preview and figures."""
     given = vars(_parser().parse_args(argv))
     if "interval" in given:
         given["pace"] = Pace(given["interval"], given["files_per_batch"])
-    arguments = []
+    arguments, options = [], {}
     for parameter in _parameters(JOBS[given["job"]]):
-        value = given[parameter.name]
-        arguments += value if parameter.kind is parameter.VAR_POSITIONAL else [value]
-    result = run_job(get_session(), given["job"], *arguments)
+        if parameter.kind is parameter.VAR_POSITIONAL:
+            arguments += given[parameter.name]
+        elif parameter.default is parameter.empty:
+            arguments.append(given[parameter.name])
+        else:
+            options[parameter.name] = given[parameter.name]
+    result = run_job(get_session(), given["job"], *arguments, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:

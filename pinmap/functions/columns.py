@@ -7,6 +7,7 @@ ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
+    """The column itself, or the one with that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -25,4 +26,5 @@ def once(value: Column) -> Column:
 
 
 def zero_if_null(value: ColumnOrName) -> Column:
+    """A count that an outer join or an empty sum may have left null."""
     return F.coalesce(column(value), F.lit(0))

@@ -42,14 +42,17 @@ def edge(a: str, b: str) -> str:
 
 
 def ring_edges(ring: str) -> str:
+    """All edges of a ring, the closing one included."""
     return f"transform({ring_steps(ring)}, step -> {edge('step.a', 'step.b')})"
 
 
 def west(segment: str) -> str:
+    """An edge's least x."""
     return f"least({segment}.x1, {segment}.x2)"
 
 
 def east(segment: str) -> str:
+    """An edge's greatest x."""
     return f"greatest({segment}.x1, {segment}.x2)"
 
 
@@ -96,6 +99,7 @@ def x_at(segment: str, y: str) -> str:
 
 
 def distance_to_edge(segment: str, x: str, y: str) -> str:
+    """The distance from a point to the nearest point of an edge."""
     x1, y1, x2, y2 = _ends(segment)
     dx, dy, px, py = f"({x2} - {x1})", f"({y2} - {y1})", f"({x} - {x1})", f"({y} - {y1})"
     projection = f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})"
@@ -116,19 +120,23 @@ def oriented_area(rings: str = "rings") -> str:
 
 
 def perimeter(rings: str = "rings") -> str:
+    """The length of all edges, those of holes included."""
     steps = f"flatten(transform({rings}, r -> {ring_steps('r')}))"
     return f"aggregate({steps}, 0D, (walked, s) -> walked + hypot(s.b.x - s.a.x, s.b.y - s.a.y))"
 
 
 def ring_count(rings: str = "rings") -> str:
+    """0 for null rings."""
     return f"coalesce(array_size({rings}), 0)"
 
 
 def clockwise_ring_count(rings: str = "rings") -> str:
+    """The rings with a negative signed area: in a sound polygon, its pieces."""
     return ring_count(f"filter({rings}, r -> {signed_area('r')} < 0)")
 
 
 def vertex_count(rings: str = "rings") -> str:
+    """The stored vertices, closing ones included; 0 for null rings."""
     return f"coalesce(array_size(flatten({rings})), 0)"
 
 
@@ -148,6 +156,7 @@ def runs_backwards(ring: str, rings: str) -> str:
 
 
 def is_unclosed(ring: str) -> str:
+    """Whether a ring's last vertex differs from its first; null for an empty ring."""
     return f"(try_element_at({ring}, 1) != try_element_at({ring}, -1))"
 
 

@@ -21,6 +21,7 @@ def grid_level(side: str, x: str, y: str) -> str:
 
 
 def cell_key(level: str | int, cell_x: str, cell_y: str) -> str:
+    """The one number that stands for a cell of a level."""
     column = f"shiftleft(bigint({level}), {AXIS_BITS}) + {cell_x}"
     return f"(shiftleft({column}, {AXIS_BITS}) + {cell_y})"
 

@@ -23,6 +23,7 @@ POST_TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-2][0-9]:[0-5][0-9]:[
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
+    """Whether all of the text, with nothing before or after, fits a regular expression."""
     return column(text).rlike(rf"\A(?:{pattern})\z")
 
 
@@ -73,7 +74,7 @@ def parse_incident_time(text: ColumnOrName) -> Column:
     month, day, year, hour, minute, second = _numbers(
         text, (1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2)
     )
-    half_day = F.when(F.substring(text, 21, 1).isin("P", "p"), 12).otherwise(0)
+    half_day = F.when(_ascii_part(text, 21, 1).isin("P", "p"), 12).otherwise(0)
     time = F.try_make_timestamp_ntz(year, month, day, hour % 12 + half_day, minute, second)
     return F.when(matches_whole(text, INCIDENT_TIME_PATTERN), time)
 
@@ -99,4 +100,9 @@ def number_argument(value: float | str) -> float:
 
 
 def _numbers(text: ColumnOrName, *spans: tuple[int, int]) -> list[Column]:
-    return [F.substring(text, start, length).try_cast("int") for start, length in spans]
+    return [_ascii_part(text, start, length).try_cast("int") for start, length in spans]
+
+
+def _ascii_part(text: ColumnOrName, start: int, length: int) -> Column:
+    """Cut by bytes, which spares Spark counting the characters before `start`."""
+    return F.substring(column(text).cast("binary"), start, length).cast("string")

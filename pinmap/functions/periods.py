@@ -9,7 +9,6 @@ from pinmap.functions.columns import ColumnOrName, column
 
 UNITS = ("year", "month", "day")
 HOUR_SECONDS = 3600
-DAY_SECONDS = 24 * HOUR_SECONDS
 EPOCH = datetime(1970, 1, 1)
 
 
@@ -45,6 +44,7 @@ def month_label(day: ColumnOrName) -> Column:
 
 
 def time_literal(time: datetime) -> Column:
+    """A wall-clock constant. `F.lit` would read the time in the machine's zone."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
@@ -54,4 +54,5 @@ def clock_seconds(time: ColumnOrName) -> Column:
 
 
 def from_clock_seconds(seconds: ColumnOrName) -> Column:
+    """The inverse of `clock_seconds`."""
     return time_literal(EPOCH) + column(seconds).cast("interval second")

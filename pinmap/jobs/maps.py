@@ -25,7 +25,8 @@ def ingest_layer(
     mode: str = "error",
 ) -> Outcome:
     """Write a folder of shapefiles as one Parquet table, and list the unreadable files."""
-    scan = materialize(scan_shapefiles(spark, input_path))
+    # Archives are tiny or huge; the table's files should be neither.
+    scan = materialize(scan_shapefiles(spark, input_path).hint("rebalance"))
     layer = write_parquet(typed_records(scan), output_path, mode)
     return Outcome(layer, write_parquet(unreadable_files(scan, input_path), unreadable_path, mode))
 

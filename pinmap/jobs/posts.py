@@ -48,6 +48,7 @@ def count_by_keyword(spark: SparkSession, input_path: str, keyword: str) -> Outc
 
 
 def posts_with_keyword(spark: SparkSession, converted_path: str, keyword: str) -> DataFrame:
+    """The stored converted posts that hold exactly `keyword`."""
     return spark.read.parquet(converted_path).where(has_keyword("keywords", keyword))
 
 

@@ -31,13 +31,14 @@ def prepare_incidents(
 
     A line is written once for each area that covers it, and the output is overwritten. `x`, `y`
     and `ID` are numbers. Other columns stay text unless `infer_types` spends a pass on them.
+    With `files=0`, the choice for large inputs, each task writes its own file without a shuffle.
     """
     require_apart(spark, output_path, input_path, layer_path)
     text = read_delimited(spark, input_path)
     types = (inferred_types(text) if infer_types else {}) | RAW_INCIDENT_TYPES
     areas = read_zip_areas(spark, layer_path, zip_key).withColumnRenamed("zip_code", "ZIPCode")
     prepared = spatial_join(with_types(text, types), areas, ["ZIPCode"])
-    return Outcome(write_parquet(prepared, output_path, "overwrite", files))
+    return Outcome(write_parquet(prepared, output_path, "overwrite", files or None))
 
 
 def profile_files(

@@ -128,15 +128,24 @@ def answer_sql(
 
 
 def run_sql(
-    spark: SparkSession, prepared_path: str, layer_path: str, statement: str, *parameters: str
+    spark: SparkSession,
+    prepared_path: str,
+    layer_path: str,
+    statement: str,
+    *parameters: str,
+    output_path: str = "",
 ) -> Outcome:
-    """Answer SQL over `prepared_incidents` and `zip_areas`, with parameters given as name=value."""
+    """Answer SQL over two Parquet tables, named `prepared_incidents` and `zip_areas`.
+
+    Parameters are given as name=value. The whole answer is written to `output_path`, if given.
+    """
     tables = {
         "prepared_incidents": spark.read.parquet(prepared_path),
         "zip_areas": spark.read.parquet(layer_path),
     }
     answer = answer_sql(statement, tables, dict(pair.split("=", 1) for pair in parameters))
-    return Outcome(answer, answer)
+    answer = write_parquet(answer, output_path) if output_path else answer
+    return Outcome(answer, answer.limit(REPORT_PREVIEW))
 
 
 def _read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -1,25 +1,18 @@
-"""Stored tables that take late and corrected incidents, and stores that speed up reports.
-
-A version of an incident is newer if its `updated_on` is later or, on a tie, its `change_id`
-higher. Null is older than anything, and a record from the first export has no `change_id`.
-"""
+"""Stored tables that take late and corrected incidents, and stores that speed up reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinmap.analysis import ranges
+from pinmap.analysis.corrections import ID, VERSION, as_first_versions, newer_versions
 from pinmap.analysis.records import incident_day, with_time
 from pinmap.jobs.outcome import Outcome
-from pinmap.operators.joins import lookup_join
 from pinmap.operators.spatial_join import ZoneGrid
 from pinmap.sources.dataset import ZIP_KEY, read_incidents, read_zip_areas
 from pinmap.sources.files import require_apart
 from pinmap.sources.keyed_table import KeyedTable
 from pinmap.sources.parquet import write_parquet
-from pinmap.sources.scratch import Measured, measure
-
-ID = ["incident_id"]
-VERSION = "struct(updated_on, change_id)"
+from pinmap.sources.scratch import materialize, measure
 
 
 class PreparedStore:
@@ -35,11 +28,11 @@ class PreparedStore:
 
     def load(self, incidents: DataFrame) -> None:
         """Make a full export the whole table."""
-        self._table.replace(self._prepared(_as_first_versions(incidents).distinct()))
+        self._table.replace(self._prepared(as_first_versions(incidents).distinct()))
 
     def merge(self, updates: DataFrame) -> int:
         """Upsert the updates that are newer than what is stored, and return their number."""
-        newer = _newer_versions(updates, self._table.read().select(*ID, "updated_on", "change_id"))
+        newer = measure(newer_versions(updates, self._table.read().select(*ID, *VERSION)))
         if newer.rows:
             self._table.upsert(self._prepared(newer.frame.drop("stored")))
         return newer.rows
@@ -66,7 +59,7 @@ class DailyCounts:
     def load(self, incidents: DataFrame) -> None:
         """Count a full export from scratch."""
         version = self._ledger.next_version()
-        entries = measure(self._entries(_as_first_versions(incidents)).distinct()).frame
+        entries = materialize(self._entries(as_first_versions(incidents)).distinct())
         counts = entries.groupBy("incident_day").agg(F.count("*").alias("incident_count"))
         self._counts.replace(counts, version)
         self._ledger.replace(entries, version)
@@ -74,7 +67,7 @@ class DailyCounts:
     def apply(self, updates: DataFrame) -> int:
         """Move the incidents that have a newer version to their new day; return their number."""
         version = self._ledger.next_version()
-        newer = _newer_versions(self._entries(updates), self._ledger.read())
+        newer = measure(newer_versions(self._entries(updates), self._ledger.read()))
         if newer.rows:
             arrivals = newer.frame.selectExpr("incident_day", "1")
             replaced = newer.frame.where("stored IS NOT NULL")
@@ -90,7 +83,7 @@ class DailyCounts:
 
     @staticmethod
     def _entries(versions: DataFrame) -> DataFrame:
-        return with_time(versions).select(*ID, "updated_on", "change_id", incident_day())
+        return with_time(versions).select(*ID, *VERSION, incident_day())
 
 
 def merge_updates(
@@ -147,20 +140,3 @@ def estimate_ranges(spark: SparkSession, summary_path: str, requests_path: str)
     summary, requests = spark.read.parquet(summary_path), spark.read.parquet(requests_path)
     estimates = ranges.estimate_requests(summary, requests)
     return Outcome(estimates, estimates.orderBy("request_id"))
-
-
-def _as_first_versions(incidents: DataFrame) -> DataFrame:
-    return incidents.withColumn("change_id", F.lit(None).cast("long"))
-
-
-def _newer_versions(updates: DataFrame, stored: DataFrame) -> Measured:
-    """Each incident's newest update, if it beats the `stored` row, which comes along as a struct.
-
-    The stored table is only scanned: while the updates are few, their ids go to it.
-    """
-    newest = updates.groupBy(ID).agg(F.expr(f"max_by(struct(*), {VERSION}) AS newest"))
-    newest = measure(newest.select("newest.*"))
-    touched = lookup_join(stored, newest.frame.select(ID), ID, "semi").distinct()
-    compared = newest.frame.join(touched.select(*ID, F.struct("*").alias("stored")), ID, "left")
-    is_newer = f"{VERSION} > struct(stored.updated_on, stored.change_id)"
-    return measure(compared.where(f"stored IS NULL OR {is_newer}"))

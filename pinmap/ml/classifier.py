@@ -23,6 +23,8 @@ from pinmap.sources.scratch import materialize
 
 
 class Settings(NamedTuple):
+    """The hash slots of each text, the solver's iterations and the L2 penalty."""
+
     type_slots: int = DEFAULT_SLOTS
     description_slots: int = DEFAULT_SLOTS
     max_iterations: int = 10

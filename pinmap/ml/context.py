@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.analysis.records import is_arrest, with_time
-from pinmap.functions.text import prefixed_tokens
+from pinmap.functions.text import prefixed_tokens, tokens
 from pinmap.ml.experiments import with_verdict
 from pinmap.ml.features import TEXTS, examples_of, is_every_fifth, labelled
 from pinmap.ml.fitting import fit_without_summary, for_fitting
@@ -24,9 +24,9 @@ MAX_ITERATIONS = 40
 def score_with_context(incidents: DataFrame) -> DataFrame:
     """Learn from four fifths of the ids and give each other incident a `probability` of arrest.
 
-    The model is a logistic regression on the tokens of both texts, the kind of place, the
-    domestic flag, the district and the hour. Null is a value like any other, and a value unseen
-    in training has no weight.
+    The model is a logistic regression on the tokens of both texts, the offense as a whole, the
+    kind of place, the domestic flag, the district and the hour. Null is a value like any other,
+    and a value unseen in training has no weight.
     """
     timed = with_time(labelled(incidents)).withColumn("hour", F.hour("incident_time"))
     rows = materialize(timed.select("incident_id", "arrest", *TEXTS, *CONTEXT).distinct())
@@ -54,5 +54,6 @@ def _terms() -> Column:
     facts = [f"concat_ws('=', '{name}', string({name}))" for name in CONTEXT]
     starts = (f"pmod(hour - {passed}, 24)" for passed in range(HOURS_PER_SHIFT))
     shifts = [f"concat_ws('=', 'shift', string({start}))" for start in starts]
-    words = (prefixed_tokens(name, f"{name}=") for name in TEXTS)
-    return F.concat(*words, F.expr(f"array({', '.join(facts + shifts)})"))
+    words = F.concat(*(prefixed_tokens(name, f"{name}=") for name in TEXTS))
+    offense = F.concat_ws(" ", F.lit("offense"), *map(tokens, TEXTS))
+    return F.concat(words, F.array(offense, *map(F.expr, facts + shifts)))

@@ -106,6 +106,15 @@ def backtest(incidents: DataFrame) -> Backtest:
     )
 
 
+def classifier_levels(incidents: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Test rows by the classifier's probability of an arrest. Every fifth id is a test row."""
+    examples = examples_of(labelled(incidents), is_every_fifth().alias("is_test"))
+    examples = for_fitting(measure(examples))
+    classifier = ArrestClassifier.fit(examples.where("NOT is_test"), settings)
+    scored = classifier.score(examples.where("is_test"))
+    return metrics.score_levels(scored, "probability", is_arrest())
+
+
 def arrest_share_levels(incidents: DataFrame) -> DataFrame:
     """Test rows by the share of arrests among training rows with the same texts.
 
@@ -128,4 +137,5 @@ def arrest_share_levels(incidents: DataFrame) -> DataFrame:
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:
+    """Add `predicted_arrest`: whether an arrest is more likely than not."""
     return scored.withColumn("predicted_arrest", F.col("probability") > metrics.THRESHOLD)

@@ -29,6 +29,7 @@ def labelled(incidents: DataFrame) -> DataFrame:
 
 
 def examples_of(rows: DataFrame, *also_by: ColumnOrName) -> DataFrame:
+    """One row per distinct texts, label and `also_by`, with its number of rows as `weight`."""
     return rows.groupBy(*TEXTS, "arrest", *also_by).agg(F.count("*").alias("weight"))
 
 

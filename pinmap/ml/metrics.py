@@ -78,3 +78,14 @@ def threshold_curve(levels: DataFrame) -> DataFrame:
         f"try_divide(true_pos, {positives}) AS recall",
         f"try_divide(false_pos, {negatives}) AS false_pos_rate",
     )
+
+
+def calibration(levels: DataFrame, bands: int = 10) -> DataFrame:
+    """For each of equally wide bands of probability, the mean score beside what happened."""
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1))
+    rows = F.col("positives") + F.col("negatives")
+    return levels.groupBy((band / bands).alias("band_start")).agg(
+        F.sum(rows).alias("row_count"),
+        (F.sum(F.col("score") * rows) / F.sum(rows)).alias("mean_score"),
+        (F.sum("positives") / F.sum(rows)).alias("positive_share"),
+    )

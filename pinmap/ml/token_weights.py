@@ -13,18 +13,19 @@ from pinmap.ml.features import TEXTS, examples_of, labelled
 from pinmap.ml.fitting import fit_without_summary, for_fitting
 from pinmap.sources.scratch import materialize, measure
 
-MAX_FITTED_TERMS = 2**16
+MAX_FITTED_TERMS = 2**20
 INTERCEPT = "intercept="
 
 
 def token_weights(
-    incidents: DataFrame, penalty: float = 0.01, max_fitted: int = MAX_FITTED_TERMS
+    incidents: DataFrame, penalty: float = 0.01, negligible: float = 0.005
 ) -> DataFrame:
     """Each token's `row_count` and its `weight` on the log odds of an arrest, and the intercept.
 
-    The weights minimise the mean log loss plus `penalty / 2` times their sum of squares. The
-    solver holds the `max_fitted` commonest tokens. Any others are so rare that they barely move
-    a prediction, so their weights follow from the optimum's condition on the residuals.
+    The weights minimise the mean log loss plus `penalty / 2` times their sum of squares. At that
+    minimum a token's weight is its rows' part of the mean residual, divided by `penalty`. Tokens
+    too rare for that to reach `negligible` get their weight from this formula. The solver holds
+    only the others, whose number does not grow with the data.
     """
     terms = F.concat(*(prefixed_tokens(name, f"{name}=") for name in TEXTS))
     examples = examples_of(labelled(incidents)).select(
@@ -35,9 +36,12 @@ def token_weights(
     if not total:
         raise ValueError("there are no labelled incidents to train on")
     by_term = examples.frame.withColumn("term", F.explode("terms")).groupBy("term")
-    commonest = by_term.agg(F.sum("weight").alias("rows")).orderBy(F.desc("rows"), "term")
+    sizes = by_term.agg(F.sum("weight").alias("rows"))
+    common = sizes.where(F.col("rows") >= negligible * penalty * total).take(MAX_FITTED_TERMS + 1)
+    if len(common) > MAX_FITTED_TERMS:
+        raise ValueError(f"over {MAX_FITTED_TERMS} tokens are common; raise `negligible`")
     # No example holds the intercept's term, which keeps the vocabulary from being empty.
-    vocabulary = [row.term for row in commonest.take(max_fitted)] + [INTERCEPT]
+    vocabulary = [*sorted(row.term for row in common), INTERCEPT]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     features = materialize(counter.transform(for_fitting(examples)).withMetadata("features", {}))
     regression = LogisticRegression(

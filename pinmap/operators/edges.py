@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pinmap.functions import geometry
 from pinmap.functions.nested_grids import grid_level
 from pinmap.operators.joins import spread
+from pinmap.sources.scratch import materialize
 
 FEW_VERTICES = 16
 SHORTEST_SIDE = 2.0**-16
@@ -64,7 +65,7 @@ def self_crossings(polygons: DataFrame, key: str) -> DataFrame:
             OR exists(array({all_edges}), edges -> {any_cross}))"""
     )
     sized = spread(suspects, key).selectExpr("*", f"power(4, {polygon_level()}) AS side")
-    return edge_crossings(explode_edges(sized), key)
+    return edge_crossings(explode_edges(materialize(sized)), key)
 
 
 def edge_crossings(edges: DataFrame, key: str) -> DataFrame:

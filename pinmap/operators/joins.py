@@ -15,6 +15,7 @@ STREAM_SALTS = 8
 
 
 def fits_broadcast(table: Measured) -> bool:
+    """Whether a measured table is small enough to be copied to every executor."""
     limit = table.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return table.size_bytes <= int(limit)
 

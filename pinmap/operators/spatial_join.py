@@ -46,8 +46,9 @@ class ZoneGrid:
         cells = self._cells_for(points, x, y)
         candidates = lookup_join(_probes(points, cells, x, y), cells, ["_cell"])
         columns = [quoted(name) for name in points.columns]
-        tested = candidates.where(_square_in("_part.near | _part.inside", x, y)).selectExpr(
-            *columns, "_part.zone AS _zone", f"{_covers(x, y)} AS _covered"
+        square = _square(x, y, "_part.side")
+        tested = candidates.where(f"((_part.near | _part.inside) & {square}) != 0").selectExpr(
+            *columns, "_part.zone AS _zone", f"{_covers(x, y, square)} AS _covered"
         )
         # A filter would carry the interpreted ray test into the join and cost the join its
         # generated code. A generator drops the same rows and stays where it is.
@@ -65,12 +66,16 @@ class ZoneGrid:
         for number, level in enumerate(_levels(cells)):
             key = F.when(is_finite(x, y), F.expr(point_key(level, x, y)))
             tagged = lookup_join(tagged.withColumn("_cell", key), parts, ["_cell"], "left")
-            tagged = tagged.withColumnRenamed("_all", f"_parts_{number}")
-            found.append(f"coalesce(_parts_{number}, array())")
-        covering = f"filter(concat({', '.join(found)}), _part -> {_covers(x, y)}).zone"
+            square = _square(x, y, f"power(4, {level})")
+            tagged = tagged.selectExpr(
+                "* EXCEPT (_all)", f"_all AS _parts_{number}", f"{square} AS _square_{number}"
+            )
+            covering = f"filter(_parts_{number}, _part -> {_covers(x, y, f'_square_{number}')})"
+            found.append(f"nvl2(_parts_{number}, {covering}.zone, array())")
+        columns = [quoted(name) for name in points.columns]
+        tested = tagged.selectExpr(*columns, f"concat({', '.join(found)}) AS _zones")
         # The generator keeps later expressions from repeating the test.
-        zones = f"explode(array({covering})) AS {quoted(into)}"
-        return tagged.selectExpr(*map(quoted, points.columns), zones)
+        return tested.selectExpr(*columns, f"explode(array(_zones)) AS {quoted(into)}")
 
     def _cells_for(self, points: DataFrame, x: str, y: str) -> Measured:
         """Trim a large layer to the cells that hold points, which often makes it small."""
@@ -87,15 +92,16 @@ def spatial_join(
     return ZoneGrid(polygons, attributes).join(points, x, y)
 
 
-def _square_in(mask: str, x: str, y: str) -> str:
-    column, row = (f"(floor({value} / _part.side * 8) & 7)" for value in (x, y))
-    return f"bit_get({mask}, int(8 * {row} + {column})) = 1"
+def _square(x: str, y: str, side: str) -> str:
+    """The mask of the one square of its cell that holds the point."""
+    column, row = (f"(floor({value} / {side} * 8) & 7)" for value in (x, y))
+    return f"shiftleft(1L, int(8 * {row} + {column}))"
 
 
-def _covers(x: str, y: str) -> str:
+def _covers(x: str, y: str, square: str) -> str:
     crossings = f"_part.crossings + {geometry.ray_crossings('_part.edges', x, y)}"
     ray_test = f"coalesce(({crossings}) % 2 = 1, true)"
-    return f"IF({_square_in('_part.near', x, y)}, {ray_test}, {_square_in('_part.inside', x, y)})"
+    return f"IF((_part.near & {square}) != 0, {ray_test}, (_part.inside & {square}) != 0)"
 
 
 def _measure_cells(cells: DataFrame) -> Measured:

@@ -56,7 +56,7 @@ def incident_chain(
     ran = run_stages(
         spark,
         output_path,
-        {"prepared": partial(prepare.prepare_incidents, spark, input_path, layer_path)},
+        {"prepared": partial(prepare.prepare_incidents, spark, input_path, layer_path, files=0)},
         {"zip": partial(maps.map_zip_counts, spark, prepared, layer_path, replace=True)},
         {"year": partial(reports.count_by_period, spark, prepared, "year")},
         {"report": partial(reports.export_range, spark, prepared, *bounds, mode="overwrite")},

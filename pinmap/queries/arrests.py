@@ -135,6 +135,12 @@ def arrest_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_classifier(spark, table_path(data_dir, "incidents")).table
 
 
+def arrest_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether test incidents end in an arrest as often as the classifier's probabilities say."""
+    levels = experiments.classifier_levels(read_table(spark, data_dir, "incidents"))
+    return metrics.calibration(levels)
+
+
 def arrest_token_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each word of the offense texts moves the odds of an arrest."""
     return token_weights(read_table(spark, data_dir, "incidents"))

@@ -2,29 +2,35 @@
 
 
 def strict_time(text: str, shape: str, layout: str) -> str:
+    """The time in a text that fits both a pattern and a `strptime` layout, or else null."""
     time = f"try_strptime(upper({text}), '{layout}')"
     return f"IF(regexp_full_match({text}, '{shape}'), {time}, NULL)"
 
 
 def incident_time(text: str) -> str:
+    """`MM/dd/yyyy hh:mm:ss AM`, read strictly."""
     shape = r"\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):\d\d:[0-5]\d [AaPp][Mm]"
     return strict_time(text, shape, "%m/%d/%Y %I:%M:%S %p")
 
 
 def request_time(text: str) -> str:
+    """`MM/dd/yyyy`, read strictly."""
     return strict_time(text, r"\d\d/\d\d/\d{4}", "%m/%d/%Y")
 
 
 def post_time(text: str) -> str:
+    """`yyyy-MM-dd HH:mm:ss`, read strictly."""
     return strict_time(text, r"\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d", "%Y-%m-%d %H:%M:%S")
 
 
 def decimal(text: str) -> str:
+    """A decimal number with optional exponent and padding, or else null."""
     shape = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     return f"IF(regexp_full_match({text}, '{shape}'), TRY_CAST(trim({text}) AS DOUBLE), NULL)"
 
 
 def integer(text: str) -> str:
+    """A whole number within 64 bits, or else null."""
     return rf"IF(regexp_full_match({text}, '[+-]?\d+'), TRY_CAST({text} AS BIGINT), NULL)"
 
 
@@ -50,12 +56,14 @@ def turn(a: str, b: str, p: str) -> str:
 
 
 def on_edge(a: str, b: str, p: str) -> str:
+    """Whether `p` lies on the edge from `a` to `b`."""
     return f"""({turn(a, b, p)} = 0
         AND {p}.x BETWEEN least({a}.x, {b}.x) AND greatest({a}.x, {b}.x)
         AND {p}.y BETWEEN least({a}.y, {b}.y) AND greatest({a}.y, {b}.y))"""
 
 
 def ray_crosses(a: str, b: str, p: str) -> str:
+    """Whether a ray running east from `p` crosses the edge from `a` to `b`."""
     return f"(({a}.y > {p}.y) != ({b}.y > {p}.y) AND ({turn(a, b, p)} > 0) = ({b}.y > {a}.y))"
 
 

@@ -92,6 +92,19 @@ def emerging_hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return emerging_hotspots(read_table(spark, data_dir, "incidents"), side=1 / 128)
 
 
+def repeat_address_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of all incidents the busiest addresses account for."""
+    return density.address_concentration(read_table(spark, data_dir, "incidents"))
+
+
+ADDRESS_CONCENTRATION_SQL = f"""
+    SELECT n AS incidents_each, count(*) AS address_count, sum(n)::BIGINT AS incident_count,
+        sum(count(*)) OVER (ORDER BY n DESC) / sum(count(*)) OVER () AS address_share,
+        sum(sum(n)) OVER (ORDER BY n DESC) / sum(sum(n)) OVER () AS incident_share
+    FROM (SELECT count(DISTINCT incident_id) AS n FROM incidents WHERE {sql.LOCATED} GROUP BY x, y)
+    GROUP BY n"""
+
+
 def scatter_plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty weighted incidents from each map cell, so that a plot keeps the sparse places."""
     incidents = read_table(spark, data_dir, "incidents")

@@ -9,9 +9,11 @@ from pinmap.sources.scratch import scratch_folder
 
 
 def text_folder(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A new folder with the text files whose lines a table holds."""
     return restore_text_files(read_table(spark, data_dir, table), scratch_folder(spark, table))
 
 
 def layer_folder(spark: SparkSession, data_dir: str, layer: str) -> str:
+    """A new folder with the zipped shapefiles of one layer."""
     archives = read_table(spark, data_dir, "layer_archives").where(F.col("layer") == layer)
     return restore_archives(archives, scratch_folder(spark, "layer"))

@@ -16,8 +16,8 @@ MAPPED_KEYWORDS = ("love", "rain", "it's", "café", "Love")
 
 def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the raw incidents once they are stored with their ZIP codes."""
-    output = scratch_folder(spark, "prepared")
-    prepared = prepare.prepare_incidents(spark, *_incident_inputs(spark, data_dir), output).table
+    inputs, output = _incident_inputs(spark, data_dir), scratch_folder(spark, "prepared")
+    prepared = prepare.prepare_incidents(spark, *inputs, output, files=0).table
     return prepared.select(
         "ID", "CaseNumber", "Date", "PrimaryType", "Description", "Arrest", "x", "y", "ZIPCode"
     )

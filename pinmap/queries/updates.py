@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinmap.analysis.corrections import corrected_columns
 from pinmap.jobs.reports import compare_tables
 from pinmap.jobs.stores import DailyCounts, merge_updates
 from pinmap.queries import definitions as sql
@@ -62,3 +63,23 @@ REFRESHED_COUNTS_SQL = f"""
         SELECT DISTINCT incident_id, date_text, false AS refreshed FROM incidents
         UNION ALL SELECT incident_id, date_text, true FROM {_CURRENT_SQL})
     GROUP BY 1"""
+
+
+def incident_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column of the export, how many incidents the later deliveries correct in it."""
+    return corrected_columns(*read_tables(spark, data_dir, *TABLES))
+
+
+def _cells_sql(table: str) -> str:
+    return f"""(
+        FROM (SELECT DISTINCT incident_id, COLUMNS(* EXCLUDE incident_id)::VARCHAR FROM {table})
+        UNPIVOT INCLUDE NULLS (
+            v FOR column_name IN (COLUMNS(* EXCLUDE (incident_id, updated_on)))))"""
+
+
+CORRECTED_COLUMNS_SQL = f"""
+    SELECT column_name, count(*) FILTER (was.v IS DISTINCT FROM now.v) AS changed_count,
+        count(now.v) FILTER (was.v IS NULL) AS filled_count,
+        count(was.v) FILTER (now.v IS NULL) AS cleared_count
+    FROM {_cells_sql("incidents")} was
+    JOIN {_cells_sql(_CURRENT_SQL)} now USING (incident_id, column_name) GROUP BY column_name"""

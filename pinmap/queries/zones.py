@@ -48,6 +48,20 @@ INCIDENT_PARCELS_SQL = f"""
     JOIN parcels USING (parcel_id)"""
 
 
+def incidents_by_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of parcel incidents happen on, beside how many such parcels there are."""
+    return zones.land_use_counts(*read_tables(spark, data_dir, "incidents", "parcels"))
+
+
+LAND_USE_COUNTS_SQL = f"""
+    SELECT land_use, count(DISTINCT parcel_id) AS parcel_count,
+        count(DISTINCT incident_id) AS incident_count,
+        count(DISTINCT incident_id) FILTER (arrest = 'true') AS arrest_count,
+        incident_count / parcel_count AS incidents_per_parcel
+    FROM parcels LEFT JOIN {sql.covering("incidents", "parcels", "parcel_id")} USING (parcel_id)
+    LEFT JOIN incidents USING (x, y) GROUP BY land_use"""
+
+
 def zip_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the shapefile that maps incidents per ZIP area."""
     root, layer = scratch_folder(spark, "zip-map"), table_path(data_dir, "zip_areas")
@@ -141,6 +155,18 @@ NEAREST_ZIPS_SQL = f"""
         FROM gaps GROUP BY x, y HAVING distance <= 1 / 16) USING (x, y)"""
 
 
+def zip_for_swapped_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents that were stored with latitude first, put right and given their ZIP code."""
+    return coverage.zip_by_swapping(*_tables(spark, data_dir))
+
+
+SWAPPED_POINTS_SQL = f"""
+    WITH swapped AS (
+        SELECT DISTINCT incident_id, y AS x, x AS y
+        FROM incidents ANTI JOIN {sql.ZIP_COVER} USING (x, y))
+    FROM swapped JOIN {sql.covering("swapped", "zip_areas", "zip_code")} USING (x, y)"""
+
+
 def zip_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free monthly series per ZIP area with its year-on-year comparison."""
     return zones.monthly_series(_prepared(spark, data_dir))

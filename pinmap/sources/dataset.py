@@ -42,14 +42,17 @@ RAW_INCIDENT_TYPES = {"x": "double", "y": "double", "ID": "integer"}
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a dataset, as stored."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of a dataset, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

@@ -14,6 +14,7 @@ from pinmap.functions.columns import once, quoted
 from pinmap.functions.parsing import inferred_type, parse_boolean, parse_decimal, parse_integer
 from pinmap.operators.joins import lookup_join
 from pinmap.sources.files import task_file_system, write_files
+from pinmap.sources.scratch import materialize
 
 MAX_LAYOUTS = 256
 PARSERS = {"integer": parse_integer, "double": parse_decimal, "boolean": parse_boolean}
@@ -50,6 +51,7 @@ def clean_names(names: Sequence[str]) -> list[str]:
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:
+    """A schema of text columns, which spares Spark a pass to infer one."""
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
@@ -146,6 +148,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )
+    # A second scan could split the files differently, since splits follow the cluster's size.
+    lines = materialize(lines)
     splits = lines.groupBy("file_name", "split").agg(
         F.max("serial").alias("last_serial"), F.count("*").alias("lines")
     )

@@ -47,7 +47,7 @@ def scan_shapefiles(spark: SparkSession, path: str) -> DataFrame:
 
 def read_layer(spark: SparkSession, path: str, attributes: Sequence[str]) -> DataFrame:
     """The given attributes and the `rings` of a layer kept as shapefiles or as Parquet."""
-    if not _listing(spark, path, "*.{zip,ZIP,shp}").inputFiles():
+    if _listing(spark, path, "*.{zip,ZIP,shp}").isEmpty():
         return spark.read.parquet(path).select(*map(quoted, attributes), "rings")
     # One task decodes a whole archive; the work on its polygons is shared out by size.
     return read_shapefiles(spark, path, attributes).hint("rebalance")

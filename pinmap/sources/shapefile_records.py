@@ -98,6 +98,7 @@ def decode_table(dbf: bytes, encoding: str) -> tuple[list[Field], list[list[str
 
 
 def encode_shape(shape: Shape) -> bytes:
+    """The content of one `.shp` record."""
     if shape is None:
         return struct.pack("<i", NULL_SHAPE)
     starts, vertices = shape

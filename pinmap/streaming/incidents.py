@@ -16,7 +16,7 @@ from pinmap.sources.dataset import RAW_INCIDENT_COLUMNS, RAW_INCIDENT_TYPES, ZIP
 from pinmap.sources.delimited import COMMAS, text_schema, with_types
 from pinmap.sources.keyed_table import KeyedTable
 from pinmap.sources.scratch import materialize
-from pinmap.streaming.runner import Pace, append_to, parquet_stream, upsert_into
+from pinmap.streaming.runner import Pace, append_to, parquet_stream, upsert_into, without_copies
 
 ZIP_DAY_KEY = ("zip_code", "incident_day")
 INCIDENT_KEY = ("incident_id",)
@@ -63,8 +63,7 @@ def keep_latest_versions(
 ) -> StreamingQuery:
     """Keep each incident's newest record and its `version_count`, in a table by `INCIDENT_KEY`."""
     latest = (
-        parquet_stream(spark, input_path, pace)
-        .dropDuplicates(["change_id"])
+        without_copies(parquet_stream(spark, input_path, pace), "change_id")
         .groupBy(*INCIDENT_KEY)
         .agg(
             F.expr("max_by(struct(*), struct(updated_on, change_id)) AS record"),
@@ -84,7 +83,7 @@ def raise_range_alerts(
     needed = ("incident_id", "case_number", "date_text", "x", "y")
     arriving = parquet_stream(spark, input_path, pace, *needed)
     requests = spark.read.parquet(requests_path)
-    matches = match_requests(arriving.dropDuplicates(["incident_id"]), requests)
+    matches = match_requests(without_copies(arriving, "incident_id"), requests)
     alerts = matches.select("request_id", "incident_id", "case_number", "incident_time")
     return append_to(alerts, output_path, pace)
 
@@ -94,7 +93,7 @@ def score_arrivals(
 ) -> StreamingQuery:
     """Append the saved classifier's verdict on each arriving update, once per `change_id`."""
     arriving = parquet_stream(spark, input_path, pace, "change_id", "incident_id", *TEXTS)
-    scored = ArrestClassifier.load(model_path).score(arriving.dropDuplicates(["change_id"]))
+    scored = ArrestClassifier.load(model_path).score(without_copies(arriving, "change_id"))
     verdicts = with_verdict(scored.select("change_id", "incident_id", "probability"))
     return append_to(verdicts, output_path, pace)
 
@@ -108,7 +107,7 @@ def track_block_runs(
     """
     arriving = parquet_stream(spark, input_path, pace, "incident_id", "street_block", "date_text")
     usable = dated(arriving.where("street_block IS NOT NULL")).drop("date_text")
-    fresh = usable.dropDuplicates(["incident_id"])
+    fresh = without_copies(usable, "incident_id")
     return upsert_into(fresh, output_path, RUN_KEY, pace, _merge_runs)
 
 

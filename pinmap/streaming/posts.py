@@ -10,7 +10,7 @@ from pinmap.operators.spatial_join import spatial_join
 from pinmap.sources.dataset import COUNTY_KEY
 from pinmap.sources.delimited import with_point
 from pinmap.sources.shapefile_reader import read_layer
-from pinmap.streaming.runner import Pace, parquet_stream, upsert_into
+from pinmap.streaming.runner import Pace, parquet_stream, upsert_into, without_copies
 
 WINDOW_KEY = ("geoid", "window_start")
 
@@ -35,7 +35,7 @@ def track_keyword(
     wanted = dated_posts(arriving.where(has_keyword("keywords", keyword)))
     located = with_point(wanted, "longitude", "latitude").select("post_id", "post_time", "x", "y")
     counts = (
-        spatial_join(located.dropDuplicates(["post_id"]), counties, ["geoid"])
+        spatial_join(without_copies(located, "post_id"), counties, ["geoid"])
         .selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
         .groupBy("geoid", F.expr("date_sub(date(post_time), age) AS window_start"))
         .agg(F.count("*").alias("post_count"))

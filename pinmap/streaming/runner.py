@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -51,6 +53,20 @@ def parquet_stream(spark: SparkSession, path: str, pace: Pace, *columns: str) ->
     return pace.reader(spark).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The first row to arrive with each `key`.
+
+    Spark would send every copy to the task that remembers its key. Copies are first dropped
+    where they are read, so a flood of one record does not fall on one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def append_to(rows: DataFrame, output_path: str, pace: Pace) -> StreamingQuery:
     """Append a stream to a Parquet table, exactly once."""
     writer = rows.writeStream.format("parquet").option("path", output_path)

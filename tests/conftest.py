@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = get_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = get_session("local[*,2]", settings)
     yield session
     session.stop()
 

@@ -21,7 +21,7 @@ INCIDENT_HEADER = (
     "Location Description,Arrest,Domestic,Beat,District"
 )
 TYPES = ["THEFT", "THEFT", "THEFT", "theft ", "BATTERY", "NARCOTICS", "ÉMEUTE", "", None]
-DESCRIPTIONS = ["OVER $500", 'KNIFE 3"', "A,  B\tC ", " ", "NO BREAK", "to to", "", None]
+DESCRIPTIONS = ["OVER $500", 'KNIFE 3"', "A,  B\tC ", " ", "NO\u00a0BREAK", "to to", "", None]
 LABELS = ["true", "true", "false", "false", "false", "TRUE", "Y", "", None]
 ODD_TIMES = [
     "01/01/2018 12:00:00 AM",
@@ -36,7 +36,7 @@ ODD_TIMES = [
     None,
 ]
 ODD_POINTS = [(None, 41.7), (math.nan, 41.7), (-87.8, math.inf), (0.0, 0.0), (41.7, -87.8)]
-KEYWORDS = ["love", "LOVE", " love", "rain", "it's", "café", "café", "police", "雨", ""]
+KEYWORDS = ["love", "LOVE", " love", "rain", "it's", "café", "cafe\u0301", "police", "雨", ""]
 ODD_NUMBERS = ["NaN", "Infinity", "41,7", "41.7d", "", None]
 RINGS = pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))
 

@@ -1,7 +1,7 @@
 """The arrest classifier: features against MLlib's, fits against plain ones, held-out accuracy."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import numpy as np
@@ -32,7 +32,8 @@ def without_copies(rows):
 
 
 def fifths(rows):
-    return [[row for row in rows if (row["incident_id"] % 5 == 0) == side] for side in (False, True)]
+    train = [row for row in rows if row["incident_id"] % 5]
+    return train, [row for row in rows if row["incident_id"] % 5 == 0]
 
 
 def words(text):
@@ -81,11 +82,11 @@ def test_a_fit_on_weighted_examples_equals_a_fit_on_all_rows(spark, odd_data):
 
 
 def test_boolean_labels_work_and_test_rows_never_reach_the_model(spark):
+    texts = "IF(id % 3 > 0, 'A', 'B') AS primary_type", "string(NULL) AS description"
+    incidents = spark.range(300).selectExpr("id", "id AS incident_id", *texts)
+
     def trial(test_label):
         arrest = F.when(features.is_held_out(7), test_label).otherwise(F.expr("id % 3 > 0"))
-        incidents = spark.range(300).selectExpr(
-            "id", "id incident_id", "IF(id % 3 > 0, 'A', 'B') primary_type", "string(NULL) description"
-        )
         return experiments.tune_and_test(incidents.withColumn("arrest", arrest), 7, GRID[:2])
 
     honest, flipped = trial(F.expr("id % 3 > 0")), trial(F.expr("id % 3 = 0"))
@@ -135,7 +136,8 @@ def test_all_sixteen_settings_are_compared(spark, medium_data):
     grid = arrests.arrest_model_grid(spark, medium_data).collect()
     train, validation = fifths(labelled_rows(medium_data))
     assert len({row[:4] for row in grid}) == len(grid) == 16
-    assert {(row.train_rows, row.validation_rows) for row in grid} == {(len(train), len(validation))}
+    sizes = {(row.train_rows, row.validation_rows) for row in grid}
+    assert sizes == {(len(train), len(validation))}
     areas = [row.roc_area for row in grid]
     assert [row.roc_area for row in grid if row.is_best] == [max(areas)]
     assert min(areas) >= share_rule_area(train, validation, "primary_type")
@@ -156,6 +158,16 @@ def test_each_year_is_scored_from_the_years_before(spark, medium_data):
         assert figures.roc_area >= share_rule_area(earlier, own, "primary_type") - 0.01
 
 
+def test_calibration_bands_hold_all_test_rows(spark, odd_data):
+    incidents = features.labelled(read_table(spark, odd_data, "incidents"))
+    classifier = ArrestClassifier.fit(features.examples_of(incidents.where("incident_id % 5 != 0")))
+    bands = defaultdict(list)
+    for row in classifier.score(incidents.where("incident_id % 5 = 0")).collect():
+        bands[int(row.probability * 10) / 10].append((row.probability, row.arrest == "true"))
+    expected = [(start, len(rows), *map(fmean, zip(*rows))) for start, rows in bands.items()]
+    assert_same_rows(arrests.arrest_model_calibration(spark, odd_data), expected)
+
+
 def test_place_and_hour_improve_on_the_texts(spark, medium_data):
     scored = arrests.arrest_model_with_context(spark, medium_data).collect()
     train, test = fifths(without_copies(labelled_rows(medium_data)))
@@ -204,4 +216,4 @@ def test_rare_tokens_beyond_the_solver_still_get_their_weights(spark):
         }
         for number in range(4000)
     ]
-    check_weights(token_weights(spark.createDataFrame(rows), max_fitted=2), rows, 1e-3)
+    check_weights(token_weights(spark.createDataFrame(rows), negligible=0.03), rows, 1e-3)

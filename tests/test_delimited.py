@@ -16,7 +16,7 @@ def test_names_lose_their_spaces_and_must_stay_distinct():
 
 
 def test_fields_are_unquoted_but_not_trimmed(spark, tmp_path):
-    text = '﻿a, b \n" x, ""y""", z \r\n\n#short\n,\n1,2,3\n'
+    text = '\ufeffa, b \n" x, ""y""", z \r\n\n#short\n,\n1,2,3\n'
     rows = delimited.read_delimited(spark, folder_with(tmp_path, {"one.csv": text}))
     assert rows.columns == ["a", "b"]
     assert_same_rows(rows, [(' x, "y"', " z "), ("#short", None), (None, None), ("1", "2")])

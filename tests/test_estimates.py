@@ -24,7 +24,8 @@ def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
         for area in (("county", geoid), ("state", state), ("country", "all")):
             posts[area] += 1
             vocabulary[area].update(words or [])
-    found = {row[:2]: row[2:] for row in keywords.approx_distinct_keywords(spark, data_dir).collect()}
+    rows = keywords.approx_distinct_keywords(spark, data_dir).collect()
+    found = {row[:2]: row[2:] for row in rows}
     sizes = {area: pytest.approx(len(words), rel=0.05) for area, words in vocabulary.items()}
     assert found == {area: (count, sizes[area]) for area, count in posts.items()}
 

@@ -32,14 +32,14 @@ def clipped_area(ring, window):
     return abs(signed_area(ring))
 
 
+def shortcut_error(ring, start, end):
+    return max(distance_to_segment(vertex, ring[start], ring[end]) for vertex in ring[start:end])
+
+
 def fewest_vertices(ring, tolerance):
     fewest = [1]
     for end in range(1, len(ring)):
-        starts = (
-            start
-            for start in range(end)
-            if all(distance_to_segment(v, ring[start], ring[end]) <= tolerance for v in ring[start:end])
-        )
+        starts = (start for start in range(end) if shortcut_error(ring, start, end) <= tolerance)
         fewest.append(1 + min(fewest[start] for start in starts))
     return max(fewest[-1], min(len(ring), 4))
 
@@ -54,9 +54,7 @@ def check_thinning(polygons, vertices, tolerance):
             places = kept[key, ring_no]
             assert (places[0], places[-1]) == (0, len(ring) - 1)
             assert len(places) >= min(len(ring), 4)
-            for start, end in pairwise(places):
-                errors = (distance_to_segment(v, ring[start], ring[end]) for v in ring[start:end])
-                assert max(errors) <= tolerance
+            assert all(shortcut_error(ring, *ends) <= tolerance for ends in pairwise(places))
 
 
 def test_shared_areas_equal_those_from_clipping(spark):
@@ -109,7 +107,7 @@ def test_repair_gives_each_point_to_the_smallest_polygon_that_covered_it(spark):
     repaired = materialize(repair_polygons(layer_of(spark, polygons), "zone"))
     outlines = {row.zone: as_pairs(row.rings) for row in repaired.collect()}
     for x, y in ((draw.uniform(0, 46), draw.uniform(0, 46)) for _ in range(3000)):
-        claimants = sorted((z for z, rings in polygons.items() if covers(rings, x, y)), key=priority)
+        claimants = sorted((z for z in polygons if covers(polygons[z], x, y)), key=priority)
         assert [zone for zone, rings in outlines.items() if covers(rings, x, y)] == claimants[:1]
     assert polygon_problems(repaired.where("rings IS NOT NULL"), "zone").collect() == []
 
@@ -142,6 +140,7 @@ def test_thinning_keeps_few_more_vertices_than_it_must(spark):
 
 
 def test_thinned_zip_areas_stay_within_the_tolerance(spark, small_data):
-    areas = {row["zip_code"]: as_pairs(row["rings"]) for row in stored_rows(small_data, "zip_areas")}
+    stored = stored_rows(small_data, "zip_areas")
+    areas = {row["zip_code"]: as_pairs(row["rings"]) for row in stored}
     vertices = layers.simplify_zip_outlines(spark, small_data).collect()
     check_thinning(areas, vertices, layers.OUTLINE_TOLERANCE)

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from pinmap.functions.geometry import RINGS_TYPE
@@ -119,6 +120,20 @@ def test_a_failed_export_leaves_nothing_behind(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_retried_task_doubles_no_record(spark, tmp_path):
+    def spoil_the_first_attempt(frames):
+        for frame in frames:
+            yield frame
+            if not TaskContext.get().attemptNumber():
+                yield frame.assign(zone="too long" * 40)
+
+    layer = layer_of(spark, {name: [SQUARE] for name in "abc"}).coalesce(1)
+    flaky = layer.mapInPandas(spoil_the_first_attempt, layer.schema)
+    write_shapefiles(flaky, f"{tmp_path}/out", max_file_bytes=300)
+    assert [row["zone"] for row, _ in read_folder(tmp_path / "out")] == ["a", "b", "c"]
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
 def test_archived_layers_are_ingested_with_their_measures(spark, odd_data):
     def described(table, archive, layer, records, first=1):
         for number, (key, *name, rings) in enumerate(records, start=first):

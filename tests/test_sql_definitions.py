@@ -24,11 +24,13 @@ DEFINITIONS = {
     raw_files.quarantine_incident_lines: raw_files.REJECTED_LINES_SQL,
     zones.tag_incidents_with_zip: zones.INCIDENT_ZIPS_SQL,
     zones.tag_incidents_with_parcel: zones.INCIDENT_PARCELS_SQL,
+    zones.incidents_by_land_use: zones.LAND_USE_COUNTS_SQL,
     zones.zip_choropleth: zones.ZIP_MAP_SQL,
     zones.sql_over_prepared_incidents: zones.MENTIONS_SQL,
     zones.zip_match_audit: zones.MATCH_AUDIT_SQL,
     zones.zip_from_street_block: zones.BLOCK_VOTES_SQL,
     zones.nearest_zip_for_uncovered: zones.NEAREST_ZIPS_SQL,
+    zones.zip_for_swapped_points: zones.SWAPPED_POINTS_SQL,
     zones.zip_monthly_trend: zones.ZIP_MONTHS_SQL,
     zones.zip_top_offense_types: zones.TOP_OFFENSE_TYPES_SQL,
     zones.zip_arrest_rates: zones.ARREST_RATES_SQL,
@@ -61,10 +63,12 @@ DEFINITIONS = {
     updates.incident_table_diff: updates.TABLE_DIFFERENCES_SQL,
     updates.merge_incident_updates: updates.MERGED_INCIDENTS_SQL,
     updates.refresh_daily_counts: updates.REFRESHED_COUNTS_SQL,
+    updates.incident_correction_audit: updates.CORRECTED_COLUMNS_SQL,
     density.density_tile_pyramid: density.TILE_PYRAMID_SQL,
     density.incident_heat_surface: density.HEAT_SURFACE_SQL,
     density.grid_hotspot_scores: density.HOTSPOT_SCORES_SQL,
     density.hotspot_regions: density.DENSE_REGIONS_SQL,
+    density.repeat_address_concentration: density.ADDRESS_CONCENTRATION_SQL,
     density.incident_centres: density.CENTRES_SQL,
     neighbours.posts_near_incidents: neighbours.FOLLOWING_POSTS_SQL,
     neighbours.near_repeat_incidents: neighbours.NEAR_REPEATS_SQL,
