@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,8 @@ from pinmap.streaming.runner import Pace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print its preview and figures."""
     given = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("pinmap").setLevel(logging.INFO)
     if "interval" in given:
         given["pace"] = Pace(given["interval"], given["files_per_batch"])
     arguments, options = [], {}

@@ -69,9 +69,8 @@ def quarantine_lines(
 
     The quarantine folder gets the rejected `lines`, and the `counts` of both kinds per file.
     """
-    origin = ["file_name", "line_no"]
-    fields = {name: raw_lines.field(name) for name in RAW_INCIDENT_COLUMNS}
-    typed = with_types(raw_lines.with_fields(lines).withColumns(fields), RAW_INCIDENT_TYPES)
+    origin, fields = ["file_name", "line_no"], list(RAW_INCIDENT_COLUMNS)
+    typed = with_types(raw_lines.with_fields(lines, fields), RAW_INCIDENT_TYPES)
     judged = typed.withColumn("incident_time", once(parse_incident_time("Date")))
     judged = judged.withColumn("reason", _rejection())
     # Only a rejected line's text is needed again.
@@ -90,10 +89,9 @@ def quarantine_lines(
 
 def _rejection() -> Column:
     """The first reason to reject a line, or null."""
-    complete = F.expr("array_size(fields) <=> array_size(names)")
     return (
         F.when(F.col("line_text") == "", "blank")
-        .when(~(complete & raw_lines.is_well_quoted("line_text")), "fields")
+        .when(~F.col("is_whole"), "fields")
         .when(F.col("ID").isNull(), "id")
         .when(~F.coalesce(GLOBE.holds(), F.lit(False)), "point")
         .when(F.col("incident_time").isNull(), "date")

@@ -1,5 +1,6 @@
 """Equi-joins of a large, possibly skewed table with a lookup table of any size."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ DEFAULT_BROADCAST_BYTES = 96 << 20
 HOT_KEY_SAMPLE = 0.02
 STREAM_SALTS = 8
 
+log = logging.getLogger(__name__)
+
 
 def fits_broadcast(table: Measured) -> bool:
     """Whether a measured table is small enough to be copied to every executor."""
@@ -32,6 +35,7 @@ def lookup_join(
         table = measure(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(keys), how)
+    log.info("shuffling on %s: %d bytes are too many to broadcast", keys, table.size_bytes)
     return salted_join(rows, table.frame, keys, how)
 
 

@@ -1,16 +1,18 @@
 """Exact nearest-neighbour searches: points near a centre, and the polygon near a point."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinmap.functions import geometry
-from pinmap.functions.grid import merged_bounds, squared_distances_to_box, with_own_box
+from pinmap.functions.grid import cell_index, merged_bounds, squared_distances_to_box, with_own_box
 from pinmap.functions.parsing import is_finite
 from pinmap.operators.edges import edge_cells, layer_edges
 from pinmap.operators.joins import lookup_join
 from pinmap.operators.ranking import top_k
 from pinmap.sources.scratch import materialize, measure
 
+CELL = ["cell_x", "cell_y"]
+TILE = ["tile_x", "tile_y"]
 # Leaves are 1/4096 degree wide. Four steps of 32 by 32 cells lead to them from a quadrant.
 LEAVES_PER_DEGREE = 4096
 STEP_BITS = 5
@@ -34,36 +36,20 @@ def nearest_points(
         f"greatest(least(floor({axis} * {LEAVES_PER_DEGREE}), {rim - 1}), {-rim}) AS cell_{axis}"
         for axis in "xy"
     ]
-    cell = ["cell_x", "cell_y"]
     points = points.where(is_finite("x", "y")).selectExpr(point_key, "x", "y", *leaf)
-    leaves = materialize(with_own_box(points).groupBy(*cell).agg(*merged_bounds()))
+    leaves = materialize(with_own_box(points).groupBy(CELL).agg(*merged_bounds()))
 
-    centre = [centre_key, "centre_x", "centre_y"]
     quadrants = "stack(4, -1L, -1L, -1L, 0L, 0L, -1L, 0L, 0L) AS (cell_x, cell_y)"
     frontier = centres.selectExpr(centre_key, "x AS centre_x", "y AS centre_y", quadrants)
-    nearest, farthest = squared_distances_to_box("centre_x", "centre_y")
     for shift in reversed(range(0, QUADRANT_BITS, STEP_BITS)):
-        children = (
-            leaves.groupBy(*(F.shiftright(f"cell_{a}", shift).alias(f"child_{a}") for a in "xy"))
-            .agg(*merged_bounds(), F.count("*").alias("leaves"))
-            .selectExpr("*", *(f"shiftright(child_{a}, {STEP_BITS}) AS cell_{a}" for a in "xy"))
-        )
-        passed = f"sum(leaves) OVER (PARTITION BY {centre_key} ORDER BY farthest)"
-        bound = f"min(IF(passed >= {k}, farthest, double('inf'))) OVER (PARTITION BY {centre_key})"
-        frontier = (
-            lookup_join(children, frontier, cell)
-            .selectExpr("*", f"sqrt({nearest}) AS nearest", f"sqrt({farthest}) AS farthest")
-            .selectExpr("*", f"{passed} AS passed")
-            .selectExpr("*", f"{bound} AS bound")
-            .where("nearest <= bound")
-            .selectExpr(*centre, "child_x AS cell_x", "child_y AS cell_y")
-        )
-
-    frontier = measure(frontier)
-    wanted = lookup_join(points, frontier, cell, "semi").distinct()
+        children = lookup_join(_pyramid_level(leaves, shift), frontier, CELL)
+        frontier = _promising(children, centre_key, k)
+
+    reached = measure(frontier)
+    wanted = lookup_join(points, reached, CELL, "semi").distinct()
     per_address = top_k(wanted, ["x", "y"], [point_key], k, "place")
     distance = "sqrt((x - centre_x) * (x - centre_x) + (y - centre_y) * (y - centre_y))"
-    candidates = lookup_join(per_address, frontier, cell).selectExpr(
+    candidates = lookup_join(per_address, reached, CELL).selectExpr(
         centre_key, point_key, f"{distance} AS distance"
     )
     return top_k(candidates, [centre_key], ["distance", point_key], k, "distance_rank")
@@ -74,34 +60,59 @@ def nearest_boundary(
 ) -> DataFrame:
     """Add `key` of the polygon with the nearest edge and its `distance`; null beyond `reach`.
 
-    Polygons within `tolerance` of the least distance tie, and the least key wins. The edges in
-    reach are first narrowed down for each small tile that holds points: an edge matters only if
-    it is within one tile diagonal of being the nearest to the tile's centre.
+    Polygons within `tolerance` of the least distance tie, and the least key wins. Each distinct
+    point is measured once, against the few edges that can matter in its small tile.
     """
-    edges = edge_cells(layer_edges(polygons, key).withColumn("side", F.lit(reach)))
-    edges = measure(edges.drop("side"))
-    side, tile, cell = reach / TILES_PER_REACH, ["tile_x", "tile_y"], ["cell_x", "cell_y"]
-    addresses = points.where(is_finite("x", "y")).select("x", "y").distinct()
-    addresses = addresses.selectExpr("*", *(f"floor({a} / {side}D) AS tile_{a}" for a in "xy"))
-
-    def edges_around(tiles: DataFrame) -> DataFrame:
-        for axis in "xy":
-            own = f"floor(tile_{axis} / {TILES_PER_REACH})"
-            tiles = tiles.selectExpr("*", f"explode(sequence({own} - 1, {own} + 1)) AS cell_{axis}")
-        centre = (f"((tile_{axis} + 0.5D) * {side}D)" for axis in "xy")
-        gap = geometry.distance_to_edge("edge", *centre)
-        return lookup_join(tiles, edges, cell).selectExpr("*", f"{gap} AS gap")
-
-    least = edges_around(addresses.select(*tile).distinct()).groupBy(*tile).min("gap")
-    contenders = edges_around(least.toDF(*tile, "least")).where(f"gap <= least + {1.5 * side}D")
-    distance = F.expr(f"min({geometry.distance_to_edge('edge', 'x', 'y')}) AS own_distance")
+    tiles = {f"tile_{axis}": cell_index(axis, reach / TILES_PER_REACH) for axis in "xy"}
+    addresses = points.where(is_finite("x", "y")).select("x", "y").distinct().withColumns(tiles)
+    contenders = _contending_edges(addresses.select(TILE).distinct(), polygons, key, reach)
+    own, least = F.col("own_distance"), F.col("distance")
     nearest = (
-        lookup_join(addresses, contenders.select(*tile, key, "edge"), tile)
+        lookup_join(addresses, contenders, TILE)
         .groupBy("x", "y", key)
-        .agg(distance)
-        .selectExpr("*", "min(own_distance) OVER (PARTITION BY x, y) AS distance")
-        .where(f"distance <= {reach}D AND own_distance <= distance + {tolerance}D")
+        .agg(F.min(F.expr(geometry.distance_to_edge("edge", "x", "y"))).alias("own_distance"))
+        .withColumn("distance", F.min(own).over(Window.partitionBy("x", "y")))
+        .where((least <= reach) & (own <= least + tolerance))
         .groupBy("x", "y")
-        .agg(F.min(key).alias(key), F.min("distance").alias("distance"))
+        .agg(F.min(key).alias(key), F.min(least).alias("distance"))
     )
     return lookup_join(points, nearest, ["x", "y"], "left")
+
+
+def _pyramid_level(leaves: DataFrame, shift: int) -> DataFrame:
+    """The occupied cells `2 ** shift` leaves wide, each as a child of the `CELL` above it."""
+    children = (F.shiftright(f"cell_{axis}", shift).alias(f"child_{axis}") for axis in "xy")
+    parents = {f"cell_{axis}": F.shiftright(f"child_{axis}", STEP_BITS) for axis in "xy"}
+    cells = leaves.groupBy(*children).agg(*merged_bounds(), F.count("*").alias("leaves"))
+    return cells.withColumns(parents)
+
+
+def _promising(children: DataFrame, centre_key: str, k: int) -> DataFrame:
+    """Each centre with those of its child cells that may hold one of its `k` nearest points."""
+    nearest, farthest = map(F.expr, squared_distances_to_box("centre_x", "centre_y"))
+    centre = Window.partitionBy(centre_key)
+    enough = F.when(F.col("passed") >= k, F.col("farthest"))
+    return (
+        children.withColumns({"nearest": F.sqrt(nearest), "farthest": F.sqrt(farthest)})
+        .withColumn("passed", F.sum("leaves").over(centre.orderBy("farthest")))
+        .withColumn("bound", F.min(enough).over(centre))
+        .where("bound IS NULL OR nearest <= bound")
+        .selectExpr(centre_key, "centre_x", "centre_y", "child_x AS cell_x", "child_y AS cell_y")
+    )
+
+
+def _contending_edges(tiles: DataFrame, polygons: DataFrame, key: str, reach: float) -> DataFrame:
+    """For each tile, the edges in reach that are within a diagonal of being nearest its centre."""
+    side = reach / TILES_PER_REACH
+    edges = edge_cells(layer_edges(polygons, key).withColumn("side", F.lit(reach)))
+    edges = measure(edges.drop("side"))
+    gap = geometry.distance_to_edge("edge", *(f"(({axis} + 0.5D) * {side}D)" for axis in TILE))
+
+    def edges_around(rows: DataFrame) -> DataFrame:
+        for tile, cell in zip(TILE, CELL):
+            own = cell_index(tile, TILES_PER_REACH)
+            rows = rows.withColumn(cell, F.explode(F.sequence(own - 1, own + 1)))
+        return lookup_join(rows, edges, CELL).withColumn("gap", F.expr(gap))
+
+    least = edges_around(tiles).groupBy(TILE).agg(F.min("gap").alias("least"))
+    return edges_around(least).where(f"gap <= least + {1.5 * side}D").select(*TILE, key, "edge")

@@ -4,6 +4,8 @@ Line 1 is a file's header. A file's lines are never gathered: the header is join
 they are counted where they lie.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,17 +41,21 @@ def clean_name(name: ColumnOrName) -> Column:
     return F.regexp_replace(name, r"^\s+|\s+$| ", "")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """The lines after each header, with their `fields` and the header's cleaned `names`."""
-    names = F.transform(split_fields("line_text"), clean_name).alias("names")
-    headers = lines.where("line_no = 1").select("file_name", names)
-    body = lookup_join(lines.where("line_no > 1"), headers, ["file_name"], "left")
-    return body.withColumn("fields", once(split_fields("line_text")))
-
+def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines after each header, with a column for each cleaned name in `names`.
 
-def field(name: str) -> Column:
-    """The field under a cleaned name in a row of `with_fields`; null if empty or missing."""
-    return F.nullif(F.get("fields", F.array_position("names", name).cast("int") - 1), F.lit(""))
+    Empty and missing fields are null. A line `is_whole` if it is well quoted and has as many
+    fields as its header.
+    """
+    cleaned = F.transform(split_fields("line_text"), clean_name).alias("names")
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in names))
+    headers = lines.where("line_no = 1").select("file_name", cleaned)
+    headers = headers.withColumns({"places": places, "width": F.array_size("names")}).drop("names")
+    body = lookup_join(lines.where("line_no > 1"), headers, ["file_name"], "left")
+    fields = (F.expr(f"nullif(get(fields, places[{i}]), '')").alias(n) for i, n in enumerate(names))
+    is_whole = F.expr("array_size(fields) <=> width") & is_well_quoted("line_text")
+    split = body.withColumn("fields", once(split_fields("line_text")))
+    return split.select(*lines.columns, *fields, is_whole.alias("is_whole"))
 
 
 def column_profiles(lines: DataFrame) -> DataFrame:

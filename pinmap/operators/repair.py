@@ -34,9 +34,9 @@ def repair_polygons(polygons: DataFrame, key: str) -> DataFrame:
     with null rings, `duplicate`, `no_area` or `no_geometry`.
     """
     usable = polygons.where(geometry.has_geometry())
-    outlines = materialize(usable.groupBy("rings").agg(F.min(key).alias(key)))
-    bounds = (f"{bound} AS {name}" for bound, name in zip(geometry.bounds(), BOX_COLUMNS))
-    rivals = materialize(smaller_overlapping_boxes(outlines.selectExpr(key, *bounds), key))
+    bounds = dict(zip(BOX_COLUMNS, map(F.expr, geometry.bounds())))
+    boxed = materialize(usable.groupBy("rings").agg(F.min(key).alias(key)).withColumns(bounds))
+    outlines, rivals = boxed.drop(*BOX_COLUMNS), materialize(smaller_overlapping_boxes(boxed, key))
     reasons = polygon_problems(outlines, key).selectExpr(key, "true AS broken")
     reasons = reasons.union(rivals.selectExpr(key, "false"))
     suspects = materialize(reasons.groupBy(key).agg(F.max("broken").alias("broken")))

@@ -5,6 +5,7 @@ redoes the others, and an error in any stage ends the run.
 """
 
 import hashlib
+import logging
 import operator
 import re
 from collections.abc import Callable, Mapping
@@ -21,17 +22,30 @@ from pinmap.sources.delimited import read_csv
 from pinmap.sources.files import Location
 from pinmap.sources.shapefile_reader import read_shapefiles
 
+CLAIM_PREFIX = "_arguments-"
 
-def run_stages(spark: SparkSession, root: str, *steps: Mapping[str, Callable]) -> list[str]:
+log = logging.getLogger(__name__)
+
+
+def run_stages(
+    spark: SparkSession, root: str, arguments: tuple, *steps: Mapping[str, Callable]
+) -> list[str]:
     """Run each job whose folder under `root` is unfinished, and return those folders.
 
     Steps run in order. The jobs of one step do not read each other's output and run together.
+    Only a run with the same `arguments` may go on from the finished folders of another.
     """
+    outputs = Location(spark, root)
+    claim = CLAIM_PREFIX + _digest(repr(arguments))
+    if any(name.startswith(CLAIM_PREFIX) and name != claim for name in outputs.names()):
+        raise ValueError(f"{root} holds the outputs of a run with other arguments")
     ran = []
     for step in steps:
-        due = [folder for folder in step if not Location(spark, f"{root}/{folder}").is_complete()]
+        due = [folder for folder in step if not (outputs / folder).is_complete()]
+        log.info("of the stages %s, running %s", list(step), due)
         jobs = (partial(step[folder], output_path=f"{root}/{folder}") for folder in due)
         side_by_side(spark, operator.call, jobs)
+        (outputs / claim).make_folder()
         ran += due
     return ran
 
@@ -51,11 +65,12 @@ def incident_chain(
     """Prepare raw incidents, then write the ZIP map, yearly counts, a report and its trend."""
     bounds = (start, end, x_min, y_min, x_max, y_max)
     # A bad argument should stop the run before the long first stage, not after it.
-    Range.parse(*bounds)
+    wanted = Range.parse(*bounds)
     prepared, report = f"{output_path}/prepared", f"{output_path}/report"
     ran = run_stages(
         spark,
         output_path,
+        (input_path, layer_path, wanted),
         {"prepared": partial(prepare.prepare_incidents, spark, input_path, layer_path, files=0)},
         {"zip": partial(maps.map_zip_counts, spark, prepared, layer_path, replace=True)},
         {"year": partial(reports.count_by_period, spark, prepared, "year")},
@@ -94,6 +109,7 @@ def post_chain(
     ran = run_stages(
         spark,
         output_path,
+        (input_path, layer_path),
         {"converted": partial(posts.convert_posts, spark, input_path, layer_path)},
         {folder: partial(draw, keyword) for keyword, folder in folders.items()},
     )
@@ -109,4 +125,8 @@ def post_chain(
 def map_folder(keyword: str) -> str:
     """A safe folder for any keyword, distinct even on file systems that ignore case."""
     readable = re.sub(r"[^a-z0-9]", "", keyword.lower())[:40]
-    return f"maps/{readable}-{hashlib.sha256(keyword.encode()).hexdigest()[:12]}"
+    return f"maps/{readable}-{_digest(keyword)}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]

@@ -52,6 +52,8 @@ def ingest_polygon_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         return records.join(own.drop("archive_bytes"), "archive_id")
 
     origins = archives.select("source_table", "layer").distinct().collect()
+    if not origins:
+        raise ValueError(f"{data_dir} has no archives to ingest")
     corners = zip(geometry.bounds(), ("min_x", "min_y", "max_x", "max_y"))
     return reduce(DataFrame.union, side_by_side(spark, ingest, origins)).selectExpr(
         *("source_table", "archive_name", "record_no", "layer", "feature_key", "feature_name"),

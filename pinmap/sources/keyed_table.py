@@ -1,23 +1,33 @@
 """A Parquet table that takes upserts without being rewritten.
 
-Every write is a new numbered folder: `<version>.full` holds the whole table and
-`<version>.changes` the rows of the keys that changed. A folder counts once Spark has committed
-it, so a reader sees the table before or after a write, never in between, and a write that was
-cut off is simply done again. Older folders are left for the storage's retention policy.
+Every write is a new numbered folder. `<version>.full` holds the whole table, `<version>.changes`
+the rows of the keys that one write changed, and `<version>.merged` all changes since the last
+full folder. A folder counts once Spark has committed it, so a reader sees the table before or
+after a write, never in between, and a write that was cut off is simply done again. Folders that
+later ones supersede are left in place; `live_paths` names those that must be kept.
 """
 
 import re
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pinmap.operators.joins import lookup_join
 from pinmap.sources.files import Location
 
-FULL, CHANGES = "full", "changes"
+FULL, MERGED, CHANGES = "full", "merged", "changes"
 COMPACT_AFTER = 16
+# The whole table is written again only once the changes reach this share of its size.
+REWRITE_SHARE = 0.25
+
+
+class _Folder(NamedTuple):
+    version: int
+    kind: str
 
 
 class KeyedTable:
@@ -38,33 +48,28 @@ class KeyedTable:
     def next_version(self) -> int:
         """0 for a table that has not been written yet."""
         live = self._live_folders()
-        return live[0][0] + 1 if live else 0
+        return live[0].version + 1 if live else 0
+
+    def live_paths(self) -> list[str]:
+        """The folders that make up the current table, newest first."""
+        return [self._path(folder) for folder in self._live_folders()]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
         live = self._live_folders(before)
         if not live:
             raise FileNotFoundError(f"no table has been written to {self._root}")
-        *changes, full = (
-            self._spark.read.parquet(self._folder(*folder)).withColumn("_version", F.lit(folder[0]))
-            for folder in live
-        )
-        if not changes:
-            return full.drop("_version")
-        changed = reduce(DataFrame.unionByName, changes)
-        key = F.struct(*self._keys).alias("_key")
-        newest = changed.groupBy(key).agg(F.max("_version").alias("_newest"))
-        rows = full.withColumn("_removed", F.lit(False)).unionByName(changed).select("*", key)
-        return (
-            lookup_join(rows, newest, ["_key"], "left")
-            .where("_version = coalesce(_newest, _version) AND NOT _removed")
-            .drop("_key", "_version", "_newest", "_removed")
-        )
+        full = self._spark.read.parquet(self._path(live.pop()))
+        if not live:
+            return full
+        changes = self._read_changes(live, full.schema)
+        oldest = full.withColumns({"_removed": F.lit(False), "_version": F.lit(-1)})
+        current = self._unsuperseded(oldest.unionByName(changes), changes)
+        return current.where("NOT _removed").drop("_removed")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
-        version = self.next_version() if version is None else version
-        rows.write.parquet(self._folder(version, FULL), mode="overwrite")
+        self._write(rows, _Folder(self.next_version() if version is None else version, FULL))
 
     def upsert(
         self, rows: DataFrame, removed_keys: DataFrame | None = None, version: int | None = None
@@ -79,22 +84,53 @@ class KeyedTable:
         if removed_keys is not None:
             removals = removed_keys.select(*self._keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes.write.parquet(self._folder(version, CHANGES), mode="overwrite")
+        self._write(changes, _Folder(version, CHANGES))
         if len(live) >= self._compact_after:
+            self._compact(version, rows.schema)
+
+    def _compact(self, version: int, schema: T.StructType) -> None:
+        live = self._live_folders()
+        *changed, whole = (Location(self._spark, self._path(folder)).size() for folder in live)
+        if sum(changed) >= REWRITE_SHARE * whole:
             self.replace(self.read(), version)
+        else:
+            changes = self._read_changes(live[:-1], schema)
+            self._write(self._unsuperseded(changes, changes), _Folder(version, MERGED))
+
+    def _read_changes(self, folders: Sequence[_Folder], schema: T.StructType) -> DataFrame:
+        reader = self._spark.read.schema(T.StructType(list(schema)).add("_removed", "boolean"))
+        versions = (
+            reader.parquet(self._path(folder)).withColumn("_version", F.lit(folder.version))
+            for folder in folders
+        )
+        return reduce(DataFrame.union, versions)
+
+    def _unsuperseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows whose key has no later version among `changes`."""
+        key = F.struct(*self._keys).alias("_key")
+        newest = changes.groupBy(key).agg(F.max("_version").alias("_newest"))
+        return (
+            lookup_join(rows.select("*", key), newest, ["_key"], "left")
+            .where("_version = coalesce(_newest, _version)")
+            .drop("_key", "_version", "_newest")
+        )
+
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+        rows.write.parquet(self._path(folder), mode="overwrite")
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self._root}/{version:012}.{kind}"
+    def _path(self, folder: _Folder) -> str:
+        return f"{self._root}/{folder.version:012}.{folder.kind}"
 
-    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """Committed folders from the newest back to the last full one."""
+    def _live_folders(self, before: int | None = None) -> list[_Folder]:
+        """Committed folders from the newest back to the last full one, less those merged since."""
         live = []
         for name in reversed(self._root.names()):
-            found = re.fullmatch(rf"(\d+)\.({FULL}|{CHANGES})", name)
+            kinds = FULL if live and live[-1].kind == MERGED else f"{FULL}|{MERGED}|{CHANGES}"
+            found = re.fullmatch(rf"(\d+)\.({kinds})", name)
             if not found or (before is not None and int(found[1]) >= before):
                 continue
             if (self._root / name).is_complete():
-                live.append((int(found[1]), found[2]))
+                live.append(_Folder(int(found[1]), found[2]))
                 if found[2] == FULL:
                     break
         return live

@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import json
 import re
+import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
@@ -24,7 +26,7 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="pinmap-")
+        root = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -71,6 +73,13 @@ def measure(frame: DataFrame, **statistics: Column) -> Measured:
     return Measured(stored, seen.pop("_rows"), seen.pop("_bytes") or 0, seen)
 
 
+def _temporary_folder() -> str:
+    """A new folder on this machine that lasts as long as the process."""
+    folder = tempfile.mkdtemp(prefix="pinmap-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _fixed_bytes(kind: T.DataType) -> int | None:
     if isinstance(kind, T.StructType):
         widths = [_fixed_bytes(field.dataType) for field in kind]

@@ -15,6 +15,7 @@ from posixpath import splitext
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +48,14 @@ def scan_shapefiles(spark: SparkSession, path: str) -> DataFrame:
 
 def read_layer(spark: SparkSession, path: str, attributes: Sequence[str]) -> DataFrame:
     """The given attributes and the `rings` of a layer kept as shapefiles or as Parquet."""
-    if _listing(spark, path, "*.{zip,ZIP,shp}").isEmpty():
-        return spark.read.parquet(path).select(*map(quoted, attributes), "rings")
-    # One task decodes a whole archive; the work on its polygons is shared out by size.
-    return read_shapefiles(spark, path, attributes).hint("rebalance")
+    if not _listing(spark, path, "*.{zip,ZIP,shp}").isEmpty():
+        # One task decodes a whole archive; the work on its polygons is shared out by size.
+        return read_shapefiles(spark, path, attributes).hint("rebalance")
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        raise FileNotFoundError(f"{path} holds neither shapefiles nor a Parquet table") from error
+    return stored.select(*map(quoted, attributes), "rings")
 
 
 def read_shapefiles(spark: SparkSession, path: str, attributes: Sequence[str]) -> DataFrame:

@@ -161,6 +161,8 @@ def test_a_failed_stage_stops_the_chain_and_a_restart_goes_on(spark, incident_in
     resumed = chains.incident_chain(spark, *arguments)
     assert resumed.figures["ran"] == ["report", "trend"]
     assert_same_rows(resumed.table, chain_counts())
+    with pytest.raises(ValueError, match="other arguments"):
+        chains.incident_chain(spark, *incident_inputs, "01/01/2017", *arguments[3:])
 
 
 def test_the_post_chain_converts_once_and_draws_only_missing_maps(spark, post_inputs, tmp_path):

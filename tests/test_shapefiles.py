@@ -64,6 +64,11 @@ def test_a_layer_is_read_in_its_own_encoding_and_must_have_the_attribute(spark,
         read_layer(spark, path, ["GEOID"]).collect()
 
 
+def test_an_empty_folder_is_not_a_layer(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="neither"):
+        read_layer(spark, str(tmp_path), ["NAME"])
+
+
 def test_export_closes_and_turns_rings(spark, tmp_path):
     polygons = {
         "sound": [SQUARE, HOLE, ISLAND],

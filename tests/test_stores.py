@@ -31,16 +31,26 @@ def deliveries(spark, odd_data):
     return [spark.createDataFrame(half, schema) for half in (rows[::2], rows[1::2])]
 
 
-@pytest.mark.parametrize("compact_after", [2, 16])
-def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, compact_after):
+@pytest.mark.parametrize(
+    ("compact_after", "other_rows", "live_kinds"),
+    [
+        (16, 0, [".changes", ".changes", ".changes", ".full"]),
+        (2, 0, [".changes", ".full"]),
+        (2, 20_000, [".merged", ".full"]),
+    ],
+    ids=["uncompacted", "small table rewritten", "large table kept"],
+)
+def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, compact_after, other_rows, live_kinds):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after)
-    first = [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]
+    others = [(str(number), number) for number in range(other_rows)]
+    first = [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5), *others]
     table.upsert(pairs(spark, *first))
-    table.upsert(pairs(spark, ("a", 6), (None, 7)), removed_keys=pairs(spark, ("b", 0), ("a", 0)))
+    table.upsert(pairs(spark, ("a", 6), (None, 0)), removed_keys=pairs(spark, ("b", 0), ("a", 0)))
     table.upsert(pairs(spark, ("d", 8), ("d", 9)))
-    assert_same_rows(table.read(), [("a", 6), ("c", 4), (None, 7), ("d", 8), ("d", 9)])
+    table.upsert(pairs(spark, (None, 7)))
+    assert_same_rows(table.read(), [("a", 6), ("c", 4), (None, 7), ("d", 8), ("d", 9), *others])
     assert_same_rows(table.read(before=1), first)
-    assert len(list(tmp_path.glob("*.full"))) == (2 if compact_after == 2 else 1)
+    assert [Path(path).suffix for path in table.live_paths()] == live_kinds
 
 
 def test_a_write_that_was_cut_off_is_not_seen_and_is_done_again(spark, tmp_path):
