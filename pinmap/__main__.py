@@ -1,3 +1,6 @@
+"""`python -m pinmap`, and the file to hand to spark-submit."""
+
 from pinmap.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -17,7 +17,7 @@ from pinmap.operators.ranking import top_k
 from pinmap.sources.scratch import materialize, measure
 
 BLOCK_KEYWORDS = 64
-SKETCH_BITS = 14
+SKETCH_ERROR = 0.02
 
 
 def keyword_counts(posts: DataFrame, *by: str) -> DataFrame:
@@ -114,17 +114,14 @@ def frequent_pairs(posts: DataFrame, at_least: int = 5, block: int = BLOCK_KEYWO
 def vocabulary_sizes(placed: DataFrame) -> DataFrame:
     """Posts and estimated distinct keywords per county, per `state_code` and in the country.
 
-    Each county gets one HyperLogLog sketch; states and the country merge those sketches.
+    HyperLogLog++ gives the same estimate however the rows are repeated, ordered or divided among
+    tasks, which `hll_sketch_agg` does not. Only one sketch per area and task is shuffled.
     """
     held = placed.select("state_code", "geoid", F.posexplode_outer(F.array_remove("keywords", "")))
-    counties = held.groupBy("state_code", "geoid").agg(
-        F.count_if(zero_if_null("pos") == 0).alias("posts"),
-        F.hll_sketch_agg("col", SKETCH_BITS).alias("sketch"),
-    )
-    areas = counties.rollup("state_code", "geoid").agg(
+    areas = held.rollup("state_code", "geoid").agg(
         F.expr("array('county', 'state', NULL, 'country')[int(grouping_id())] AS area_level"),
-        F.sum("posts").alias("post_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("keyword_estimate"),
+        F.count_if(zero_if_null("pos") == 0).alias("post_count"),
+        F.approx_count_distinct("col", SKETCH_ERROR).alias("keyword_estimate"),
     )
     code = "coalesce(geoid, state_code, 'all') AS area_code"
     return areas.selectExpr("area_level", code, "post_count", "keyword_estimate")

@@ -82,6 +82,8 @@ def quarantine_lines(
     counts = judged.groupBy("file_name").agg(
         F.expr("count_if(reason IS NULL) AS accepted"), F.count("reason").alias("rejected")
     )
+    files = lines.where("line_no = 1").select("file_name")
+    counts = files.join(counts, "file_name", "full").fillna(0)
     counts = write_parquet(counts, f"{quarantine_path}/counts", mode)
     worst = counts.orderBy(F.desc("rejected"), "file_name").limit(PREVIEW_FILES)
     return Outcome(write_parquet(rejected, f"{quarantine_path}/lines", mode), worst)

@@ -11,8 +11,6 @@ DEFAULTS = {
     # A job is one application, so its streams and queries may share their generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # By default a task with sketches for over 128 areas gives up hashing and sorts its rows.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
     }
     # A failed task gets a second attempt, as it would on a cluster.
-    session = get_session("local[*,2]", settings)
+    session = get_session("local[8,2]", settings)
     yield session
     session.stop()
 

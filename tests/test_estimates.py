@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from pinmap.analysis.density import stratified_sample
+from pinmap.analysis.keywords import vocabulary_sizes
 from pinmap.queries import definitions as sql
 from pinmap.queries import density, keywords, ranges
 from pinmap.sources.dataset import read_table
-from tests.support import sql_rows
+from tests.support import assert_same_rows, sql_rows
 
 
 @pytest.fixture(params=["medium_data", "odd_data"])
@@ -30,6 +31,14 @@ def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
     assert found == {area: (count, sizes[area]) for area, count in posts.items()}
 
 
+def test_vocabulary_sizes_ignore_repeats_and_layout(spark):
+    placed = spark.range(40_000).selectExpr(
+        "string(id % 2) AS state_code", "string(id % 40) AS geoid", "array(string(id)) AS keywords"
+    )
+    repeated = placed.union(placed).repartition(3)
+    assert_same_rows(*(vocabulary_sizes(rows).drop("post_count") for rows in (placed, repeated)))
+
+
 def test_all_frequent_keywords_are_found_with_close_counts(spark, data_dir):
     posts = sql_rows(f"SELECT words FROM {sql.POSTS}", data_dir)
     truth = Counter(word for (words,) in posts for word in words or [])

@@ -128,11 +128,12 @@ def test_every_line_is_accepted_or_quarantined_with_its_first_fault(spark, tmp_p
         "7,181,2,junk,a": "point",
         "7,1,2,junk,a": "date",
     }
-    raw = folder_with(tmp_path / "raw", {"a.csv": "\n".join(["I D,x,y,Date,Block", *reasons])})
+    header = "I D,x,y,Date,Block"
+    raw = folder_with(tmp_path / "raw", {"a.csv": "\n".join([header, *reasons]), "b.csv": header})
     outcome = prepare.quarantine_files(spark, raw, f"{tmp_path}/good", f"{tmp_path}/bad")
     rejected = [(number, *line) for number, line in enumerate(reasons.items(), start=2)][1:]
     assert_same_rows(outcome.table.drop("file_name"), rejected)
-    assert_same_rows(outcome.preview.select("accepted", "rejected"), [(1, 6)])
+    assert_same_rows(outcome.preview.select("accepted", "rejected"), [(1, 6), (0, 0)])
     accepted = spark.read.parquet(f"{tmp_path}/good").select("ID", "x", "incident_time", "Block")
     assert_same_rows(accepted, [(7, 1.5, datetime(2015, 1, 5, 13), 'a, "b"')])
 

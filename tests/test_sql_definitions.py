@@ -86,9 +86,10 @@ DEFINITIONS = {
 
 @pytest.fixture(scope="module")
 def cases(spark, shuffling_spark, small_data, odd_data):
+    """Each case has its own session, since a query may name its tables as views."""
     return {
         "sample": (spark, small_data),
-        "odd": (spark, odd_data),
+        "odd": (spark.newSession(), odd_data),
         "odd-shuffled": (shuffling_spark, odd_data),
     }
 
