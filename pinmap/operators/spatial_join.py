@@ -1,8 +1,11 @@
 """The point-in-polygon join, as an equi-join on grid cells.
 
-The polygons are cut into cells once (see `polygon_cells`) and the result is measured. While it
-is small it is broadcast, and the points are neither shuffled nor leave the JVM. A larger layer is
-first trimmed to the cells that hold points and, if still large, joined by a salted shuffle.
+The polygons are cut into cells once (see `polygon_cells`), and their measured size decides:
+
+- A small layer is broadcast. The points are neither shuffled nor leave the JVM.
+- A larger one is trimmed to the regions that hold points, which often makes it small.
+- What is still large meets each distinct point once, in a salted shuffle. The rows then look up
+  their point's result, so they are shuffled once at most.
 
 A point has one cell per grid and a polygon one grid, so a pair meets at most once. Repeated
 points stay repeated and nothing has to be de-duplicated.
@@ -19,7 +22,11 @@ from pinmap.functions.nested_grids import cell_key, point_key, point_keys
 from pinmap.functions.parsing import is_finite
 from pinmap.operators.joins import fits_broadcast, lookup_join
 from pinmap.operators.polygon_cells import polygon_cells
-from pinmap.sources.scratch import Measured, measure
+from pinmap.sources.scratch import Measured, materialize, measure
+
+POINT = ["_x", "_y"]
+# Regions are at least 1/64 degree wide, so that any number of points occupies few of them.
+REGION_LEVEL = -3
 
 
 class ZoneGrid:
@@ -30,8 +37,11 @@ class ZoneGrid:
 
     def __init__(self, polygons: DataFrame, attributes: Sequence[str]):
         self._attributes = list(attributes)
+        coarser = f"greatest(level, {REGION_LEVEL})"
+        region = (f"shiftright(cell_{axis}, int(2 * ({coarser} - level)))" for axis in "xy")
         cells = polygon_cells(polygons, attributes).selectExpr(
             "level AS _level",
+            f"{cell_key(coarser, *region)} AS _region",
             f"{cell_key('level', 'cell_x', 'cell_y')} AS _cell",
             "struct(zone, power(4, level) AS side, near, inside, crossings, edges) AS _part",
         )
@@ -42,47 +52,36 @@ class ZoneGrid:
         taken = {name.lower() for name in points.columns}
         if clashes := [name for name in self._attributes if name.lower() in taken]:
             raise ValueError(f"the points already have the columns {clashes}")
-        x, y = quoted(x), quoted(y)
-        cells = self._cells_for(points, x, y)
-        candidates = lookup_join(_probes(points, cells, x, y), cells, ["_cell"])
-        columns = [quoted(name) for name in points.columns]
-        square = _square(x, y, "_part.side")
-        tested = candidates.where(f"((_part.near | _part.inside) & {square}) != 0").selectExpr(
-            *columns, "_part.zone AS _zone", f"{_covers(x, y, square)} AS _covered"
-        )
-        # A filter would carry the interpreted ray test into the join and cost the join its
-        # generated code. A generator drops the same rows and stays where it is.
-        return tested.selectExpr(*columns, "inline(IF(_covered, array(_zone), NULL))")
+        located = _with_point(points, x, y).where(is_finite(*POINT))
+        cells = self._cells_near(located)
+        if fits_broadcast(cells) or points.isStreaming:
+            return _covered(located, cells).drop(*POINT)
+        return lookup_join(located, _covered(_addresses(located), cells), POINT).drop(*POINT)
 
     def tag(self, points: DataFrame, into: str, x: str = "x", y: str = "y") -> DataFrame:
         """Every point once, with the possibly empty array of the polygons that cover it.
 
         Meant for layers that divide up the map. Where polygons pile up, use `join`.
         """
-        x, y = quoted(x), quoted(y)
-        cells = self._cells_for(points, x, y)
-        parts = cells.reshaped(cells.frame.groupBy("_cell").agg(F.array_agg("_part").alias("_all")))
-        tagged, found = points, []
-        for number, level in enumerate(_levels(cells)):
-            key = F.when(is_finite(x, y), F.expr(point_key(level, x, y)))
-            tagged = lookup_join(tagged.withColumn("_cell", key), parts, ["_cell"], "left")
-            square = _square(x, y, f"power(4, {level})")
-            tagged = tagged.selectExpr(
-                "* EXCEPT (_all)", f"_all AS _parts_{number}", f"{square} AS _square_{number}"
-            )
-            covering = f"filter(_parts_{number}, _part -> {_covers(x, y, f'_square_{number}')})"
-            found.append(f"nvl2(_parts_{number}, {covering}.zone, array())")
-        columns = [quoted(name) for name in points.columns]
-        tested = tagged.selectExpr(*columns, f"concat({', '.join(found)}) AS _zones")
+        rows = _with_point(points, x, y)
+        located = rows.where(is_finite(*POINT))
+        cells = self._cells_near(located)
+        if fits_broadcast(cells) or points.isStreaming:
+            tagged = _with_zones(rows, cells)
+        else:
+            zones = F.array_agg(F.struct(*map(quoted, self._attributes))).alias("_zones")
+            found = _covered(_addresses(located), cells).groupBy(POINT).agg(zones)
+            tagged = lookup_join(rows, found, POINT, "left")
         # The generator keeps later expressions from repeating the test.
-        return tested.selectExpr(*columns, f"explode(array(_zones)) AS {quoted(into)}")
+        tags = f"explode(array(coalesce(_zones, array()))) AS {quoted(into)}"
+        return tagged.selectExpr(*map(quoted, points.columns), tags)
 
-    def _cells_for(self, points: DataFrame, x: str, y: str) -> Measured:
-        """Trim a large layer to the cells that hold points, which often makes it small."""
-        if fits_broadcast(self._cells) or points.isStreaming:
+    def _cells_near(self, located: DataFrame) -> Measured:
+        if fits_broadcast(self._cells) or located.isStreaming:
             return self._cells
-        occupied = _probes(points, self._cells, x, y).select("_cell").distinct()
-        return _measure_cells(lookup_join(self._cells.frame, occupied, ["_cell"], "semi"))
+        levels = sorted({max(level, REGION_LEVEL) for level in _levels(self._cells)})
+        occupied = located.selectExpr(f"{point_keys(levels, *POINT)} AS _region").distinct()
+        return _measure_cells(lookup_join(self._cells.frame, occupied, ["_region"], "semi"))
 
 
 def spatial_join(
@@ -92,14 +91,50 @@ def spatial_join(
     return ZoneGrid(polygons, attributes).join(points, x, y)
 
 
-def _square(x: str, y: str, side: str) -> str:
+def _with_point(rows: DataFrame, x: str, y: str) -> DataFrame:
+    return rows.selectExpr("*", f"{quoted(x)} AS _x", f"{quoted(y)} AS _y")
+
+
+def _addresses(located: DataFrame) -> DataFrame:
+    return materialize(located.select(POINT).distinct())
+
+
+def _covered(located: DataFrame, cells: Measured) -> DataFrame:
+    """Each row with the attributes of each polygon that covers it."""
+    columns, square = [quoted(name) for name in located.columns], _square("_part.side")
+    probes = located.selectExpr("*", f"{point_keys(_levels(cells), *POINT)} AS _cell")
+    tested = (
+        lookup_join(probes, cells, ["_cell"])
+        .where(f"((_part.near | _part.inside) & {square}) != 0")
+        .selectExpr(*columns, "_part.zone AS _zone", f"{_covers(square)} AS _covered")
+    )
+    # A filter would carry the interpreted ray test into the join and cost the join its
+    # generated code. A generator drops the same rows and stays where it is.
+    return tested.selectExpr(*columns, "inline(IF(_covered, array(_zone), NULL))")
+
+
+def _with_zones(rows: DataFrame, cells: Measured) -> DataFrame:
+    """Add `_zones` by one lookup per grid, so that no row is split and gathered again."""
+    parts = cells.reshaped(cells.frame.groupBy("_cell").agg(F.array_agg("_part").alias("_all")))
+    found = []
+    for number, level in enumerate(_levels(cells)):
+        nearby, square = f"_parts_{number}", f"_square_{number}"
+        key = F.when(is_finite(*POINT), F.expr(point_key(level, *POINT)))
+        rows = lookup_join(rows.withColumn("_cell", key), parts, ["_cell"], "left").selectExpr(
+            "* EXCEPT (_all)", f"_all AS {nearby}", f"{_square(f'power(4, {level})')} AS {square}"
+        )
+        found.append(f"nvl2({nearby}, filter({nearby}, _part -> {_covers(square)}).zone, array())")
+    return rows.selectExpr("*", f"concat({', '.join(found)}) AS _zones")
+
+
+def _square(side: str) -> str:
     """The mask of the one square of its cell that holds the point."""
-    column, row = (f"(floor({value} / {side} * 8) & 7)" for value in (x, y))
+    column, row = (f"(floor({axis} / {side} * 8) & 7)" for axis in POINT)
     return f"shiftleft(1L, int(8 * {row} + {column}))"
 
 
-def _covers(x: str, y: str, square: str) -> str:
-    crossings = f"_part.crossings + {geometry.ray_crossings('_part.edges', x, y)}"
+def _covers(square: str) -> str:
+    crossings = f"_part.crossings + {geometry.ray_crossings('_part.edges', *POINT)}"
     ray_test = f"coalesce(({crossings}) % 2 = 1, true)"
     return f"IF((_part.near & {square}) != 0, {ray_test}, (_part.inside & {square}) != 0)"
 
@@ -110,8 +145,3 @@ def _measure_cells(cells: DataFrame) -> Measured:
 
 def _levels(cells: Measured) -> list[int]:
     return sorted(cells.statistics["levels"]) or [0]
-
-
-def _probes(points: DataFrame, cells: Measured, x: str, y: str) -> DataFrame:
-    located = points.where(is_finite(x, y))
-    return located.selectExpr("*", f"{point_keys(_levels(cells), x, y)} AS _cell")

@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pinmap.operators import polygon_cells
+from pinmap.operators.joins import BROADCAST_SETTING
 from pinmap.operators.spatial_join import ZoneGrid, spatial_join
 from pinmap.queries.zones import tag_incidents_with_zip, zip_revision_diff
 from tests import odd_dataset
 from tests.brute_force import covers
-from tests.support import assert_same_rows, layer_of, plan_of, rectangle
+from tests.support import assert_same_rows, layer_of, plan_of, rectangle, session_with
 
 HALVES = st.integers(-12, 12).map(lambda number: number / 2)
 ANY_RINGS = st.lists(st.lists(st.tuples(HALVES, HALVES), max_size=12), max_size=3)
@@ -119,6 +120,17 @@ def test_points_meet_a_small_layer_without_shuffle_or_python(spark, small_data,
     assert not [node for node in ("hashpartitioning", "NestedLoop", "Arrow") if node in plan]
 
 
+def test_a_large_layer_is_broadcast_once_trimmed_to_the_points(spark, capsys):
+    session = session_with(spark, {BROADCAST_SETTING: "20000"})
+    lots = {n: [rectangle(-n / 8, 0, 2.0**-12 - n / 8, 2.0**-12)] for n in range(500)}
+    polygons = lots | {500: [rectangle(-2, -2, 2, 2)]}
+    points = [(-n / 8, 2.0**-13) for n in (0, 1, 300)]
+    check_join(session, polygons, points)
+    frame = session.createDataFrame(points, "x double, y double")
+    plan = plan_of(spatial_join(frame, layer_of(session, polygons), ["zone"]), capsys)
+    assert "Left keys [1]: [_cell" in plan and "SortMergeJoin" not in plan
+
+
 def test_points_meet_a_large_layer_in_a_salted_shuffle(shuffling_spark, small_data, capsys):
     plan = plan_of(tag_incidents_with_zip(shuffling_spark, small_data), capsys)
     assert "SortMergeJoin" in plan and "_salt" in plan
