@@ -14,10 +14,10 @@ from pinmap.functions.periods import period_start
 from pinmap.functions.text import distinct_keywords
 from pinmap.operators.joins import lookup_join, spread
 from pinmap.operators.ranking import top_k
-from pinmap.sources.scratch import materialize, measure
+from pinmap.sources.scratch import Measured, materialize, measure
 
 BLOCK_KEYWORDS = 64
-SKETCH_ERROR = 0.02
+SKETCH_BITS = 14
 
 
 def keyword_counts(posts: DataFrame, *by: str) -> DataFrame:
@@ -81,8 +81,40 @@ def frequent_pairs(posts: DataFrame, at_least: int = 5, block: int = BLOCK_KEYWO
     distinct = measure(distinct)
     common = keyword_counts(distinct.frame).where(F.col("post_count") >= at_least)
     common = measure(common.withColumnRenamed("post_count", "total"))
-    held = distinct.frame.selectExpr("post_id", "explode(keywords) AS keyword")
-    baskets = materialize(
+    pairs = _pair_counts(_baskets(distinct.frame, common), block)
+    pairs = pairs.where(F.col("post_count") >= at_least)
+    for side in "ab":
+        totals = common.reshaped(common.frame.toDF(f"keyword_{side}", f"total_{side}"))
+        pairs = lookup_join(pairs, totals, [f"keyword_{side}"])
+    lift = f"post_count * {distinct.rows}D / (double(total_a) * total_b) AS lift"
+    return pairs.selectExpr("keyword_a", "keyword_b", "post_count", lift)
+
+
+def vocabulary_sizes(placed: DataFrame) -> DataFrame:
+    """Posts and estimated distinct keywords per county, per `state_code` and in the country.
+
+    Each county gets one theta sketch; states and the country merge those sketches. A sketch keeps
+    the least hashes, so it is exact for a small vocabulary and, unlike `hll_sketch_agg`, gives
+    the same estimate however the rows are repeated, ordered or divided among tasks.
+    """
+    held = placed.select("state_code", "geoid", F.posexplode_outer(F.array_remove("keywords", "")))
+    counties = held.groupBy("state_code", "geoid").agg(
+        F.count_if(zero_if_null("pos") == 0).alias("posts"),
+        F.theta_sketch_agg("col", SKETCH_BITS).alias("sketch"),
+    )
+    areas = counties.rollup("state_code", "geoid").agg(
+        F.expr("array('county', 'state', NULL, 'country')[int(grouping_id())] AS area_level"),
+        F.sum("posts").alias("post_count"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("keyword_estimate"),
+    )
+    code = "coalesce(geoid, state_code, 'all') AS area_code"
+    return areas.selectExpr("area_level", code, "post_count", "keyword_estimate")
+
+
+def _baskets(posts: DataFrame, common: Measured) -> DataFrame:
+    """Each sorted set of several `common` keywords, as `words`, with the `count` of its posts."""
+    held = posts.selectExpr("post_id", "explode(keywords) AS keyword")
+    return materialize(
         lookup_join(held, common, ["keyword"], "semi")
         .groupBy("post_id")
         .agg(F.sort_array(F.collect_list("keyword")).alias("words"))
@@ -90,38 +122,20 @@ def frequent_pairs(posts: DataFrame, at_least: int = 5, block: int = BLOCK_KEYWO
         .groupBy("words")
         .count()
     )
+
+
+def _pair_counts(baskets: DataFrame, block: int) -> DataFrame:
+    """Every row pairs only its first `block` words with those after them."""
     short = baskets.where(f"array_size(words) <= {block}")
-    long = (
+    tails = (
         baskets.where(f"array_size(words) > {block}")
         .selectExpr("*", f"explode(sequence(1, array_size(words), {block})) AS start")
         .selectExpr("slice(words, start, array_size(words)) AS words", "count")
     )
-    pairs = (
-        short.unionByName(spread(long, "words"))
+    return (
+        short.unionByName(spread(tails, "words"))
         .selectExpr("*", f"posexplode(slice(words, 1, {block})) AS (place, keyword_a)")
         .selectExpr("*", "explode(slice(words, place + 2, array_size(words))) AS keyword_b")
         .groupBy("keyword_a", "keyword_b")
         .agg(F.sum("count").alias("post_count"))
-        .where(F.col("post_count") >= at_least)
     )
-    for side in "ab":
-        totals = common.reshaped(common.frame.toDF(f"keyword_{side}", f"total_{side}"))
-        pairs = lookup_join(pairs, totals, [f"keyword_{side}"])
-    lift = f"post_count * {distinct.rows}D / (double(total_a) * total_b) AS lift"
-    return pairs.selectExpr("keyword_a", "keyword_b", "post_count", lift)
-
-
-def vocabulary_sizes(placed: DataFrame) -> DataFrame:
-    """Posts and estimated distinct keywords per county, per `state_code` and in the country.
-
-    HyperLogLog++ gives the same estimate however the rows are repeated, ordered or divided among
-    tasks, which `hll_sketch_agg` does not. Only one sketch per area and task is shuffled.
-    """
-    held = placed.select("state_code", "geoid", F.posexplode_outer(F.array_remove("keywords", "")))
-    areas = held.rollup("state_code", "geoid").agg(
-        F.expr("array('county', 'state', NULL, 'country')[int(grouping_id())] AS area_level"),
-        F.count_if(zero_if_null("pos") == 0).alias("post_count"),
-        F.approx_count_distinct("col", SKETCH_ERROR).alias("keyword_estimate"),
-    )
-    code = "coalesce(geoid, state_code, 'all') AS area_code"
-    return areas.selectExpr("area_level", code, "post_count", "keyword_estimate")

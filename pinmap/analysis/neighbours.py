@@ -56,9 +56,12 @@ def posts_following(incidents: DataFrame, posts: DataFrame, radius: float, hours
     probes = _events(incidents).withColumnRenamed("second", "since")
     later = dated_posts(located_posts(posts)).where(is_finite("x", "y"))
     later = later.select("post_id", "x", "y", clock_seconds("post_time").alias("second"))
-    later = materialize(later.withColumnRenamed("post_id", "event_id").distinct())
+    later = later.withColumnRenamed("post_id", "event_id").distinct()
+    later, span = measure(later, first=F.min("second"), last=F.max("second")), hours * HOUR_SECONDS
+    first, last = (F.lit(later.statistics[end]).cast("long") for end in ("first", "last"))
+    in_time = probes.where(F.col("since").between(first - span, last))
     followed = (
-        events_within(probes, later, radius, hours * HOUR_SECONDS + 1)
+        events_within(in_time, later.frame, radius, span + 1)
         .groupBy("incident_id", "primary_type")
         .agg(F.sum("matches").alias("pairs"))
     )
@@ -83,10 +86,7 @@ def density_clusters(incidents: DataFrame, radius: float, at_least: int, one_in:
     """DBSCAN. A `core` incident has `at_least` incidents, and one in `one_in` of all, in reach.
 
     A cluster is named after its least core id. A `border` incident joins the least cluster in
-    reach, and the rest is `noise`.
-
-    The work is done per address. The core addresses of one tight cell are all in reach of each
-    other, so they form a single node of the graph, which keeps it small however dense they are.
+    reach, and the rest is `noise`. The work is done once per address.
     """
     located = incidents.where(is_finite("x", "y")).select("incident_id", "x", "y").distinct()
     located = measure(located)
@@ -95,28 +95,8 @@ def density_clusters(incidents: DataFrame, radius: float, at_least: int, one_in:
     )
     addresses = materialize(addresses)
     needed = max(at_least, math.ceil(located.rows / one_in))
-    cores = materialize(_crowded(addresses, radius, needed).withColumn("cell", tight_cell(radius)))
-    knots = cores.groupBy("cell").agg(F.min("address").alias("knot"))
-    cores = lookup_join(cores, knots, ["cell"]).drop("cell")
-
-    # A core address searches on behalf of its knot, any other address on its own.
-    seekers = addresses.join(cores.select("address", "knot"), "address", "left").selectExpr(
-        "x", "y", "coalesce(knot, address) AS seeker", "knot IS NOT NULL AS is_core"
-    )
-    seekers = materialize(seekers)
-    which_knots = Question(
-        aggregating(F.min("knot").alias("knot")),
-        answer=lambda met: met.select("seeker", "is_core", "knot").distinct(),
-        narrow=_not_yet_linked,
-    )
-    reached = materialize(search_within(seekers, cores, radius, which_knots))
-    clusters = (
-        with_component(reached, "knot", reached.where("is_core").select("seeker", "knot"))
-        .groupBy("seeker")
-        .agg(F.min("component").alias("cluster_id"))
-    )
+    verdicts = _cluster_addresses(addresses, _crowded(addresses, radius, needed), radius)
     kind = "CASE WHEN is_core THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END"
-    verdicts = lookup_join(seekers, clusters, ["seeker"], "left").drop("seeker")
     labelled = lookup_join(located.frame, verdicts, ["x", "y"])
     return labelled.selectExpr("incident_id", f"{kind} AS point_kind", "cluster_id")
 
@@ -187,6 +167,35 @@ def _crowded(addresses: DataFrame, radius: float, needed: int) -> DataFrame:
     return totals.where(F.col("nearby") >= needed).drop("nearby")
 
 
+def _cluster_addresses(addresses: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
+    """`x`, `y`, `is_core` and `cluster_id` of every address.
+
+    The core addresses of one tight cell are all in reach of each other, so they form a single
+    knot of the graph, which keeps it small however dense they are.
+    """
+    cores = materialize(cores.withColumn("cell", tight_cell(radius)))
+    knots = cores.groupBy("cell").agg(F.min("address").alias("knot"))
+    cores = lookup_join(cores, knots, ["cell"]).drop("cell")
+
+    # A core address searches on behalf of its knot, any other address on its own.
+    seekers = addresses.join(cores.select("address", "knot"), "address", "left").selectExpr(
+        "x", "y", "coalesce(knot, address) AS seeker", "knot IS NOT NULL AS is_core"
+    )
+    seekers = materialize(seekers)
+    which_knots = Question(
+        aggregating(F.min("knot").alias("knot")),
+        answer=lambda met: met.select("seeker", "is_core", "knot").distinct(),
+        narrow=_not_yet_linked,
+    )
+    reached = materialize(search_within(seekers, cores, radius, which_knots))
+    clusters = (
+        with_component(reached, "knot", reached.where("is_core").select("seeker", "knot"))
+        .groupBy("seeker")
+        .agg(F.min("component").alias("cluster_id"))
+    )
+    return lookup_join(seekers, clusters, ["seeker"], "left").drop("seeker")
+
+
 def _not_yet_linked(links: DataFrame, undecided: DataFrame) -> DataFrame:
     """One link between a seeker and a knot is enough."""
     return lookup_join(undecided, links, ["seeker", "knot"], "anti")

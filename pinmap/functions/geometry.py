@@ -109,9 +109,9 @@ def distance_to_edge(segment: str, x: str, y: str) -> str:
 
 def signed_area(ring: str) -> str:
     """Negative for a clockwise ring. Taken about its first vertex, so tiny rings keep digits."""
-    x, y = f"{ring}[0].x", f"{ring}[0].y"
-    swept = f"(s.a.x - {x}) * (s.b.y - {y}) - (s.b.x - {x}) * (s.a.y - {y})"
-    return f"(aggregate({ring_steps(ring)}, 0D, (twice, s) -> twice + ({swept})) / 2)"
+    rise = f"{_following(ring)}.y - coalesce(get({ring}, i - 1), v).y"
+    strips = f"transform({ring}, (v, i) -> (v.x - {ring}[0].x) * ({rise}))"
+    return f"({_total(strips)} / 2)"
 
 
 def oriented_area(rings: str = "rings") -> str:
@@ -121,8 +121,8 @@ def oriented_area(rings: str = "rings") -> str:
 
 def perimeter(rings: str = "rings") -> str:
     """The length of all edges, those of holes included."""
-    steps = f"flatten(transform({rings}, r -> {ring_steps('r')}))"
-    return f"aggregate({steps}, 0D, (walked, s) -> walked + hypot(s.b.x - s.a.x, s.b.y - s.a.y))"
+    length = f"hypot({_following('r')}.x - v.x, {_following('r')}.y - v.y)"
+    return _total(f"flatten(transform({rings}, r -> transform(r, (v, i) -> {length})))")
 
 
 def ring_count(rings: str = "rings") -> str:
@@ -172,6 +172,15 @@ def orient_rings(rings: str = "rings") -> str:
     return f"transform({rings}, r -> IF({runs_backwards('r', rings)}, reverse(r), r))"
 
 
+def _following(ring: str) -> str:
+    """The vertex after the one at index `i`."""
+    return f"coalesce(get({ring}, i + 1), {ring}[0])"
+
+
+def _total(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
+
+
 def _ends(segment: str) -> list[str]:
     return [f"{segment}.{field}" for field in ("x1", "y1", "x2", "y2")]
 

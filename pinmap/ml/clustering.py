@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,16 +32,15 @@ def place_centres(incidents: DataFrame, area: Box, across: int, iterations: int)
     addresses = materialize(incidents.where(area.holds()).groupBy("x", "y").count())
     means = [F.expr(f"sum({axis} * count) / sum(count)") for axis in "xy"]
     for _ in range(iterations):
-        for number, x, y in _assign(addresses, centres).groupBy("centre_no").agg(*means).collect():
+        for number, x, y in _by_nearest(addresses, centres).agg(*means).collect():
             centres[number] = x, y
 
-    members = _assign(addresses, centres).groupBy("centre_no").agg(
+    members = _by_nearest(addresses, centres).agg(
         F.sum("count").alias("incident_count"),
         F.expr("sum(sqrt(array_min(squares)) * count) / sum(count) AS mean_distance"),
     )
-    placed = incidents.sparkSession.range(len(centres), numPartitions=1).selectExpr(
-        "int(id) AS centre_no", *(f"{values}[id] AS {a}" for a, values in zip("xy", _axes(centres)))
-    )
+    rows = [(number, *centre) for number, centre in enumerate(centres)]
+    placed = incidents.sparkSession.createDataFrame(rows, "centre_no int, x double, y double")
     return placed.join(members, "centre_no", "left").fillna(0, "incident_count")
 
 
@@ -53,32 +52,19 @@ def offense_profile_groups(
     Groups are numbered by their least `zip_code`; `distance` is that to the group's mean profile.
     """
     shares = materialize(type_shares(prepared).where(F.col("area_count") >= at_least))
-    assigned = _converged_kmeans(_profile_vectors(shares), groups, seed)
+    assigned = materialize(_converged_kmeans(_profile_vectors(shares), groups, seed))
     found = assigned.groupBy("prediction").agg(
         F.min("zip_code").alias("first"), F.count("*").alias("size")
     )
     numbered = with_position(found, ["first"], "place").selectExpr("*", "place - 1 AS group_no")
-    members = shares.join(assigned, "zip_code").join(numbered, "prediction")
-    mean = F.sum("share").over(Window.partitionBy("group_no", "primary_type")) / F.col("size")
-    areas = (
-        members.withColumn("mean", mean)
-        .groupBy("zip_code", F.col("area_count").alias("incident_count"), "group_no")
-        .agg(F.expr("sum(share * share) AS own"), F.expr("sum(share * mean) AS shared"))
-    )
-    # The mean profile's squared length is the group's average of `shared`.
-    squared = "own - 2 * shared + avg(shared) OVER (PARTITION BY group_no)"
-    return areas.selectExpr("* EXCEPT (own, shared)", f"sqrt(greatest({squared}, 0)) AS distance")
-
-
-def _axes(centres: Sequence[Point]) -> list[str]:
-    return [f"array({', '.join(f'{value!r}D' for value in axis)})" for axis in zip(*centres)]
+    return _distances_to_mean(shares.join(assigned, "zip_code").join(numbered, "prediction"))
 
 
-def _assign(addresses: DataFrame, centres: Sequence[Point]) -> DataFrame:
+def _by_nearest(addresses: DataFrame, centres: Sequence[Point]) -> GroupedData:
     squares = (f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in centres)
     measured = addresses.selectExpr("*", f"array({', '.join(squares)}) AS squares")
-    nearest = "int(array_position(squares, array_min(squares))) - 1"
-    return measured.selectExpr("*", f"{nearest} AS centre_no")
+    nearest = F.expr("int(array_position(squares, array_min(squares))) - 1")
+    return measured.groupBy(nearest.alias("centre_no"))
 
 
 def _profile_vectors(shares: DataFrame) -> DataFrame:
@@ -91,7 +77,7 @@ def _profile_vectors(shares: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(slot, share))) AS entries"))
         .orderBy("zip_code")
     )
-    # JSON is the one way to build a sparse vector without leaving the JVM.
+    # Spark has no function that builds a sparse vector, but it can read one from JSON.
     size = slots.rows + 1
     fields = f"0 AS type, {size} AS size, entries.slot AS indices, entries.share AS values"
     written = F.expr(f"to_json(struct(struct({fields}) AS features))")
@@ -111,3 +97,17 @@ def _converged_kmeans(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(profiles).drop("features")
     raise RuntimeError(f"k-means did not fill {wanted} groups in {KMEANS_ATTEMPTS} attempts")
+
+
+def _distances_to_mean(members: DataFrame) -> DataFrame:
+    """Start from the mean's own squared length, and correct it for the types that an area has."""
+    means = members.groupBy("group_no", "primary_type").agg(F.expr("sum(share / size) AS mean"))
+    lengths = means.groupBy("group_no").agg(F.expr("sum(mean * mean) AS squared_length"))
+    return (
+        members.join(means, ["group_no", "primary_type"])
+        .groupBy("zip_code", F.col("area_count").alias("incident_count"), "group_no")
+        .agg(F.expr("sum(share * (share - 2 * mean)) AS correction"))
+        .join(lengths, "group_no")
+        .withColumn("distance", F.expr("sqrt(greatest(squared_length + correction, 0))"))
+        .select("zip_code", "incident_count", "group_no", "distance")
+    )

@@ -11,7 +11,7 @@ from pinmap.functions.text import prefixed_tokens, tokens
 from pinmap.ml.experiments import with_verdict
 from pinmap.ml.features import TEXTS, examples_of, is_every_fifth, labelled
 from pinmap.ml.fitting import fit_without_summary, for_fitting
-from pinmap.sources.scratch import materialize, measure
+from pinmap.sources.scratch import measure
 
 CONTEXT = ("location_description", "domestic", "district", "hour")
 SLOTS = 2**14
@@ -29,7 +29,7 @@ def score_with_context(incidents: DataFrame) -> DataFrame:
     and a value unseen in training has no weight.
     """
     timed = with_time(labelled(incidents)).withColumn("hour", F.hour("incident_time"))
-    rows = materialize(timed.select("incident_id", "arrest", *TEXTS, *CONTEXT).distinct())
+    rows = timed.select("incident_id", "arrest", *TEXTS, *CONTEXT).distinct()
     examples = measure(examples_of(rows.where(~is_every_fifth()), *CONTEXT), total=F.sum("weight"))
     if not examples.rows:
         raise ValueError("there are no labelled incidents to train on")

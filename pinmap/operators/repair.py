@@ -1,10 +1,5 @@
 """Turn a layer of broken and overlapping polygons into sound polygons that share no area."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from itertools import pairwise
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +9,10 @@ from pinmap.operators.box_join import smaller_overlapping_boxes
 from pinmap.operators.edges import explode_edges, polygon_level
 from pinmap.operators.joins import lookup_join, spread
 from pinmap.operators.overlay import SLAB_ENDS, slab_spans
+from pinmap.operators.tracing import SNAP, traced_rings
 from pinmap.operators.validation import polygon_problems
 from pinmap.sources.scratch import materialize
 
-# Computed corners closer than this many degrees (about a micrometre) are one corner.
-SNAP = 1e-11
-
-Corner = tuple[float, float]
-
 
 def repair_polygons(polygons: DataFrame, key: str) -> DataFrame:
     """Every row with repaired `rings` and the `repair` that was made.
@@ -43,13 +34,7 @@ def repair_polygons(polygons: DataFrame, key: str) -> DataFrame:
 
     claims = suspects.selectExpr(key, f"{key} AS owner").union(rivals)
     claims = lookup_join(claims, outlines.withColumnRenamed(key, "owner"), ["owner"])
-    ground = spread(_own_trapezoids(claims, key), key).groupBy(key)
-    ground = ground.agg(
-        F.expr("collect_list(IF(contested, NULL, trapezoid)) AS free"),
-        F.bool_or("contested").alias("trimmed"),
-    )
-    trace = F.pandas_udf(_trace_all, geometry.RINGS_TYPE)
-    traced = ground.select(key, "trimmed", trace("free").alias("traced"))
+    traced = _remaining_ground(claims, key)
     verdicts = (
         outlines.selectExpr(key, "true AS original")
         .join(suspects, key, "left")
@@ -69,6 +54,16 @@ def repair_polygons(polygons: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _remaining_ground(claims: DataFrame, key: str) -> DataFrame:
+    """The `traced` rings around what each polygon keeps, and whether it was `trimmed`."""
+    pieces = spread(_own_trapezoids(claims, key), key).groupBy(key)
+    ground = pieces.agg(
+        F.expr("collect_list(IF(contested, NULL, trapezoid)) AS free"),
+        F.bool_or("contested").alias("trimmed"),
+    )
+    return ground.select(key, "trimmed", traced_rings("free").alias("traced"))
+
+
 def _own_trapezoids(claims: DataFrame, key: str) -> DataFrame:
     """Sweep each polygon together with its rivals; a trapezoid inside a rival is `contested`."""
     # The grid is that of the polygon itself, refined as its rivals add edges.
@@ -96,79 +91,3 @@ def _own_trapezoids(claims: DataFrame, key: str) -> DataFrame:
             f"struct(bottom, top, array({corners}) AS xs, edge AS west, east) AS trapezoid",
         )
     )
-
-
-def _trace_all(polygons: pd.Series) -> pd.Series:
-    return polygons.map(lambda trapezoids: _rings(_outline_steps(trapezoids)) or None)
-
-
-def _snapping(values: Iterable[float], preferred: set[float]) -> dict[float, float]:
-    """Map values that all but coincide to one of them, a stored coordinate if there is one."""
-    runs: list[list[float]] = []
-    for value in sorted({*values, *preferred}):
-        if not runs or value - runs[-1][-1] > SNAP:
-            runs.append([])
-        runs[-1].append(value)
-    return {value: min(preferred.intersection(run) or run) for run in runs for value in run}
-
-
-def _outline_steps(trapezoids: Iterable[dict]) -> dict[Corner, list[tuple[Corner, dict | None]]]:
-    """The clockwise outline of a union of trapezoids: from each corner, the next and its edge."""
-    edges = [piece[side] for piece in trapezoids for side in ("west", "east")]
-    snap_x = _snapping(
-        (x for piece in trapezoids for x in piece["xs"]),
-        {e[x] for e in edges for x in ("x1", "x2")},
-    )
-    snap_y = _snapping(
-        (piece[y] for piece in trapezoids for y in SLAB_ENDS),
-        {e[y] for e in edges for y in ("y1", "y2")},
-    )
-    steps, flows = defaultdict(list), defaultdict(Counter)
-
-    def add(start: Corner, end: Corner, source: dict | None) -> None:
-        opposite = next((step for step in steps[end] if step[0] == start), None)
-        if opposite:
-            steps[end].remove(opposite)
-        else:
-            steps[start].append((end, source))
-
-    for piece in trapezoids:
-        bottom, top = snap_y[piece["bottom"]], snap_y[piece["top"]]
-        south_west, north_west, south_east, north_east = (snap_x[x] for x in piece["xs"])
-        if bottom < top:
-            add((south_west, bottom), (north_west, top), piece["west"])
-            add((north_east, top), (south_east, bottom), piece["east"])
-            for y, start, end in ((top, north_west, north_east), (bottom, south_east, south_west)):
-                flows[y][start] += 1
-                flows[y][end] -= 1
-    # Tops run east and bottoms west; where a trapezoid stands on another, they cancel.
-    for y, changes in flows.items():
-        flow = 0
-        for west, east in pairwise(sorted(changes)):
-            flow += changes[west]
-            start, end = (west, east) if flow > 0 else (east, west)
-            for _ in range(abs(flow)):
-                add((start, y), (end, y), None)
-    return steps
-
-
-def _rings(steps: dict[Corner, list[tuple[Corner, dict | None]]]) -> list[list[dict[str, float]]]:
-    """Follow the steps, closing a ring whenever the walk meets itself."""
-    junctions = {corner for corner, exits in steps.items() if len(exits) > 1}
-    rings = []
-    for corner in sorted(steps):
-        walk: dict[Corner, dict | None] = {}
-        while steps[corner]:
-            following, walk[corner] = steps[corner].pop()
-            corner, loop = following, []
-            while corner in walk:
-                loop.append(walk.popitem())
-            loop.reverse()
-            turns = [
-                {"x": at[0], "y": at[1]}
-                for index, (at, source) in enumerate(loop)
-                if source != loop[index - 1][1] or at in junctions
-            ]
-            if len(turns) >= 3:
-                rings.append([*turns, turns[0]])
-    return rings

@@ -187,7 +187,7 @@ def _as_rings(shapes: Sequence[Shape]) -> pa.ListArray:
     for shape in shapes:
         if shape is not None:
             starts, block = shape
-            ring_starts += (starts + total).tolist()
+            ring_starts += [total + start for start in starts]
             blocks.append(block)
             total += len(block)
         shape_starts.append(len(ring_starts))

@@ -20,9 +20,10 @@ POLYGON_SHAPES = (POLYGON, 15, 25)
 NAME_BYTES = 10
 TEXT_BYTES = 254
 DELETED = ord("*")
+VERTEX = np.dtype("<2f8")
 
 # Where each ring starts, and the x and y of all vertices; None for a null shape.
-Shape = tuple[np.ndarray, np.ndarray] | None
+Shape = tuple[Sequence[int], np.ndarray] | None
 
 
 @dataclass(frozen=True)
@@ -67,11 +68,11 @@ def decode_shapes(shp: bytes) -> list[Shape]:
         if kind not in POLYGON_SHAPES:
             raise ValueError(f"shape type {kind} is not a polygon")
         rings, vertices = struct.unpack_from("<2I", record, 36)
-        starts = np.frombuffer(record, "<i4", rings, 44)
-        limits = [*starts.tolist(), vertices]
+        starts = struct.unpack_from(f"<{rings}i", record, 44)
+        limits = [*starts, vertices]
         if limits[0] != 0 or limits != sorted(limits):
             raise ValueError("a shape's rings are out of order")
-        shapes.append((starts, np.frombuffer(record, "<2f8", vertices, 44 + 4 * rings)))
+        shapes.append((starts, np.frombuffer(record, VERTEX, vertices, 44 + 4 * rings)))
     return shapes
 
 
@@ -102,9 +103,10 @@ def encode_shape(shape: Shape) -> bytes:
     if shape is None:
         return struct.pack("<i", NULL_SHAPE)
     starts, vertices = shape
-    box = (*vertices.min(axis=0), *vertices.max(axis=0))
-    head = struct.pack("<i4d2i", POLYGON, *box, len(starts), len(vertices))
-    return head + starts.astype("<i4").tobytes() + vertices.astype("<f8").tobytes()
+    xs, ys = vertices.T.tolist()
+    box = min(xs), min(ys), max(xs), max(ys)
+    head = struct.pack(f"<i4d2i{len(starts)}i", POLYGON, *box, len(starts), len(vertices), *starts)
+    return head + vertices.astype("<f8").tobytes()
 
 
 class FileSet:

@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -126,15 +126,17 @@ def _write_sets(
 
 
 def _shapes(polygons: pa.ListArray) -> Iterator[Shape]:
-    shape_starts, ring_starts = polygons.offsets.to_numpy(), polygons.values.offsets.to_numpy()
+    shape_starts, ring_starts = (
+        lists.offsets.to_numpy().tolist() for lists in (polygons, polygons.values)
+    )
     axes = polygons.values.values.flatten()
     vertices = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in axes])
-    for first, end in zip(shape_starts, shape_starts[1:]):
+    for first, end in pairwise(shape_starts):
         if first == end:
             yield None
         else:
-            starts = ring_starts[first:end]
-            yield starts - starts[0], vertices[starts[0] : ring_starts[end]]
+            starts = [start - ring_starts[first] for start in ring_starts[first:end]]
+            yield starts, vertices[ring_starts[first] : ring_starts[end]]
 
 
 def _save(file_set: FileSet, folder: str) -> str:
