@@ -29,7 +29,8 @@ def place_centres(incidents: DataFrame, area: Box, across: int, iterations: int)
     width, height = (area.x_max - area.x_min) / across, (area.y_max - area.y_min) / across
     steps = [step + 0.5 for step in range(across)]
     centres = [(area.x_min + i * width, area.y_min + j * height) for i in steps for j in steps]
-    addresses = materialize(incidents.where(area.holds()).groupBy("x", "y").count())
+    # Once Spark knows that nothing is null, the distances fit a method that the JVM compiles.
+    addresses = materialize(incidents.where(area.holds()).groupBy("x", "y").count().fillna(0))
     means = [F.expr(f"sum({axis} * count) / sum(count)") for axis in "xy"]
     for _ in range(iterations):
         for number, x, y in _by_nearest(addresses, centres).agg(*means).collect():

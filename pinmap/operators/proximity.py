@@ -36,7 +36,7 @@ class Question:
     - `answer(met)` turns probes beside summaries into the result.
     - `relevant` is a condition on a probe and a summary; other groups are passed over.
     - `narrow(answers, undecided)` keeps only the cells that can still change the answers. With
-      it, `answer` must also accept its own output.
+      it, `answer` must also accept its own output; without it, `answer` must work row by row.
     """
 
     summarise: Summarise
@@ -72,11 +72,17 @@ def search_within(
     for depth in range(MAX_DEPTH + 1):
         placed = targets.withColumns({f"_cell_{a}": F.expr(_cell(a, side)) for a in "xy"})
         crowded = _crowded_cells(placed, cell)
-        is_last = not crowded.rows or depth == MAX_DEPTH
-        scattered = placed if is_last else lookup_join(placed, crowded, cell, "anti")
-        found.append(meet(pending, scattered, ["x", "y"], question))
-        if is_last:
+        if not crowded.rows or depth == MAX_DEPTH:
+            found.append(meet(pending, placed, ["x", "y"], question))
             break
+        if depth:
+            # The last and largest set of opened cells is read once, and never gets here.
+            opened = measure(pending)
+            if not opened.rows:
+                break
+            pending = opened.frame
+        scattered = lookup_join(placed, crowded, cell, "anti")
+        found.append(meet(pending, scattered, ["x", "y"], question))
 
         side /= PARTS_ACROSS
         part = [_cell(axis, side) for axis in "xy"]
@@ -90,11 +96,7 @@ def search_within(
             if question.narrow:
                 found, settled = [], materialize(_answers(question, found, settled))
                 undecided = question.narrow(settled, undecided)
-        opened = undecided.selectExpr(*probes.columns, "_part_x AS _cell_x", "_part_y AS _cell_y")
-        opened = measure(opened)
-        if not opened.rows:
-            break
-        pending = opened.frame
+        pending = undecided.selectExpr(*probes.columns, "_part_x AS _cell_x", "_part_y AS _cell_y")
     return _answers(question, found, settled) if found else settled
 
 
@@ -133,8 +135,11 @@ def events_within(
     skipped = "IF(slot = first_slot, coalesce(get(totals, place - 1), 0), 0)"
 
     def count(met: DataFrame) -> DataFrame:
-        cut = met.selectExpr("*", f"since + (slot - first_slot) * {span} AS cut")
-        return _with_place(cut, span).selectExpr(
+        cut = F.expr(f"since + (slot - first_slot) * {span} AS cut")
+        needed = F.struct(*probes.columns, "slot", "first_slot", "seconds", "totals", "ids", cut)
+        # The generator gives the bisection a generated method of its own. Together with the
+        # joins it would be too long for the JVM to compile.
+        return _with_place(met.select(F.inline(F.array(needed))), span).selectExpr(
             *probes.columns,
             f"totals[{last}] - {skipped} AS matches",
             f"seconds[{last}] AS last_second",
@@ -147,6 +152,8 @@ def events_within(
 
 
 def _answers(question: Question, found: list[DataFrame], settled: DataFrame | None) -> DataFrame:
+    if not question.narrow:
+        return reduce(DataFrame.unionByName, map(question.answer, found))
     fresh = question.answer(reduce(DataFrame.unionByName, found))
     return fresh if settled is None else question.answer(fresh.unionByName(settled))
 
@@ -184,7 +191,7 @@ def _with_place(met: DataFrame, span: int) -> DataFrame:
     """Add the number of sorted `seconds` before `cut`, by a bisection unrolled into columns."""
     met = met.withColumn("place", F.lit(0))
     for step in (2**power for power in reversed(range(span.bit_length()))):
-        further = f"IF(get(seconds, place + {step - 1}) < cut, place + {step}, place)"
+        further = f"IF(get(seconds, place | {step - 1}) < cut, place | {step}, place)"
         met = met.withColumn("place", F.expr(further))
     return met
 
