@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pinmap.operators.joins import lookup_join
 from pinmap.sources.scratch import materialize, measure
 
-CHUNK_LINKS = 2_000_000
+CHUNK_LINKS = 1_000_000
 
 
 def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
     A node that is linked only to itself is left out. In each pass every task merges the links
     in its own range of nodes, at most `chunk_links` at a time. Where tasks merge a node into
     different roots, those roots are the links of the next pass. Long chains shrink
-    geometrically, and the links of one busy node are divided among tasks like any others.
+    geometrically, and the links of one busy node are divided among tasks like any others. The
+    last pass is the one whose links make a single chunk.
     """
 
     def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
 
     pending = measure(links.toDF("a", "b").selectExpr("bigint(a)", "bigint(b)").where("a != b"))
     passes = []
-    while pending.rows:
+    while pending.rows > chunk_links:
         both_ways = pending.frame.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         ranged = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
         roots = materialize(ranged.mapInArrow(merge_locally, "node long, root long"))
@@ -36,7 +37,7 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
         pending = measure(disputed.selectExpr("root AS a", "component AS b").distinct())
         passes.append(least.frame)
 
-    labels = passes.pop() if passes else pending.frame.toDF("node", "component")
+    labels = pending.frame.coalesce(1).mapInArrow(merge_locally, "node long, component long")
     for earlier in reversed(passes):
         merged = lookup_join(earlier, labels.toDF("component", "final"), ["component"], "left")
         labels = merged.selectExpr("node", "coalesce(final, component) AS component")
