@@ -17,17 +17,27 @@ QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 SOUND_FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a line, unquoted."""
-    line = column(line)
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({QUOTED_FIELD}|[^,]*+),"))
+def written_fields(line: ColumnOrName, separator: str = ",", quoting: bool = True) -> Column:
+    """The fields of a line, still in their quotes."""
+    line, mark = column(line), f"\\{separator}"
+    plain = F.split(line, mark)
+    if not quoting:
+        return plain
+    field = F.lit(f"({QUOTED_FIELD}|[^{mark}]*+){mark}")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(separator)), field)
+    return F.when(line.contains('"'), with_quotes).otherwise(plain)
+
 
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        is_quoted = parsing.matches_whole(field, QUOTED_FIELD)
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquoted(field: Column) -> Column:
+    """The value of a field that may be written in quotes."""
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    is_quoted = field.startswith('"') & parsing.matches_whole(field, QUOTED_FIELD)
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
+
+def split_fields(line: ColumnOrName) -> Column:
+    """The fields of a line, unquoted."""
+    return F.transform(written_fields(line), unquoted)
 
 
 def is_well_quoted(line: ColumnOrName) -> Column:

@@ -2,21 +2,24 @@
 
 import csv
 import io
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pinmap.functions.columns import once, quoted
 from pinmap.functions.parsing import inferred_type, parse_boolean, parse_decimal, parse_integer
 from pinmap.operators.joins import lookup_join
+from pinmap.operators.raw_lines import unquoted, written_fields
 from pinmap.sources.files import task_file_system, write_files
-from pinmap.sources.scratch import materialize
+from pinmap.sources.scratch import Measured, materialize, measure
 
-MAX_LAYOUTS = 256
+# A value may span lines, so one task reads a whole written file; this keeps such files small.
+FILE_RECORDS = 1_000_000
 PARSERS = {"integer": parse_integer, "double": parse_decimal, "boolean": parse_boolean}
 
 
@@ -44,44 +47,59 @@ TABS = Dialect("\t", quoting=False)
 def clean_names(names: Sequence[str]) -> list[str]:
     """Trim names and remove their spaces. Names that Spark could then not tell apart raise."""
     cleaned = [name.strip().replace(" ", "") or f"_c{i}" for i, name in enumerate(names)]
-    folded = [name.lower() for name in cleaned]
-    if colliding := [name for name, key in zip(names, folded) if folded.count(key) > 1]:
+    uses = Counter(name.lower() for name in cleaned)
+    if colliding := [name for name, clean in zip(names, cleaned) if uses[clean.lower()] > 1]:
         raise ValueError(f"column names collide once cleaned: {colliding}")
     return cleaned
 
 
-def text_schema(names: Sequence[str]) -> T.StructType:
-    """A schema of text columns, which spares Spark a pass to infer one."""
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+def read_delimited(spark: SparkSession, path: str, dialect: Dialect = COMMAS) -> DataFrame:
+    """All files under `path` as text columns with cleaned names (see `parse_lines`)."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    files = reader.load(path, "binaryFile").select("_metadata.file_path")
+    return parse_lines(file_lines(reader.text(path)), dialect, files=files)
 
 
-def read_delimited(spark: SparkSession, path: str, dialect: Dialect = COMMAS) -> DataFrame:
-    """All files under `path` as text columns with cleaned names.
+def file_lines(text: DataFrame) -> DataFrame:
+    """A batch or a stream from Spark's text source, in the form that `parse_lines` takes."""
+    return text.selectExpr("_metadata.file_path AS _file", "value AS _line")
+
+
+def parse_lines(
+    lines: DataFrame,
+    dialect: Dialect = COMMAS,
+    names: Sequence[str] | None = None,
+    files: DataFrame | None = None,
+) -> DataFrame:
+    """A text column for each of `names`, or else for each cleaned name in any header.
 
     Spark alone would apply one file's header to all files by position. Here each file is read
     by its own header, ignoring case, so columns may move, appear or vanish between files.
-    Empty and missing fields are null, surplus fields are ignored and blank lines skipped.
+    Empty and missing fields are null and surplus fields are ignored. Blank lines and repeats of
+    the header are skipped. Giving the lines' `files` spares a pass to find them.
     """
-    headers = _file_headers(spark, path)
-    distinct = headers.select("_header").distinct().take(MAX_LAYOUTS + 1)
-    if not 0 < len(distinct) <= MAX_LAYOUTS:
-        raise ValueError(f"expected 1 to {MAX_LAYOUTS} different headers under {path}")
-    layouts = {header: clean_names(dialect.split(header)) for (header,) in sorted(distinct)}
-    folded = {header: [name.lower() for name in names] for header, names in layouts.items()}
-
-    reader = spark.read.options(recursiveFileLookup=True, **dialect.options)
-    if len({tuple(names) for names in folded.values()}) == 1:
-        return reader.csv(path, schema=text_schema(next(iter(layouts.values()))))
-
-    width = max(map(len, layouts.values()))
-    fields = reader.csv(path, schema=text_schema([f"field_{i}" for i in range(width)]))
-    fields = lookup_join(fields.selectExpr("*", "_metadata.file_path AS _file"), headers, ["_file"])
-    spellings, choices = {}, {}
-    for header, names in layouts.items():
-        for position, name in enumerate(names):
-            value = F.when(F.col("_header") == header, F.col(f"field_{position}"))
-            choices.setdefault(spellings.setdefault(name.lower(), name), []).append(value)
-    return fields.select(*(F.coalesce(*values).alias(name) for name, values in choices.items()))
+    files = lines.select("_file").distinct() if files is None else files
+    schema = "_file string, _header string, _names array<string>, _problem string"
+    headers = files.mapInArrow(partial(_read_headers, dialect), schema)
+    headers = measure(headers, problem=F.min("_problem"), low=F.min("_names"), high=F.max("_names"))
+    if problem := headers.statistics["problem"]:
+        raise ValueError(problem)
+    if not (names := names or _column_names(headers)):
+        raise ValueError("none of the files has a header")
+
+    folded = F.transform("_names", lambda name: F.lower(name))
+    places = (F.array_position("_names", F.lower(F.lit(name))).cast("int") - 1 for name in names)
+    layouts = headers.frame.withColumn("_names", folded)
+    layouts = layouts.select("_file", "_header", F.array(*places).alias("_places"))
+    records = lookup_join(lines.where("trim(_line) != ''"), headers.reshaped(layouts), ["_file"])
+    fields = once(written_fields("_line", dialect.separator, dialect.quoting)).alias("_fields")
+
+    def value(index: int) -> Column:
+        field = F.get("_fields", F.col("_places")[index])
+        return F.nullif(unquoted(field) if dialect.quoting else field, F.lit(""))
+
+    split = records.where("_line != _header").select("_places", fields)
+    return split.select(*(value(index).alias(name) for index, name in enumerate(names)))
 
 
 def inferred_types(text: DataFrame) -> dict[str, str]:
@@ -116,7 +134,8 @@ def write_csv(
     frame: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
 ) -> None:
     """Write comma-separated files with headers, keeping white space around values."""
-    frame.write.options(**COMMAS.options).partitionBy(*partition_by).csv(
+    writer = frame.write.options(maxRecordsPerFile=FILE_RECORDS, **COMMAS.options)
+    writer.partitionBy(*partition_by).csv(
         path, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -159,18 +178,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 
 
-def _file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """The first line of each file, read by the executors without scanning the rest."""
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    files = listing.select("_metadata.file_path")
-    return files.mapInArrow(_first_lines, "_file string, _header string").dropna()
+def _column_names(headers: Measured) -> list[str] | None:
+    """Every name of any header once, ignoring case, in the order of their first positions."""
+    if headers.statistics["low"] == headers.statistics["high"]:
+        return headers.statistics["low"]
+    names = headers.frame.select(F.posexplode("_names").alias("place", "name"))
+    firsts = names.groupBy(F.lower("name")).agg(F.min(F.struct("place", "name")).alias("first"))
+    return [name for _, name in sorted(firsts.select("first.*").collect())]
 
 
-def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_headers(dialect: Dialect, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's first line and its cleaned names, read without scanning the rest."""
+    text = pa.string()
+    schema = pa.schema({"_file": text, "_header": text, "_names": pa.list_(text), "_problem": text})
     for batch in batches:
-        headers = []
+        rows = []
         for uri in batch.column(0).to_pylist():
-            system, path = task_file_system(uri)
-            with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace") as text:
-                headers.append(next((line.rstrip("\n") for line in text if line.strip()), None))
-        yield pa.record_batch({"_file": batch.column(0), "_header": pa.array(headers, pa.string())})
+            if header := _first_line(uri):
+                try:
+                    found = {"_names": clean_names(dialect.split(header))}
+                except ValueError as error:
+                    found = {"_problem": f"{uri}: {error}"}
+                rows.append({"_file": uri, "_header": header} | found)
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _first_line(uri: str) -> str | None:
+    system, path = task_file_system(uri)
+    with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace") as text:
+        return next((line.rstrip("\n") for line in text if line.strip()), None)

@@ -19,12 +19,17 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 WORD_BYTES = 8
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may do without the setting."""
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
         root = _temporary_folder()
     if context.getCheckpointDir() is None:

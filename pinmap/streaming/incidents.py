@@ -1,6 +1,11 @@
 """Streams of incident files and of corrections. Each job resumes where it stopped."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import operator
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,15 +17,26 @@ from pinmap.ml.experiments import with_verdict
 from pinmap.ml.features import TEXTS
 from pinmap.operators.diff import set_differences
 from pinmap.operators.joins import lookup_join
+from pinmap.operators.spatial_join import ZoneGrid
 from pinmap.sources.dataset import RAW_INCIDENT_COLUMNS, RAW_INCIDENT_TYPES, ZIP_KEY, read_zip_areas
-from pinmap.sources.delimited import COMMAS, text_schema, with_types
+from pinmap.sources.delimited import file_lines, parse_lines, with_types
 from pinmap.sources.keyed_table import KeyedTable
-from pinmap.sources.scratch import materialize
-from pinmap.streaming.runner import Pace, append_to, parquet_stream, upsert_into, without_copies
+from pinmap.sources.scratch import Measured, materialize, measure
+from pinmap.streaming.runner import (
+    Pace,
+    append_batches,
+    append_to,
+    parquet_stream,
+    upsert_into,
+    without_copies,
+)
 
 ZIP_DAY_KEY = ("zip_code", "incident_day")
 INCIDENT_KEY = ("incident_id",)
 RUN_KEY = ("street_block", "first_time")
+RUN_GAP = "INTERVAL 24 HOURS"
+# The days of a batch reach the scan of the stored runs as at most this many ranges.
+SCANNED_RANGES = 16
 
 
 def prepare_arrivals(
@@ -31,12 +47,18 @@ def prepare_arrivals(
     zip_key: str = ZIP_KEY,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Append arriving raw files to a Parquet table, with all columns and each point's `ZIPCode`."""
-    zip_areas = read_zip_areas(spark, layer_path, zip_key)
-    reader = pace.reader(spark).options(**COMMAS.options)
-    text = reader.csv(input_path, schema=text_schema(list(RAW_INCIDENT_COLUMNS)))
-    prepared = with_zip_code(with_types(text, RAW_INCIDENT_TYPES), zip_areas)
-    return append_to(prepared.withColumnRenamed("zip_code", "ZIPCode"), output_path, pace)
+    """Append arriving raw files to a Parquet table, with all columns and each point's `ZIPCode`.
+
+    Each file's fields are matched to the declared columns by its own header.
+    """
+    grid = ZoneGrid(read_zip_areas(spark, layer_path, zip_key), ["zip_code"])
+
+    def prepare(lines: DataFrame) -> DataFrame:
+        typed = with_types(parse_lines(lines, names=list(RAW_INCIDENT_COLUMNS)), RAW_INCIDENT_TYPES)
+        return grid.join(typed).withColumnRenamed("zip_code", "ZIPCode")
+
+    arriving = file_lines(pace.reader(spark).text(input_path))
+    return append_batches(arriving, prepare, output_path, pace)
 
 
 def count_zip_days(
@@ -78,12 +100,13 @@ def raise_range_alerts(
 ) -> StreamingQuery:
     """Append one alert per saved request and incident inside it.
 
-    Copies are dropped before the join, so the state holds one id per incident, not per alert.
+    The state holds the ids of incidents that raise an alert, not every id and not every alert.
     """
     needed = ("incident_id", "case_number", "date_text", "x", "y")
     arriving = parquet_stream(spark, input_path, pace, *needed)
     requests = spark.read.parquet(requests_path)
-    matches = match_requests(without_copies(arriving, "incident_id"), requests)
+    alerting = match_requests(arriving, requests).select(*needed, "incident_time").drop("date_text")
+    matches = match_requests(without_copies(alerting, "incident_id"), requests)
     alerts = matches.select("request_id", "incident_id", "case_number", "incident_time")
     return append_to(alerts, output_path, pace)
 
@@ -103,7 +126,8 @@ def track_block_runs(
 ) -> StreamingQuery:
     """Keep each block's runs of incidents at most 24 hours apart, in a table by `RUN_KEY`.
 
-    Runs of a single incident are stored too, as a late report may extend or join them.
+    Runs of a single incident are stored too, as a late report may extend or join them. They are
+    written in order of time, so that a batch reads only the files near its own days.
     """
     arriving = parquet_stream(spark, input_path, pace, "incident_id", "street_block", "date_text")
     usable = dated(arriving.where("street_block IS NOT NULL")).drop("date_text")
@@ -113,34 +137,69 @@ def track_block_runs(
 
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:
     """The stored runs of at least two incidents."""
-    return KeyedTable(spark, path, RUN_KEY).read().where("incident_count > 1")
+    runs = KeyedTable(spark, path, RUN_KEY).read()
+    return runs.where("incident_count > 1").drop("first_day", "last_day")
+
+
+def _runs_near(stored: DataFrame, days: Measured) -> DataFrame:
+    """The stored runs that a batch, summed by `_block_days`, could extend or join."""
+    reach = days.frame.groupBy("street_block").agg(
+        F.expr(f"min(first_time) - {RUN_GAP} AS since"),
+        F.expr(f"max(last_time) + {RUN_GAP} AS until"),
+    )
+    nearby = lookup_join(stored.where(_touches(days.statistics["days"])), reach, ["street_block"])
+    return nearby.where("last_time >= since AND first_time <= until").select(days.frame.columns)
+
+
+def _touches(days: list[int]) -> Column:
+    """A filter, which Parquet can apply, that passes all runs within a day of any of `days`."""
+    days = sorted(days) or [0]
+    gaps = sorted(nlargest(SCANNED_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0]))
+    ends = [days[0], *(day for gap in gaps for day in gap), days[-1]]
+    overlaps = (
+        (F.col("last_day") >= first - 1) & (F.col("first_day") <= last + 1)
+        for first, last in zip(ends[0::2], ends[1::2])
+    )
+    return reduce(operator.or_, overlaps)
 
 
 def _merge_runs(table: KeyedTable, batch: DataFrame, version: int) -> None:
-    # One day's incidents always share a run. Summing days first bounds even the busiest
-    # block's window by the calendar.
+    days = _block_days(batch)
+    if not table.next_version():
+        table.replace(_in_order_of_time(_joined_runs(days.frame)), version)
+        return
+    stored = materialize(_runs_near(table.read(), days))
+    runs = _joined_runs(stored.union(days.frame))
+    changes = materialize(set_differences(runs, stored, "new", "old"))
+    new, old = (changes.where(F.col("side") == side).drop("side") for side in ("new", "old"))
+    table.upsert(_in_order_of_time(new), removed_keys=old, version=version)
+
+
+def _block_days(batch: DataFrame) -> Measured:
+    """A run for each block and day, which bounds even the busiest block by the calendar."""
     days = batch.groupBy("street_block", incident_day()).agg(
         F.min("incident_time").alias("first_time"),
         F.max("incident_time").alias("last_time"),
         F.count("*").alias("incident_count"),
     )
-    days = days.drop("incident_day")
-    if not table.next_version():
-        table.replace(_joined_runs(days), version)
-        return
-    days = materialize(days)
-    blocks = days.select("street_block").distinct()
-    stored = lookup_join(table.read(), blocks, ["street_block"], "semi")
-    changes = materialize(set_differences(_joined_runs(stored.union(days)), stored, "new", "old"))
-    new, old = (changes.where(F.col("side") == side).drop("side") for side in ("new", "old"))
-    table.upsert(new, removed_keys=old, version=version)
+    return measure(days.drop("incident_day"), days=F.collect_set(_day_number("first_time")))
+
+
+def _in_order_of_time(runs: DataFrame) -> DataFrame:
+    days = {f"{end}_day": _day_number(f"{end}_time") for end in ("first", "last")}
+    ranged = runs.withColumns(days).repartitionByRange("first_time", "street_block")
+    return ranged.sortWithinPartitions("first_time")
+
+
+def _day_number(time: str) -> Column:
+    return F.unix_date(F.col(time).cast("date"))
 
 
 def _joined_runs(runs: DataFrame) -> DataFrame:
     """Merge a block's runs that overlap or follow each other within 24 hours."""
     in_order = Window.partitionBy("street_block").orderBy("first_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = F.col("first_time") - reached > F.expr("INTERVAL 24 HOURS")
+    breaks = F.col("first_time") - reached > F.expr(RUN_GAP)
     return (
         runs.withColumn("breaks", breaks)
         .withColumn("run", F.count_if("breaks").over(in_order))

@@ -8,13 +8,18 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from pinmap.sources.files import Location, staging_folder
 from pinmap.sources.keyed_table import KeyedTable
+from pinmap.sources.scratch import is_local
 
+STATE_PARTITIONS_SETTING = "spark.pinmap.streamStatePartitions"
+CLUSTER_STATE_PARTITIONS, LOCAL_STATE_PARTITIONS = 1024, 8
+# By default Spark skips, without a word, files that are a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,8 +43,11 @@ class Pace:
     files_per_batch: int = 4096
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
-        return spark.readStream.options(**options)
+        return spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch,
+            maxFileAge=MAX_FILE_AGE,
+            recursiveFileLookup=True,
+        )
 
 
 def parquet_stream(spark: SparkSession, path: str, pace: Pace, *columns: str) -> DataFrame:
@@ -57,14 +65,10 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
     """The first row to arrive with each `key`.
 
     Spark would send every copy to the task that remembers its key. Copies are first dropped
-    where they are read, so a flood of one record does not fall on one task.
+    among the rows of one input split, so a flood of one record is shared among many tasks.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+    thinned = rows.withColumn("_split", F.spark_partition_id()).dropDuplicates([key, "_split"])
+    return thinned.drop("_split").dropDuplicates([key])
 
 
 def append_to(rows: DataFrame, output_path: str, pace: Pace) -> StreamingQuery:
@@ -73,6 +77,24 @@ def append_to(rows: DataFrame, output_path: str, pace: Pace) -> StreamingQuery:
     return _start(rows.sparkSession, writer, output_path, pace)
 
 
+def append_batches(
+    rows: DataFrame, work: Callable[[DataFrame], DataFrame], output_path: str, pace: Pace
+) -> StreamingQuery:
+    """Append what batch code makes of each batch to a Parquet table, exactly once.
+
+    A batch becomes the folder `batch=<number>` in one rename, and is skipped if that exists.
+    """
+
+    def write(batch: DataFrame, number: int) -> None:
+        target = Location(batch.sparkSession, output_path) / f"batch={number}"
+        if not target.exists():
+            with staging_folder(target) as staging:
+                work(batch).write.parquet(str(staging / "rows"))
+                (staging / "rows").move_to(target)
+
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(write), output_path, pace)
+
+
 def upsert_into(
     rows: DataFrame, output_path: str, keys: Sequence[str], pace: Pace, merge: Merge | None = None
 ) -> StreamingQuery:
@@ -96,26 +118,38 @@ def upsert_into(
     return _start(rows.sparkSession, writer, output_path, pace)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The number of parts that a new stream divides its state into, for good.
+
+    The default leaves room to grow: the cores at the first start may be a fraction of later ones.
+    """
+    least = LOCAL_STATE_PARTITIONS if is_local(spark) else CLUSTER_STATE_PARTITIONS
+    default = max(least, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(STATE_PARTITIONS_SETTING, str(default)))
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output_path: str, pace: Pace
 ) -> StreamingQuery:
     """Progress is kept inside the output folder, so the two cannot be separated."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{output_path}/_progress")
-    # Stateful shuffles are not resized at run time, so their width follows the cluster's.
-    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, STATE_SETTINGS | width):
+    storage = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+    with _settings(spark, storage | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}):
         return writer.start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open while a starting stream copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session's settings just while a starting stream copies them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

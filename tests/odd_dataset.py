@@ -20,6 +20,12 @@ INCIDENT_HEADER = (
     "x,y,ID,Case Number,Date,Block,Offense Code,Primary Type,Description,"
     "Location Description,Arrest,Domestic,Beat,District"
 )
+# Incidents 0 to 301 at one point, under 300 spellings of a header, reordered and overlong.
+DRIFTING_FILES = {
+    **{f"{number}.csv": f"x,y,I{' ' * number}D\n0.5,1.5,{number}" for number in range(300)},
+    "reordered.csv": "ID,y,x\n300,1.5,0.5",
+    "overlong.csv": "x,y,ID\n0.5,1.5,301" + ',"surplus"' * 21_000,
+}
 TYPES = ["THEFT", "THEFT", "THEFT", "theft ", "BATTERY", "NARCOTICS", "ÉMEUTE", "", None]
 DESCRIPTIONS = ["OVER $500", 'KNIFE 3"', "A,  B\tC ", " ", "NO\u00a0BREAK", "to to", "", None]
 LABELS = ["true", "true", "false", "false", "false", "TRUE", "Y", "", None]

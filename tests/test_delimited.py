@@ -6,6 +6,7 @@ import pytest
 
 from pinmap.sources import delimited
 from pinmap.sources.landing import restore_text_files
+from tests.odd_dataset import DRIFTING_FILES
 from tests.support import assert_same_rows, folder_with, session_with
 
 
@@ -64,3 +65,16 @@ def test_a_long_file_is_restored_in_pieces_with_headers(spark, tmp_path):
     folder = restore_text_files(lines, f"{tmp_path}/raw", piece_lines=10)
     assert len(list(tmp_path.rglob("part-*"))) == 3
     assert_same_rows(delimited.read_delimited(spark, folder), [(str(n),) for n in range(2, 26)])
+
+
+def test_any_number_of_header_spellings_and_of_surplus_fields(either_spark, tmp_path):
+    rows = delimited.read_delimited(either_spark, folder_with(tmp_path, DRIFTING_FILES))
+    assert sorted(rows.columns) == ["ID", "x", "y"]
+    assert_same_rows(rows.select("ID", "x", "y"), [(str(n), "0.5", "1.5") for n in range(302)])
+
+
+def test_colliding_names_and_missing_headers_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="none of the files"):
+        delimited.read_delimited(spark, folder_with(tmp_path, {"blank.csv": "\n"}))
+    with pytest.raises(ValueError, match="twice.csv: column names collide"):
+        delimited.read_delimited(spark, folder_with(tmp_path, {"twice.csv": "a b,AB\n1,2"}))

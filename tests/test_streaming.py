@@ -1,6 +1,10 @@
 """Each stream, fed in pieces and made to replay a batch, ends with the batch answer."""
 
+import os
+from datetime import datetime, timedelta
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pinmap.jobs.arrests import train_classifier
@@ -8,10 +12,20 @@ from pinmap.ml.classifier import ArrestClassifier
 from pinmap.queries import streams
 from pinmap.sources.dataset import read_table, table_path
 from pinmap.sources.keyed_table import KeyedTable
-from pinmap.streaming import incidents, posts
-from pinmap.streaming.runner import Pace
+from pinmap.streaming import incidents, posts, runner
+from pinmap.streaming.runner import STATE_PARTITIONS_SETTING, Pace
 from tests import odd_dataset
-from tests.support import assert_matches_sql, assert_same_rows, folder_with
+from tests.brute_force import roc_area, share_rule_area
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    folder_with,
+    layer_of,
+    plan_of,
+    rectangle,
+    session_with,
+    stored_rows,
+)
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -25,13 +39,18 @@ def pieces_of(data_dir, name, folder):
 
 
 def run_with_a_stop(start, files, folder):
-    """Stop after the second batch is written but before Spark records that, then resume."""
+    """Stop after the second batch is written but before Spark records that, then resume.
+
+    The last file arrives with a modification time of a year ago, as after a rename or a backfill.
+    """
     source, output = folder / "arrivals", folder / "output"
     *early, late = files.items()
     start(folder_with(source, dict(early)), str(output)).awaitTermination()
     for record in ("1", ".1.crc"):
         (output / "_progress" / "commits" / record).unlink()
-    start(folder_with(source, dict([late])), str(output)).awaitTermination()
+    folder_with(source, dict([late]))
+    os.utime(source / late[0], ((datetime.now() - timedelta(days=365)).timestamp(),) * 2)
+    start(str(source), str(output)).awaitTermination()
     return str(output)
 
 
@@ -108,3 +127,59 @@ def test_streamed_scores_equal_batch_scores(spark, odd_data, tmp_path):
     expected = scored.selectExpr("change_id", "incident_id", "probability", "probability > 0.5")
     assert_same_rows(spark.read.parquet(output), expected)
     assert_same_rows(streams.stream_arrest_scoring(spark, odd_data), expected)
+
+
+def test_streamed_scores_rank_about_as_well_as_the_offense_type(spark, medium_data):
+    scored = streams.stream_arrest_scoring(spark, medium_data)
+    scores = dict(scored.select("change_id", "probability").collect())
+    train, test = (
+        [row for row in stored_rows(medium_data, name) if row["arrest"] in ("true", "false")]
+        for name in ("incidents", "incident_updates")
+    )
+    area = roc_area([scores[r["change_id"]] for r in test], [r["arrest"] == "true" for r in test])
+    assert len(test) >= 1000 and area >= share_rule_area(train, test, "primary_type") - 0.02
+
+
+def test_arriving_files_are_read_by_their_own_headers(spark, tmp_path):
+    source, output = folder_with(tmp_path / "in", odd_dataset.DRIFTING_FILES), f"{tmp_path}/out"
+    layer_of(spark, {"a": [rectangle(0, 1, 1, 2)]}).write.parquet(layer := f"{tmp_path}/layer")
+    incidents.prepare_arrivals(spark, source, layer, output, "zone").awaitTermination()
+    table = spark.read.parquet(output).select("ID", "x", "Date", "ZIPCode")
+    assert_same_rows(table, [(number, 0.5, None, "a") for number in range(302)])
+
+
+def test_state_has_the_set_width_and_holds_only_alerting_ids(spark, odd_data, tmp_path, capsys):
+    session = session_with(spark, {STATE_PARTITIONS_SETTING: "3"})
+    inputs = (table_path(odd_data, name) for name in ("incidents", "report_requests"))
+    stream = incidents.raise_range_alerts(session, *inputs, str(tmp_path))
+    stream.awaitTermination()
+    assert len(list(tmp_path.glob("_progress/state/0/[0-9]*"))) == 3
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    alerted = spark.read.parquet(str(tmp_path)).select("incident_id").distinct().count()
+    remembered = [step.numRowsUpdated for step in stream.recentProgress[0].stateOperators]
+    assert remembered == [alerted] * 2
+    stream.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_a_cluster_gets_wide_state_however_few_cores_it_starts_with(spark, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    assert runner.state_partitions(spark) == 1024
+
+
+def test_a_small_batch_reads_only_the_runs_nearby(spark, tmp_path, monkeypatch, capsys):
+    def deliver(name, hours):
+        times = [f"{datetime(2020, 1, 1) + timedelta(hours=h):%m/%d/%Y %I:%M:%S %p}" for h in hours]
+        rows = {"incident_id": hours, "street_block": ["A"] * len(hours), "date_text": times}
+        pq.write_table(pa.table(rows), f"{folder_with(tmp_path / 'in', {})}/{name}.parquet")
+        incidents.track_block_runs(spark, f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
+
+    deliver("history", list(range(0, 24_000, 48)))
+    read, runs_near = [], incidents._runs_near
+    monkeypatch.setattr(incidents, "_runs_near", lambda *a: read.append(runs_near(*a)) or read[-1])
+    deliver("late", [504])
+    assert read[0].count() == 2
+    assert "GreaterThanOrEqual(last_day,18282)" in plan_of(read[0], capsys)
+    burst = ("A", datetime(2020, 1, 21), datetime(2020, 1, 23), 3)
+    assert_same_rows(incidents.read_bursts(spark, f"{tmp_path}/out"), [burst])
