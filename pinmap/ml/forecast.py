@@ -9,7 +9,9 @@ from pinmap.sources.scratch import measure
 
 # A year counts this much of the year after it.
 YEARLY_DECAY = 0.7
-MAX_GROWTH = 1.25
+# The yearly log growth that is usual. A trend that rests on few incidents is damped towards none.
+TYPICAL_GROWTH = 0.1
+NEWTON_STEPS = 50
 
 
 def held_out_forecast(incidents: DataFrame) -> DataFrame:
@@ -56,17 +58,26 @@ def held_out_forecast(incidents: DataFrame) -> DataFrame:
 def _monthly_factors(history: np.ndarray) -> np.ndarray:
     """Next year's expected count in each month per decay-weighted incident of the past.
 
-    `history` has a row of twelve counts for each earlier year, the latest first.
+    `history` has a row of twelve counts for each earlier year, the latest first. The counts are
+    taken as Poisson, with a level for each month and one rate of growth. A year is judged by the
+    months from its first incident to its last, so a partial one looks neither small nor lopsided.
     """
-    totals, ages = history.sum(axis=1), np.arange(len(history))
-    weights = YEARLY_DECAY**ages
-    if not weights @ totals:
+    ages = np.arange(1, len(history) + 1)[:, None]
+    weights = YEARLY_DECAY ** (ages - 1)
+    seen = weights * history
+    if not seen.sum():
         return np.zeros(12)
-    # Years that the data only touches would pass for a steep trend or a lopsided season.
-    whole = totals >= 0.5 * totals[np.argmax(weights * totals)]
-    ages, logs, root = ages[whole], np.log(totals[whole]), np.sqrt(weights[whole])
-    slope = np.polyfit(ages, logs, 1, w=root)[0] if len(ages) > 1 else 0.0
-    slope = np.clip(slope, -np.log(MAX_GROWTH), np.log(MAX_GROWTH))
-    next_total = np.exp(np.average(logs - slope * (ages - ages[0] + 1), weights=root**2))
-    season = history[whole].sum(axis=0) / totals[whole].sum()
-    return next_total * season / (weights @ totals)
+    covered = (history.cumsum(axis=1) > 0) & (history[:, ::-1].cumsum(axis=1)[:, ::-1] > 0)
+    known = (weights * covered).any(axis=0)
+    counts, growth = seen.sum(axis=0)[known], 0.0
+    for _ in range(NEWTON_STEPS):
+        logs = np.where(covered, (ages - 1) * np.log(YEARLY_DECAY) - growth * ages, -np.inf)
+        exposures = np.logaddexp.reduce(logs[:, known])
+        shares = np.exp(logs[:, known] - exposures)
+        mean_age, mean_square = ((shares * ages**power).sum(axis=0) for power in (1, 2))
+        slope = counts @ mean_age - (seen * ages).sum() - growth / TYPICAL_GROWTH**2
+        growth += np.tanh(slope / (counts @ (mean_square - mean_age**2) + 1 / TYPICAL_GROWTH**2))
+    levels = np.exp(np.log(counts + np.finfo(float).tiny) - exposures)
+    forecast = np.full(12, levels.mean())
+    forecast[known] = levels
+    return forecast / seen.sum()

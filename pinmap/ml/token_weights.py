@@ -1,68 +1,137 @@
-"""A readable arrest model: one weight for each word, with no hashing or scaling."""
+"""A readable arrest model: one weight for each word, with no hashing or scaling.
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The vocabulary grows with the data, so the weights stay in a table. They are fitted by conjugate
+gradients, preconditioned by each term's curvature. A step is two joins with the table of which
+example holds which term, and only a few sums leave the executors.
+"""
+
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.analysis.records import is_arrest
 from pinmap.functions.text import prefixed_tokens
 from pinmap.ml.features import TEXTS, examples_of, labelled
-from pinmap.ml.fitting import fit_without_summary, for_fitting
-from pinmap.sources.scratch import materialize, measure
+from pinmap.ml.fitting import for_fitting
+from pinmap.operators.joins import lookup_join
+from pinmap.sources.scratch import Measured, measure
 
-MAX_FITTED_TERMS = 2**20
 INTERCEPT = "intercept="
+EXAMPLE = ["example", "rows", "arrests"]
+# The step lengths at which a line search looks at the slope.
+TRIAL_STEPS = (0.0, *(2.0**power for power in range(-12, 4)))
 
 
 def token_weights(
-    incidents: DataFrame, penalty: float = 0.01, negligible: float = 0.005
+    incidents: DataFrame, penalty: float = 0.01, tolerance: float = 0.001
 ) -> DataFrame:
     """Each token's `row_count` and its `weight` on the log odds of an arrest, and the intercept.
 
-    The weights minimise the mean log loss plus `penalty / 2` times their sum of squares. At that
-    minimum a token's weight is its rows' part of the mean residual, divided by `penalty`. Tokens
-    too rare for that to reach `negligible` get their weight from this formula. The solver holds
-    only the others, whose number does not grow with the data.
+    The weights minimise the mean log loss plus `penalty / 2` times their sum of squares. Fitting
+    goes on until the gradient of all of them puts each within `tolerance` of that minimum. If
+    all labels are equal, the intercept is infinite and the other weights are 0.
     """
-    terms = F.concat(*(prefixed_tokens(name, f"{name}=") for name in TEXTS))
-    examples = examples_of(labelled(incidents)).select(
-        terms.alias("terms"), is_arrest().cast("double").alias("label"), "weight"
-    )
-    examples = measure(examples, total=F.sum("weight"))
-    total = examples.statistics["total"]
+    cells = _cells(incidents)
+    total, arrests = (cells.statistics[name] or 0 for name in ("total", "arrests"))
     if not total:
         raise ValueError("there are no labelled incidents to train on")
-    by_term = examples.frame.withColumn("term", F.explode("terms")).groupBy("term")
-    sizes = by_term.agg(F.sum("weight").alias("rows"))
-    common = sizes.where(F.col("rows") >= negligible * penalty * total).take(MAX_FITTED_TERMS + 1)
-    if len(common) > MAX_FITTED_TERMS:
-        raise ValueError(f"over {MAX_FITTED_TERMS} tokens are common; raise `negligible`")
-    # No example holds the intercept's term, which keeps the vocabulary from being empty.
-    vocabulary = [*sorted(row.term for row in common), INTERCEPT]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    features = materialize(counter.transform(for_fitting(examples)).withMetadata("features", {}))
-    regression = LogisticRegression(
-        weightCol="weight", standardization=False, regParam=penalty, maxIter=500, tol=1e-9
+    with np.errstate(divide="ignore"):
+        log_odds = float(np.log(arrests) - np.log(total - arrests))
+    terms = cells.frame.groupBy("term").agg(F.sum("rows").alias("row_count"))
+    terms = terms.withColumn("weight", F.when(_is_intercept(), log_odds).otherwise(0.0))
+    if 0 < arrests < total:
+        terms = _fit(for_fitting(cells), terms, total, penalty, tolerance)
+    names = ("split(term, '=', 2)[0] AS source_column", "split(term, '=', 2)[1] AS token")
+    return terms.selectExpr(*names, "row_count", "weight")
+
+
+def _cells(incidents: DataFrame) -> Measured:
+    """A row for each `term` of each distinct set of terms, with that set's `rows` and `arrests`."""
+    tokens = F.concat(*(prefixed_tokens(name, f"{name}=") for name in TEXTS))
+    alike = examples_of(labelled(incidents)).groupBy(F.sort_array(tokens).alias("tokens"))
+    arrests = F.sum(F.when(is_arrest(), F.col("weight")).otherwise(0))
+    examples = alike.agg(F.sum("weight").alias("rows"), arrests.alias("arrests"))
+    numbered = examples.withColumn("example", F.unhex(F.md5(F.array_join("tokens", " "))))
+    cells = numbered.select(*EXAMPLE, F.explode(F.array_append("tokens", INTERCEPT)).alias("term"))
+    total, arrests = (F.sum(F.when(_is_intercept(), F.col(name))) for name in ("rows", "arrests"))
+    return measure(cells, total=total, arrests=arrests)
+
+
+def _fit(
+    cells: DataFrame, start: DataFrame, total: int, penalty: float, tolerance: float
+) -> DataFrame:
+    at_rest = dict.fromkeys(["gradient", "scaled", "direction"], F.lit(0.0))
+    terms, momentum, last_norm = measure(start.withColumns(at_rest)), 0.0, math.inf
+    while True:
+        direction = momentum * F.col("direction") - F.col("scaled")
+        aimed = terms.reshaped(terms.frame.withColumn("direction", direction))
+        examples, step = _line_search(cells, aimed, total, penalty)
+        terms = _stepped(cells, aimed.frame, examples, step, total, penalty)
+        sums = terms.statistics
+        # The penalty curves the loss in every direction but the intercept's, which the data must.
+        flatness = sums["curvatures"] / sums["intercept"] ** 2 / penalty + 1 / sums["intercept"]
+        if math.sqrt(sums["squares"]) * flatness <= tolerance:
+            return terms.frame
+        momentum, last_norm = max((sums["norm"] - sums["overlap"]) / last_norm, 0.0), sums["norm"]
+
+
+def _line_search(
+    cells: DataFrame, terms: Measured, total: int, penalty: float
+) -> tuple[Measured, float]:
+    """Each example's `margin` and its `shift` per step, and the step at which the loss is least."""
+    # A term's penalty is shared among the rows that hold it, so that one table gives all sums.
+    penalised = F.when(~_is_intercept(), penalty * F.col("direction") / F.col("row_count"))
+    examples = lookup_join(cells, terms, ["term"]).groupBy(EXAMPLE)
+    examples = examples.agg(
+        F.sum("weight").alias("margin"),
+        F.sum("direction").alias("shift"),
+        F.sum(penalised.otherwise(0) * F.col("weight")).alias("pull"),
+        F.sum(penalised.otherwise(0) * F.col("direction")).alias("stiffness"),
+    )
+    slopes = (
+        f"sum((rows * {_chance(step)} - arrests) * shift / {total} "
+        f"+ rows * (pull + {step!r}D * stiffness))"
+        for step in TRIAL_STEPS
+    )
+    examples = measure(examples, slopes=F.expr(f"array({', '.join(slopes)})"))
+    return examples, float(np.interp(0, examples.statistics["slopes"], TRIAL_STEPS))
+
+
+def _stepped(
+    cells: DataFrame, terms: DataFrame, examples: Measured, step: float, total: int, penalty: float
+) -> Measured:
+    """The terms after a step, with their new `gradient` and that gradient `scaled` by curvature."""
+    chances = examples.reshaped(examples.frame.selectExpr("example", f"{_chance(step)} AS chance"))
+    parts = lookup_join(cells, chances, ["example"]).selectExpr(
+        "term", "rows * chance - arrests AS residual", "rows * chance * (1 - chance) AS spread"
     )
-    model = fit_without_summary(regression, features)
-
-    residual = (F.col("label") - vector_to_array(F.col("probability"))[1]) * F.col("weight")
-    implied = (
-        model.transform(features)
-        .select("terms", "weight", residual.alias("residual"))
-        .withColumn("term", F.explode(F.array_append("terms", INTERCEPT)))
-        .groupBy("term")
-        .agg(F.sum("weight").alias("row_count"), F.sum("residual").alias("residual"))
-        .withColumn("implied", F.col("residual") / total / penalty)
+    moved = terms.withColumn("weight", F.col("weight") + step * F.col("direction"))
+    carried = (F.max(name).alias(name) for name in ("row_count", "weight", "direction"))
+    summed = parts.unionByName(moved, allowMissingColumns=True).groupBy("term")
+    summed = summed.agg(
+        *carried,
+        F.max("gradient").alias("earlier"),
+        (F.sum("residual") / total).alias("residual"),
+        (F.sum("spread") / total).alias("curvature"),
     )
-    weights = [*model.coefficients.toArray()[:-1].tolist(), model.intercept]
-    fitted = incidents.sparkSession.createDataFrame(pa.table({"term": vocabulary, "fit": weights}))
-    return implied.join(fitted, "term", "left").selectExpr(
-        "split(term, '=', 2)[0] AS source_column",
-        "split(term, '=', 2)[1] AS token",
-        "row_count",
-        "coalesce(fit, implied) AS weight",
+    own_penalty = F.when(_is_intercept(), 0.0).otherwise(penalty)
+    gradient = F.col("residual") + own_penalty * F.col("weight")
+    scaled = gradient / (F.col("curvature") + own_penalty)
+    return measure(
+        summed.withColumns({"gradient": gradient, "scaled": scaled}),
+        squares=F.expr("sum(gradient * gradient)"),
+        norm=F.expr("sum(gradient * scaled)"),
+        overlap=F.expr("sum(earlier * scaled)"),
+        curvatures=F.expr("sum(curvature * curvature)"),
+        intercept=F.sum(F.when(_is_intercept(), F.col("curvature"))),
     )
+
+
+def _chance(step: float) -> str:
+    return f"(1 / (1 + exp(-margin - {step!r}D * shift)))"
+
+
+def _is_intercept() -> Column:
+    return F.col("term") == INTERCEPT

@@ -2,99 +2,95 @@
 
 A post has only a handful of keywords, too few to blend topics as LDA assumes. The model is a
 mixture of unigrams (Nigam et al., 2000): one topic per post, fitted by expectation-maximisation.
-Keywords are hashed into slots, so the model has a fixed size however large the vocabulary.
-Every pass reads all posts on the executors and sums, per slot, the shares of its posts that each
-topic claims. Only those sums come back.
+It is a table with a row for every keyword. Each pass joins it to the posts' keywords, lets the
+topics claim each post, and sums the claims per keyword again.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinmap.analysis.keywords import keyword_counts
 from pinmap.functions.text import distinct_keywords
-from pinmap.ml.fitting import for_fitting
+from pinmap.operators.joins import lookup_join, spread
+from pinmap.operators.ranking import top_k
 from pinmap.operators.spatial_join import spatial_join
-from pinmap.sources.scratch import measure
+from pinmap.sources.scratch import Measured, materialize, measure
 
-SLOTS = 2**16
-# A slot with fewer posts would only tie those posts to the topic they happened to start in.
-MIN_POSTS = 3
-# Every topic starts from this many keywords' worth of the overall frequencies.
-SMOOTHING = 100.0
+# A keyword's topics are trusted by half once it is in this many other posts. Without that, rare
+# keywords would tie their posts to the topics that they happened to start in.
+HALF_TRUST_POSTS = 4
 LABEL_KEYWORDS = 8
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """`chances` of the used `slots` (rows) in each topic (columns), and the topics' `shares`."""
-
-    slots: np.ndarray
-    chances: np.ndarray
-    shares: np.ndarray
-
-    def labels(self, names: list[str]) -> list[str]:
-        """For each topic, the names of the slots that most set it apart from posts in general."""
-        overall = (self.chances @ self.shares)[:, None]
-        ranking = np.argsort(-self.chances * np.log(self.chances / overall), axis=0, kind="stable")
-        return [",".join(names[row] for row in top[:LABEL_KEYWORDS]) for top in ranking.T]
-
-    def memberships(self, slots: str) -> Column:
-        """A post's probability of each topic. Without used slots, these are the `shares`."""
-
-        @F.arrow_udf("array<double>")
-        def infer(posts: pa.Array) -> pa.Array:
-            claims = self._claims(posts)[0]
-            offsets = np.arange(0, claims.size + 1, len(self.shares))
-            return pa.ListArray.from_arrays(offsets, claims.ravel())
-
-        return infer(slots)
-
-    def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One task's sums for each topic: one for each used slot, and last the number of posts."""
-        size = len(self.slots)
-        counts = np.zeros((len(self.shares), size + 1))
-        for batch in batches:
-            claims, posts, rows = self._claims(batch.column(0))
-            counts[:, size] += claims.sum(axis=0)
-            counts[:, :size] += [np.bincount(rows, claim[posts], size) for claim in claims.T]
-        columns = {f"topic_{number}": sums for number, sums in enumerate(counts)}
-        yield pa.record_batch({"place": np.arange(size + 1), **columns})
-
-    def _claims(self, slots: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each topic's claim on each post, and the post and model row of every keyword."""
-        rows = pc.index_in(slots.flatten(), pa.array(self.slots))
-        posts = pc.list_parent_indices(slots).filter(rows.is_valid()).to_numpy()
-        rows = rows.drop_null().to_numpy()
-        evidence = [np.bincount(posts, np.log(topic[rows]), len(slots)) for topic in self.chances.T]
-        logs = np.transpose(evidence) + np.log(self.shares)
-        odds = np.exp(logs - logs.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True), posts, rows
-
-
-def fit_topics(posts: DataFrame, used: pa.Table, topics: int, passes: int, seed: int) -> TopicModel:
-    """Learn from materialized posts with `slots`, given each used `slot` and its `post_count`.
-
-    The largest topic comes first.
-    """
-    slots, sizes = used["slot"].to_numpy(), np.ones(topics)
-    overall = used["post_count"].to_numpy()[:, None]
-    overall = overall / overall.sum()
-    counts = overall * np.random.default_rng(seed).gamma(1.0, size=(len(slots), topics))
-    schema = ", ".join(["place long", *(f"topic_{number} double" for number in range(topics))])
+    """For each `keyword`, its `posts` and the part of them that each topic claims (`topic_<n>`)."""
+
+    table: Measured
+    topics: list[str]
+
+    @classmethod
+    def from_claims(cls, claimed: DataFrame, topics: list[str]) -> "TopicModel":
+        """From rows of a `keyword`, its post's `length`, and each topic's claim on that post."""
+        sums = (F.sum(topic).alias(topic) for topic in topics)
+        sizes = F.array(*(F.sum(F.col(topic) / F.col("length")) for topic in topics))
+        keywords = claimed.groupBy("keyword")
+        table = keywords.agg(F.count("*").alias("posts"), *sums, sizes.alias("sizes"))
+        posts = F.array(*(F.sum(F.col("sizes")[number]) for number in range(len(topics))))
+        return cls(measure(table, keywords=F.array(*map(F.sum, topics)), posts=posts), topics)
+
+    def shares(self, of: str) -> list[float]:
+        """Each topic's share of all `posts`, or of all occurrences of `keywords`."""
+        sizes = [(size or 0) + 1 for size in self.table.statistics[of]]
+        return [size / sum(sizes) for size in sizes]
+
+    def evidence(self) -> Measured:
+        """For each keyword, the log of how much likelier it is in each topic than overall."""
+        trust = f"((posts - 1) / (posts - 1 + {HALF_TRUST_POSTS}))"
+        lifts = (
+            f"ln({trust} * {topic} / posts / {share!r}D + 1 - {trust}) AS {topic}"
+            for topic, share in zip(self.topics, self.shares("keywords"))
+        )
+        return self.table.reshaped(self.table.frame.selectExpr("keyword", "posts", *lifts))
+
+    def claims(self, posts: DataFrame) -> DataFrame:
+        """Add each topic's probability to distinct rows with `keywords`."""
+        held = posts.withColumn("keyword", F.explode("keywords"))
+        logs = (
+            (F.sum(topic) + math.log(share)).alias(topic)
+            for topic, share in zip(self.topics, self.shares("posts"))
+        )
+        summed = lookup_join(held, self.evidence(), ["keyword"]).groupBy(posts.columns).agg(*logs)
+        best = summed.withColumn("best", F.array_max(F.array(*self.topics)))
+        odds = best.withColumns({topic: F.expr(f"exp({topic} - best)") for topic in self.topics})
+        odds = odds.withColumn("total", F.expr(" + ".join(self.topics)))
+        return odds.selectExpr(*posts.columns, *(f"{t} / total AS {t}" for t in self.topics))
+
+    def labels(self) -> dict[str, str]:
+        """For each topic, the keywords that most set it apart from posts in general."""
+        lifts = self.evidence().frame.unpivot(["keyword", "posts"], self.topics, "topic", "lift")
+        order = [F.expr("-posts * exp(lift) * lift"), "keyword"]
+        leading = top_k(lifts, ["topic"], order, LABEL_KEYWORDS, "place").orderBy("place").collect()
+        return {t: ",".join(row.keyword for row in leading if row.topic == t) for t in self.topics}
+
+
+def fit_topics(posts: DataFrame, topics: int, passes: int, seed: int) -> TopicModel:
+    """Learn from materialized rows of `post_id` and `keywords`, starting from random claims."""
+
+    def by_keyword(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "size(keywords) AS length", "explode(keywords) AS keyword")
+
+    names = [f"topic_{number}" for number in range(topics)]
+    draws = (f"-ln((pmod(xxhash64({seed}, '{name}', keyword), 999) + 1) / 1000)" for name in names)
+    drawn = by_keyword(posts).withColumns(dict(zip(names, map(F.expr, draws))))
+    drawn = drawn.withColumn("total", F.expr(" + ".join(names)))
+    claimed = drawn.withColumns({name: F.col(name) / F.col("total") for name in names})
+    model = TopicModel.from_claims(claimed, names)
     for _ in range(passes):
-        model = TopicModel(slots, counts / counts.sum(axis=0), sizes / sizes.sum())
-        partial = posts.select("slots").mapInArrow(model.expected_counts, schema)
-        sums = partial.groupBy("place").sum(*partial.columns[1:]).toArrow().sort_by("place")
-        sums = np.column_stack(sums.columns[1:])
-        counts, sizes = sums[:-1] + SMOOTHING * overall, sums[-1] + 1
-    order = np.argsort(-sizes, kind="stable")
-    return TopicModel(slots, (counts / counts.sum(axis=0))[:, order], sizes[order] / sizes.sum())
+        model = TopicModel.from_claims(by_keyword(model.claims(posts)), names)
+    return model
 
 
 def county_topic_mix(
@@ -103,33 +99,20 @@ def county_topic_mix(
     """Per county and topic: the topic's keywords, its `topic_share` and the county's posts.
 
     `posts` have `post_id`, `keywords`, `x` and `y`; copies count once. Topics are learnt from all
-    posts with a keyword, also those in no county. A county's shares sum to 1.
+    posts with a keyword, also those in no county, and numbered from the largest. A county's
+    shares sum to 1.
     """
     keywords = distinct_keywords("keywords").alias("keywords")
     posts = posts.select("post_id", keywords, "x", "y").where("array_size(keywords) > 0").distinct()
-    posts = for_fitting(measure(posts.withColumn("slots", F.transform("keywords", _slot))))
-    used = _used_slots(posts)
-    model = fit_topics(posts, used, topics, passes, seed)
-    labels = F.lit(model.labels(used["name"].to_pylist()))
-    shares = F.array(*(F.avg(F.col("mix")[number]) for number in range(topics)))
+    posts = materialize(spread(posts, "post_id"))
+    model = fit_topics(posts.drop("x", "y"), topics, passes, seed)
+    labels, sizes = model.labels(), dict(zip(model.topics, model.shares("posts")))
+    largest_first = sorted(model.topics, key=sizes.get, reverse=True)
+    label = F.lit([labels[topic] for topic in largest_first])[F.col("topic_no")]
     return (
-        spatial_join(posts, counties, ["geoid"])
-        .withColumn("mix", model.memberships("slots"))
+        model.claims(spatial_join(posts, counties, ["geoid"]).drop("x", "y"))
         .groupBy("geoid")
-        .agg(shares.alias("shares"), F.count("*").alias("post_count"))
+        .agg(F.array(*map(F.avg, largest_first)).alias("shares"), F.count("*").alias("post_count"))
         .selectExpr("*", "posexplode(shares) AS (topic_no, topic_share)")
-        .withColumn("topic_keywords", labels[F.col("topic_no")])
-        .select("geoid", "topic_no", "topic_keywords", "topic_share", "post_count")
+        .select("geoid", "topic_no", label.alias("topic_keywords"), "topic_share", "post_count")
     )
-
-
-def _slot(keyword: Column) -> Column:
-    return F.pmod(F.hash(keyword), F.lit(SLOTS))
-
-
-def _used_slots(posts: DataFrame) -> pa.Table:
-    """At most `SLOTS` rows, each with its commonest keyword as its `name`."""
-    slots = keyword_counts(posts).groupBy(_slot(F.col("keyword")).alias("slot"))
-    name = F.expr("min_by(keyword, struct(-post_count, keyword)) AS name")
-    named = slots.agg(F.sum("post_count").alias("post_count"), name)
-    return named.where(F.col("post_count") >= MIN_POSTS).toArrow().sort_by("slot")

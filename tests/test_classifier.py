@@ -67,13 +67,14 @@ def test_each_text_is_hashed_into_its_own_slots(spark, odd_data):
     assert_same_rows(arrests.hashed_text_features(spark, odd_data), expected)
 
 
-def test_a_fit_on_weighted_examples_equals_a_fit_on_all_rows(spark, odd_data):
+@pytest.mark.parametrize("iterations", [10, 15, 50])
+def test_a_fit_on_weighted_examples_equals_a_fit_on_all_rows(spark, odd_data, iterations):
     rows = features.labelled(read_table(spark, odd_data, "incidents"))
-    ours = ArrestClassifier.fit(features.examples_of(rows), Settings(max_iterations=50))
+    ours = ArrestClassifier.fit(features.examples_of(rows), Settings(max_iterations=iterations))
     stages = [
         *features.hashing_stages(),
         StringIndexer(inputCol="arrest", outputCol="label"),
-        LogisticRegression(maxIter=50, regParam=0.1),
+        LogisticRegression(maxIter=iterations, regParam=0.1),
     ]
     *_, indexer, plain = Pipeline(stages=stages).fit(features.with_model_texts(rows)).stages
     assert ours.labels == indexer.labels
@@ -207,7 +208,7 @@ def test_token_weights_minimise_the_penalised_loss(spark, odd_data):
     check_weights(arrests.arrest_token_weights(spark, odd_data), labelled_rows(odd_data), 1e-3)
 
 
-def test_rare_tokens_beyond_the_solver_still_get_their_weights(spark):
+def test_rare_tokens_get_their_weights(spark):
     rows = [
         {
             "primary_type": "THEFT" if number % 2 else "ARSON",
@@ -216,4 +217,31 @@ def test_rare_tokens_beyond_the_solver_still_get_their_weights(spark):
         }
         for number in range(4000)
     ]
-    check_weights(token_weights(spark.createDataFrame(rows), negligible=0.03), rows, 1e-3)
+    check_weights(token_weights(spark.createDataFrame(rows)), rows, 1e-3)
+
+
+def test_a_quarter_million_rare_tokens_together_move_the_intercept(spark):
+    """Each arrest has 40 tokens of its own, which by symmetry share one weight."""
+    own_tokens = "array_join(transform(sequence(1, 40), n -> concat(id, '-', n)), ' ')"
+    incidents = spark.range(20_400).selectExpr(
+        "string(NULL) AS primary_type",
+        f"IF(id % 10 < 3, {own_tokens}, NULL) AS description",
+        "id % 10 < 3 AS arrest",
+    )
+    intercept = weight = 0.0
+    for _ in range(200):
+        missed = 1 / (1 + math.exp(intercept + 40 * weight))
+        weight = missed / 20_400 / 0.01
+        intercept += 0.3 * missed - 0.7 / (1 + math.exp(-intercept))
+    assert intercept == pytest.approx(-0.888, abs=1e-3)
+    found = token_weights(incidents).groupBy("source_column").agg(F.count("*"), F.avg("weight"))
+    assert {row[0]: row[1:] for row in found.collect()} == {
+        "intercept": pytest.approx((1, intercept), abs=1e-3),
+        "description": pytest.approx((244_800, weight), abs=1e-4),
+    }
+
+
+def test_equal_labels_need_only_an_intercept(spark):
+    rows = [{"primary_type": "THEFT", "description": "", "arrest": "false"}]
+    expected = [("intercept", "", 1, -math.inf), ("primary_type", "theft", 1, 0.0)]
+    assert_same_rows(token_weights(spark.createDataFrame(rows)), expected)

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -42,6 +42,18 @@ def test_the_forecast_beats_last_year_without_seeing_its_own(spark, medium_data)
     assert_same_rows(held_out_forecast(doubled).drop("actual_count"), result.drop("actual_count"))
 
 
+@pytest.mark.parametrize("growth", [1.5, 1, 0.4])
+def test_steep_trends_and_a_partial_first_year_are_forecast(spark, growth):
+    def count(year, month):
+        return round((300 + 20 * month) * growth ** (year - 2019))
+
+    months = [(2016, 11), (2016, 12), *product(range(2017, 2022), range(1, 13))]
+    rows = [("01", datetime(*month, 1), count(*month)) for month in months]
+    monthly = spark.createDataFrame(rows, "district string, incident_time timestamp_ntz, n int")
+    for row in held_out_forecast(monthly.selectExpr("*", "explode(sequence(1, n))")).collect():
+        assert row.forecast == pytest.approx(row.actual_count, rel=0.03)
+
+
 @pytest.mark.parametrize("dataset", ["medium_data", "odd_data"])
 def test_each_area_is_nearest_to_its_own_group(spark, request, dataset):
     data_dir, types = request.getfixturevalue(dataset), defaultdict(Counter)
@@ -63,20 +75,21 @@ def test_each_area_is_nearest_to_its_own_group(spark, request, dataset):
         assert row.distance <= distances.min() + 1e-7
 
 
-def test_topics_recover_planted_themes(spark):
+@pytest.mark.parametrize("count", [400, 70_000])
+def test_topics_recover_planted_themes_among_any_number_of_keywords(spark, count):
     draw = random.Random(0)
     themes = {"west": [f"sea{n}" for n in range(8)], "east": [f"ski{n}" for n in range(8)]}
     posts = [
         (number, [*draw.sample(themes["east" if number % 2 else "west"], 3), "love", f"#{number}"])
-        for number in range(400)
+        for number in range(count)
     ]
-    located = spark.createDataFrame([*posts, *posts[:9], (400, None), (401, [""])], POSTS)
+    located = spark.createDataFrame([*posts, *posts[:9], (-1, None), (-2, [""])], POSTS)
     located = located.selectExpr("*", "post_id % 2 + 0.5D AS x", "0.5D AS y")
     counties = {"west": [rectangle(0, 0, 1, 1)], "east": [rectangle(1, 0, 2, 1)]}
     mix = county_topic_mix(located, layer_of(spark, counties, "geoid"), topics=2, passes=8)
     leading = mix.where("topic_share > 0.95").collect()
     assert {row.geoid: sorted(row.topic_keywords.split(",")) for row in leading} == themes
-    assert [row.post_count for row in leading] == [200, 200]
+    assert [row.post_count for row in leading] == [count / 2] * 2
 
 
 def test_every_county_with_keywords_gets_a_whole_mix(spark, odd_data):
