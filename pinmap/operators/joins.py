@@ -24,7 +24,11 @@ def fits_broadcast(table: Measured) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` as `inner`, `left`, `semi` or `anti`.
 
@@ -36,21 +40,28 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(keys), how)
     log.info("shuffling on %s: %d bytes are too many to broadcast", keys, table.size_bytes)
-    return salted_join(rows, table.frame, keys, how)
+    return salted_join(rows, table.frame, keys, how, key_counts)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffled join that splits each hot key of `rows` and copies its `table` rows to each part.
 
     A sample decides only how the work is divided; every row is joined. A stream cannot be
-    sampled, so all of its keys are split.
+    sampled, so all of its keys are split. `key_counts`, the keys of `rows` with their `count`,
+    spares the pass that takes the sample.
     """
     if rows.isStreaming:
         rows, table = (side.withColumn("_ways", F.lit(STREAM_SALTS)) for side in (rows, table))
     else:
-        hot = F.broadcast(_hot_keys(rows, keys))
+        if key_counts is None:
+            key_counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+        hot = F.broadcast(_hot_keys(key_counts, keys))
         rows, table = (
             side.join(hot, F.struct(*keys) == F.col("_hot"), "left").drop("_hot")
             for side in (rows, table)
@@ -73,12 +84,11 @@ def task_count(rows: DataFrame) -> int:
     return max(int(configured or 1), spark.sparkContext.defaultParallelism)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys, null too, that hold over a quarter of a task's fair share: at most four per task."""
-    sampled = rows.select(F.struct(*keys).alias("_hot")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sampled.groupBy("_hot").count()
+    counts = key_counts.select(F.struct(*keys).alias("_hot"), "count")
     total = counts.agg(F.sum("count")).scalar()
-    ways = F.ceil(F.col("count") * 4 * task_count(rows) / total).cast("int")
+    ways = F.ceil(F.col("count") * 4 * task_count(counts) / total).cast("int")
     return materialize(counts.select("_hot", ways.alias("_ways")).where(F.col("_ways") > 1))
 
 

@@ -5,7 +5,7 @@ The polygons are cut into cells once (see `polygon_cells`), and their measured s
 - A small layer is broadcast. The points are neither shuffled nor leave the JVM.
 - A larger one is trimmed to the regions that hold points, which often makes it small.
 - What is still large meets each distinct point once, in a salted shuffle. The rows then look up
-  their point's result, so they are shuffled once at most.
+  their point's result, so they are read twice and shuffled once at most.
 
 A point has one cell per grid and a polygon one grid, so a pair meets at most once. Repeated
 points stay repeated and nothing has to be de-duplicated.
@@ -53,10 +53,11 @@ class ZoneGrid:
         if clashes := [name for name in self._attributes if name.lower() in taken]:
             raise ValueError(f"the points already have the columns {clashes}")
         located = _with_point(points, x, y).where(is_finite(*POINT))
-        cells = self._cells_near(located)
-        if fits_broadcast(cells) or points.isStreaming:
+        cells, addresses = self._cells_near(located)
+        if addresses is None:
             return _covered(located, cells).drop(*POINT)
-        return lookup_join(located, _covered(_addresses(located), cells), POINT).drop(*POINT)
+        found = _covered(addresses.drop("count"), cells)
+        return lookup_join(located, found, POINT, key_counts=addresses).drop(*POINT)
 
     def tag(self, points: DataFrame, into: str, x: str = "x", y: str = "y") -> DataFrame:
         """Every point once, with the possibly empty array of the polygons that cover it.
@@ -64,24 +65,28 @@ class ZoneGrid:
         Meant for layers that divide up the map. Where polygons pile up, use `join`.
         """
         rows = _with_point(points, x, y)
-        located = rows.where(is_finite(*POINT))
-        cells = self._cells_near(located)
-        if fits_broadcast(cells) or points.isStreaming:
+        cells, addresses = self._cells_near(rows)
+        if addresses is None:
             tagged = _with_zones(rows, cells)
         else:
             zones = F.array_agg(F.struct(*map(quoted, self._attributes))).alias("_zones")
-            found = _covered(_addresses(located), cells).groupBy(POINT).agg(zones)
-            tagged = lookup_join(rows, found, POINT, "left")
+            located = addresses.where(is_finite(*POINT)).drop("count")
+            found = _covered(located, cells).groupBy(POINT).agg(zones)
+            tagged = lookup_join(rows, found, POINT, "left", key_counts=addresses)
         # The generator keeps later expressions from repeating the test.
         tags = f"explode(array(coalesce(_zones, array()))) AS {quoted(into)}"
         return tagged.selectExpr(*map(quoted, points.columns), tags)
 
-    def _cells_near(self, located: DataFrame) -> Measured:
-        if fits_broadcast(self._cells) or located.isStreaming:
-            return self._cells
+    def _cells_near(self, rows: DataFrame) -> tuple[Measured, DataFrame | None]:
+        """The cells that the rows need and, if those are many, each distinct point's `count`."""
+        if fits_broadcast(self._cells) or rows.isStreaming:
+            return self._cells, None
+        addresses = materialize(rows.groupBy(POINT).count())
         levels = sorted({max(level, REGION_LEVEL) for level in _levels(self._cells)})
+        located = addresses.where(is_finite(*POINT))
         occupied = located.selectExpr(f"{point_keys(levels, *POINT)} AS _region").distinct()
-        return _measure_cells(lookup_join(self._cells.frame, occupied, ["_region"], "semi"))
+        cells = _measure_cells(lookup_join(self._cells.frame, occupied, ["_region"], "semi"))
+        return cells, None if fits_broadcast(cells) else addresses
 
 
 def spatial_join(
@@ -95,10 +100,6 @@ def _with_point(rows: DataFrame, x: str, y: str) -> DataFrame:
     return rows.selectExpr("*", f"{quoted(x)} AS _x", f"{quoted(y)} AS _y")
 
 
-def _addresses(located: DataFrame) -> DataFrame:
-    return materialize(located.select(POINT).distinct())
-
-
 def _covered(located: DataFrame, cells: Measured) -> DataFrame:
     """Each row with the attributes of each polygon that covers it."""
     columns, square = [quoted(name) for name in located.columns], _square("_part.side")
