@@ -14,15 +14,10 @@ from pinmap.functions.grid import BOX_COLUMNS
 from pinmap.functions.parsing import is_finite
 from pinmap.functions.periods import HOUR_SECONDS, clock_seconds, from_clock_seconds
 from pinmap.operators.components import with_component
+from pinmap.operators.event_counts import events_within
 from pinmap.operators.joins import lookup_join
 from pinmap.operators.nearest import nearest_points
-from pinmap.operators.proximity import (
-    Question,
-    aggregating,
-    events_within,
-    search_within,
-    tight_cell,
-)
+from pinmap.operators.proximity import Question, aggregating, search_within, tight_cell
 from pinmap.sources.scratch import materialize, measure
 
 HALF_ID = 2**32

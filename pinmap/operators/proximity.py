@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinmap.functions.grid import BOX_COLUMNS, merged_bounds, squared_distances_to_box, with_own_box
+from pinmap.functions.grid import merged_bounds, squared_distances_to_box, with_own_box
 from pinmap.operators.joins import lookup_join
 from pinmap.sources.scratch import Measured, materialize, measure
 
@@ -67,10 +67,10 @@ def search_within(
 
     # Keys thin the targets out, so wider cells pay: a probe then overlaps fewer of them.
     side = 2 * radius * (PARTS_ACROSS if keys else 1)
-    pending, targets = _overlapped_cells(probes, radius, side), with_own_box(targets)
+    pending, targets = overlapped_cells(probes, radius, side), with_own_box(targets)
     found, settled = [], None
     for depth in range(MAX_DEPTH + 1):
-        placed = targets.withColumns({f"_cell_{a}": F.expr(_cell(a, side)) for a in "xy"})
+        placed = in_cells(targets, side)
         crowded = _crowded_cells(placed, cell)
         if not crowded.rows or depth == MAX_DEPTH:
             found.append(meet(pending, placed, ["x", "y"], question))
@@ -114,41 +114,24 @@ def tight_cell(radius: float) -> Column:
     return F.expr(f"struct({_cell('x', radius / 2)} AS x, {_cell('y', radius / 2)} AS y)")
 
 
-def events_within(
-    probes: DataFrame, events: DataFrame, radius: float, span: int, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Count events within `radius` of a probe in the `span` seconds that start at its `since`.
+def in_cells(points: DataFrame, side: float) -> DataFrame:
+    """Add `_cell_x` and `_cell_y` of the cell that holds each point."""
+    return points.withColumns({f"_cell_{axis}": F.expr(_cell(axis, side)) for axis in "xy"})
 
-    `events` have `x`, `y`, `second` and `event_id`. A probe gets one row for each group with
-    such events: their number `matches`, the `last_second` among them and the least `last_id`
-    at that second.
 
-    Time is cut into slots of `span` seconds, so a window is the end of one slot and the start
-    of the next. A group keeps a running count for each second of its slot that has events, which
-    bounds its size, and a probe finds its place there by bisection.
-    """
-    slotted = probes.selectExpr("*", f"floor(since / {span}) AS first_slot").selectExpr(
-        "*", "explode(array(first_slot, first_slot + 1)) AS slot"
-    )
-    events = events.selectExpr("*", f"floor(second / {span}) AS slot")
-    last = "IF(slot = first_slot, array_size(seconds), place) - 1"
-    skipped = "IF(slot = first_slot, coalesce(get(totals, place - 1), 0), 0)"
-
-    def count(met: DataFrame) -> DataFrame:
-        cut = F.expr(f"since + (slot - first_slot) * {span} AS cut")
-        needed = F.struct(*probes.columns, "slot", "first_slot", "seconds", "totals", "ids", cut)
-        # The generator gives the bisection a generated method of its own. Together with the
-        # joins it would be too long for the JVM to compile.
-        return _with_place(met.select(F.inline(F.array(needed))), span).selectExpr(
-            *probes.columns,
-            f"totals[{last}] - {skipped} AS matches",
-            f"seconds[{last}] AS last_second",
-            f"ids[{last}] AS last_id",
-        )
-
-    overlaps = f"element_at(seconds, -1) >= since AND seconds[0] < since + {span}"
-    question = Question(_timelines, count, overlaps)
-    return search_within(slotted, events, radius, question, [*keys, "slot"])
+def overlapped_cells(probes: DataFrame, radius: float, side: float) -> DataFrame:
+    """Repeat each probe for every cell that the box around its circle touches."""
+    for axis in "xy":
+        # The margin allows for distances that are within the radius only after rounding.
+        ends = (f"({axis} + {shift * radius}D)" for shift in (-1 - 1e-9, 0, 1 + 1e-9))
+        touched = f"array_distinct(array({', '.join(_cell(end, side) for end in ends)}))"
+        probes = probes.selectExpr("*", f"explode({touched}) AS _cell_{axis}")
+    return probes
+
+
+def crowded_limit(rows: DataFrame) -> int:
+    """The most distinct targets of a cell that a probe is simply joined to."""
+    return int(rows.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_CROWDED_POINTS)))
 
 
 def _answers(question: Question, found: list[DataFrame], settled: DataFrame | None) -> DataFrame:
@@ -158,42 +141,9 @@ def _answers(question: Question, found: list[DataFrame], settled: DataFrame | No
     return fresh if settled is None else question.answer(fresh.unionByName(settled))
 
 
-def _overlapped_cells(probes: DataFrame, radius: float, side: float) -> DataFrame:
-    for axis in "xy":
-        # The margin allows for distances that are within the radius only after rounding.
-        ends = (f"({axis} + {shift * radius}D)" for shift in (-1 - 1e-9, 0, 1 + 1e-9))
-        touched = f"array_distinct(array({', '.join(_cell(end, side) for end in ends)}))"
-        probes = probes.selectExpr("*", f"explode({touched}) AS _cell_{axis}")
-    return probes
-
-
 def _crowded_cells(placed: DataFrame, cell: list[str]) -> Measured:
-    limit = int(placed.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_CROWDED_POINTS)))
     sizes = placed.groupBy(*cell).agg(F.count_distinct("x", "y").alias("points"))
-    return measure(sizes.where(F.col("points") > limit).drop("points"))
-
-
-def _timelines(events: DataFrame, by: list[str]) -> DataFrame:
-    moments = events.groupBy(*by, "second").agg(
-        *merged_bounds(), F.count("*").alias("events"), F.min("event_id").alias("id")
-    )
-    total = F.sum("events").over(Window.partitionBy(*by).orderBy("second"))
-    timeline = F.expr("sort_array(collect_list(struct(second, total, id))) AS line")
-    return (
-        moments.withColumn("total", total)
-        .groupBy(*by)
-        .agg(*merged_bounds(), timeline)
-        .selectExpr(*by, *BOX_COLUMNS, "line.second seconds", "line.total totals", "line.id ids")
-    )
-
-
-def _with_place(met: DataFrame, span: int) -> DataFrame:
-    """Add the number of sorted `seconds` before `cut`, by a bisection unrolled into columns."""
-    met = met.withColumn("place", F.lit(0))
-    for step in (2**power for power in reversed(range(span.bit_length()))):
-        further = f"IF(get(seconds, place | {step - 1}) < cut, place | {step}, place)"
-        met = met.withColumn("place", F.expr(further))
-    return met
+    return measure(sizes.where(F.col("points") > crowded_limit(placed)).drop("points"))
 
 
 def _cell(coordinate: str, side: float) -> str:

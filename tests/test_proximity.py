@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pinmap.operators import event_counts
 from pinmap.operators.proximity import CROWDED_SETTING
 from pinmap.queries import neighbours
 from tests.support import assert_matches_sql, session_with
@@ -59,3 +60,11 @@ def test_opening_crowded_cells_loses_and_doubles_nothing(spark, crowded_data, qu
     result = query(session, crowded_data).toArrow()
     assert result.num_rows
     assert_matches_sql(result, definition, crowded_data)
+
+
+def test_a_crowd_in_many_small_tiles_is_counted_exactly(shuffling_spark, crowded_data, monkeypatch):
+    monkeypatch.setattr(event_counts, "TILE_ROWS", 40)
+    monkeypatch.setattr(event_counts, "LEAF_EVENTS", 3)
+    monkeypatch.setattr(event_counts, "crowded_limit", lambda _: 60)
+    result = neighbours.near_repeat_incidents(shuffling_spark, crowded_data).toArrow()
+    assert_matches_sql(result, neighbours.NEAR_REPEATS_SQL, crowded_data)
