@@ -11,7 +11,7 @@ from pinmap.functions.grid import BOX_COLUMNS
 from pinmap.functions.nested_grids import cell_key, grid_level, point_keys
 from pinmap.functions.parsing import is_finite
 from pinmap.operators.joins import lookup_join
-from pinmap.sources.scratch import Measured, measure
+from pinmap.sources.scratch import measure
 
 LONGER_SIDE = "greatest(x_max - x_min, y_max - y_min)"
 
@@ -21,42 +21,14 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
 
     `points` may be a stream. Boxes with reversed, null or non-finite bounds hold nothing.
     """
-    cells = _measure_cells(_box_cells(_with_level(boxes, f"{LONGER_SIDE} / 3")))
+    cells = _box_cells(_with_level(boxes, f"{LONGER_SIDE} / 3"))
+    cells = measure(cells, levels=F.collect_set("_level"))
     keys = point_keys(cells.statistics["levels"] or [0], "x", "y")
     probes = points.where(is_finite("x", "y")).selectExpr("*", f"{keys} AS _cell")
     inside = "x BETWEEN x_min AND x_max AND y BETWEEN y_min AND y_max"
     return lookup_join(probes, cells, ["_cell"]).where(inside).drop("_cell", "_level")
 
 
-def smaller_overlapping_boxes(boxes: DataFrame, key: str) -> DataFrame:
-    """`key` of each box with the key, as `smaller`, of every smaller box that shares area with it.
-
-    Boxes are ordered by their longer side and then by key. The smaller one looks for the larger
-    on each grid from its own upwards, and the two are paired in their first common cell only.
-    """
-    sized = _with_level(boxes.selectExpr(key, *BOX_COLUMNS, f"{LONGER_SIDE} AS size"), "2 * size")
-    own_cells = _box_cells(sized)
-    renamed = {name: f"other_{name}" for name in (key, "size", *BOX_COLUMNS)}
-    cells = _measure_cells(own_cells.withColumnsRenamed(renamed))
-    upwards = (
-        sized.withColumnRenamed("_level", "own_level")
-        .withColumn("_level", F.explode(F.lit(list(cells.statistics["levels"]) or [0])))
-        .where("_level >= own_level")
-    )
-    west, south = "greatest(x_min, other_x_min)", "greatest(y_min, other_y_min)"
-    first_common = cell_key("_level", _cell_of(west), _cell_of(south))
-    is_smaller = f"(size < other_size OR (size = other_size AND {key} < other_{key}))"
-    return (
-        lookup_join(_box_cells(upwards).drop("_level"), cells, ["_cell"])
-        .where(f"{west} < least(x_max, other_x_max) AND {south} < least(y_max, other_y_max)")
-        .where(f"(own_level < _level OR {is_smaller}) AND _cell = {first_common}")
-        .selectExpr(
-            f"IF({is_smaller}, other_{key}, {key}) AS {key}",
-            f"IF({is_smaller}, {key}, other_{key}) AS smaller",
-        )
-    )
-
-
 def _with_level(boxes: DataFrame, side: str) -> DataFrame:
     level = grid_level(side, "greatest(-x_min, x_max)", "greatest(-y_min, y_max)")
     usable = boxes.where(is_finite(*BOX_COLUMNS)).where("x_min <= x_max AND y_min <= y_max")
@@ -72,7 +44,3 @@ def _box_cells(boxes: DataFrame) -> DataFrame:
         cells = f"sequence({_cell_of(f'{axis}_min')}, {_cell_of(f'{axis}_max')})"
         boxes = boxes.selectExpr("*", f"explode({cells}) AS _{axis}")
     return boxes.selectExpr("* EXCEPT (_x, _y)", f"{cell_key('_level', '_x', '_y')} AS _cell")
-
-
-def _measure_cells(cells: DataFrame) -> Measured:
-    return measure(cells, levels=F.collect_set("_level"))

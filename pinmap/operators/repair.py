@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.functions import geometry
-from pinmap.functions.grid import BOX_COLUMNS
-from pinmap.operators.box_join import smaller_overlapping_boxes
-from pinmap.operators.edges import explode_edges, polygon_level
-from pinmap.operators.joins import lookup_join, spread
-from pinmap.operators.overlay import SLAB_ENDS, slab_spans
-from pinmap.operators.tracing import SNAP, traced_rings
+from pinmap.operators.joins import lookup_join
+from pinmap.operators.ownership import owned_ground
+from pinmap.operators.tracing import traced_rings
 from pinmap.operators.validation import polygon_problems
-from pinmap.sources.scratch import materialize
+from pinmap.sources.scratch import materialize, measure
 
 
 def repair_polygons(polygons: DataFrame, key: str) -> DataFrame:
@@ -25,24 +22,21 @@ def repair_polygons(polygons: DataFrame, key: str) -> DataFrame:
     with null rings, `duplicate`, `no_area` or `no_geometry`.
     """
     usable = polygons.where(geometry.has_geometry())
-    bounds = dict(zip(BOX_COLUMNS, map(F.expr, geometry.bounds())))
-    boxed = materialize(usable.groupBy("rings").agg(F.min(key).alias(key)).withColumns(bounds))
-    outlines, rivals = boxed.drop(*BOX_COLUMNS), materialize(smaller_overlapping_boxes(boxed, key))
-    reasons = polygon_problems(outlines, key).selectExpr(key, "true AS broken")
-    reasons = reasons.union(rivals.selectExpr(key, "false"))
-    suspects = materialize(reasons.groupBy(key).agg(F.max("broken").alias("broken")))
-
-    claims = suspects.selectExpr(key, f"{key} AS owner").union(rivals)
-    claims = lookup_join(claims, outlines.withColumnRenamed(key, "owner"), ["owner"])
-    traced = _remaining_ground(claims, key)
+    outlines = materialize(usable.groupBy("rings").agg(F.min(key).alias(key)))
+    ground = owned_ground(outlines, key)
+    reasons = polygon_problems(outlines, key).selectExpr(key, "false AS trimmed")
+    reasons = reasons.union(ground.where("direction = 0").selectExpr(key, "true"))
+    changed = measure(reasons.groupBy(key).agg(F.max("trimmed").alias("trimmed")))
+    sides = lookup_join(ground.where("direction != 0"), changed, [key], "semi")
+    traced = traced_rings(sides, key).withColumnRenamed("rings", "traced")
     verdicts = (
         outlines.selectExpr(key, "true AS original")
-        .join(suspects, key, "left")
+        .join(changed.frame, key, "left")
         .join(traced, key, "left")
     )
     repair = f"""CASE
         WHEN original IS NULL THEN IF({geometry.has_geometry()}, 'duplicate', 'no_geometry')
-        WHEN NOT coalesce(trimmed OR broken, false) THEN 'none'
+        WHEN trimmed IS NULL THEN 'none'
         WHEN traced IS NULL THEN 'no_area'
         ELSE IF(trimmed, 'trimmed', 'rebuilt')
     END"""
@@ -52,42 +46,3 @@ def repair_polygons(polygons: DataFrame, key: str) -> DataFrame:
         .withColumn("rings", F.expr("IF(repair = 'none', rings, traced)"))
         .select(*polygons.columns, "repair")
     )
-
-
-def _remaining_ground(claims: DataFrame, key: str) -> DataFrame:
-    """The `traced` rings around what each polygon keeps, and whether it was `trimmed`."""
-    pieces = spread(_own_trapezoids(claims, key), key).groupBy(key)
-    ground = pieces.agg(
-        F.expr("collect_list(IF(contested, NULL, trapezoid)) AS free"),
-        F.bool_or("contested").alias("trimmed"),
-    )
-    return ground.select(key, "trimmed", traced_rings("free").alias("traced"))
-
-
-def _own_trapezoids(claims: DataFrame, key: str) -> DataFrame:
-    """Sweep each polygon together with its rivals; a trapezoid inside a rival is `contested`."""
-    # The grid is that of the polygon itself, refined as its rivals add edges.
-    own_level = f"max(IF(owner = {key}, {polygon_level()}, NULL))"
-    side = F.expr(f"power(4, {own_level} - floor(log(16, count(*)))) AS side")
-    edges = explode_edges(lookup_join(claims, claims.groupBy(key).agg(side), [key]))
-    slab = f"PARTITION BY {key}, strip, bottom"
-    eastwards = f"OVER ({slab} ORDER BY middle_x, owner, place)"
-    entering = "(2 * (place % 2) - 1)"
-    corners = ", ".join(geometry.x_at(side, y) for side in ("edge", "east") for y in SLAB_ENDS)
-    return (
-        slab_spans(edges, key)
-        .selectExpr("*", f"row_number() OVER ({slab}, owner ORDER BY middle_x) AS place")
-        .selectExpr(
-            "*",
-            f"sum(IF(owner = {key}, {entering}, 0)) {eastwards} > 0 AS own",
-            f"sum(IF(owner = {key}, 0, {entering})) {eastwards} > 0 AS contested",
-            f"lead(edge) {eastwards} AS east",
-            f"lead(middle_x) {eastwards} - middle_x AS width",
-        )
-        .where(f"own AND least(width, top - bottom) > {SNAP / 4}D")
-        .selectExpr(
-            key,
-            "contested",
-            f"struct(bottom, top, array({corners}) AS xs, edge AS west, east) AS trapezoid",
-        )
-    )

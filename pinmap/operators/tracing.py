@@ -1,104 +1,75 @@
-"""The rings around one polygon's trapezoids: the last step of a repair."""
+"""From the west and east sides of a polygon's ground, found tile by tile, to its rings.
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from itertools import pairwise
+Horizontal edges are whatever closes the gaps between the sides, and the walls of neighbouring
+tiles cancel; both follow from running sums along a line. Only the finished edges of a polygon
+are gathered, to be put in order.
+"""
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from pinmap.functions.geometry import RINGS_TYPE
-from pinmap.operators.overlay import SLAB_ENDS
+import math
+from collections import defaultdict
 
-# Computed corners closer than this many degrees (about a micrometre) are one corner.
-SNAP = 1e-11
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-Corner = tuple[float, float]
-# From each corner, the corners that come next and the stored edge, if any, that leads there.
-Steps = dict[Corner, list[tuple[Corner, dict | None]]]
+from pinmap.functions.geometry import RINGS_TYPE, point
+from pinmap.operators.sweep import SNAP
 
+RINGS = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
 
-def traced_rings(trapezoids: str) -> Column:
-    """Closed and correctly turned rings around an array of trapezoids; null without any area.
 
-    A trapezoid has a `bottom`, a `top`, its `west` and `east` edge, and their `xs` at both ends.
-    """
+def traced_rings(sides: DataFrame, key: str) -> DataFrame:
+    """`key` and the closed, correctly turned `rings` of each polygon that has any area."""
+    ends = point("x_low", "low"), point("x_high", "high")
+    steps = sides.selectExpr(
+        key, *_directed(*ends, "direction"), "xxhash64(x1, y1, x2, y2) AS line"
+    )
+    outline = steps.where("a.x != b.x").union(_straight_steps(steps, key))
 
-    @F.pandas_udf(RINGS_TYPE)
-    def trace(polygons: pd.Series) -> pd.Series:
-        return polygons.map(lambda pieces: _rings(_outline_steps(pieces)) or None)
+    def in_order(polygons: pa.Array) -> pa.Array:
+        return pa.array([_rings(own.as_py()) or None for own in polygons], RINGS)
 
-    return trace(trapezoids)
+    gathered = outline.groupBy(key).agg(F.expr("sort_array(array_agg(struct(a, b, line))) steps"))
+    return gathered.select(key, F.arrow_udf(in_order, RINGS_TYPE)("steps").alias("rings"))
 
 
-def _snapping(values: Iterable[float], preferred: set[float]) -> dict[float, float]:
-    """Map values that all but coincide to one of them, a stored coordinate if there is one."""
-    runs: list[list[float]] = []
-    for value in sorted({*values, *preferred}):
-        if not runs or value - runs[-1][-1] > SNAP:
-            runs.append([])
-        runs[-1].append(value)
-    return {value: min(preferred.intersection(run) or run) for run in runs for value in run}
+def _directed(start: str, end: str, sign: str) -> tuple[str, str]:
+    return f"IF({sign} > 0, {start}, {end}) AS a", f"IF({sign} > 0, {end}, {start}) AS b"
 
 
-def _outline_steps(trapezoids: Iterable[dict]) -> Steps:
-    """The clockwise outline of a union of trapezoids."""
-    edges = [piece[side] for piece in trapezoids for side in ("west", "east")]
-    snap_x = _snapping(
-        (x for piece in trapezoids for x in piece["xs"]),
-        {e[x] for e in edges for x in ("x1", "x2")},
+def _straight_steps(steps: DataFrame, key: str) -> DataFrame:
+    """The net flow of the outline along each vertical and each horizontal line."""
+    changes = steps.selectExpr(
+        key,
+        """stack(4, false, a.y, a, -1, false, b.y, b, 1,
+            true, a.x, a, int(a.x = b.x), true, b.x, b, -int(a.x = b.x)
+        ) AS (upright, offset, corner, change)""",
     )
-    snap_y = _snapping(
-        (piece[y] for piece in trapezoids for y in SLAB_ENDS),
-        {e[y] for e in edges for y in ("y1", "y2")},
+    corners = changes.groupBy(key, "upright", "offset", "corner").agg(F.sum("change").alias("net"))
+    along = Window.partitionBy(key, "upright", "offset").orderBy("corner")
+    flows = corners.where("net != 0").withColumns(
+        {"flow": F.sum("net").over(along), "following": F.lead("corner").over(along)}
     )
-    steps, flows = defaultdict(list), defaultdict(Counter)
-
-    def add(start: Corner, end: Corner, source: dict | None) -> None:
-        opposite = next((step for step in steps[end] if step[0] == start), None)
-        if opposite:
-            steps[end].remove(opposite)
-        else:
-            steps[start].append((end, source))
-
-    for piece in trapezoids:
-        bottom, top = snap_y[piece["bottom"]], snap_y[piece["top"]]
-        south_west, north_west, south_east, north_east = (snap_x[x] for x in piece["xs"])
-        if bottom < top:
-            add((south_west, bottom), (north_west, top), piece["west"])
-            add((north_east, top), (south_east, bottom), piece["east"])
-            for y, start, end in ((top, north_west, north_east), (bottom, south_east, south_west)):
-                flows[y][start] += 1
-                flows[y][end] -= 1
-    # Tops run east and bottoms west; where a trapezoid stands on another, they cancel.
-    for y, changes in flows.items():
-        flow = 0
-        for west, east in pairwise(sorted(changes)):
-            flow += changes[west]
-            start, end = (west, east) if flow > 0 else (east, west)
-            for _ in range(abs(flow)):
-                add((start, y), (end, y), None)
-    return steps
-
-
-def _rings(steps: Steps) -> list[list[dict[str, float]]]:
-    """Follow the steps, closing a ring whenever the walk meets itself."""
-    junctions = {corner for corner, exits in steps.items() if len(exits) > 1}
-    rings = []
-    for corner in sorted(steps):
-        walk: dict[Corner, dict | None] = {}
-        while steps[corner]:
-            following, walk[corner] = steps[corner].pop()
-            corner, loop = following, []
+    line = "explode(array_repeat(xxhash64(upright, offset), int(abs(flow)))) AS line"
+    return flows.selectExpr(key, *_directed("corner", "following", "flow"), line)
+
+
+def _rings(steps: list[dict]) -> list[list[tuple[float, float]]]:
+    """Follow the steps, closing a ring whenever the walk meets itself, and keep its turns."""
+    exits, rings = defaultdict(list), []
+    for step in steps:
+        exits[tuple(step["a"].values())].append((tuple(step["b"].values()), step["line"]))
+    junctions = {corner for corner, onward in exits.items() if len(onward) > 1}
+    for corner in list(exits):
+        walk = {}
+        while exits[corner]:
+            walk[corner] = exits[corner].pop()
+            corner, loop = walk[corner][0], []
             while corner in walk:
-                loop.append(walk.popitem())
-            loop.reverse()
-            turns = [
-                {"x": at[0], "y": at[1]}
-                for index, (at, source) in enumerate(loop)
-                if source != loop[index - 1][1] or at in junctions
-            ]
+                start, (end, line) = walk.popitem()
+                loop += [(start, line)] * (math.dist(start, end) > SNAP)
+            pairs = zip(loop, loop[1:] + loop[:1])
+            turns = [at for (at, line), (_, before) in pairs if line != before or at in junctions]
             if len(turns) >= 3:
-                rings.append([*turns, turns[0]])
+                rings.append([turns[0], *reversed(turns)])
     return rings

@@ -2,12 +2,12 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, combinations, product
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from pinmap.operators.box_join import points_in_boxes, smaller_overlapping_boxes
+from pinmap.operators.box_join import points_in_boxes
 from pinmap.operators.components import connected_components
 from pinmap.operators.diff import count_differences, set_differences
 from pinmap.operators.heavy_hitters import heavy_hitters
@@ -97,17 +97,6 @@ def test_points_find_boxes_of_every_size(spark):
     assert_same_rows(found.select("x", "y", "box"), expected)
 
 
-def test_overlapping_boxes_are_paired_once_with_the_larger_first(spark):
-    boxes = sorted(random_boxes(150), key=lambda b: (max(b[3] - b[1], b[4] - b[2]), b[0]))
-    expected = [
-        (b[0], a[0])
-        for a, b in combinations(boxes, 2)
-        if max(a[1], b[1]) < min(a[3], b[3]) and max(a[2], b[2]) < min(a[4], b[4])
-    ]
-    found = smaller_overlapping_boxes(spark.createDataFrame(boxes, BOXES), "box")
-    assert_same_rows(found, expected)
-
-
 def test_repeats_matter_only_when_counting_differences(spark):
     odd = [(None, float("nan")), ("", None)]
     left = spark.createDataFrame([("a", 1.0), ("a", 1.0), *odd], "`a b` string, v double")

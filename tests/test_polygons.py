@@ -7,6 +7,8 @@ from itertools import pairwise, product
 
 import pytest
 
+from pinmap.functions import geometry
+from pinmap.operators import ownership, sweep
 from pinmap.operators.overlay import shared_areas
 from pinmap.operators.repair import repair_polygons
 from pinmap.operators.simplify import simplified_vertices
@@ -92,7 +94,17 @@ def test_crossings_are_found_among_many_vertices(spark):
     assert_same_rows(polygon_problems(layer, "zone"), [("twisted", "crossing")])
 
 
-def test_repair_gives_each_point_to_the_smallest_polygon_that_covered_it(spark):
+@pytest.fixture(params=["whole tiles", "small parts"])
+def tiling(request, monkeypatch):
+    """The usual limits, and ones that refine, salt and halve even a small layer."""
+    if request.param == "small parts":
+        monkeypatch.setattr(ownership, "TILE_VERTICES", 6)
+        monkeypatch.setattr(ownership, "TILE_POLYGONS", 1)
+        monkeypatch.setattr(sweep, "SWEPT_AT_ONCE", 10)
+        monkeypatch.setattr(sweep, "ARRAY_LENGTH", 200)
+
+
+def test_repair_gives_each_point_to_the_smallest_polygon_that_covered_it(spark, tiling):
     draw = random.Random(0)
 
     def scribble():
@@ -112,6 +124,26 @@ def test_repair_gives_each_point_to_the_smallest_polygon_that_covered_it(spark):
     assert polygon_problems(repaired.where("rings IS NOT NULL"), "zone").collect() == []
 
 
+def test_a_pile_of_shifted_squares_leaves_each_its_rim(spark):
+    shift = 2.0**-10
+    squares = {n: [rectangle(*(n * shift + end for end in (0, 0, 1, 1)))] for n in range(400)}
+    repaired = repair_polygons(layer_of(spark, squares), "zone")
+    found = repaired.selectExpr("zone", "repair", geometry.vertex_count(), geometry.oriented_area())
+    rims = [(zone, "trimmed", 7, 1 - (1 - shift) ** 2) for zone in range(1, 400)]
+    assert_same_rows(found, [(0, "none", 5, 1.0), *rims])
+
+
+def test_dissolving_drops_borders_and_keeps_holes_and_islands(either_spark, tiling):
+    frame = [rectangle(*box) for box in ((0, 0, 3, 1), (0, 2, 3, 3), (0, 1, 1, 2), (2, 0, 3, 3))]
+    halves = [closed((0, 0), (0, 4), (3, 0)), closed((0, 4), (3, 0), (3, 4))]
+    rings = [*frame, *halves, rectangle(9, 9, 10, 10)]
+    polygons = dict(enumerate([[ring] for ring in rings] + [None, None]))
+    layer = layer_of(either_spark, polygons).selectExpr("*", "zone DIV 4 AS state")
+    measures = geometry.ring_count(), geometry.oriented_area(), geometry.perimeter()
+    states = ownership.dissolve(layer, "zone", "state").selectExpr("state", *measures)
+    assert_same_rows(states, [(0, 2, 8.0, 16.0), (1, 2, 13.0, 18.0)])
+
+
 def test_each_parcel_is_told_its_repair(spark, odd_data):
     rows = {row.parcel_id: row for row in layers.repair_parcel_polygons(spark, odd_data).collect()}
     by_repair = defaultdict(set)
