@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pinmap.functions.columns import quoted
 from pinmap.operators.joins import lookup_join
+from pinmap.operators.ranking import in_sequence
 from pinmap.sources.scratch import materialize
 
 ID = ["incident_id"]
@@ -34,6 +35,24 @@ def newer_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.col("stored").isNull() | (version > stored_version))
 
 
+def version_history(incidents: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version once, with its `version_no` and the span in which it was current.
+
+    `valid_until` is the next version's `valid_from`, so an incident's spans neither overlap nor
+    leave gaps. It is null for the version that `is_current`.
+    """
+    versions = materialize(as_first_versions(incidents).unionByName(updates).distinct())
+    return in_sequence(versions, "incident_id", VERSION, "version_no", "following").selectExpr(
+        *ID,
+        "version_no",
+        "change_id",
+        "updated_on AS valid_from",
+        "following.updated_on AS valid_until",
+        "following IS NULL AS is_current",
+        *(quoted(name) for name in incidents.columns if name not in ID + VERSION),
+    )
+
+
 def corrected_columns(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     """For each column, the exported incidents whose current version differs in it.
 

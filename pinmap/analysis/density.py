@@ -5,9 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinmap.analysis.records import is_arrest
+from pinmap.analysis.records import dated, is_arrest
+from pinmap.functions.columns import zero_if_null
 from pinmap.functions.grid import GLOBE, Box, cell_columns, each_offset
 from pinmap.functions.parsing import is_finite
+from pinmap.functions.periods import period_start
 from pinmap.operators.components import with_component
 from pinmap.operators.joins import lookup_join
 from pinmap.operators.ranking import running_totals, top_k
@@ -118,6 +120,34 @@ def dense_regions(incidents: DataFrame, side: float, factor: int = 2) -> DataFra
     )
 
 
+def monthly_cell_counts(incidents: DataFrame, area: Box, side: float) -> DataFrame:
+    """`incident_count` per `month_start` and cell, in `area` without its north and east sides."""
+    inside = area.holds() & (F.col("x") < area.x_max) & (F.col("y") < area.y_max)
+    month = period_start("incident_time", "month").alias("month_start")
+    cells = dated(incidents.where(inside)).groupBy(month, *cell_columns(side))
+    return cells.agg(F.count("*").alias("incident_count"))
+
+
+def patrol_cells(counts: DataFrame, cells: int, months: int = 12) -> DataFrame:
+    """For each month of `monthly_cell_counts`, the `cells` busiest of the `months` before it."""
+    ahead = counts.selectExpr("*", f"explode(sequence(1, {months})) AS ahead")
+    history = ahead.groupBy(F.add_months("month_start", "ahead").alias("month_start"), *CELL)
+    history = history.agg(F.sum("incident_count").alias("past_count"))
+    chosen = top_k(history, ["month_start"], [F.desc("past_count"), *CELL], cells, "cell_rank")
+    return chosen.join(counts.select("month_start").distinct(), "month_start", "semi")
+
+
+def hit_rates(counts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each month, the share of its incidents that fell in the cells `chosen` for it."""
+    both = counts.join(chosen, ["month_start", *CELL], "full").groupBy("month_start")
+    months = both.agg(
+        F.sum("incident_count").alias("incident_count"),
+        F.count("cell_rank").cast("int").alias("cell_count"),
+        zero_if_null(F.expr("sum(nvl2(cell_rank, incident_count, 0))")).alias("hit_count"),
+    )
+    return months.withColumn("hit_rate", F.col("hit_count") / F.col("incident_count"))
+
+
 def address_concentration(incidents: DataFrame) -> DataFrame:
     """How incidents concentrate on exact points. Copies of a row count once.
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from pinmap.analysis.records import dated, is_arrest, is_labelled, located_posts, with_time
 from pinmap.functions.columns import zero_if_null
+from pinmap.functions.grid import Box
 from pinmap.functions.periods import period_start
 from pinmap.functions.text import has_keyword
 from pinmap.operators.edges import touching_polygons
+from pinmap.operators.hulls import convex_hulls
+from pinmap.operators.ownership import dissolve
 from pinmap.operators.ranking import running_totals, top_k
 from pinmap.operators.spatial_join import ZoneGrid, spatial_join
 from pinmap.sources.scratch import materialize, measure
@@ -35,6 +38,49 @@ def choropleth(rows: DataFrame, layer: DataFrame, key: str) -> DataFrame:
     return layer.join(rows.groupBy(key).count(), key)
 
 
+def counts_by_county_share(
+    incidents: DataFrame, zip_areas: DataFrame, counties: DataFrame, crosswalk: DataFrame
+) -> DataFrame:
+    """Each county's incidents, as estimated from the ZIP areas' by `zip_share` and as counted."""
+    addresses = materialize(incidents.groupBy("x", "y").count())
+    by_zip, by_county = (
+        spatial_join(addresses, layer, [key]).groupBy(key).agg(F.sum("count").alias("count"))
+        for layer, key in ((zip_areas, "zip_code"), (counties, "geoid"))
+    )
+    carried = crosswalk.join(by_zip, "zip_code").groupBy("geoid")
+    carried = carried.agg(F.sum(F.col("zip_share") * F.col("count")).alias("carried"))
+    both = counties.join(carried, "geoid", "left").join(by_county, "geoid", "left")
+    estimate = zero_if_null("carried")
+    return both.select(
+        "geoid",
+        "county_name",
+        estimate.alias("estimated_count"),
+        zero_if_null("count").alias("true_count"),
+        (estimate / F.col("count")).alias("estimate_ratio"),
+    )
+
+
+def state_outlines(counties: DataFrame, posts: DataFrame) -> DataFrame:
+    """For each `state_code`: its counties, the posts that any of them covers, and their union."""
+    located = located_posts(posts).select("x", "y")
+    tagged = ZoneGrid(counties, ["state_code"]).tag(located, "counties")
+    placed = tagged.select(F.explode(F.array_distinct("counties.state_code")).alias("state_code"))
+    return (
+        counties.groupBy("state_code")
+        .agg(F.count("*").cast("int").alias("county_count"))
+        .join(placed.groupBy("state_code").count(), "state_code", "left")
+        .join(dissolve(counties, "geoid", "state_code"), "state_code", "left")
+        .select("state_code", "county_count", zero_if_null("count").alias("post_count"), "rings")
+    )
+
+
+def beat_outlines(incidents: DataFrame, city: Box) -> DataFrame:
+    """For each `beat`, its `incident_count` in the city and the convex hull of those points."""
+    inside = incidents.where(city.holds() & F.col("beat").isNotNull())
+    counts = inside.groupBy("beat").agg(F.count("*").alias("incident_count"))
+    return counts.join(convex_hulls(inside, "beat"), "beat")
+
+
 def monthly_series(prepared: DataFrame) -> DataFrame:
     """Every area's count in every month of the data, with the year before and a trailing year."""
     month = period_start("incident_time", "month")

@@ -155,6 +155,20 @@ def runs_backwards(ring: str, rings: str) -> str:
     return f"({signed_area(ring)} * IF({is_hole}, -1, 1) > 0)"
 
 
+def rings_around(rings: str = "rings") -> str:
+    """For each ring, the places from 0 of the other rings that it lies inside."""
+    places = f"transform({rings}, (unused, n) -> n)"
+    return f"transform({rings}, r -> filter({places}, n -> {_lies_inside('r', f'{rings}[n]')}))"
+
+
+def shells(around: str) -> str:
+    """From `rings_around`, an outer ring's own place, and a hole's innermost outer ring's."""
+    outer = f"filter(others, n -> size({around}[n]) % 2 = 0)"
+    innermost = f"array_max(transform({outer}, n -> array(size({around}[n]), n)))[1]"
+    shell = f"coalesce(IF(size(others) % 2 = 1, {innermost}, NULL), own)"
+    return f"transform({around}, (others, own) -> {shell})"
+
+
 def is_unclosed(ring: str) -> str:
     """Whether a ring's last vertex differs from its first; null for an empty ring."""
     return f"(try_element_at({ring}, 1) != try_element_at({ring}, -1))"

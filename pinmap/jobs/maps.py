@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinmap.analysis.zones import choropleth
+from pinmap.analysis.zones import beat_outlines, choropleth, state_outlines, with_zip_code
+from pinmap.functions.grid import Box
 from pinmap.jobs.outcome import Outcome
 from pinmap.jobs.posts import posts_with_keyword
-from pinmap.sources.dataset import COUNTY_KEY, COUNTY_NAME, ZIP_KEY, read_incidents
+from pinmap.operators.joins import spread
+from pinmap.sources.dataset import COUNTY_KEY, COUNTY_NAME, STATE_KEY, ZIP_KEY, read_incidents
+from pinmap.sources.files import require_apart
+from pinmap.sources.geojson import as_multipolygons, write_geojson
 from pinmap.sources.parquet import write_parquet
 from pinmap.sources.scratch import materialize
-from pinmap.sources.shapefile_reader import (
-    read_layer,
-    scan_shapefiles,
-    typed_records,
-    unreadable_files,
-)
+from pinmap.sources.shapefile_reader import inspect_shapefiles, open_layer, typed_records
 from pinmap.sources.shapefile_writer import write_shapefiles
 
 
@@ -25,10 +24,11 @@ def ingest_layer(
     mode: str = "error",
 ) -> Outcome:
     """Write a folder of shapefiles as one Parquet table, and list the unreadable files."""
-    # Archives are tiny or huge; the table's files should be neither.
-    scan = materialize(scan_shapefiles(spark, input_path).hint("rebalance"))
-    layer = write_parquet(typed_records(scan), output_path, mode)
-    return Outcome(layer, write_parquet(unreadable_files(scan, input_path), unreadable_path, mode))
+    files = inspect_shapefiles(spark, input_path)
+    layer = write_parquet(typed_records(spark, input_path, files), output_path, mode)
+    unreadable = files.frame.where("problem IS NOT NULL").drop("fields")
+    figures = {"unreadable_files": files.statistics["unreadable"]}
+    return Outcome(layer, write_parquet(unreadable, unreadable_path, mode), figures)
 
 
 def export_layer(
@@ -39,6 +39,7 @@ def export_layer(
     replace: bool = False,
 ) -> Outcome:
     """Write a Parquet layer as `file_sets` shapefiles; by default, one per input partition."""
+    require_apart(spark, output_path, input_path)
     layer = spark.read.parquet(input_path)
     return Outcome(write_shapefiles(layer, output_path, file_sets or None, replace))
 
@@ -52,9 +53,11 @@ def map_zip_counts(
     replace: bool = False,
 ) -> Outcome:
     """Write a shapefile of the ZIP areas that have prepared incidents, with their `count`."""
+    require_apart(spark, output_path, input_path, layer_path)
     incidents = read_incidents(spark, input_path).withColumnRenamed("zip_code", "ZIPCode")
-    areas = read_layer(spark, layer_path, [zip_key]).toDF("ZIPCode", "rings")
-    return _write_map(choropleth(incidents, areas, "ZIPCode"), output_path, replace)
+    layer = open_layer(spark, layer_path, [zip_key])
+    areas = choropleth(incidents, layer.polygons.toDF("ZIPCode", "rings"), "ZIPCode")
+    return Outcome(_write_map(areas, output_path, replace), figures=layer.figures)
 
 
 def map_keyword_counts(
@@ -68,11 +71,66 @@ def map_keyword_counts(
     replace: bool = False,
 ) -> Outcome:
     """Write a shapefile of the counties with converted posts that hold `keyword`."""
+    require_apart(spark, output_path, input_path, layer_path)
     posts = posts_with_keyword(spark, input_path, keyword)
-    counties = read_layer(spark, layer_path, [key, name]).toDF("CountyID", "NAME", "rings")
-    return _write_map(choropleth(posts, counties, "CountyID"), output_path, replace)
+    layer = open_layer(spark, layer_path, [key, name])
+    counties = choropleth(posts, layer.polygons.toDF("CountyID", "NAME", "rings"), "CountyID")
+    return Outcome(_write_map(counties, output_path, replace), figures=layer.figures)
 
 
-def _write_map(areas: DataFrame, path: str, replace: bool) -> Outcome:
+def map_zip_geojson(
+    spark: SparkSession,
+    input_path: str,
+    layer_path: str,
+    output_path: str,
+    zip_key: str = ZIP_KEY,
+    tolerance: float = 1 / 128,
+    replace: bool = False,
+) -> Outcome:
+    """Write one GeoJSON file of the ZIP areas that cover incidents, with their `count`.
+
+    Outlines are thinned to within `tolerance` degrees. Prepared incidents keep their ZIP code.
+    """
+    require_apart(spark, output_path, input_path, layer_path)
+    incidents, layer = read_incidents(spark, input_path), open_layer(spark, layer_path, [zip_key])
+    zip_areas = layer.polygons.toDF("zip_code", "rings")
+    if "zip_code" not in incidents.columns:
+        incidents = with_zip_code(incidents, zip_areas)
+    areas = choropleth(incidents, zip_areas, "zip_code").withColumnRenamed("zip_code", "ZIPCode")
+    thinned = as_multipolygons(spread(areas, "ZIPCode"), tolerance)
+    return Outcome(write_geojson(thinned, output_path, replace), figures=layer.figures)
+
+
+def map_states(
+    spark: SparkSession, posts_path: str, layer_path: str, output_path: str, replace: bool = False
+) -> Outcome:
+    """Write a shapefile of the states that a county layer makes up, with their posts counted."""
+    require_apart(spark, output_path, posts_path, layer_path)
+    layer = open_layer(spark, layer_path)
+    counties = layer.polygons.withColumnsRenamed({COUNTY_KEY: "geoid", STATE_KEY: "state_code"})
+    states = materialize(state_outlines(counties, spark.read.parquet(posts_path)))
+    _write_map(states.withColumnRenamed("county_count", "counties"), output_path, replace)
+    return Outcome(states, figures=layer.figures)
+
+
+def map_beats(
+    spark: SparkSession,
+    input_path: str,
+    x_min: float,
+    y_min: float,
+    x_max: float,
+    y_max: float,
+    output_path: str,
+    replace: bool = False,
+) -> Outcome:
+    """Write a shapefile of patrol beats, each drawn around its incidents inside a box."""
+    require_apart(spark, output_path, input_path)
+    city = Box(x_min, y_min, x_max, y_max)
+    beats = materialize(beat_outlines(read_incidents(spark, input_path), city))
+    _write_map(beats.withColumnRenamed("incident_count", "count"), output_path, replace)
+    return Outcome(beats)
+
+
+def _write_map(areas: DataFrame, path: str, replace: bool) -> DataFrame:
     """A map is one file set: it has a row per area, however many points were counted."""
-    return Outcome(write_shapefiles(areas, path, file_sets=1, replace=replace))
+    return write_shapefiles(areas, path, file_sets=1, replace=replace)

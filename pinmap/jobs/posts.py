@@ -10,17 +10,18 @@ from pinmap.sources.dataset import COUNTY_KEY, COUNTY_NAME
 from pinmap.sources.delimited import read_points
 from pinmap.sources.files import require_apart
 from pinmap.sources.parquet import write_parquet
-from pinmap.sources.shapefile_reader import read_layer
+from pinmap.sources.shapefile_reader import open_layer
 
 
 def count_by_county(
     spark: SparkSession, input_path: str, layer_path: str, attribute: str = COUNTY_NAME
 ) -> Outcome:
     """Count raw posts per county name; counties that share a name are counted together."""
-    counties = read_layer(spark, layer_path, [attribute]).withColumnRenamed(attribute, "County")
+    layer = open_layer(spark, layer_path, [attribute])
+    counties = layer.polygons.withColumnRenamed(attribute, "County")
     placed = spatial_join(_read_posts(spark, input_path).select("x", "y"), counties, ["County"])
     counts = placed.groupBy("County").agg(F.count("*").alias("Count"))
-    return Outcome(counts, counts)
+    return Outcome(counts, counts, layer.figures)
 
 
 def convert_posts(
@@ -28,9 +29,9 @@ def convert_posts(
 ) -> Outcome:
     """Write raw posts as Parquet with `CountyID`, `keywords` and `Timestamp`, overwriting."""
     require_apart(spark, output_path, input_path, layer_path)
-    counties = read_layer(spark, layer_path, [key])
-    converted = converted_posts(_read_posts(spark, input_path), counties, key)
-    return Outcome(write_parquet(converted, output_path, "overwrite"))
+    layer = open_layer(spark, layer_path, [key])
+    converted = converted_posts(_read_posts(spark, input_path), layer.polygons, key)
+    return Outcome(write_parquet(converted, output_path, "overwrite"), figures=layer.figures)
 
 
 def converted_posts(

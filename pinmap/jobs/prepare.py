@@ -9,11 +9,12 @@ from pinmap.functions.parsing import parse_incident_time
 from pinmap.jobs.outcome import Outcome
 from pinmap.operators import raw_lines
 from pinmap.operators.spatial_join import spatial_join
-from pinmap.sources.dataset import RAW_INCIDENT_COLUMNS, RAW_INCIDENT_TYPES, ZIP_KEY, read_zip_areas
+from pinmap.sources.dataset import RAW_INCIDENT_COLUMNS, RAW_INCIDENT_TYPES, ZIP_KEY
 from pinmap.sources.delimited import inferred_types, read_delimited, read_lines, with_types
 from pinmap.sources.files import require_apart
 from pinmap.sources.parquet import write_parquet
 from pinmap.sources.scratch import materialize
+from pinmap.sources.shapefile_reader import open_layer
 
 PREVIEW_FILES = 100
 
@@ -36,9 +37,11 @@ def prepare_incidents(
     require_apart(spark, output_path, input_path, layer_path)
     text = read_delimited(spark, input_path)
     types = (inferred_types(text) if infer_types else {}) | RAW_INCIDENT_TYPES
-    areas = read_zip_areas(spark, layer_path, zip_key).withColumnRenamed("zip_code", "ZIPCode")
+    layer = open_layer(spark, layer_path, [zip_key])
+    areas = layer.polygons.toDF("ZIPCode", "rings")
     prepared = spatial_join(with_types(text, types), areas, ["ZIPCode"])
-    return Outcome(write_parquet(prepared, output_path, "overwrite", files or None))
+    stored = write_parquet(prepared, output_path, "overwrite", files or None)
+    return Outcome(stored, figures=layer.figures)
 
 
 def profile_files(

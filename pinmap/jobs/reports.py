@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pinmap.analysis import calendar, density, ranges
 from pinmap.functions.columns import quoted
+from pinmap.functions.grid import Box
 from pinmap.jobs.outcome import Outcome
 from pinmap.operators.diff import set_differences
 from pinmap.sources.dataset import RAW_INCIDENT_COLUMNS, read_incidents
@@ -15,6 +16,7 @@ from pinmap.sources.delimited import read_csv, write_csv, write_headers_only
 from pinmap.sources.files import require_apart
 from pinmap.sources.parquet import write_parquet
 from pinmap.sources.scratch import materialize, measure
+from pinmap.sources.shapefile_reader import open_layer
 
 PERIOD_PREVIEW = 50
 REPORT_PREVIEW = 20
@@ -61,7 +63,8 @@ def export_requests(
     """Answer all saved requests at once, each valid one in a CSV folder `request_id=<id>`."""
     requests = spark.read.parquet(requests_path)
     matches = ranges.match_requests(read_incidents(spark, input_path), requests)
-    rows = matches.selectExpr("request_id", *ranges.REPORT_COLUMNS)
+    matches = materialize(matches.selectExpr("request_id", *ranges.REPORT_COLUMNS, "incident_time"))
+    rows = matches.drop("incident_time")
     # Small requests share a task, and one that matches most of the table is split among many.
     write_csv(rows.hint("rebalance", "request_id"), output_path, mode, ["request_id"])
     totals = materialize(ranges.request_totals(matches, requests))
@@ -135,17 +138,51 @@ def run_sql(
     *parameters: str,
     output_path: str = "",
 ) -> Outcome:
-    """Answer SQL over two Parquet tables, named `prepared_incidents` and `zip_areas`.
+    """Answer SQL over `prepared_incidents` and the layer `zip_areas`, as shapefiles or Parquet.
 
     Parameters are given as name=value. The whole answer is written to `output_path`, if given.
     """
-    tables = {
-        "prepared_incidents": spark.read.parquet(prepared_path),
-        "zip_areas": spark.read.parquet(layer_path),
-    }
-    answer = answer_sql(statement, tables, dict(pair.split("=", 1) for pair in parameters))
+    tables = f"prepared_incidents={prepared_path}", f"zip_areas={layer_path}"
+    markers = (f":{parameter}" for parameter in parameters)
+    return query_tables(spark, statement, *tables, *markers, output_path=output_path)
+
+
+def query_tables(
+    spark: SparkSession, statement: str, *bindings: str, output_path: str = ""
+) -> Outcome:
+    """Answer SQL over tables given as name=path, with parameters given as :name=value.
+
+    A path holds Parquet or shapefiles. A layer has `rings` and all its attributes with their
+    types, and the figures say how many of its files were unreadable.
+    """
+    given = dict(binding.split("=", 1) for binding in bindings)
+    parameters = {name[1:]: value for name, value in given.items() if name.startswith(":")}
+    opened = {name: open_layer(spark, path) for name, path in given.items() if name[0] != ":"}
+    tables = {name: layer.polygons for name, layer in opened.items()}
+    answer = answer_sql(statement, tables, parameters)
     answer = write_parquet(answer, output_path) if output_path else answer
-    return Outcome(answer, answer.limit(REPORT_PREVIEW))
+    skipped = {name: layer.unreadable_files for name, layer in opened.items()}
+    return Outcome(answer, answer.limit(REPORT_PREVIEW), {"unreadable_files": skipped})
+
+
+def plan_patrols(
+    spark: SparkSession,
+    input_path: str,
+    x_min: float,
+    y_min: float,
+    x_max: float,
+    y_max: float,
+    output_path: str,
+    cell_size: float = 1 / 128,
+    cells: int = 100,
+    mode: str = "error",
+) -> Outcome:
+    """Write each month's busiest cells of the year before, and show what share they then caught."""
+    incidents, city = read_incidents(spark, input_path), Box(x_min, y_min, x_max, y_max)
+    counts = materialize(density.monthly_cell_counts(incidents, city, cell_size))
+    chosen = write_parquet(density.patrol_cells(counts, cells), output_path, mode)
+    rates = density.hit_rates(counts, chosen)
+    return Outcome(rates, rates.orderBy("month_start"))
 
 
 def _read_report(spark: SparkSession, path: str) -> DataFrame:

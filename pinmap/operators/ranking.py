@@ -1,4 +1,4 @@
-"""Top-k per group and running totals over a whole table, neither in a single task."""
+"""Top-k, numbering and running totals that put neither a table nor a group in a single task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinmap.functions.columns import ColumnOrName, column
+from pinmap.functions.columns import ColumnOrName, column, zero_if_null
+from pinmap.operators.joins import lookup_join
 from pinmap.sources.scratch import materialize
 
 
@@ -48,3 +49,28 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     """Number all rows from 1 in the given order."""
     numbered = running_totals(rows, order, **{name: F.lit(1)})
     return numbered.withColumn(name, F.col(name).cast("int"))
+
+
+def in_sequence(
+    rows: DataFrame, key: str, order: Sequence[str], number: str, following: str
+) -> DataFrame:
+    """Add each row's `number` in its group, from 1, and `following`: the next row's `order`.
+
+    The key may not be null, and `order` must tell a group's rows apart. A group is not gathered.
+    The table is cut into ranges, and the few groups that a cut divides carry their counts over.
+    """
+    ranged = rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    ranged, place = materialize(ranged), F.struct(*order)
+    ends = ranged.groupBy("_range").agg(F.array(F.min(key), F.max(key)).alias("ends"))
+    at_cuts = lookup_join(ranged, ends.select(F.explode("ends").alias(key)), [key], "semi")
+    parts = at_cuts.groupBy(key, "_range").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+    by_range = Window.partitionBy(key).orderBy("_range")
+    before, after = F.sum("n").over(by_range) - F.col("n"), F.lead("first").over(by_range)
+    carried = parts.select(key, "_range", before.alias("_before"), after.alias("_after"))
+    within = Window.partitionBy(key, "_range").orderBy(*order)
+    added = {
+        number: (F.row_number().over(within) + zero_if_null("_before")).cast("int"),
+        following: F.coalesce(F.lead(place).over(within), "_after"),
+    }
+    joined = lookup_join(ranged, carried, [key, "_range"], "left")
+    return joined.withColumns(added).drop("_range", "_before", "_after")

@@ -2,7 +2,8 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.functions import geometry
@@ -31,6 +32,23 @@ def simplified_vertices(polygons: DataFrame, key: str, tolerance: float) -> Data
     )
 
 
+def thinned_rings(rings: str, tolerance: float) -> Column:
+    """The same thinning for a column of polygons, none of them null, that stay in one row."""
+
+    def thin(polygons: pa.Array) -> pa.Array:
+        outlines = polygons.flatten()
+        vertices, starts = outlines.flatten(), outlines.offsets.to_numpy()
+        x, y = (axis.to_numpy() for axis in vertices.flatten())
+        pieces = np.split(x + 1j * y, starts - starts[0])
+        keep = np.concatenate([_kept(ring, tolerance) for ring in pieces])
+        kept_before = np.concatenate([[0], np.cumsum(keep)])[starts - starts[0]]
+        thinned = pa.ListArray.from_arrays(kept_before, vertices.filter(keep))
+        firsts = polygons.offsets.to_numpy()
+        return pa.ListArray.from_arrays(firsts - firsts[0], thinned)
+
+    return F.arrow_udf(thin, geometry.RINGS_TYPE)(rings)
+
+
 def _kept(ring: np.ndarray, tolerance: float) -> np.ndarray:
     """Which vertices, given as complex numbers, stay. Each pass splits all segments at once."""
     if len(ring) <= geometry.RING_MIN_VERTICES:

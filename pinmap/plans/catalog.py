@@ -21,13 +21,14 @@ QUERY_PREVIEW = 20
 
 
 def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of `(spark, data_dir)` in `pinmap.queries`."""
+    """The public functions from `(spark, data_dir)` to a DataFrame in `pinmap.queries`."""
     found = {}
     for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         module = importlib.import_module(listed.name)
         for name, query in inspect.getmembers(module, inspect.isfunction):
-            parameters = list(inspect.signature(query).parameters)
-            if parameters == ["spark", "data_dir"] and not name.startswith("_"):
+            signature = inspect.signature(query)
+            shape = list(signature.parameters), signature.return_annotation
+            if shape == (["spark", "data_dir"], DataFrame) and not name.startswith("_"):
                 found[name] = query
     return found
 
@@ -51,6 +52,8 @@ JOBS: dict[str, Callable[..., Outcome | StreamingQuery]] = {
     "find-extent": reports.find_extent,
     "compare-tables": reports.compare_tables,
     "sql": reports.run_sql,
+    "sql-tables": reports.query_tables,
+    "plan-patrols": reports.plan_patrols,
     "count-by-county": posts.count_by_county,
     "convert-posts": posts.convert_posts,
     "count-by-keyword": posts.count_by_keyword,
@@ -58,6 +61,9 @@ JOBS: dict[str, Callable[..., Outcome | StreamingQuery]] = {
     "export-layer": maps.export_layer,
     "map-zip-counts": maps.map_zip_counts,
     "map-keyword-counts": maps.map_keyword_counts,
+    "map-zip-geojson": maps.map_zip_geojson,
+    "map-states": maps.map_states,
+    "map-beats": maps.map_beats,
     "merge-updates": stores.merge_updates,
     "refresh-counts": stores.refresh_counts,
     "store-by-year": stores.store_by_year,

@@ -1,13 +1,17 @@
 """Queries on where incidents are dense."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pinmap.analysis import density
 from pinmap.analysis.emerging import emerging_hotspots
 from pinmap.functions.grid import Box
+from pinmap.jobs.reports import plan_patrols
 from pinmap.ml.clustering import place_centres
 from pinmap.queries import definitions as sql
-from pinmap.sources.dataset import read_table
+from pinmap.sources.dataset import read_table, table_path
+from pinmap.sources.scratch import scratch_folder
 
 CITY = Box(-88.25, 41.25, -87.25, 42.25)
 CENTRE_ITERATIONS = 10
@@ -64,6 +68,33 @@ HOTSPOT_SCORES_SQL = """
     GROUP BY own.cell_x, own.cell_y, own.n"""
 
 
+def hotspot_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's incidents in the 100 busiest city cells of the year before."""
+    source, output = table_path(data_dir, "incidents"), scratch_folder(spark, "patrol-cells")
+    return plan_patrols(spark, source, *astuple(CITY), output).table
+
+
+HIT_RATES_SQL = f"""
+    WITH counts AS (
+        SELECT date_trunc('month', t)::DATE AS month_start, floor(x * 128) AS cell_x,
+            floor(y * 128) AS cell_y, count(*) AS n
+        FROM {sql.TIMED}
+        WHERE t IS NOT NULL AND cell_x BETWEEN -11296 AND -11169 AND cell_y BETWEEN 5280 AND 5407
+        GROUP BY ALL),
+    months AS (SELECT month_start, sum(n)::BIGINT AS incident_count FROM counts GROUP BY ALL),
+    chosen AS (
+        SELECT m.month_start, cell_x, cell_y
+        FROM months m JOIN counts c
+            ON date_diff('month', c.month_start, m.month_start) BETWEEN 1 AND 12
+        GROUP BY m.month_start, cell_x, cell_y
+        QUALIFY row_number() OVER (
+            PARTITION BY m.month_start ORDER BY sum(n) DESC, cell_x, cell_y) <= 100)
+    SELECT month_start, incident_count, count(chosen.cell_x)::INT AS cell_count,
+        coalesce(sum(n), 0)::BIGINT AS hit_count, hit_count / incident_count AS hit_rate
+    FROM months LEFT JOIN chosen USING (month_start)
+    LEFT JOIN counts USING (month_start, cell_x, cell_y) GROUP BY month_start, incident_count"""
+
+
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense map cells, merged into regions where they touch."""
     return density.dense_regions(read_table(spark, data_dir, "incidents"), side=1 / 256)

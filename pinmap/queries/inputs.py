@@ -1,9 +1,11 @@
-"""The dataset's raw files as folders in shared scratch space, for the jobs that read files."""
+"""The dataset's contents as folders in shared scratch space, for the jobs that read files."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from pinmap.sources.dataset import read_table
+from pinmap.analysis.records import located_posts
+from pinmap.jobs.posts import converted_posts
+from pinmap.sources.dataset import read_table, read_tables
 from pinmap.sources.landing import restore_archives, restore_text_files
 from pinmap.sources.scratch import scratch_folder
 
@@ -17,3 +19,11 @@ def layer_folder(spark: SparkSession, data_dir: str, layer: str) -> str:
     """A new folder with the zipped shapefiles of one layer."""
     archives = read_table(spark, data_dir, "layer_archives").where(F.col("layer") == layer)
     return restore_archives(archives, scratch_folder(spark, "layer"))
+
+
+def converted_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the posts as `convert-posts` writes them."""
+    posts, counties = read_tables(spark, data_dir, "posts", "counties")
+    converted = converted_posts(located_posts(posts), counties, "geoid", "post_text", "time_text")
+    converted.write.parquet(folder := scratch_folder(spark, "converted"))
+    return folder

@@ -6,11 +6,12 @@ from pinmap.analysis import keywords
 from pinmap.analysis.records import located_posts, with_keywords
 from pinmap.functions.text import distinct_keywords
 from pinmap.jobs.maps import map_keyword_counts
-from pinmap.jobs.posts import converted_posts, count_by_keyword
+from pinmap.jobs.posts import count_by_keyword
 from pinmap.ml.topics import county_topic_mix
 from pinmap.operators.heavy_hitters import heavy_hitters
 from pinmap.operators.spatial_join import spatial_join
 from pinmap.queries import definitions as sql
+from pinmap.queries.inputs import converted_folder
 from pinmap.queries.layers import described_map, map_measures_sql
 from pinmap.sources.dataset import read_table, read_tables, table_path
 from pinmap.sources.parquet import write_parquet
@@ -23,7 +24,7 @@ COUNTING_ERROR = 0.0005
 
 def count_keyword_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converted posts about love per county."""
-    return count_by_keyword(spark, _converted_folder(spark, data_dir), KEYWORD).table
+    return count_by_keyword(spark, converted_folder(spark, data_dir), KEYWORD).table
 
 
 KEYWORD_COUNTS_SQL = f"""
@@ -33,7 +34,7 @@ KEYWORD_COUNTS_SQL = f"""
 
 def keyword_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the shapefile that maps posts about love per county."""
-    converted, layer = _converted_folder(spark, data_dir), table_path(data_dir, "counties")
+    converted, layer = converted_folder(spark, data_dir), table_path(data_dir, "counties")
     output = scratch_folder(spark, "keyword-map")
     written = map_keyword_counts(spark, converted, KEYWORD, layer, output, "geoid", "county_name")
     return described_map(written.table)
@@ -137,11 +138,3 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _placed(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     posts, counties = read_tables(spark, data_dir, "posts", "counties")
     return spatial_join(located_posts(posts), counties, ["geoid", *attributes])
-
-
-def _converted_folder(spark: SparkSession, data_dir: str) -> str:
-    posts, counties = read_tables(spark, data_dir, "posts", "counties")
-    converted = converted_posts(located_posts(posts), counties, "geoid", "post_text", "time_text")
-    folder = scratch_folder(spark, "converted")
-    write_parquet(converted, folder)
-    return folder

@@ -1,10 +1,12 @@
 """Queries on the polygon layers themselves."""
 
+from dataclasses import astuple
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinmap.analysis.zones import counts_by_county_share
 from pinmap.functions import geometry
 from pinmap.jobs import maps
 from pinmap.operators.overlay import shared_areas
@@ -13,6 +15,7 @@ from pinmap.operators.simplify import simplified_vertices
 from pinmap.operators.validation import polygon_problems
 from pinmap.plans.concurrent import side_by_side
 from pinmap.queries import definitions as sql
+from pinmap.queries.density import CITY
 from pinmap.sources.dataset import read_table, read_tables, table_path
 from pinmap.sources.landing import restore_archives, restored_archive_id
 from pinmap.sources.scratch import scratch_folder
@@ -27,6 +30,11 @@ SHAPE_COUNTS = (
     f"{geometry.vertex_count()} AS vertex_count",
 )
 AREA = f"{geometry.oriented_area()} AS area"
+OUTLINE_MEASURES = (
+    "* EXCEPT (rings)",
+    f"coalesce({geometry.oriented_area()}, 0) AS area",
+    f"coalesce({geometry.perimeter()}, 0) AS perimeter",
+)
 
 
 def ingest_polygon_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +136,25 @@ def zip_county_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared.select("zip_code", "geoid", "shared_area", share).where(share >= LEAST_ZIP_SHARE)
 
 
+def zip_counts_by_county_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's incidents as carried over from ZIP areas by area, beside the true count."""
+    tables = read_tables(spark, data_dir, "incidents", "zip_areas", "counties")
+    return counts_by_county_share(*tables, zip_county_overlap(spark, data_dir))
+
+
+def dissolve_counties_to_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states of the map that merges counties, with their posts and their outlines' measures."""
+    inputs = (table_path(data_dir, name) for name in ("posts", "counties"))
+    states = maps.map_states(spark, *inputs, scratch_folder(spark, "state-map"))
+    return states.table.selectExpr(*OUTLINE_MEASURES)
+
+
+def derive_beat_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beats of the map drawn around the city's incidents, with their outlines' measures."""
+    source, output = table_path(data_dir, "incidents"), scratch_folder(spark, "beat-map")
+    return maps.map_beats(spark, source, *astuple(CITY), output).table.selectExpr(*OUTLINE_MEASURES)
+
+
 def simplify_zip_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices that a country-wide map needs of each ZIP area."""
     zip_areas = read_table(spark, data_dir, "zip_areas")

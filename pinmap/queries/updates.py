@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinmap.analysis.corrections import corrected_columns
+from pinmap.analysis.corrections import corrected_columns, version_history
 from pinmap.jobs.reports import compare_tables
 from pinmap.jobs.stores import DailyCounts, merge_updates
 from pinmap.queries import definitions as sql
@@ -65,6 +65,21 @@ REFRESHED_COUNTS_SQL = f"""
     GROUP BY 1"""
 
 
+def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each incident, with the time from and until which it was current."""
+    return version_history(*read_tables(spark, data_dir, *TABLES))
+
+
+VERSION_SPANS_SQL = """
+    SELECT incident_id, (row_number() OVER in_order)::INT AS version_no, change_id,
+        updated_on AS valid_from, lead(updated_on) OVER in_order AS valid_until,
+        lead(false, 1, true) OVER in_order AS is_current,
+        * EXCLUDE (incident_id, change_id, updated_on)
+    FROM (FROM incidents UNION BY NAME FROM incident_updates)
+    WINDOW in_order AS (
+        PARTITION BY incident_id ORDER BY updated_on NULLS FIRST, change_id NULLS FIRST)"""
+
+
 def incident_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of the export, how many incidents the later deliveries correct in it."""
     return corrected_columns(*read_tables(spark, data_dir, *TABLES))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinmap.analysis import coverage, zones
-from pinmap.jobs.maps import map_zip_counts
-from pinmap.jobs.reports import answer_sql
+from pinmap.jobs.maps import map_zip_counts, map_zip_geojson
+from pinmap.jobs.reports import answer_sql, query_tables
 from pinmap.ml.clustering import offense_profile_groups
 from pinmap.operators.spatial_join import spatial_join
 from pinmap.queries import definitions as sql
-from pinmap.queries.inputs import layer_folder
+from pinmap.queries.inputs import converted_folder, layer_folder
 from pinmap.queries.layers import described_map, map_measures_sql
 from pinmap.sources.dataset import read_table, read_tables, read_zip_areas, table_path
 from pinmap.sources.parquet import write_parquet
@@ -24,6 +24,19 @@ MENTIONS_STATEMENT = """
         GROUP BY zip_code, primary_type
     ) JOIN zip_areas USING (zip_code)"""
 
+LAYER_COUNTS_STATEMENT = """
+    SELECT * EXCEPT (rings), coalesce(array_size(rings), 0) AS ring_count,
+        coalesce(array_size(flatten(rings)), 0) AS vertex_count
+    FROM (
+        SELECT 'zip' AS layer, ZCTA5CE10 AS feature_key, string(NULL) AS feature_name,
+            string(NULL) AS state_code, bigint(ALAND10) AS land_area, point_count, rings
+        FROM (SELECT ZIPCode, count(*) AS point_count FROM prepared_incidents GROUP BY ZIPCode)
+        JOIN zip_layer ON ZIPCode = ZCTA5CE10
+        UNION ALL
+        SELECT 'county', GEOID, NAME, STATEFP, bigint(ALAND), point_count, rings
+        FROM (SELECT CountyID, count(*) AS point_count FROM converted_posts GROUP BY CountyID)
+        JOIN county_layer ON CountyID = GEOID)"""
+
 _ZIP_COUNTS_SQL = f"(SELECT zip_code, count(*) AS incident_count FROM {sql.PREPARED} GROUP BY 1)"
 
 
@@ -64,10 +77,8 @@ LAND_USE_COUNTS_SQL = f"""
 
 def zip_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the shapefile that maps incidents per ZIP area."""
-    root, layer = scratch_folder(spark, "zip-map"), table_path(data_dir, "zip_areas")
-    prepared = tag_incidents_with_zip(spark, data_dir).toDF("ID", "ZIPCode")
-    write_parquet(prepared, f"{root}/prepared")
-    written = map_zip_counts(spark, f"{root}/prepared", layer, f"{root}/map", zip_key="zip_code")
+    output, layer = scratch_folder(spark, "zip-map"), table_path(data_dir, "zip_areas")
+    written = map_zip_counts(spark, _prepared_folder(spark, data_dir), layer, output, "zip_code")
     return described_map(written.table)
 
 
@@ -76,6 +87,30 @@ ZIP_MAP_SQL = f"""
     FROM {_ZIP_COUNTS_SQL} JOIN {map_measures_sql("zip_areas", "zip_code")} USING (zip_code)"""
 
 
+def zip_choropleth_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the GeoJSON file that maps incidents per ZIP area with thinned outlines."""
+    inputs = (table_path(data_dir, name) for name in ("incidents", "zip_areas"))
+    output = f"{scratch_folder(spark, 'web-map')}/zip-counts.geojson"
+    return map_zip_geojson(spark, *inputs, output, "zip_code").table.selectExpr(
+        "ZIPCode",
+        "count",
+        "size(geometry.coordinates) AS polygon_count",
+        "size(flatten(geometry.coordinates)) - size(geometry.coordinates) AS hole_count",
+        "size(flatten(flatten(geometry.coordinates))) AS vertex_count",
+        "to_json(geometry) AS geometry",
+    )
+
+
+def sql_over_shapefile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analyst's statement: incident and post counts joined to folders of zipped shapefiles."""
+    tables = (
+        f"prepared_incidents={_prepared_folder(spark, data_dir)}",
+        f"converted_posts={converted_folder(spark, data_dir)}",
+        *(f"{name}_layer={layer_folder(spark, data_dir, name)}" for name in ("zip", "county")),
+    )
+    return query_tables(spark, LAYER_COUNTS_STATEMENT, *tables).table
+
+
 def sql_over_prepared_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """An analyst's statement: incidents whose description holds `3"`, per area and type."""
     incidents, zip_areas = _tables(spark, data_dir)
@@ -304,3 +339,9 @@ def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.with_zip_code(*_tables(spark, data_dir))
+
+
+def _prepared_folder(spark: SparkSession, data_dir: str) -> str:
+    folder = scratch_folder(spark, "prepared")
+    write_parquet(tag_incidents_with_zip(spark, data_dir).toDF("ID", "ZIPCode"), folder)
+    return folder

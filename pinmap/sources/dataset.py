@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinmap.sources.shapefile_reader import read_layer
 
-# The attributes of the census layers that hold the ZIP code and a county's code and name.
+# The attributes of the census layers that hold the ZIP code and a county's code, name and state.
 ZIP_KEY = "ZCTA5CE10"
 COUNTY_KEY = "GEOID"
 COUNTY_NAME = "NAME"
+STATE_KEY = "STATEFP"
 
 # Cleaned headers of the raw files, in file order, and the register's names for the same columns.
 RAW_INCIDENT_COLUMNS = {

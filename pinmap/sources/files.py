@@ -38,6 +38,10 @@ class Location:
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def parent(self) -> Location:
         return Location(self._spark, self._path.getParent().toString())
@@ -89,6 +93,23 @@ def staging_folder(target: Location) -> Iterator[Location]:
         staging._system.delete(staging._path, True)
 
 
+def publish(ready: Location, target: Location) -> None:
+    """Put a finished file or folder at `target`, so that no reader sees old and new mixed.
+
+    What was there is not deleted. It stays beside `target` under a hidden name.
+    """
+    if not target.exists():
+        ready.move_to(target)
+        return
+    earlier = target.parent / f".{target.name}.replaced-{uuid.uuid4().hex}"
+    target.move_to(earlier)
+    try:
+        ready.move_to(target)
+    except BaseException:
+        earlier.move_to(target)
+        raise
+
+
 def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and path for a URI that Hadoop has qualified."""
     parts = urlsplit(uri)

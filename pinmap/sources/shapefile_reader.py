@@ -6,86 +6,126 @@ ingested once as Parquet; `read_layer` accepts both forms.
 
 import codecs
 import io
+import logging
 import struct
 import zipfile
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched
 from posixpath import splitext
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinmap.functions.columns import quoted
 from pinmap.functions.geometry import RINGS_TYPE
-from pinmap.sources.files import task_file_system
+from pinmap.sources.files import Location, task_file_system
+from pinmap.sources.scratch import Measured, measure
 from pinmap.sources.shapefile_records import Field, Shape, decode_shapes, decode_table
 
-SCAN_SCHEMA = (
-    f"file string, record_no int, attributes map<string,string>, rings {RINGS_TYPE}, problem string"
-)
+RECORD_SCHEMA = f"file string, record_no int, attributes map<string,string>, rings {RINGS_TYPE}"
+FILE_SCHEMA = "source_file string, fields map<string,string>, problem string"
+TEXT_MAP = pa.map_(pa.string(), pa.string())
+MEMBERS = (".shp", ".dbf", ".cpg")
 ARCHIVES = "*.{zip,ZIP}"
 LOOSE_SHAPES = "*.shp"
 BATCH_RECORDS = 512
-MAX_FIELDS = 1024
 DAMAGE = (ValueError, EOFError, RuntimeError, struct.error, zipfile.BadZipFile, zlib.error)
 
+log = logging.getLogger(__name__)
 
-def scan_shapefiles(spark: SparkSession, path: str) -> DataFrame:
-    """Every live record under `path`, and one row without `record_no` for each file.
 
-    Records are numbered from 1, counting deleted ones, and hold their `attributes` as text. In
-    a file's own row, `attributes` gives the type of each field and `problem` says why the file
-    is unreadable. An unreadable file has no records.
+@dataclass(frozen=True)
+class Layer:
+    """A layer's `polygons`, and the number of its files that had to be skipped."""
+
+    polygons: DataFrame
+    unreadable_files: int = 0
+
+    @property
+    def figures(self) -> dict[str, int]:
+        """What a job that uses the layer reports about it."""
+        return {"unreadable_files": self.unreadable_files}
+
+
+def open_layer(spark: SparkSession, path: str, attributes: Sequence[str] | None = None) -> Layer:
+    """The layer at `path`, kept as shapefiles or as Parquet. Skipped files are logged.
+
+    The polygons have `rings` and the given attributes, which shapefiles give as text. Without
+    `attributes` they have all that are stored, each with its type.
     """
-    archives = _listing(spark, path, ARCHIVES).select("_metadata.file_path", "content")
-    loose = _listing(spark, path, LOOSE_SHAPES).select("_metadata.file_path")
-    return archives.unionByName(loose, allowMissingColumns=True).mapInArrow(_decode, SCAN_SCHEMA)
+    if _listing(spark, path, "*.{zip,ZIP,shp}").isEmpty():
+        try:
+            stored = spark.read.parquet(path)
+        except AnalysisException as error:
+            raise FileNotFoundError(f"{path} holds neither shapefiles nor Parquet") from error
+        return Layer(stored.select(*map(quoted, attributes), "rings") if attributes else stored)
+    files = inspect_shapefiles(spark, path)
+    if skipped := files.statistics["unreadable"]:
+        log.warning("skipping %d unreadable files, e.g. %s", skipped, files.statistics["example"])
+    if attributes:
+        polygons = read_shapefiles(spark, path, attributes)
+    else:
+        polygons = typed_records(spark, path, files).drop("source_file", "record_no")
+    # One task decodes a whole archive; the work on its polygons is shared out by size.
+    return Layer(polygons.hint("rebalance"), skipped)
+
+
+def read_layer(
+    spark: SparkSession, path: str, attributes: Sequence[str] | None = None
+) -> DataFrame:
+    """The polygons of `open_layer`."""
+    return open_layer(spark, path, attributes).polygons
+
+
+def inspect_shapefiles(spark: SparkSession, path: str) -> Measured:
+    """For each `source_file` under `path`, the types of its `fields` or else its `problem`."""
+    described = _contents(spark, path).mapInArrow(_describe, FILE_SCHEMA)
+    # Spark gives files of no bytes to no task, so one task looks for them.
+    folder = spark.range(1, numPartitions=1).select(F.lit(Location(spark, path).uri).alias("uri"))
+    files = described.union(folder.mapInArrow(_empty_archives, FILE_SCHEMA))
+    example = F.min(F.concat("source_file", F.lit(": "), "problem"))
+    return measure(files, unreadable=F.count("problem"), example=example)
 
 
-def read_layer(spark: SparkSession, path: str, attributes: Sequence[str]) -> DataFrame:
-    """The given attributes and the `rings` of a layer kept as shapefiles or as Parquet."""
-    if not _listing(spark, path, "*.{zip,ZIP,shp}").isEmpty():
-        # One task decodes a whole archive; the work on its polygons is shared out by size.
-        return read_shapefiles(spark, path, attributes).hint("rebalance")
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        raise FileNotFoundError(f"{path} holds neither shapefiles nor a Parquet table") from error
-    return stored.select(*map(quoted, attributes), "rings")
+def scan_shapefiles(spark: SparkSession, path: str) -> DataFrame:
+    """Every live record of the readable files under `path`, with its `attributes` as text.
+
+    The records of a file are numbered from 1, counting deleted ones. The shapefiles of an archive
+    that holds several follow each other in order of name.
+    """
+    return _contents(spark, path).mapInArrow(_decode, RECORD_SCHEMA)
 
 
 def read_shapefiles(spark: SparkSession, path: str, attributes: Sequence[str]) -> DataFrame:
     """The given attributes, as text, and the `rings` of all live records in readable files."""
-    is_record = F.col("record_no").isNotNull()
 
     def required(name: str) -> Column:
-        # A later filter on the attribute may run first, and then sees the files' own rows too.
-        missing = is_record & ~F.map_contains_key("attributes", name)
         error = F.raise_error(F.concat(F.lit(f"no attribute {name} in "), "file"))
-        return F.when(missing, error).otherwise(F.col("attributes")[name]).alias(name)
+        present = F.map_contains_key("attributes", name)
+        return F.when(present, F.col("attributes")[name]).otherwise(error).alias(name)
 
-    records = scan_shapefiles(spark, path).where(is_record)
-    return records.select(*map(required, attributes), "rings")
+    return scan_shapefiles(spark, path).select(*map(required, attributes), "rings")
 
 
-def typed_records(scan: DataFrame) -> DataFrame:
-    """`source_file`, `record_no`, a typed column for each field of any file, and `rings`.
+def typed_records(spark: SparkSession, path: str, files: Measured) -> DataFrame:
+    """`source_file`, `record_no`, a typed column for each field of the `files`, and `rings`.
 
     A field that the files declare with different types stays text.
     """
-    declared = scan.where("record_no IS NULL").select(F.explode("attributes"))
-    fields = declared.groupBy("key").agg(F.collect_set("value")).take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"the files declare over {MAX_FIELDS} fields, so they are not one layer")
+    declared = files.frame.select(F.explode("fields")).groupBy("key").agg(F.collect_set("value"))
     columns = [
         as_type(F.col("attributes")[name], kinds[0] if len(kinds) == 1 else "string").alias(name)
-        for name, kinds in sorted(fields)
+        for name, kinds in sorted(declared.collect())
     ]
-    records = scan.where("record_no IS NOT NULL")
+    records = scan_shapefiles(spark, path)
     return records.select(F.col("file").alias("source_file"), "record_no", *columns, "rings")
 
 
@@ -96,55 +136,84 @@ def as_type(attribute: Column, kind: str) -> Column:
     return attribute.try_cast(kind)
 
 
-def unreadable_files(scan: DataFrame, path: str) -> DataFrame:
-    """`source_file` and `problem` of each file under `path` that its scan could not read."""
-    spark = scan.sparkSession
-    seen = scan.where("record_no IS NULL").selectExpr("file AS source_file", "problem")
-    # Spark lists files of no bytes but gives them to no task.
-    listed = pa.array(_listing(spark, path, ARCHIVES).inputFiles(), pa.string())
-    unseen = spark.createDataFrame(pa.table({"source_file": listed})).select(
-        F.regexp_replace("source_file", "^file:///", "file:/").alias("source_file")
-    )
-    empty = unseen.join(seen, "source_file", "anti").withColumn("problem", F.lit("empty file"))
-    return seen.where("problem IS NOT NULL").unionByName(empty)
-
-
 def _listing(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     return spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contents(spark: SparkSession, path: str) -> DataFrame:
+    """Each archive's path and bytes, and the path alone of each loose shapefile."""
+    archives = _listing(spark, path, ARCHIVES).select("_metadata.file_path", "content")
+    loose = _listing(spark, path, LOOSE_SHAPES).select("_metadata.file_path")
+    return archives.unionByName(loose, allowMissingColumns=True)
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[tuple], str | None]]:
+    """For each file, the fields and records of its shapefiles, or none and the reason why."""
     for batch in batches:
         for uri, content in zip(batch.column(0).to_pylist(), batch.column(1)):
             try:
-                members = _unzip(content.as_py()) if content.is_valid else _loose_members(uri)
-                fields, records = _paired_records(members)
+                sets = _unzip(content.as_py()) if content.is_valid else [_loose_members(uri)]
+                shapefiles, problem = [_paired_records(members) for members in sets], None
             except DAMAGE as error:
-                yield _as_batch(uri, [None], [None], [None], problem=str(error))
-                continue
-            yield _as_batch(uri, [None], [[(f.name, f.spark_type) for f in fields]], [None])
-            names = [field.name for field in fields]
-            for some in batched(records, BATCH_RECORDS):
-                numbers, rows, shapes = zip(*some)
-                yield _as_batch(uri, numbers, [list(zip(names, row)) for row in rows], shapes)
+                shapefiles, problem = [], str(error)
+            yield uri, shapefiles, problem
 
 
-def _unzip(content: bytes) -> dict[str, bytes]:
-    members = {}
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri, shapefiles, problem in _opened(batches):
+        types = {}
+        for field in (field for fields, _ in shapefiles for field in fields):
+            agrees = types.get(field.name, field.spark_type) == field.spark_type
+            types[field.name] = field.spark_type if agrees else "string"
+        yield _file_row(uri, types, problem)
+
+
+def _empty_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch.column(0).to_pylist()):
+        system, path = task_file_system(uri)
+        found = [system.get_file_info(path)]
+        if found[0].type == pyarrow.fs.FileType.Directory:
+            found = system.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
+        for file in found:
+            if file.size == 0 and file.path.endswith((".zip", ".ZIP")):
+                yield _file_row(uri + quote(file.path.removeprefix(path)), {}, "empty file")
+
+
+def _file_row(uri: str, types: dict[str, str], problem: str | None) -> pa.RecordBatch:
+    fields, problems = pa.array([list(types.items())], TEXT_MAP), pa.array([problem], pa.string())
+    return pa.record_batch({"source_file": [uri], "fields": fields, "problem": problems})
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri, shapefiles, _ in _opened(batches):
+        records = ((fields, *record) for fields, own in shapefiles for record in own)
+        live = (
+            (number, [(field.name, value) for field, value in zip(fields, row)], shape)
+            for number, (fields, row, shape) in enumerate(records, start=1)
+            if row is not None
+        )
+        for some in batched(live, BATCH_RECORDS):
+            yield _as_batch(uri, *zip(*some))
+
+
+def _unzip(content: bytes) -> list[dict[str, bytes]]:
+    """The members of each shapefile, by extension. Only several need matching names."""
+    sets = defaultdict(dict)
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for name in archive.namelist():
-            extension = splitext(name)[1].lower()
-            if extension in (".shp", ".dbf", ".cpg") and not name.startswith("__MACOSX/"):
-                if extension in members:
-                    raise ValueError(f"more than one {extension} file")
-                members[extension] = archive.read(name)
-    return members
+        for name in sorted(archive.namelist()):
+            stem, extension = splitext(name.lower())
+            if extension in MEMBERS and not name.startswith("__MACOSX/"):
+                sets[stem][extension] = archive.read(name)
+    shapefiles = [members for members in sets.values() if ".shp" in members]
+    if len(shapefiles) > 1:
+        return shapefiles
+    return [{kind: data for one in (*sets.values(), *shapefiles) for kind, data in one.items()}]
 
 
 def _loose_members(uri: str) -> dict[str, bytes]:
     system, path = task_file_system(uri)
     members = {}
-    for extension in (".shp", ".dbf", ".cpg"):
+    for extension in MEMBERS:
         member = splitext(path)[0] + extension
         if system.get_file_info(member).is_file:
             with system.open_input_stream(member) as stream:
@@ -164,20 +233,16 @@ def _paired_records(members: dict[str, bytes]) -> tuple[list[Field], list[tuple]
     fields, rows = decode_table(members[".dbf"], encoding)
     if len(shapes) != len(rows):
         raise ValueError(f"{len(shapes)} shapes but {len(rows)} attribute rows")
-    numbered = zip(range(1, len(rows) + 1), rows, shapes)
-    return fields, [(number, row, shape) for number, row, shape in numbered if row is not None]
+    return fields, list(zip(rows, shapes))
 
 
-def _as_batch(
-    uri: str, numbers: Sequence, attributes: Sequence, shapes: Sequence, problem: str | None = None
-) -> pa.RecordBatch:
+def _as_batch(uri: str, numbers: Sequence, values: Sequence, shapes: Sequence) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "file": pa.repeat(uri, len(numbers)),
             "record_no": pa.array(numbers, pa.int32()),
-            "attributes": pa.array(attributes, pa.map_(pa.string(), pa.string())),
+            "attributes": pa.array(values, TEXT_MAP),
             "rings": _as_rings(shapes),
-            "problem": pa.repeat(pa.scalar(problem, pa.string()), len(numbers)),
         }
     )
 

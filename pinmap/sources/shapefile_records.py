@@ -5,7 +5,7 @@ Only what polygon layers need is here: polygon and null shapes, and flat attribu
 
 import math
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,8 @@ VERTEX = np.dtype("<2f8")
 
 # Where each ring starts, and the x and y of all vertices; None for a null shape.
 Shape = tuple[Sequence[int], np.ndarray] | None
+# An encoded shape and its encoded attributes.
+Record = tuple[bytes, Sequence[bytes]]
 
 
 @dataclass(frozen=True)
@@ -110,63 +112,62 @@ def encode_shape(shape: Shape) -> bytes:
 
 
 class FileSet:
-    """One shapefile being filled with encoded records, up to a size limit per file."""
+    """The layout of one shapefile, which its headers state and all its records decide."""
 
     def __init__(self, fields: Sequence[Field], max_file_bytes: int):
         self._fields = fields
         self._limit = max_file_bytes
         self._widths = [field.decimals + 2 if field.decimals else 1 for field in fields]
         self._shp_bytes = HEADER_BYTES
-        self._shapes: list[bytes] = []
-        self._rows: list[Sequence[bytes]] = []
+        self._count = 0
+        self._extent: tuple[float, ...] = ()
 
     def __len__(self) -> int:
-        return len(self._shapes)
+        return self._count
 
-    def add(self, shape: bytes, values: Sequence[bytes]) -> bool:
-        """Add a record, unless that would take a file over the limit."""
+    def admit(self, shape: bytes, values: Sequence[bytes]) -> bool:
+        """Make room for a record, unless that would take a file over the limit."""
         widths = [max(width, len(value)) for width, value in zip(self._widths, values)]
         shp_bytes = self._shp_bytes + 8 + len(shape)
         dbf_bytes = 34 + 32 * len(widths) + (len(self) + 1) * (1 + sum(widths))
         if max(shp_bytes, dbf_bytes) > self._limit:
             return False
-        self._widths, self._shp_bytes = widths, shp_bytes
-        self._shapes.append(shape)
-        self._rows.append(values)
+        self._widths, self._shp_bytes, self._count = widths, shp_bytes, self._count + 1
+        if len(shape) > 4:
+            box = struct.unpack_from("<4d", shape, 4)
+            known = self._extent or box
+            self._extent = (*map(min, known[:2], box[:2]), *map(max, known[2:], box[2:]))
         return True
 
-    def files(self) -> dict[str, bytes]:
-        """The content of each file, by extension."""
-        shp, shx, offset = [], [], HEADER_BYTES
-        for number, shape in enumerate(self._shapes, start=1):
-            shp += [struct.pack(">2i", number, len(shape) // 2), shape]
-            shx.append(struct.pack(">2i", offset // 2, len(shape) // 2))
-            offset += 8 + len(shape)
-        boxes = np.frombuffer(b"".join(shape[4:36] for shape in self._shapes) or bytes(32), "<4f8")
-        extent = (*boxes[:, :2].min(axis=0), *boxes[:, 2:].max(axis=0))
-
-        def with_header(parts: list[bytes]) -> bytes:
-            words = (HEADER_BYTES + sum(map(len, parts))) // 2
-            head = struct.pack(">i20xi", FILE_CODE, words)
-            return b"".join([head, struct.pack("<2i4d32x", VERSION, POLYGON, *extent), *parts])
-
-        return {
-            "shp": with_header(shp),
-            "shx": with_header(shx),
-            "dbf": self._dbf(),
+    def contents(self, chunks: Iterable[Sequence[Record]]) -> Iterator[dict[str, bytes]]:
+        """The next bytes of each file, by extension, given the admitted records again in order."""
+        yield {
+            "shp": self._shape_header(self._shp_bytes),
+            "shx": self._shape_header(HEADER_BYTES + 8 * len(self)),
+            "dbf": self._table_header(),
             "cpg": b"UTF-8",
         }
-
-    def _dbf(self) -> bytes:
+        pads = [bytes.ljust if field.code == "C" else bytes.rjust for field in self._fields]
+        number, offset = 1, HEADER_BYTES
+        for records in chunks:
+            shp, shx, dbf = [], [], []
+            for shape, row in records:
+                shp += [struct.pack(">2i", number, len(shape) // 2), shape]
+                shx.append(struct.pack(">2i", offset // 2, len(shape) // 2))
+                dbf += [b" ", *(pad(value, n) for pad, value, n in zip(pads, row, self._widths))]
+                number, offset = number + 1, offset + 8 + len(shape)
+            yield {"shp": b"".join(shp), "shx": b"".join(shx), "dbf": b"".join(dbf)}
+        yield {"dbf": b"\x1a"}
+
+    def _shape_header(self, file_bytes: int) -> bytes:
+        described = struct.pack("<2i4d32x", VERSION, POLYGON, *(self._extent or (0,) * 4))
+        return struct.pack(">i20xi", FILE_CODE, file_bytes // 2) + described
+
+    def _table_header(self) -> bytes:
         sizes = (len(self), 33 + 32 * len(self._fields), 1 + sum(self._widths))
         # dBASE III, dated 2000-01-01 so that equal tables give equal files.
         parts = [struct.pack("<4BIHH20x", 3, 100, 1, 1, *sizes)]
         for field, width in zip(self._fields, self._widths):
             described = (field.name.encode(), field.code.encode(), width, field.decimals)
             parts.append(struct.pack("<11sc4xBB14x", *described))
-        pads = [bytes.ljust if field.code == "C" else bytes.rjust for field in self._fields]
-        rows = (
-            b" " + b"".join(pad(value, width) for pad, value, width in zip(pads, row, self._widths))
-            for row in self._rows
-        )
-        return b"".join([*parts, b"\r", *rows, b"\x1a"])
+        return b"".join([*parts, b"\r"])

@@ -1,8 +1,10 @@
 """Polygon layers written as folders of shapefiles, one or more file sets per task."""
 
+import marshal
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
 from itertools import count, pairwise
 
@@ -14,14 +16,15 @@ from pyspark.sql import types as T
 
 from pinmap.functions import geometry
 from pinmap.functions.columns import quoted
-from pinmap.sources.files import Location, staging_folder, task_file_system, write_from_task
+from pinmap.sources.files import Location, publish, staging_folder, task_file_system
+from pinmap.sources.scratch import measure
 from pinmap.sources.shapefile_reader import as_type, read_shapefiles
-from pinmap.sources.shapefile_records import NAME_BYTES, Field, FileSet, Shape, encode_shape
+from pinmap.sources.shapefile_records import NAME_BYTES, Field, FileSet, Record, Shape, encode_shape
 
 FORMAT_LIMIT_BYTES = 2**31 - 1
-# A task holds one file set in memory, so sets stay well under the format's limit.
-DEFAULT_FILE_BYTES = 512 << 20
+CHUNK_BYTES = 16 << 20
 EXTENSIONS = ("shp", "shx", "dbf", "cpg")
+READY = "ready"
 
 
 def write_shapefiles(
@@ -29,7 +32,7 @@ def write_shapefiles(
     path: str,
     file_sets: int | None = None,
     replace: bool = False,
-    max_file_bytes: int = DEFAULT_FILE_BYTES,
+    max_file_bytes: int = FORMAT_LIMIT_BYTES,
 ) -> DataFrame:
     """Write `rings` as shapes and all other columns as attributes; return the layer as stored.
 
@@ -39,7 +42,7 @@ def write_shapefiles(
 
     Tasks write to a staging folder under names of their own. Only the sets of successful tasks
     are gathered, and they appear at `path` in one rename. An existing `path` is an error unless
-    `replace` is set, which writes over the sets of the same names and never deletes others.
+    `replace` is set, which exchanges the whole folder (see `publish`).
     """
     if max_file_bytes > FORMAT_LIMIT_BYTES:
         raise ValueError("a shapefile's files must stay under 2 GB")
@@ -56,8 +59,16 @@ def write_shapefiles(
     )
     with staging_folder(target) as staging:
         write = partial(_write_sets, fields=fields, folder=staging.uri, limit=max_file_bytes)
-        stems = [row.stem for row in records.mapInArrow(write, "stem string").collect()]
-        _publish(stems or [_save(FileSet(fields, max_file_bytes), staging.uri)], staging, target)
+        name = F.format_string("part-%05d-%03d", F.spark_partition_id(), "number")
+        drafts = measure(records.mapInArrow(write, "stem string, number long").select("stem", name))
+        (staging / READY).make_folder()
+        if drafts.rows:
+            gathered = drafts.frame.mapInArrow(partial(_gather_sets, staging.uri), "sets long")
+            gathered.write.save(format="noop", mode="append")
+        else:
+            _gather(staging.uri, _Draft(fields, staging.uri, max_file_bytes).save(), "part-empty")
+        (staging / READY).mark_complete()
+        publish(staging / READY, target)
     stored = read_shapefiles(layer.sparkSession, path, [field.name for field in fields])
     typed = (as_type(F.col(f.name), c.dataType.simpleString()) for f, c in zip(fields, columns))
     return stored.select(*typed, "rings").toDF(*stored.columns)
@@ -90,39 +101,75 @@ def _field(name: str, kind: T.DataType) -> Field:
     raise TypeError(f"a shapefile cannot hold {name} of type {kind.simpleString()}")
 
 
-def _publish(stems: Sequence[str], staging: Location, target: Location) -> None:
-    ready = staging / "ready"
-    ready.make_folder()
-    for number, stem in enumerate(stems):
-        for extension in EXTENSIONS:
-            (staging / f"{stem}.{extension}").move_to(ready / f"part-{number:05}.{extension}")
-    if not target.exists():
-        ready.mark_complete()
-        ready.move_to(target)
-        return
-    names = ready.names()
-    if others := {name for name in target.names() if name.endswith(".shp")} - set(names):
-        raise FileExistsError(f"{target} holds shapefiles that would stay: {sorted(others)}")
-    (system, source), (_, folder) = task_file_system(ready.uri), task_file_system(target.uri)
-    for name in names:
-        system.move(f"{source}/{name}", f"{folder}/{name}")
-    target.mark_complete()
+class _Draft:
+    """A file set in the making. Its records wait in `folder` until its headers are known."""
+
+    def __init__(self, fields: Sequence[Field], folder: str, limit: int):
+        self.layout, self._stem = FileSet(fields, limit), uuid.uuid4().hex
+        self._system, self._path = task_file_system(f"{folder}/{self._stem}")
+        self._held: list[Record] = []
+        self._held_bytes = self._spilled = 0
+
+    def add(self, shape: bytes, values: Sequence[bytes]) -> bool:
+        """Add a record, unless that would take a file over the limit."""
+        if not self.layout.admit(shape, values):
+            return False
+        self._held.append((shape, values))
+        self._held_bytes += len(shape) + sum(map(len, values))
+        if self._held_bytes >= CHUNK_BYTES:
+            with self._system.open_output_stream(f"{self._path}.{self._spilled}") as stream:
+                stream.write(marshal.dumps(self._held))
+            self._held, self._held_bytes, self._spilled = [], 0, self._spilled + 1
+        return True
+
+    def save(self) -> str:
+        """Write the files, and return their name without its extension."""
+        with ExitStack() as stack:
+            opened = (self._system.open_output_stream(f"{self._path}.{e}") for e in EXTENSIONS)
+            streams = dict(zip(EXTENSIONS, map(stack.enter_context, opened)))
+            for contents in self.layout.contents(self._chunks()):
+                for extension, content in contents.items():
+                    streams[extension].write(content)
+        return self._stem
+
+    def _chunks(self) -> Iterator[list[Record]]:
+        for number in range(self._spilled):
+            with self._system.open_input_stream(f"{self._path}.{number}") as stream:
+                yield marshal.loads(stream.read())
+        yield self._held
 
 
 def _write_sets(
     batches: Iterator[pa.RecordBatch], fields: Sequence[Field], folder: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    stems, current = [], FileSet(fields, limit)
+    stems, draft = [], _Draft(fields, folder, limit)
     for batch in batches:
         values = [map(f.encode, c.to_pylist()) for f, c in zip(fields, batch.columns[1:])]
         for shape, *row in zip(map(encode_shape, _shapes(batch.column(0))), *values):
-            while not current.add(shape, row):
-                if not current:
+            while not draft.add(shape, row):
+                if not draft.layout:
                     raise ValueError(f"a single record needs more than {limit} bytes")
-                stems.append(_save(current, folder))
-                current = FileSet(fields, limit)
-    if current:
-        yield pa.record_batch({"stem": [*stems, _save(current, folder)]})
+                stems.append(draft.save())
+                draft = _Draft(fields, folder, limit)
+    if draft.layout:
+        stems.append(draft.save())
+        yield pa.record_batch({"stem": stems, "number": range(len(stems))})
+
+
+def _gather_sets(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for stem, name in zip(*batch.to_pydict().values()):
+            _gather(folder, stem, name)
+        yield pa.record_batch({"sets": [batch.num_rows]})
+
+
+def _gather(folder: str, stem: str, name: str) -> None:
+    """Give a finished set its final name. A retry moves only what is not yet there."""
+    system, path = task_file_system(folder)
+    for extension in EXTENSIONS:
+        final = f"{path}/{READY}/{name}.{extension}"
+        if not system.get_file_info(final).is_file:
+            system.move(f"{path}/{stem}.{extension}", final)
 
 
 def _shapes(polygons: pa.ListArray) -> Iterator[Shape]:
@@ -137,10 +184,3 @@ def _shapes(polygons: pa.ListArray) -> Iterator[Shape]:
         else:
             starts = [start - ring_starts[first] for start in ring_starts[first:end]]
             yield starts, vertices[ring_starts[first] : ring_starts[end]]
-
-
-def _save(file_set: FileSet, folder: str) -> str:
-    stem = uuid.uuid4().hex
-    for extension, content in file_set.files().items():
-        write_from_task(f"{folder}/{stem}.{extension}", content)
-    return stem

@@ -1,7 +1,10 @@
 """Polygon layers in and out of shapefiles. The damaged archives are made up."""
 
+from contextlib import suppress
 from datetime import date
+from itertools import count
 from pathlib import Path
+from zipfile import ZipFile
 
 import pytest
 from pyspark import TaskContext
@@ -9,7 +12,10 @@ from pyspark.errors import PySparkException
 
 from pinmap.functions.geometry import RINGS_TYPE
 from pinmap.jobs.maps import ingest_layer
+from pinmap.jobs.prepare import prepare_incidents
 from pinmap.queries.layers import export_parcel_layer, ingest_polygon_layers
+from pinmap.sources import shapefile_writer
+from pinmap.sources.files import Location
 from pinmap.sources.shapefile_reader import read_layer
 from pinmap.sources.shapefile_writer import write_shapefiles
 from tests import brute_force, odd_dataset
@@ -158,8 +164,56 @@ def test_archived_layers_are_ingested_with_their_measures(spark, odd_data):
 
 
 def test_every_parcel_comes_back_from_its_export(either_spark, odd_data):
-    exported = export_parcel_layer(either_spark, odd_data).drop("perimeter")
+    exported = export_parcel_layer(either_spark, odd_data)
     # Rings, vertices and clockwise rings of the parcels that are not one plain quadrilateral.
     counts = {5: (1, 5, 0), 6: (2, 10, 1)} | dict.fromkeys([7, 9, 10, 11, 12], (0, 0, 0))
-    expected = [(key, use, *counts.get(key, (1, 5, 1))) for key, use, _ in odd_dataset.PARCELS]
+    expected = []
+    for key, use, rings in odd_dataset.PARCELS:
+        shape = counts.get(key, (1, 5, 1))
+        expected.append((key, use, *shape, brute_force.perimeter(rings) if shape[0] else None))
     assert_same_rows(exported, expected)
+
+
+def test_a_layer_may_have_any_number_of_fields(spark, tmp_path):
+    fields = {f"F{number}": "C" for number in range(1100)}
+    folder = folder_with(tmp_path, {"wide.zip": archive_of(fields, [(*fields, [SQUARE])])})
+    layer = read_layer(spark, folder)
+    assert len(layer.columns) == 1101 and layer.select("F1099").first().F1099 == "F1099"
+
+
+def test_all_shapefiles_of_an_archive_count_and_skipped_ones_are_reported(spark, tmp_path, caplog):
+    layer = folder_with(tmp_path / "layer", {"empty.zip": b"", "junk.zip": b"junk"})
+    with ZipFile(f"{layer}/two.zip", "w") as archive:
+        for name, ring in (("a", SQUARE), ("b", ISLAND)):
+            archive.writestr(f"{name}.shp", shape_file([[ring]]))
+            archive.writestr(f"{name}.DBF", table_file({"ZCTA5CE10": "C"}, [[name]]))
+    raw = folder_with(tmp_path / "raw", {"incidents.csv": "x,y\n1,1\n4.5,4.5"})
+    outcome = prepare_incidents(spark, raw, layer, f"{tmp_path}/out")
+    assert_same_rows(outcome.table.drop("y"), [(1.0, "a"), (4.5, "a"), (4.5, "b")])
+    assert outcome.figures == {"unreadable_files": 2}
+    assert "empty.zip: empty file" in caplog.text
+
+
+def test_one_shapefile_stays_one_when_it_outgrows_a_task_s_buffer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shapefile_writer, "CHUNK_BYTES", 500)
+    polygons = {zone**5: [rectangle(zone, 0, zone + 1, 1)] for zone in range(41)}
+    write_shapefiles(layer_of(spark, polygons), f"{tmp_path}/out", file_sets=1)
+    assert len(list(tmp_path.glob("out/part-*"))) == 4
+    assert {int(row["zone"]): rings for row, rings in read_folder(tmp_path / "out")} == polygons
+
+
+@pytest.mark.parametrize("failing_move, survivors", [(0, "abc"), (1, "abc"), (None, "z")])
+def test_replacing_leaves_the_old_layer_or_the_new(spark, tmp_path, failing_move, survivors):
+    path, moves, move_to = f"{tmp_path}/out", count(), Location.move_to
+    write_shapefiles(layer_of(spark, {name: [SQUARE] for name in "abc"}), path, file_sets=3)
+
+    def flaky_move(source, target):
+        if next(moves) == failing_move:
+            raise OSError("stopped")
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, suppress(OSError):
+        patch.setattr(Location, "move_to", flaky_move)
+        write_shapefiles(layer_of(spark, {"z": [ISLAND]}), path, file_sets=1, replace=True)
+    expected = {name: [ISLAND if name == "z" else SQUARE] for name in survivors}
+    assert {row["zone"]: rings for row, rings in read_folder(path)} == expected

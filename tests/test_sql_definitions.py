@@ -64,6 +64,8 @@ DEFINITIONS = {
     updates.merge_incident_updates: updates.MERGED_INCIDENTS_SQL,
     updates.refresh_daily_counts: updates.REFRESHED_COUNTS_SQL,
     updates.incident_correction_audit: updates.CORRECTED_COLUMNS_SQL,
+    updates.incident_version_history: updates.VERSION_SPANS_SQL,
+    density.hotspot_hit_rates: density.HIT_RATES_SQL,
     density.density_tile_pyramid: density.TILE_PYRAMID_SQL,
     density.incident_heat_surface: density.HEAT_SURFACE_SQL,
     density.grid_hotspot_scores: density.HOTSPOT_SCORES_SQL,
