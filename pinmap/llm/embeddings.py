@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.llm.batches import struct_array
-from pinmap.llm.tiles import map_tiles, merge_roots
+from pinmap.llm.forests import merge_roots
 from pinmap.operators.components import with_component
+from pinmap.operators.tiles import map_tiles
 from pinmap.sources.scratch import Measured, materialize, measure
 
 CELL_VECTORS = 4096

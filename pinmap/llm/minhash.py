@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from pinmap.llm.batches import map_texts, utf8
 from pinmap.llm.bottom_k import SKETCH_TYPE, Similarity
-from pinmap.llm.tiles import block_count, map_groups, map_tiles, merge_roots
+from pinmap.llm.forests import merge_roots
 from pinmap.operators.components import with_component
 from pinmap.operators.joins import lookup_join
+from pinmap.operators.tiles import block_count, map_groups, map_tiles
 from pinmap.sources.scratch import materialize, measure
 
 BLOCK_DOCUMENTS = 1024

@@ -122,8 +122,8 @@ def test_no_documents_give_no_rows(spark):
     assert with_toxicity(nothing, fit_toxicity(nothing, given)).collect() == []
 
 
-def test_held_out_labels_of_the_sample_corpus_are_predicted(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, samples):
+    folder = os.path.join(samples, "sf0.1")
     documents, labels = read_tables(spark, folder, "documents", "labels")
     seen, unseen = labels.where("doc_id % 5 > 0"), labels.where("doc_id % 5 = 0")
     rows = documents.join(unseen.withColumnRenamed("toxic", "insulting"), "doc_id")

@@ -3,7 +3,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pinmap.llm.batches import bounded_runs
-from pinmap.llm.tiles import merge_roots
+from pinmap.llm.forests import merge_roots
 from pinmap.llm.words import phrase_hashes, split_words
 from tests.llm.corpora import least_reachable
 
