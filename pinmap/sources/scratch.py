@@ -1,7 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
-import json
 import re
 import shutil
 import tempfile
@@ -63,18 +62,13 @@ class Measured:
 
 
 def measure(frame: DataFrame, **statistics: Column) -> Measured:
-    """Materialize `frame`, taking its size and the given aggregates in the same pass.
-
-    The aggregates come back as JSON values: numbers, text, lists or None.
-    """
+    """Materialize `frame`, and take its size and the given aggregates from what was stored."""
     row_bytes = " + ".join(_value_bytes(quoted(f.name), f.dataType) for f in frame.schema)
     sizes = F.expr("count(*) AS _rows"), F.expr(f"sum({row_bytes}) AS _bytes")
     others = (value.alias(name) for name, value in statistics.items())
-    observed = frame.observe("measured", *sizes, *others)
-    stored = materialize(observed)
-    # An `Observation` would wait for an event that a busy cluster may drop, and in Spark 4.1 it
-    # leaves the caller's session unable to score MLlib models.
-    seen = json.loads(observed._jdf.queryExecution().observedMetrics().apply("measured").json())
+    stored = materialize(frame)
+    (row,) = stored.agg(*sizes, *others).collect()
+    seen = row.asDict()
     return Measured(stored, seen.pop("_rows"), seen.pop("_bytes") or 0, seen)
 
 
