@@ -34,13 +34,33 @@ def owned_sides(pieces: np.ndarray, tile: Box, pooled: bool) -> tuple[np.ndarray
         halves, lost = zip(*(owned_sides(pieces[h], tile, pooled) for h in (earlier, ~earlier)))
         pieces, losers = np.concatenate(halves), losers.union(*lost)
     steep, walls = pieces[pieces["y1"] < pieces["y2"]], _walls(tile)
-    cuts, sides = _cuts(pieces, steep, tile), [steep[:0]]
+    cuts, ended, rising = _cuts(pieces, steep, tile), [], steep[:0]
     slabs = ARRAY_LENGTH // (len(steep) + 1) + 1
-    for first in range(0, len(cuts) - 1, slabs):
-        found, lost = _sweep(steep, walls, cuts[first : first + slabs + 1], pooled)
-        sides.append(found)
+    for band in (cuts[first : first + slabs + 1] for first in range(0, len(cuts) - 1, slabs)):
+        found, lost = _sweep(steep, walls, band, pooled)
+        found = _continued(rising, found, band[0])
+        ended.append(found[found["high"] < band[-1]])
+        rising = found[found["high"] == band[-1]]
         losers.update(lost.tolist())
-    return np.concatenate(sides), losers
+    return np.concatenate([*ended, rising]), losers
+
+
+def _continued(below: np.ndarray, above: np.ndarray, height: float) -> np.ndarray:
+    """The sides of two bands, joined where just one of an owner's ends and goes straight on."""
+
+    def alone(corners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, rows, counts = np.unique(corners, return_index=True, return_counts=True)
+        return distinct[counts == 1], rows[counts == 1]
+
+    starting = np.flatnonzero(above["low"] == height)
+    ends, lower = alone(below["owner"] + 1j * below["x_high"])
+    starts, upper = alone(above["owner"][starting] + 1j * above["x_low"][starting])
+    _, at_end, at_start = np.intersect1d(ends, starts, assume_unique=True, return_indices=True)
+    lower, upper, line = lower[at_end], starting[upper[at_start]], [*PIECE_FIELDS[:4], "direction"]
+    straight = below[line][lower] == above[line][upper]
+    for name in ("low", "x_low"):
+        above[name][upper[straight]] = below[name][lower[straight]]
+    return np.concatenate([np.delete(below, lower[straight]), above])
 
 
 def _walls(tile: Box) -> np.ndarray:
