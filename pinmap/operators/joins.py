@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pinmap.functions.columns import quoted
 from pinmap.sources.scratch import Measured, materialize, measure
 
 BROADCAST_SETTING = "spark.pinmap.broadcastBytes"
@@ -94,5 +95,5 @@ def _hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _row_hash(rows: DataFrame) -> Column:
     """Differs between copies of a row in different partitions, yet repeats when a task does."""
-    numbers = [rows[i] for i, f in enumerate(rows.schema) if isinstance(f.dataType, T.NumericType)]
+    numbers = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, T.NumericType)]
     return F.hash(F.spark_partition_id(), *numbers)

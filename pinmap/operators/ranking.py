@@ -10,6 +10,8 @@ from pinmap.functions.columns import ColumnOrName, column, zero_if_null
 from pinmap.operators.joins import lookup_join
 from pinmap.sources.scratch import materialize
 
+SAMPLE_MARGIN = 64
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str
@@ -23,6 +25,16 @@ def top_k(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def hash_sample(rows: DataFrame, key: str, available: int, wanted: int) -> DataFrame:
+    """Of `available` rows with distinct keys, the `wanted` whose keys have the least hashes.
+
+    A bare limit would gather `wanted` rows from every task, so most are filtered out before it.
+    """
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    candidates = rows.where(draw * available <= 2 * wanted + SAMPLE_MARGIN)
+    return candidates.orderBy(draw, key).limit(wanted)
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[ColumnOrName], **totals: ColumnOrName
 ) -> DataFrame:
