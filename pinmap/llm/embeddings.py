@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pinmap.llm.batches import struct_array
 from pinmap.llm.forests import merge_roots
 from pinmap.operators.components import with_component
+from pinmap.operators.ranking import hash_sample
 from pinmap.operators.tiles import map_tiles
 from pinmap.sources.scratch import Measured, materialize, measure
 
@@ -94,7 +95,7 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 def _pivots(originals: Measured, cell_vectors: int) -> dict[int, np.ndarray]:
     """For each length of vector, pivots that lie far apart, picked from a bounded sample."""
     wanted = min(max(ceil(originals.rows / cell_vectors), MIN_PIVOTS), MAX_PIVOTS)
-    sample = originals.frame.orderBy(F.xxhash64("node")).limit(wanted * CANDIDATES_PER_PIVOT)
+    sample = hash_sample(originals.frame, "node", originals.rows, wanted * CANDIDATES_PER_PIVOT)
     by_length = defaultdict(list)
     for vector in sample.select("vector").toArrow()["vector"].to_numpy():
         by_length[len(vector)].append(vector)

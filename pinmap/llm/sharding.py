@@ -85,7 +85,7 @@ def _rounded_up(size: Column) -> Column:
 
 
 def _shard_of_rank(rows: DataFrame, runs: Runs) -> Column:
-    """The shard of the group at each `rank`. There are about as many runs as sizes and shards."""
+    """The shard of the group at each `rank`. There is a run per size and a few per shard."""
     shards, lengths = np.array(runs, np.int64).reshape(-1, 2).T
     plan = rows.sparkSession.sparkContext.broadcast((shards.astype(np.int32), np.cumsum(lengths)))
 

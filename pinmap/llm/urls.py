@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from pinmap.functions.columns import quoted
 from pinmap.operators.joins import lookup_join
-from pinmap.sources.scratch import Measured, measure
+from pinmap.operators.ranking import hash_sample
+from pinmap.sources.scratch import Measured, materialize, measure
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -56,14 +57,14 @@ class UrlModel:
 def fit_url_model(
     labelled: DataFrame, max_rows: int = 50_000, trees: int = 16, depth: int = 4
 ) -> UrlModel:
-    """Learn from rows of a `url` and whether it is `blocked`. Rows with a null are ignored.
+    """Learn from rows of a `url` and whether it is `blocked`. Nulls and repeats are ignored.
 
     Suffix statistics cover all rows. The trees see at most `max_rows`, half from each class where
     it has that many, each weighted by the rows that it stands for. With fewer than two classes
     there is nothing to tell apart: every URL gets the one class, or is allowed if there is none.
     """
     known = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
-    known = known.withColumns(_parts(F.col("url")))
+    known = materialize(known.distinct()).withColumns(_parts(F.col("url")))
     counts = known.groupBy("suffix").agg(F.count("*").alias("n"), F.count_if("blocked").alias("b"))
     counts = measure(counts, urls=F.sum("n"), blocked=F.sum("b"))
     urls, blocked = (counts.statistics[name] or 0 for name in ("urls", "blocked"))
@@ -76,12 +77,12 @@ def fit_url_model(
 
     def drawn(label: bool, available: int) -> DataFrame:
         taken = min(available, max(1, max_rows // 2))
-        rows = known.where(F.col("blocked") == label).orderBy(F.xxhash64("url"), "url").limit(taken)
+        rows = hash_sample(known.where(F.col("blocked") == label), "url", available, taken)
         return rows.withColumns({"label": F.lit(float(label)), "weight": F.lit(available / taken)})
 
     sample = _with_features(drawn(True, blocked).union(drawn(False, urls - blocked)), untrained)
     names = [*_lexical_features(), *SUFFIX_STATISTICS]
-    sample = measure(sample.select("label", "weight", *names)).frame
+    sample = materialize(sample.select("label", "weight", *names))
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(sample)
     booster = GBTClassifier(weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
     return UrlModel(_compiled(booster.fit(vectors), names), untrained.suffixes, rate)
