@@ -2,7 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -10,6 +10,11 @@ MAX_STEPS = 150
 REMEMBERED_STEPS = 8
 RELATIVE_TOLERANCE = 1e-5
 INITIAL_ROOT = 0.03
+# Of the outcome of a row that the model fits well. It only scales the search.
+TYPICAL_VARIANCE = 0.01
+
+# From a point to the loss there and its gradient.
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -73,7 +78,11 @@ def fit_cumulative_link(
 
     start = np.zeros(width + cuts)
     start[:width] = INITIAL_ROOT if evidence_only else 0
-    return model(_minimise(objective, start))
+    # Common features curve the loss far more than rare ones, so their steps must be shorter.
+    curvature = np.concatenate([np.zeros(width), np.full(cuts, importance.sum())])
+    for chunk, factors in zip(features, np.split(importance, chunk_ends)):
+        replace(chunk, values=chunk.values**2).add_to(curvature, factors)
+    return model(_minimise(objective, start, 1 / (TYPICAL_VARIANCE * curvature + 2 * penalty)))
 
 
 def log_loss(
@@ -90,14 +99,12 @@ def log_loss(
     return importance @ losses, importance * (above - below), by_edge[1:-1]
 
 
-def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
-) -> np.ndarray:
+def _minimise(objective: Objective, point: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS, halving each step until the loss falls."""
     loss, gradient = objective(point)
     history = deque(maxlen=REMEMBERED_STEPS)
     for _ in range(MAX_STEPS):
-        step = -_newton_step(gradient, history)
+        step = -_newton_step(gradient, history, scale)
         while True:
             with np.errstate(all="ignore"):
                 next_loss, next_gradient = objective(point + step)
@@ -114,15 +121,15 @@ def _minimise(
     return point
 
 
-def _newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
+def _newton_step(gradient: np.ndarray, history: deque, scale: np.ndarray) -> np.ndarray:
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
+        return scale * gradient / max(np.linalg.norm(scale * gradient), 1)
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
         shares.append(step @ direction / (step @ change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= scale * (step @ change) / (change @ (scale * change))
     for step, change in history:
         direction += (shares.pop() - change @ direction / (step @ change)) * step
     return direction

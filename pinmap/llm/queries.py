@@ -18,7 +18,7 @@ from pinmap.llm.mixing import Level, Recipe, mix_sources
 from pinmap.llm.quality import fit_quality, with_quality
 from pinmap.llm.sharding import assign_shards, record_size, text_digest
 from pinmap.llm.substrings import remove_repeated_passages
-from pinmap.llm.toxicity import fit_toxicity, with_toxicity
+from pinmap.llm.toxicity import fit_toxicity, severity_ratings, with_toxicity
 from pinmap.sources.dataset import read_table, read_tables
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -27,9 +27,9 @@ SHARDS = 24
 # The sources of each curated domain; all others are "web".
 DOMAIN_SOURCES = {
     "books": ["src10", "src11", "src12", "src13", "src14", "src15", "src16"],
-    "reference": ["src17", "src18", "src19"],
+    "journals": ["src17", "src18", "src19"],
 }
-DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.3, "reference": 0.15}
+DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.3, "journals": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
 OTHER_LANGUAGE_WEIGHT = 0.02
 
@@ -100,9 +100,9 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_severities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected severity, on the scale of the `toxic` label, and its verdict."""
+    """Each document's expected severity, from 0 (clean) to 3, and whether it is toxic at all."""
     documents, labels = read_tables(spark, data_dir, "documents", "labels")
-    model = fit_toxicity(documents, labels.selectExpr("doc_id", "toxic AS grade"))
+    model = fit_toxicity(documents, severity_ratings(documents, labels))
     judged = with_toxicity(documents, model)
     return judged.select("doc_id", "expected_severity", "toxic_probability", "toxic")
 

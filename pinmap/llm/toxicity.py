@@ -8,10 +8,34 @@ from pyspark.sql import functions as F
 
 from pinmap.llm.cumulative_link import SparseRows
 from pinmap.llm.ordinal import OrdinalModel, SampleBound, fit_ordinal, hashed_counts
-from pinmap.llm.words import WHITESPACE, mix, split_words
+from pinmap.llm.words import WHITESPACE, split_words
+from pinmap.operators.joins import lookup_join
 
 PENALTY = 0.5
 STEM_BYTES = 4
+# A word is abusive if it is in this many toxic documents, and those are this share of its own.
+ABUSIVE_DOCUMENTS, ABUSIVE_SHARE = 3, 0.9
+# The numbers of different abusive words from which a toxic document has severity 2 and 3.
+SEVERITY_STEPS = (3, 6)
+
+
+def severity_ratings(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """`doc_id` and a `grade` from 0 to 3, for `labels` that only say whether a text is `toxic`.
+
+    Clean documents get 0. Toxic ones get 1, or more if they use many of the words that hardly any
+    clean one does. Null labels give no grade, and of conflicting ones the toxic label holds.
+    """
+    flags = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    labelled = lookup_join(documents.select("doc_id", "text"), flags.dropna(), ["doc_id"])
+    words = F.array_remove(F.array_distinct(F.split(F.lower("text"), r"[\s\p{Punct}]+")), "")
+    uses = labelled.select("doc_id", "toxic", F.explode(words).alias("word"))
+    needed = F.greatest(F.count("*") * ABUSIVE_SHARE, F.lit(ABUSIVE_DOCUMENTS))
+    judged = uses.groupBy("word").agg((F.count_if("toxic") >= needed).alias("abusive"))
+    abuse = lookup_join(uses.where("toxic"), judged.where("abusive"), ["word"], "semi")
+    counts = abuse.groupBy("doc_id").agg(F.count_distinct("word").alias("words"))
+    steps = (F.when(F.col("words") >= step, 1).otherwise(0) for step in SEVERITY_STEPS)
+    grade = sum(steps, F.col("toxic").cast("int"))
+    return flags.join(counts, "doc_id", "left").select("doc_id", grade.alias("grade"))
 
 
 def fit_toxicity(
@@ -45,7 +69,7 @@ def word_features(texts: list[bytes]) -> SparseRows:
     """Which words and which stems of words a text has, whatever their case and punctuation."""
     lowered = [text.decode(errors="replace").lower().encode() for text in texts]
     words = split_words(lowered, WHITESPACE + string.punctuation.encode())
-    owners, has_stem = words.owners(), words.ends - words.starts >= STEM_BYTES
-    hashes = np.concatenate([words.hashes(), mix(words.hashes(STEM_BYTES)[has_stem])])
-    counts = hashed_counts(len(texts), np.concatenate([owners, owners[has_stem]]), hashes)
+    owners, (stemmed, stems) = words.owners(), words.stems(STEM_BYTES)
+    owners = np.concatenate([owners, owners[stemmed]])
+    counts = hashed_counts(len(texts), owners, np.concatenate([words.hashes(), stems]))
     return SparseRows(counts.lengths, counts.slots, np.ones_like(counts.values))

@@ -27,16 +27,25 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its stem of `max_bytes`, read eight bytes at a time."""
-        lengths = np.clip(self.ends - self.starts, 1, max_bytes)
+    def hashes(self) -> np.ndarray:
+        """A hash of each word, which is read eight bytes at a time."""
+        lengths = self.ends - self.starts
         blocks = -(-lengths // BLOCK_BYTES)
         skipped = positions(blocks) * BLOCK_BYTES
-        left = (np.repeat(lengths, blocks) - skipped).view(np.uint64)
+        starts, left = self.starts.repeat(blocks) + skipped, lengths.repeat(blocks) - skipped
+        return np.add.reduceat(self._block_hashes(starts, left), np.cumsum(blocks) - blocks)
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have `length` bytes, at most eight, and a hash of just those bytes."""
+        words = np.flatnonzero(self.ends - self.starts >= length)
+        return words, mix(self._block_hashes(self.starts[words], np.array([length])))
+
+    def _block_hashes(self, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Of the `left` bytes from each start, a hash of their number and of the first eight."""
         from_each_byte = np.ndarray(len(self.data) - BLOCK_BYTES, "<u8", self.data, strides=(1,))
-        content = from_each_byte[np.repeat(self.starts, blocks) + skipped]
-        content <<= 8 * (BLOCK_BYTES - np.minimum(left, BLOCK_BYTES))
-        return np.add.reduceat(mix(content + left * GOLDEN), np.cumsum(blocks) - blocks)
+        left = left.view(np.uint64)
+        content = from_each_byte[starts] << 8 * (BLOCK_BYTES - np.minimum(left, BLOCK_BYTES))
+        return mix(content + left * GOLDEN)
 
 
 def split_words(texts: list[bytes], separators: bytes = WHITESPACE) -> Words:

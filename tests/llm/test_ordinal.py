@@ -1,4 +1,3 @@
-import os
 import random
 
 import numpy as np
@@ -9,9 +8,10 @@ from pinmap.llm.cumulative_link import SparseRows, fit_cumulative_link, log_loss
 from pinmap.llm.ordinal import SampleBound
 from pinmap.llm.quality import fit_quality, with_quality
 from pinmap.llm.queries import quality_grades, quality_ratings, toxicity_severities
-from pinmap.llm.toxicity import fit_toxicity, with_toxicity
+from pinmap.llm.toxicity import fit_toxicity, severity_ratings, with_toxicity
 from pinmap.sources.dataset import read_tables
 from tests.llm.corpora import corpus, prose, with_clashing_columns
+from tests.support import assert_same_rows
 
 # Insults made up for these tests.
 INSULTS = ("blargh", "snorf", "grubnik", "zonker", "plonkit", "wazzle")
@@ -102,6 +102,15 @@ def test_insults_are_found_at_the_end_of_a_long_text_and_odd_rows_are_clean(spar
     assert sorted(verdicts, key=str) == [(doc, doc is None) for doc, _ in rows]
 
 
+def test_yes_or_no_labels_are_graded_by_their_abusive_words(shuffling_spark):
+    documents = with_clashing_columns(corpus(shuffling_spark, [*map(insulting, range(60)), None]))
+    documents = documents.withColumn("text", F.regexp_replace("text", r"w(\d)\d*", "w$1"))
+    flags = [(doc, int(doc % 4 > 0)) for doc in range(60)] + [(1, 0), (60, 1), (61, None)]
+    labels = shuffling_spark.createDataFrame(flags, "doc_id long, toxic int")
+    expected = [(doc, doc % 4) for doc in range(60)] + [(60, 1), (61, None)]
+    assert_same_rows(severity_ratings(documents, labels), expected)
+
+
 def test_a_small_sample_still_holds_the_rare_grade(spark):
     documents = corpus(spark, [cluttered(4 * doc + 3 * (doc >= 5)) for doc in range(300)])
     given = ratings(spark, [(doc, 5 * (doc >= 5)) for doc in range(300)])
@@ -123,12 +132,11 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, samples):
-    folder = os.path.join(samples, "sf0.1")
-    documents, labels = read_tables(spark, folder, "documents", "labels")
+    documents, labels = read_tables(spark, f"{samples}/sf0.1", "documents", "labels")
     seen, unseen = labels.where("doc_id % 5 > 0"), labels.where("doc_id % 5 = 0")
     rows = documents.join(unseen.withColumnRenamed("toxic", "insulting"), "doc_id")
     rows = with_quality(rows, fit_quality(documents, quality_ratings(seen)))
-    rows = with_toxicity(rows, fit_toxicity(documents, seen.selectExpr("doc_id", "toxic AS grade")))
+    rows = with_toxicity(rows, fit_toxicity(documents, severity_ratings(documents, seen)))
     right = rows.selectExpr("avg(int(kept = (quality = 1)))", "avg(int(toxic = (insulting = 1)))")
     quality_accuracy, toxicity_accuracy = right.first()
     assert quality_accuracy > 0.99 and toxicity_accuracy > 0.97

@@ -15,9 +15,9 @@ def test_words_are_split_at_ascii_white_space_and_hashed_by_content(texts):
     words, expected = split_words(texts), [word for text in texts for word in text.split()]
     assert [words.data[a:b].tobytes() for a, b in zip(words.starts, words.ends)] == expected
     assert words.counts.tolist() == [len(text.split()) for text in texts]
-    for max_bytes in (None, 3):
-        stems, hashes = [word[:max_bytes] for word in expected], words.hashes(max_bytes).tolist()
-        assert len(set(stems)) == len(set(hashes)) == len(set(zip(stems, hashes)))
+    stems = [word[:3] for word in expected if len(word) >= 3]
+    for parts, hashes in ((expected, words.hashes()), (stems, words.stems(3)[1])):
+        assert len(set(parts)) == len(set(hashes)) == len(set(zip(parts, hashes, strict=True)))
 
 
 def test_hashes_depend_on_the_order_of_blocks_and_of_words():
