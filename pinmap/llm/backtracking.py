@@ -52,10 +52,13 @@ class WordEncoder:
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         if len(compatible) > REMEMBERED_PAIRS:
             compatible.clear()
-        # At each end the automaton reports the longest match first.
-        longest = dict(reversed(list(self._automaton.iter(word))))
+        longest = [None] * (len(word) + 1)
+        for end, token in self._automaton.iter(word):
+            # At each end the automaton reports the longest match first.
+            if longest[end] is None:
+                longest[end] = token
         chosen, dead_ends, end = [], set(), len(word) - 1
-        token = longest.get(end)
+        token = longest[end]
         while end >= 0:
             before = end - lengths[token]
             fits = before not in dead_ends
@@ -65,7 +68,7 @@ class WordEncoder:
                     fits = compatible[pair] = self.never_merge_across(token, chosen[-1])
             if fits:
                 chosen.append(token)
-                end, token = before, longest.get(before)
+                end, token = before, longest[before]
                 continue
             while (token := shorter[token]) == NO_TOKEN:
                 dead_ends.add(end)

@@ -10,6 +10,7 @@ A shard sends each anchor and unit once however often it holds it, so the common
 corpus is one row per shard.
 """
 
+import hashlib
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ from pinmap.llm.words import phrase_hashes, positions, split_words
 
 ANCHOR_SHARE = 0.4
 MIXED = 0
+# Together these bound the bytes of a passage, and so the memory of its automaton.
+PASSAGE_WINDOWS = 512
+LONGEST_SPELLED = 48
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,16 @@ def shard_of(doc: Column | str, count: int) -> Column:
     return F.pmod(F.xxhash64(doc), F.lit(count)).cast("int").alias("shard")
 
 
+def spelled_out(words: list[bytes]) -> bytes:
+    """Words joined by spaces. A digest, which no short word equals, stands for a long one."""
+    if max(map(len, words), default=0) > LONGEST_SPELLED:
+        words = [
+            hashlib.sha256(word).hexdigest().encode() if len(word) > LONGEST_SPELLED else word
+            for word in words
+        ]
+    return b" ".join(words)
+
+
 def recurring_passages(shards: Shards, window: int) -> DataFrame:
     """For each `shard`, the recurring `passage`s that it holds, with `first_doc` and `first_start`.
 
@@ -86,18 +100,22 @@ def _recurring_units(units: DataFrame) -> DataFrame:
 
 
 def _joined_up(units: DataFrame, window: int) -> DataFrame:
-    """Merge units that always follow each other in a shard, and do so at their first place too."""
+    """Merge units that always follow each other in a shard, and do so at their first place too.
+
+    A long run becomes several passages, which overlap so that each window lies in one.
+    """
     in_text = Window.partitionBy("doc").orderBy("start")
     ends_at = F.expr("array(first_doc, first_start + windows, start + windows)")
     follows = F.lag(ends_at).over(in_text) == F.array("first_doc", "first_start", "start")
     marked = units.withColumn("opens", F.when(F.col("glued") & follows, 0).otherwise(1))
-    runs = marked.withColumn("run", F.sum("opens").over(in_text)).groupBy("doc", "run", "first_doc")
+    runs = marked.withColumn("run", F.sum("opens").over(in_text))
+    runs = runs.groupBy("doc", "run", "first_doc", F.floor(F.col("first_start") / PASSAGE_WINDOWS))
     words = (F.sum("windows") + window - 1).cast("int")
     return runs.agg(F.min("first_start").alias("first_start"), words.alias("words"))
 
 
 def _cut_passages(documents: pa.Table, orders: pa.Table) -> pa.Table:
-    """The words at the places in `orders`, joined by single spaces."""
+    """The words at the places in `orders`, spelled out."""
     wanted = defaultdict(list)
     for row, order in enumerate(orders.to_pylist()):
         wanted[order["first_doc"]].append((row, order["first_start"], order["words"]))
@@ -107,7 +125,7 @@ def _cut_passages(documents: pa.Table, orders: pa.Table) -> pa.Table:
         for row, start, length in wanted.pop(doc, ()):
             if start + length <= len(words):
                 rows.append(row)
-                passages.append(b" ".join(words[start : start + length]))
+                passages.append(spelled_out(words[start : start + length]))
     filled = orders.drop_columns("shard").take(pa.array(rows, pa.int64()))
     return filled.append_column("passage", pa.array(passages, pa.binary()))
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from pinmap.functions.columns import quoted
 from pinmap.llm.batches import bounded_runs, utf8
-from pinmap.llm.passages import Shards, recurring_passages, shard_of
+from pinmap.llm.passages import Shards, recurring_passages, shard_of, spelled_out
 from pinmap.llm.words import split_words
 
 SHARD_BYTES = 2 << 20
@@ -67,7 +67,7 @@ def remove_repeated_passages(
 
 def _cut_repeats(documents: pa.Table, passages: pa.Table) -> pa.Table:
     texts, docs = documents["text"].to_pylist(), documents["doc"].to_pylist()
-    lines = [_as_line(b" ".join(text.split())) for text in texts]
+    lines = [_as_line(spelled_out(text.split())) for text in texts]
     repeats = defaultdict(list)
     for automaton in _automata(passages):
         for row, (doc, line) in enumerate(zip(docs, lines)):

@@ -54,7 +54,9 @@ def test_odd_rows_layout_and_other_columns_are_left_alone(shuffling_spark):
 
 def test_very_long_texts_are_cut_to_their_ends(spark):
     long = prose(4, 250_000)
-    rows = list(enumerate([long, reworded(long, 0, 30), "again " * 100_000, "w" * 500_000]))
+    texts = [long, long, reworded(long, 0, 30), "again " * 100_000]
+    texts += [f"{prose(5, 15)} {'w' * 500_000}{end} {prose(6, 15)}" for end in "aab"]
+    rows = list(enumerate(texts))
     cut = remove_repeated_passages(corpus(spark, rows)).collect()
     assert {row.doc_id: words_of(row.text) for row in cut} == words_kept(rows, 20)
 
