@@ -5,6 +5,8 @@ Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corp
 results that the operators state, and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,16 @@ from pinmap.llm.mixing import mix_sources
 from pinmap.llm.quality import fit_quality, with_quality
 from pinmap.llm.queries import quality_ratings, tokenizer_path, training_recipe
 from pinmap.llm.substrings import remove_repeated_passages
-from pinmap.sources.dataset import read_table
+from pinmap.session import get_session
+from pinmap.sources.dataset import read_table, read_tables
+from pinmap.sources.files import Location, staging_folder
 from pinmap.sources.scratch import scratch_folder
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts."""
-    model = fit_quality(docs, quality_ratings(read_table(spark, sf_dir, "labels")))
+    labelled, labels = read_tables(spark, sf_dir, "documents", "labels")
+    model = fit_quality(labelled, quality_ratings(labels))
     return with_quality(_beside_row(docs, "text"), model).where("kept").select("row.*")
 
 
@@ -62,15 +67,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is reread from the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each to what the one before has written.
+
+    A stage's folder appears in one rename, under `output_dir` or else in the shared folder.
+    Stages whose folders are already there are not run again.
+    """
+    root = Location(spark, output_dir or scratch_folder(spark, "corpus"))
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not (root / name).exists():
+            with staging_folder(root / name) as staging:
+                stage(spark, docs, sf_dir).write.parquet(str(staging / name))
+                (staging / name).move_to(root / name)
+        docs = spark.read.parquet(str(root / name))
     return docs
 
 
 def _beside_row(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, and the whole `row`, safe from the ones that it adds."""
     return docs.select(*needed, F.struct(*map(quoted, docs.columns)).alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir")
+    parser.add_argument("output_dir")
+    given = parser.parse_args()
+    run(get_session(), given.corpus_dir, given.output_dir)
