@@ -72,7 +72,16 @@ def test_what_the_mixture_draws_is_encoded(stages):
     assert sorted(row.token_ids for row in stages["encoding"]) == sorted(expected)
 
 
-def test_no_documents_give_no_rows(spark, tmp_path):
+def test_no_documents_give_no_rows_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("stopped")
+
     write_corpus(spark, tmp_path, [])
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    first, second, *others = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (second[0], fail)])
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["quality"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], fail), second, *others])
+    result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     assert "token_ids" in result.columns and result.collect() == []
