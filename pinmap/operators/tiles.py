@@ -31,6 +31,7 @@ def map_tiles(
 
     `rows` holds the boolean `is_left` and `share`, the part of a block that the row fills. Each
     side of a group is cut into blocks by a hash of `key`, and each pair of blocks is a tile.
+    `compare` never gets an empty side.
     """
     on_side = F.expr("if(is_left, share, 0)"), F.expr("if(is_left, 0, share)")
     sizes = rows.groupBy(*group).agg(*map(block_count, on_side)).toDF(*group, "_lefts", "_rights")
@@ -43,6 +44,8 @@ def map_tiles(
 
     def both_sides(table: pa.Table) -> pa.Table:
         is_left = table["is_left"].to_numpy()
+        if is_left.all() or not is_left.any():
+            return pa.table({})
         return compare(table.filter(is_left), table.filter(~is_left))
 
     return map_groups(tiled, [*group, "_tile"], both_sides, schema)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import accumulate, product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,8 @@ from pinmap.operators.components import connected_components
 from pinmap.operators.diff import count_differences, set_differences
 from pinmap.operators.heavy_hitters import heavy_hitters
 from pinmap.operators.joins import BROADCAST_SETTING, lookup_join, salted_join
-from pinmap.operators.ranking import running_totals, top_k
+from pinmap.operators.ranking import hash_sample, running_totals, top_k
+from pinmap.operators.tiles import map_tiles
 from tests.support import assert_same_rows, plan_of, session_with
 
 BOXES = "box long, x_min double, y_min double, x_max double, y_max double"
@@ -114,3 +116,24 @@ def test_heavy_hitters_stay_within_their_error(spark):
     assert {item for item, count in truth.items() if count >= 0.02 * size} <= set(found)
     assert all(0 <= truth[item] - estimate <= 0.005 * size for item, estimate in found.items())
     assert min(truth[item] for item in found) >= 0.015 * size
+
+
+@pytest.mark.parametrize("available", [0, 7, 5000])
+def test_a_hash_sample_is_the_keys_with_the_least_hashes(spark, available):
+    rows = spark.range(available)
+    expected = rows.orderBy(F.xxhash64("id")).limit(20)
+    assert_same_rows(hash_sample(rows.repartition(5), "id", available, 20), expected)
+
+
+@pytest.mark.parametrize("share", [0.1, 1.0], ids=["several rows a block", "some blocks empty"])
+def test_both_sides_of_a_group_meet_once_in_small_tiles(either_spark, share):
+    def pairs(left, right):
+        assert 0 < len(left) <= 25 and 0 < len(right) <= 25
+        return pa.table(list(zip(*product(left["id"], right["id"]))), ["a", "b"])
+
+    rows = either_spark.range(90).selectExpr(
+        "id", "id > 59 AS kind", "id % 2 = 0 AND id < 62 AS is_left", f"{share}D AS share"
+    )
+    found = map_tiles(rows, ["kind"], "id", pairs, "a long, b long")
+    left, right = rows.where("is_left").alias("l"), rows.where("NOT is_left").alias("r")
+    assert_same_rows(found, left.join(right, "kind").select("l.id", "r.id"))
