@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.operators.joins import lookup_join
-from pinmap.sources.scratch import materialize, measure
+from pinmap.sources.scratch import compact, materialize, measure
 
 CHUNK_LINKS = 1_000_000
 
@@ -26,8 +26,8 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
     def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_local_roots, _chunks(batches, chunk_links))
 
-    pending = measure(links.toDF("a", "b").selectExpr("bigint(a)", "bigint(b)").where("a != b"))
-    passes = []
+    proper = links.toDF("a", "b").selectExpr("bigint(a)", "bigint(b)").where("a != b")
+    pending, passes = measure(compact(proper)), []
     while pending.rows > chunk_links:
         both_ways = pending.frame.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         ranged = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pinmap.functions.columns import quoted
-from pinmap.sources.scratch import Measured, materialize, measure
+from pinmap.sources.scratch import Measured, compact, materialize, measure
 
 BROADCAST_SETTING = "spark.pinmap.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 96 << 20
@@ -37,7 +37,7 @@ def lookup_join(
     large one is joined by a shuffle that spreads the commonest keys of `rows` over many tasks.
     """
     if isinstance(table, DataFrame):
-        table = measure(table)
+        table = measure(compact(table))
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(keys), how)
     log.info("shuffling on %s: %d bytes are too many to broadcast", keys, table.size_bytes)

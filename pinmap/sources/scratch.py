@@ -47,6 +47,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def compact(frame: DataFrame) -> DataFrame:
+    """A table of few bytes in no more partitions than there are cores, to be materialized.
+
+    Stored straight from a wide shuffle, it would be thousands of nearly empty files.
+    """
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_wide = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0) > cores
+    return frame.repartition(cores) if is_wide else frame
+
+
 @dataclass(frozen=True)
 class Measured:
     """A materialized table, its row count, its size in memory and any other statistics."""
