@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pinmap.llm.batches import list_array, map_texts, struct_array, utf8
 from pinmap.llm.cumulative_link import SparseRows, fit_cumulative_link, sigmoid
-from pinmap.operators.ranking import top_k
+from pinmap.operators.joins import lookup_join
 from pinmap.sources.scratch import materialize
 
 SLOT_BITS = 20
@@ -115,9 +115,12 @@ def _sample(documents: DataFrame, ratings: DataFrame, bound: SampleBound) -> pa.
     sizes = documents.select(F.col("doc_id").cast("long"), F.length(utf8("text")).alias("bytes"))
     sizes = sizes.groupBy("doc_id").agg(F.max("bytes").alias("bytes"))
     rated = materialize(given.groupBy("doc_id").agg(median).join(sizes, "doc_id"))
-    turns = top_k(rated, ["grade"], [F.xxhash64("doc_id"), "doc_id"], bound.documents, "turn")
-    totals = rated.groupBy("grade").agg(F.count("*").alias("rated"))
-    sample = turns.join(totals, "grade").orderBy("turn", "grade").limit(bound.documents).toArrow()
+    rated = rated.withColumn("draw", F.xxhash64("doc_id") / 2.0**64)
+    grades = rated.groupBy("grade").agg(F.count("*").alias("rated"), F.min("draw").alias("least"))
+    # About a document's place in a shuffle of its grade, found without gathering the grade.
+    turn = F.expr("(draw - least) * rated")
+    early = lookup_join(rated, grades, ["grade"]).where(turn <= 2 * bound.documents)
+    sample = early.orderBy(turn, "doc_id").limit(bound.documents).toArrow()
     return sample.filter(np.cumsum(sample["bytes"].to_numpy()) <= bound.text_bytes)
 
 
