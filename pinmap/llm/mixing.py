@@ -109,7 +109,7 @@ def allot_budget(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     wanted = F.array_min(F.array(*weights)) > 0
     capacity = F.sum(F.col("available") * float(recipe.max_epochs)).alias("capacity")
     asked = F.sum("available") * recipe.corpus_share if recipe.tokens is None else recipe.tokens
-    root = F.expr("cast(array() AS array<string>)").alias("parent")
+    root = F.slice("path", 1, 0).alias("parent")
     budgets = leaves.groupBy(root).agg(F.lit(asked).cast("double").alias("budget"))
     siblings = Window.partitionBy("parent")
     shallowest_first = siblings.orderBy(F.col("capacity") / F.col("weight"), "node")
