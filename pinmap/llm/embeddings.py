@@ -26,7 +26,7 @@ from pinmap.llm.forests import merge_roots
 from pinmap.operators.components import with_component
 from pinmap.operators.ranking import hash_sample
 from pinmap.operators.tiles import map_tiles
-from pinmap.sources.scratch import Measured, materialize, measure
+from pinmap.sources.scratch import Measured, compact, materialize, measure
 
 CELL_VECTORS = 4096
 MIN_PIVOTS, MAX_PIVOTS = 8, 2048
@@ -55,14 +55,14 @@ def near_duplicate_vectors(
     rows = vectors.select(vec_id.alias("vec_id"), F.when(usable, embedding).alias("vector"))
     equal = rows.where("vector IS NOT NULL").groupBy("vector")
     originals = equal.agg(F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("copies"))
-    originals = measure(originals)
+    originals = measure(compact(originals))
     pivots = _pivots(originals, cell_vectors)
     placed = materialize(_with_cells(originals.frame, pivots, sqrt(2 - 2 * min_cosine)))
-    found = materialize(_join_cells(placed, min_cosine, 2 * cell_vectors))
+    found = materialize(compact(_join_cells(placed, min_cosine, 2 * cell_vectors)))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     classes = with_component(partners, "node", found.select("node", "root"))
-    labelled = materialize(originals.frame.join(classes, "node", "left"))
+    labelled = originals.frame.join(classes, "node", "left")
     component = F.coalesce("component", "node", "vec_id")
     return rows.join(labelled, "vector", "left").select(
         "vec_id",

@@ -22,7 +22,7 @@ from pinmap.llm.forests import merge_roots
 from pinmap.operators.components import with_component
 from pinmap.operators.joins import lookup_join
 from pinmap.operators.tiles import block_count, map_groups, map_tiles
-from pinmap.sources.scratch import materialize, measure
+from pinmap.sources.scratch import compact, materialize, measure
 
 BLOCK_DOCUMENTS = 1024
 BLOCK_BYTES = 1 << 20
@@ -55,10 +55,10 @@ def near_duplicates(
         )
     )
 
-    listed = materialize(_listed(originals, similarity))
+    listed = materialize(compact(_listed(originals, similarity)))
     placed = lookup_join(texts, _blocks(listed, similarity), ["doc"])
     placed = materialize(placed.withColumn("text", utf8("text")))
-    settled = materialize(_verify_blocks(placed, similarity))
+    settled = materialize(compact(_verify_blocks(placed, similarity)))
     visits = _remaining_candidates(listed, settled, similarity)
     links = settled.select("doc", "root").union(_verify_visits(visits, placed, similarity))
 
@@ -77,7 +77,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The rows that `near_duplicates` keeps, with all columns. A repeated row stays once."""
     verdicts = near_duplicates(documents, similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = measure(verdicts.where("NOT kept OR rows > 1"), repeated=F.count_if("kept"))
+    affected = measure(compact(verdicts.where("NOT kept OR rows > 1")), repeated=F.count_if("kept"))
     kept = lookup_join(documents, affected, ["doc_id"], "anti")
     if affected.statistics["repeated"]:
         repeated = affected.reshaped(affected.frame.where("kept"))
@@ -96,7 +96,8 @@ def _listed(originals: DataFrame, similarity: Similarity) -> DataFrame:
     postings = originals.select("doc", needed.alias("needed"), F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("size"), F.min("doc").alias("leader"))
     # Once stored, the lists are a plain side of the join, so Spark can split a very long one.
-    shared = postings.join(materialize(lists.where("size > 1")), "value").groupBy("doc", "needed")
+    lists = materialize(compact(lists.where("size > 1")))
+    shared = postings.join(lists, "value").groupBy("doc", "needed")
     shortest_first = F.sort_array(F.collect_list(F.struct("size", "value", "leader")))
     searched = (
         shared.agg(shortest_first.alias("shared"))
@@ -114,7 +115,7 @@ def _blocks(listed: DataFrame, similarity: Similarity) -> DataFrame:
     passes = similarity.estimate_passes(F.col("sketch"), F.col("theirs"))
     chosen = F.min(F.when(F.col("theirs").isNotNull() & passes, F.col("leader")))
     followers = offers.groupBy("doc", "share").agg(F.coalesce(chosen, "doc").alias("leader"))
-    followers = materialize(followers)
+    followers = materialize(compact(followers))
     sizes = followers.groupBy("leader").agg(F.count("*"), block_count(F.col("share")))
     large = sizes.toDF("leader", "members", "blocks").where("blocks > 1")
     sized = lookup_join(followers, large, ["leader"], "left").fillna(1, ["members", "blocks"])
@@ -165,7 +166,7 @@ def _remaining_candidates(
         return found.append_column("doc", left["doc"].take(visitors))
 
     homes = settled.where("circle IS NOT NULL").drop("root")
-    members = materialize(listed.drop("leaders").join(homes, "doc"))
+    members = materialize(compact(listed.drop("leaders").join(homes, "doc")))
     entries = members.withColumn("value", F.explode("lists")).drop("lists")
     circles = entries.groupBy("value", "circle").count().groupBy("value")
     main = F.max(F.struct("count", "circle"))["circle"]

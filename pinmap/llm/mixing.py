@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pinmap.functions.columns import ColumnOrName, column, quoted
 from pinmap.llm.words import WORD_PATTERN
 from pinmap.operators.joins import lookup_join
-from pinmap.sources.scratch import materialize, measure
+from pinmap.sources.scratch import compact, materialize, measure
 
 BUCKET_DOCUMENTS = 256
 MAX_BUCKET_BITS = 20
@@ -86,7 +86,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mixture:
         drawable = documents.where(tokens > 0)
     sizes = measure(drawable.select(path, identity, tokens).toDF("path", "id", "tokens"))
     leaves = sizes.frame.groupBy("path").agg(F.sum("tokens").alias("available"))
-    budgets = materialize(allot_budget(materialize(leaves), recipe))
+    budgets = materialize(compact(allot_budget(materialize(compact(leaves)), recipe)))
     cutoffs = _cutoffs(sizes.frame, sizes.rows, budgets, recipe.seed)
 
     whole = F.struct(*map(quoted, documents.columns)).alias("row")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pinmap.llm.batches import list_array, map_texts, struct_array, utf8
 from pinmap.llm.cumulative_link import SparseRows, fit_cumulative_link, sigmoid
 from pinmap.operators.joins import lookup_join
-from pinmap.sources.scratch import materialize
+from pinmap.sources.scratch import compact, materialize
 
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
@@ -114,7 +114,7 @@ def _sample(documents: DataFrame, ratings: DataFrame, bound: SampleBound) -> pa.
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY grade)").alias("grade")
     sizes = documents.select(F.col("doc_id").cast("long"), F.length(utf8("text")).alias("bytes"))
     sizes = sizes.groupBy("doc_id").agg(F.max("bytes").alias("bytes"))
-    rated = materialize(given.groupBy("doc_id").agg(median).join(sizes, "doc_id"))
+    rated = materialize(compact(given.groupBy("doc_id").agg(median).join(sizes, "doc_id")))
     rated = rated.withColumn("draw", F.xxhash64("doc_id") / 2.0**64)
     grades = rated.groupBy("grade").agg(F.count("*").alias("rated"), F.min("draw").alias("least"))
     # About a document's place in a shuffle of its grade, found without gathering the grade.

@@ -16,7 +16,7 @@ from pinmap.llm.batches import utf8
 from pinmap.llm.best_fit import Runs, pack, pack_evenly
 from pinmap.operators.joins import lookup_join
 from pinmap.operators.ranking import running_totals
-from pinmap.sources.scratch import materialize
+from pinmap.sources.scratch import compact, materialize
 
 RECORD_OVERHEAD = 8
 SIZE_BITS = 16
@@ -57,14 +57,15 @@ def assign_shards(
     bytes_taken = F.greatest(column(size).cast("long"), F.lit(0)).alias("size")
     items = rows.select(whole, F.struct(column(group).alias("value")).alias("key"), bytes_taken)
     items = materialize(items)
-    groups = materialize(items.groupBy("key").agg(_rounded_up(F.sum("size")).alias("size")))
+    groups = items.groupBy("key").agg(_rounded_up(F.sum("size")).alias("size"))
+    groups = materialize(compact(groups))
     counts = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
     histogram = list(zip(*(values.to_pylist() for values in counts.columns)))
     runs = pack(histogram, capacity) if capacity else pack_evenly(histogram, shards)
 
     ranked = running_totals(groups, [F.desc("size"), "key"], rank=F.lit(1))
-    homes = materialize(ranked.select("key", "rank", _shard_of_rank(rows, runs).alias("shard")))
-    members = materialize(items.join(homes, "key").select("row", "shard", "rank"))
+    homes = ranked.select("key", "rank", _shard_of_rank(rows, runs).alias("shard"))
+    members = items.join(homes, "key").select("row", "shard", "rank")
     numbered = running_totals(members, ["shard", "rank", "row.doc_id"], position=F.lit(1))
     firsts = numbered.groupBy("shard").agg(F.min("position").alias("first"))
     kept = (F.col("row")[n].alias(n) for n in rows.columns if n.lower() not in ("shard", "slot"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pinmap.functions.columns import quoted
 from pinmap.operators.joins import lookup_join
 from pinmap.operators.ranking import hash_sample
-from pinmap.sources.scratch import Measured, materialize, measure
+from pinmap.sources.scratch import Measured, compact, materialize, measure
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -64,9 +64,9 @@ def fit_url_model(
     there is nothing to tell apart: every URL gets the one class, or is allowed if there is none.
     """
     known = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
-    known = materialize(known.distinct()).withColumns(_parts(F.col("url")))
+    known = materialize(compact(known.distinct())).withColumns(_parts(F.col("url")))
     counts = known.groupBy("suffix").agg(F.count("*").alias("n"), F.count_if("blocked").alias("b"))
-    counts = measure(counts, urls=F.sum("n"), blocked=F.sum("b"))
+    counts = measure(compact(counts), urls=F.sum("n"), blocked=F.sum("b"))
     urls, blocked = (counts.statistics[name] or 0 for name in ("urls", "blocked"))
     rate = blocked / max(urls, 1)
     smoothed = (F.col("b") + PRIOR_URLS * rate) / (F.col("n") + PRIOR_URLS)
