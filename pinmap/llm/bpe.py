@@ -7,7 +7,7 @@ cutting text into words are left to the `tokenizers` library, whose Unicode tabl
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,8 @@ from pinmap.llm.backtracking import WordEncoder, token_tables
 from pinmap.llm.batches import BATCH_BYTES, bounded_runs, list_array, map_texts
 
 ID_BYTES = 4
-CACHED_CHUNKS = 1 << 18
-CACHED_CHUNK_BYTES = 48
+CACHE_ENTRIES = 1 << 19
+LONGEST_CACHED = 48
 # Added to a word's last symbol, where the vocabulary tells word ends apart.
 WORD_END = 0x1000
 # A space that follows a visible character always starts a new word.
@@ -44,12 +44,12 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     merges = [(_spelling(left, suffix), _spelling(right, suffix)) for left, right in pairs]
     tables = documents.sparkSession.sparkContext.broadcast(token_tables(spellings, merges))
     outline = definition | {"model": model | {"vocab": {}, "merges": []}}
-    started: list[_TextEncoder] = []
+    in_this_task = []
 
     def work(texts: list[bytes]) -> pa.Array:
-        if not started:
-            started.append(_TextEncoder(outline, WordEncoder(*tables.value)))
-        packed = [started[0].encode(text) for text in texts]
+        if not in_this_task:
+            in_this_task.append(_text_encoder(outline, WordEncoder(*tables.value)))
+        packed = list(map(in_this_task[0], texts))
         ids = np.frombuffer(b"".join(packed), np.int32)
         return list_array(ids, [len(one) // ID_BYTES for one in packed])
 
@@ -106,39 +106,51 @@ def _ending_word(symbols: str) -> str:
     return symbols[:-1] + chr(ord(symbols[-1]) + WORD_END)
 
 
-class _TextEncoder(dict):
-    """Encodes texts chunk by chunk, and is itself the bounded cache of chunks' packed ids."""
-
-    def __init__(self, outline: dict, words: WordEncoder):
-        steps = Tokenizer.from_str(json.dumps(outline | {"added_tokens": []}))
-        self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
-        self._cut = steps.pre_tokenizer.pre_tokenize_str
-        self._chunks = BEFORE_SPACE.split if self._cut(self._normalise(" \n")) else bytes.split
-        self._mark = _ending_word if outline["model"].get("end_of_word_suffix") else str
-        self._words = words
-        self._specials = {
-            token["content"].encode(): array("i", [token["id"]]).tobytes()
-            for token in outline["added_tokens"]
-        }
-        longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
-        self._special = re.compile(b"(%s)" % (b"|".join(longest_first) or b"(?!)"))
-
-    def encode(self, text: bytes) -> bytes:
-        parts = self._special.split(text)
-        parts[0::2] = [b"".join(map(self.__getitem__, self._chunks(part))) for part in parts[0::2]]
-        parts[1::2] = [self._specials[part] for part in parts[1::2]]
-        return b"".join(parts)
+class _Cache(dict):
+    """The results of `compute` for a bounded number of short keys."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
 
-    def __missing__(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for word, _ in self._cut(self._normalise(chunk.decode())):
-            ids.fromlist(self._words.encode(self._mark(word)))
-        packed = ids.tobytes()
-        if len(self) >= CACHED_CHUNKS:
+    def __missing__(self, key: bytes | str) -> bytes:
+        value = self._compute(key)
+        if len(self) >= CACHE_ENTRIES:
             self.clear()
-        if len(chunk) <= CACHED_CHUNK_BYTES:
-            self[chunk] = packed
-        return packed
+        if len(key) <= LONGEST_CACHED:
+            self[key] = value
+        return value
+
+
+def _text_encoder(outline: dict, encoder: WordEncoder) -> Callable[[bytes], bytes]:
+    """A function from a text to its packed ids.
+
+    A text is cut into chunks at spaces. Most chunks have been seen before, and most of the others
+    differ only in case or punctuation from words that have.
+    """
+    steps = Tokenizer.from_str(json.dumps(outline | {"added_tokens": []}))
+    normalise = steps.normalizer.normalize_str if steps.normalizer else str
+    words_of = steps.pre_tokenizer.pre_tokenize_str
+    chunks_of = BEFORE_SPACE.split if words_of(normalise(" \n")) else bytes.split
+    mark = _ending_word if outline["model"].get("end_of_word_suffix") else str
+    by_word = _Cache(lambda word: _packed(encoder.encode(mark(word))))
+    by_chunk = _Cache(
+        lambda chunk: b"".join([by_word[word] for word, _ in words_of(normalise(chunk.decode()))])
+    )
+    specials = {one["content"].encode(): _packed([one["id"]]) for one in outline["added_tokens"]}
+    longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
+    special = re.compile(b"(%s)" % (b"|".join(longest_first) or b"(?!)"))
+
+    def encode_text(text: bytes) -> bytes:
+        parts = special.split(text)
+        parts[0::2] = [b"".join(map(by_chunk.__getitem__, chunks_of(part))) for part in parts[0::2]]
+        parts[1::2] = [specials[part] for part in parts[1::2]]
+        return b"".join(parts)
+
+    return encode_text
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 def _token_bytes(definition: dict) -> tuple[list[bytes], bytes]:
