@@ -51,25 +51,26 @@ class Similarity:
     def sketches(self, texts: list[bytes]) -> pa.StructArray:
         """For each text a digest of its words, its size, and its least shingle hashes in order."""
         texts = [b" ".join(text.lower().split()) for text in texts]
-        words = split_words(texts)
-        word_hashes = words.hashes()
-        hashes = phrase_hashes(word_hashes, self.shingle_words)
-        sets = []
-        for stop, length in zip(np.cumsum(words.counts).tolist(), words.counts.tolist()):
-            if length >= self.shingle_words:
-                own = hashes[stop - length : stop - self.shingle_words + 1]
-            else:
-                own = phrase_hashes(word_hashes[stop - length : stop], length)[:1]
-            own = np.sort(own.view(np.int64))
-            sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
-        retained = [values[: self.sketch_size] for values in sets]
+        sets = self._hash_sets(texts)
         return struct_array(
             digest=pa.array([hashlib.sha256(text).digest()[:16] for text in texts]),
             n_bytes=np.array([len(text) for text in texts]),
             n_shingles=np.array([len(values) for values in sets]),
-            sketch=list_array(np.concatenate(retained), [len(values) for values in retained]),
+            sketch=_as_lists([values[: self.sketch_size] for values in sets]),
         )
 
+    def shingle_hashes(self, texts: list[bytes]) -> pa.ListArray:
+        """For each text, the hashes of all its distinct shingles."""
+        return _as_lists(self._hash_sets([text.lower() for text in texts]))
+
+    def bounds_pass(self, shingles: Column, unshared: Column) -> tuple[Column, Column]:
+        """Whether a document can have a near duplicate, and one no smaller than itself.
+
+        Both are exact bounds, given how many of its `shingles` no other document has.
+        """
+        shared, least = shingles - unshared, round(self.threshold * MILLION)
+        return tuple(shared * MILLION >= union * least for union in (shingles, shingles + unshared))
+
     def estimate_passes(self, one: Column, other: Column) -> Column:
         """Whether two sketches could be those of near duplicates.
 
@@ -100,6 +101,19 @@ class Similarity:
         union = sizes[left, None] + sizes[right] - shared
         return shared * MILLION >= union * round(self.threshold * MILLION)
 
+    def _hash_sets(self, lowered: list[bytes]) -> list[np.ndarray]:
+        words = split_words(lowered)
+        word_hashes = words.hashes()
+        hashes, sets = phrase_hashes(word_hashes, self.shingle_words), []
+        for stop, length in zip(np.cumsum(words.counts).tolist(), words.counts.tolist()):
+            if length >= self.shingle_words:
+                own = hashes[stop - length : stop - self.shingle_words + 1]
+            else:
+                own = phrase_hashes(word_hashes[stop - length : stop], length)[:1]
+            own = np.sort(own.view(np.int64))
+            sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
+        return sets
+
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(self.shingle_words)))) or {tuple(words)}
@@ -109,6 +123,10 @@ class Similarity:
         return np.stack([sketch.searchsorted(cutoffs, "right") for sketch in sketches])
 
 
+def _as_lists(sets: list[np.ndarray]) -> pa.ListArray:
+    return list_array(np.concatenate(sets), [len(values) for values in sets])
+
+
 def overlaps(sets: Sequence[np.ndarray], left: slice, right: slice) -> np.ndarray:
     """How many values each of `sets[left]` shares with each other one of `sets[right]`."""
     values = np.concatenate(sets)

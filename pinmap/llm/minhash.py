@@ -7,8 +7,9 @@ proportion to its size and yet no link is lost:
 
 1. Each document joins the first leader of its lists that passes the estimate. A leader's
    followers are verified in blocks, which a few shared anchor documents tie together.
-2. Documents that the first pass has connected or compared are a *circle*. Wherever a list still
-   holds several circles, all pairs across them are estimated, and the survivors are verified.
+2. Documents that the first pass has connected or compared are a *circle*. Wherever a leader's
+   lists still hold several circles, documents with too many shingles of their own are ruled out,
+   the other pairs across circles are estimated in tiles, and the survivors are verified.
 """
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinmap.functions.columns import zero_if_null
 from pinmap.llm.batches import map_texts, utf8
 from pinmap.llm.bottom_k import SKETCH_TYPE, Similarity
 from pinmap.llm.forests import merge_roots
@@ -50,7 +52,7 @@ def near_duplicates(
         same_words.agg(
             F.min("doc").alias("doc"),
             F.count("*").alias("copies"),
-            F.any_value("sketch").alias("sketch"),
+            *(F.any_value(name).alias(name) for name in ("n_shingles", "sketch")),
             share.alias("share"),
         )
     )
@@ -59,7 +61,7 @@ def near_duplicates(
     placed = lookup_join(texts, _blocks(listed, similarity), ["doc"])
     placed = materialize(placed.withColumn("text", utf8("text")))
     settled = materialize(compact(_verify_blocks(placed, similarity)))
-    visits = _remaining_candidates(listed, settled, similarity)
+    visits = _remaining_candidates(_unsettled(listed, settled), placed, similarity)
     links = settled.select("doc", "root").union(_verify_visits(visits, placed, similarity))
 
     classes = with_component(originals.select("digest", "doc", "copies"), "doc", links)
@@ -87,7 +89,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _listed(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that can have a near duplicate, with the `lists` to search and their `leaders`.
+    """The documents that can have a near duplicate, with the `leaders` of the lists to search.
 
     Two sketches that pass the estimate share at least `needed` values, so they still meet when
     each ignores its `needed - 1` longest lists. That keeps boilerplate out of the search.
@@ -103,9 +105,9 @@ def _listed(originals: DataFrame, similarity: Similarity) -> DataFrame:
         shared.agg(shortest_first.alias("shared"))
         .where("size(shared) >= needed")
         .selectExpr("doc", "slice(shared, 1, size(shared) - needed + 1) AS searched")
-        .selectExpr("doc", "searched.value AS lists", "array_distinct(searched.leader) AS leaders")
+        .selectExpr("doc", "array_distinct(searched.leader) AS leaders")
     )
-    return searched.join(originals.select("doc", "sketch", "share"), "doc")
+    return searched.join(originals.select("doc", "n_shingles", "sketch", "share"), "doc")
 
 
 def _blocks(listed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -147,8 +149,31 @@ def _verify_blocks(placed: DataFrame, similarity: Similarity) -> DataFrame:
     return map_groups(placed.withColumn("met", met), ["leader", "met"], verify, schema)
 
 
+def _unsettled(listed: DataFrame, settled: DataFrame) -> DataFrame:
+    """The members of each `list` with several circles, and whether they are `in_main`, its largest.
+
+    The lists of one leader mostly have the same members, and are taken as one.
+    """
+    homes = settled.where("circle IS NOT NULL").drop("root")
+    members = materialize(compact(listed.join(homes, "doc")))
+    entries = members.withColumn("list", F.explode("leaders")).drop("leaders")
+    circles = entries.groupBy("list", "circle").count().groupBy("list")
+    main = F.max(F.struct("count", "circle"))["circle"]
+    mixed = circles.agg(main.alias("main"), F.count("*").alias("circles")).where("circles > 1")
+    entries = lookup_join(entries, mixed.drop("circles"), ["list"])
+    return materialize(entries.withColumn("in_main", F.expr("circle = main")).drop("main"))
+
+
+def _unshared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `doc`, the number of its shingles that none of the other `texts` has, if any."""
+    shingle = F.explode(map_texts("text", similarity.shingle_hashes, "array<long>"))
+    holders = texts.select("doc", shingle.alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("doc").alias("doc"), F.max("doc").alias("last")).where("doc = last")
+    return alone.groupBy("doc").agg(F.count("*").alias("unshared"))
+
+
 def _remaining_candidates(
-    listed: DataFrame, settled: DataFrame, similarity: Similarity
+    entries: DataFrame, placed: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The `leader` and `block` of every block in which a `doc` has a candidate still to verify."""
 
@@ -165,17 +190,19 @@ def _remaining_candidates(
         found = right.select(["leader", "block"]).take(firsts[visited])
         return found.append_column("doc", left["doc"].take(visitors))
 
-    homes = settled.where("circle IS NOT NULL").drop("root")
-    members = materialize(compact(listed.drop("leaders").join(homes, "doc")))
-    entries = members.withColumn("value", F.explode("lists")).drop("lists")
-    circles = entries.groupBy("value", "circle").count().groupBy("value")
-    main = F.max(F.struct("count", "circle"))["circle"]
-    mixed = circles.agg(main.alias("main"), F.count("*").alias("circles")).where("circles > 1")
-    entries = lookup_join(entries, mixed.drop("circles"), ["value"])
-    entries = entries.withColumn("in_main", F.expr("circle = main")).drop("main")
-    sides = F.explode(F.expr("if(in_main, array(false), array(false, true))"))
+    texts = lookup_join(placed, entries.select("doc"), ["doc"], "semi")
+    entries = lookup_join(entries, _unshared_shingles(texts, similarity), ["doc"], "left")
+    can_link, can_be_smaller = similarity.bounds_pass(entries.n_shingles, zero_if_null("unshared"))
+    entries = entries.where(can_link).withColumn("can_be_smaller", can_be_smaller)
+    # Those outside the main circle search. One that must be the larger of a pair meets only
+    # those that can be the smaller.
+    roles = """stack(3,
+        true, can_be_smaller, NOT in_main,
+        false, true, true,
+        false, false, can_be_smaller) AS (is_left, meets_all, applies)"""
+    rows = entries.selectExpr("*", roles).where("applies")
     schema = "leader long, block int, doc long"
-    return map_tiles(entries.withColumn("is_left", sides), ["value"], "doc", estimate, schema)
+    return map_tiles(rows, ["list", "meets_all"], "doc", estimate, schema)
 
 
 def _verify_visits(visits: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:

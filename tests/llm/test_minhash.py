@@ -16,14 +16,15 @@ from tests.support import assert_same_rows, stored_rows
 
 
 def tangled_texts():
-    """Groups around the threshold, a chain, boilerplate, and copies that are a third of all."""
+    """Groups around the threshold, boilerplate, a chain, a star, and a third of exact copies."""
     base, boilerplate = prose(1, 160), prose(2, 60)
     texts = [reworded(base, seed, 1 + seed % 5) for seed in range(90)]
     texts += [f"{boilerplate} {prose(100 + seed, 2 + seed % 25)}" for seed in range(70)]
     link = prose(3, 150)
     for seed in range(40):
         texts.append(link := reworded(link, 500 + seed, 2))
-    return [*texts, *[prose(4, 30)] * 100]
+    texts += [f"{prose(12, 60)} {prose(200 + seed, seed and 9 + seed % 8)}" for seed in range(40)]
+    return [*texts, *[prose(4, 30)] * 120]
 
 
 @pytest.mark.parametrize("block_documents", [1024, 12])
@@ -34,6 +35,17 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, block_documents):
     assert_same_rows(near_duplicates(corpus(spark, rows), Similarity(), block_documents), expected)
 
 
+def test_pages_of_one_template_just_under_the_threshold_are_not_compared(spark, monkeypatch):
+    def never(*_):
+        raise AssertionError("sketches were compared in a tile")
+
+    monkeypatch.setattr(Similarity, "estimates_pass", never)
+    pages = [f"{prose(10, 100)} {prose(seed, 14)}" for seed in range(1000, 4000)]
+    copies = [reworded(prose(11, 200), seed, 1) for seed in range(3000)]
+    sizes = near_duplicates(corpus(spark, pages + copies)).groupBy("component_id").count()
+    assert_same_rows(sizes, [*((doc, 1) for doc in range(3000)), (3000, 3000)])
+
+
 def test_odd_rows_and_ties_on_the_threshold(shuffling_spark):
     words, long = prose(5, 24).split(), prose(6, 150_000)
     texts = [None, "", " \t\n", None, "one", "ONE", "É", "é", "a b", "a\u00a0b", "a\v\fb"]
