@@ -26,18 +26,20 @@ def bounded_runs(sizes: Sequence[int], limit: int) -> list[slice]:
     return [slice(first, stop) for first, stop in pairwise([*firsts, len(sizes)])]
 
 
-def map_texts(text: ColumnOrName, work: Callable[[list[bytes]], pa.Array], kind: str) -> Column:
-    """A column of type `kind` that `work` computes from the bytes of a few texts at a time."""
+def map_texts(
+    text: ColumnOrName, work: Callable[[list[bytes]], pa.Array], kind: str, limit: int = BATCH_BYTES
+) -> Column:
+    """A column of type `kind` that `work` computes from texts, about `limit` bytes at a time."""
 
     def each_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for run in bounded_runs(pc.binary_length(batch).to_numpy(), BATCH_BYTES):
+            for run in bounded_runs(pc.binary_length(batch).to_numpy(), limit):
                 yield work(batch[run].to_pylist())
 
     return F.arrow_udf(each_batch, kind)(utf8(text))
 
 
-def list_array(values: np.ndarray, lengths: Sequence[int]) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
     """`values` cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values)
 

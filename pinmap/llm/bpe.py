@@ -1,13 +1,13 @@
 """Encoding texts as BPE token ids and decoding them, for byte-level `tokenizer.json` files.
 
-Merging is done by the backtracking encoder and decoding by an offset table. Only normalising and
-cutting text into words are left to the `tokenizers` library, whose Unicode tables the files assume.
+Merging is done by the backtracking encoder, once for each distinct word, and decoding by an
+offset table.
 """
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,18 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pinmap.llm.backtracking import WordEncoder, token_tables
 from pinmap.llm.batches import BATCH_BYTES, bounded_runs, list_array, map_texts
+from pinmap.llm.pretokenizer import SPECIAL, Pretokenizer, token_bytes
 
-ID_BYTES = 4
-CACHE_ENTRIES = 1 << 19
+# Large, so that most of a batch's words are repeats.
+ENCODED_BYTES = 4 << 20
+CACHED_WORDS = 1 << 18
 LONGEST_CACHED = 48
-# Added to a word's last symbol, where the vocabulary tells word ends apart.
-WORD_END = 0x1000
-# A space that follows a visible character always starts a new word.
-BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
+# Added to a word's last byte, where the vocabulary tells word ends apart.
+WORD_END = 0x100
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -37,24 +36,21 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     columns don't matter, and no rows give none.
     """
     definition = _read_definition(tokenizer_path)
-    model = definition["model"]
+    model = definition.pop("model")
     suffix = model.get("end_of_word_suffix") or ""
     spellings = {_spelling(token, suffix): number for token, number in model["vocab"].items()}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(_spelling(left, suffix), _spelling(right, suffix)) for left, right in pairs]
     tables = documents.sparkSession.sparkContext.broadcast(token_tables(spellings, merges))
-    outline = definition | {"model": model | {"vocab": {}, "merges": []}}
     in_this_task = []
 
     def work(texts: list[bytes]) -> pa.Array:
         if not in_this_task:
-            in_this_task.append(_text_encoder(outline, WordEncoder(*tables.value)))
-        packed = list(map(in_this_task[0], texts))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, [len(one) // ID_BYTES for one in packed])
+            in_this_task.append(_TextEncoder(definition, WordEncoder(*tables.value), bool(suffix)))
+        return in_this_task[0].encode(texts)
 
     valid = F.make_valid_utf8(F.col("text").cast("string"))
-    return documents.withColumn("token_ids", map_texts(valid, work, "array<int>"))
+    return documents.withColumn("token_ids", map_texts(valid, work, "array<int>", ENCODED_BYTES))
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -64,7 +60,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     unknown ids are skipped, a null or empty list gives the empty text, and bytes that are no
     UTF-8 become U+FFFD.
     """
-    pieces, separator = _token_bytes(_read_definition(tokenizer_path))
+    pieces, separator = _decoded_pieces(_read_definition(tokenizer_path))
     # An Arrow binary array is one buffer of all the tokens' bytes and a table of offsets into it.
     table = pa.array([*pieces, b""], pa.large_binary())
     shared = rows.sparkSession.sparkContext.broadcast(table)
@@ -92,79 +88,68 @@ def _read_definition(path: str) -> dict:
         or (definition.get("decoder") or last_step)["type"] != "ByteLevel"
         or any(model.get(option) for option in options)
         or any(token.get(option) for token in definition["added_tokens"] for option in matching)
+        or any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
 
 
 def _spelling(token: str, suffix: str) -> str:
-    """A token with one character for each symbol that merges can join."""
-    return _ending_word(token.removesuffix(suffix)) if suffix and token.endswith(suffix) else token
+    ends_word = bool(suffix) and token.endswith(suffix)
+    return _symbols(token_bytes(token.removesuffix(suffix)), ends_word)
 
 
-def _ending_word(symbols: str) -> str:
-    return symbols[:-1] + chr(ord(symbols[-1]) + WORD_END)
+def _symbols(word: bytes, mark_end: bool) -> str:
+    """One character for each symbol that merges can join."""
+    symbols = word.decode("latin-1")
+    return symbols[:-1] + chr(word[-1] + WORD_END) if word and mark_end else symbols
 
 
-class _Cache(dict):
-    """The results of `compute` for a bounded number of short keys."""
+class _TextEncoder:
+    """Cuts texts into chunks and chunks into words, and expands only the distinct ones of each."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, definition: dict, encoder: WordEncoder, mark_ends: bool):
+        specials = {SPECIAL + t["content"].encode(): t["id"] for t in definition["added_tokens"]}
 
-    def __missing__(self, key: bytes | str) -> bytes:
-        value = self._compute(key)
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        if len(key) <= LONGEST_CACHED:
-            self[key] = value
-        return value
+        def word_ids(word: bytes) -> tuple[int, ...]:
+            if word in specials:
+                return (specials[word],)
+            return tuple(encoder.encode(_symbols(word, mark_ends)))
 
+        self._cutter = Pretokenizer(definition)
+        self._fresh, self._cached = word_ids, lru_cache(CACHED_WORDS)(word_ids)
 
-def _text_encoder(outline: dict, encoder: WordEncoder) -> Callable[[bytes], bytes]:
-    """A function from a text to its packed ids.
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        return _expanded(self._cutter.chunks(texts), self._chunk_ids)
 
-    A text is cut into chunks at spaces. Most chunks have been seen before, and most of the others
-    differ only in case or punctuation from words that have.
-    """
-    steps = Tokenizer.from_str(json.dumps(outline | {"added_tokens": []}))
-    normalise = steps.normalizer.normalize_str if steps.normalizer else str
-    words_of = steps.pre_tokenizer.pre_tokenize_str
-    chunks_of = BEFORE_SPACE.split if words_of(normalise(" \n")) else bytes.split
-    mark = _ending_word if outline["model"].get("end_of_word_suffix") else str
-    by_word = _Cache(lambda word: _packed(encoder.encode(mark(word))))
-    by_chunk = _Cache(
-        lambda chunk: b"".join([by_word[word] for word, _ in words_of(normalise(chunk.decode()))])
-    )
-    specials = {one["content"].encode(): _packed([one["id"]]) for one in outline["added_tokens"]}
-    longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
-    special = re.compile(b"(%s)" % (b"|".join(longest_first) or b"(?!)"))
+    def _chunk_ids(self, chunks: np.ndarray) -> pa.ListArray:
+        return _expanded(_lists(map(self._cutter.words, chunks), pa.binary()), self._word_ids)
+
+    def _word_ids(self, words: np.ndarray) -> pa.ListArray:
+        ids = (self._cached(w) if len(w) <= LONGEST_CACHED else self._fresh(w) for w in words)
+        return _lists(ids, pa.int32())
 
-    def encode_text(text: bytes) -> bytes:
-        parts = special.split(text)
-        parts[0::2] = [b"".join(map(by_chunk.__getitem__, chunks_of(part))) for part in parts[0::2]]
-        parts[1::2] = [specials[part] for part in parts[1::2]]
-        return b"".join(parts)
 
-    return encode_text
+def _expanded(lists: pa.ListArray, expand: Callable[[np.ndarray], pa.ListArray]) -> pa.ListArray:
+    """Each list with its items replaced by what `expand` makes of each distinct item."""
+    items = lists.flatten().dictionary_encode()
+    parts = expand(items.dictionary.to_numpy(zero_copy_only=False)).take(items.indices)
+    return pa.ListArray.from_arrays(parts.offsets.take(lists.offsets), parts.values)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+def _lists(rows: Iterable[Sequence], kind: pa.DataType) -> pa.ListArray:
+    values, lengths = [], []
+    for row in rows:
+        values += row
+        lengths.append(len(row))
+    return list_array(pa.array(values, kind), lengths)
 
 
-def _token_bytes(definition: dict) -> tuple[list[bytes], bytes]:
+def _decoded_pieces(definition: dict) -> tuple[list[bytes], bytes]:
     """What each id adds to a decoded text, beginning with the separator, and that separator."""
-    vocabulary = definition["model"]["vocab"].items()
-    if definition.get("decoder"):
-        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = sorted(set(range(0x100)) - set(visible))
-        byte_of = dict(enumerate(hidden, 0x100))
-        known = {number: text.translate(byte_of).encode("latin-1") for text, number in vocabulary}
-    else:
-        known = {number: text.encode() for text, number in vocabulary}
+    as_bytes, separator = (token_bytes, b"") if definition.get("decoder") else (str.encode, b" ")
+    known = {number: as_bytes(text) for text, number in definition["model"]["vocab"].items()}
     known |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-    separator = b"" if definition.get("decoder") else b" "
     return [separator + known[n] if n in known else b"" for n in range(max(known) + 1)], separator
 
 

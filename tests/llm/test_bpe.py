@@ -25,6 +25,7 @@ ODD_TEXTS = [
     "ΟΔΟΣ İstanbul ǅ ẞ ﬁ e\u0301 \u0301 ² ½ ٣ 12,345.6",
     "a\u00a0b\u0085c\x1cd\u180ee\u200bf\u2028g\u3000h\ufeff \u00a0 i\0j",
     "日本語のテキスト 👩\u200d👩\u200d👧 한국어 </w> a</w>",
+    " ".join(f"a{chr(point)}B, {chr(point)}?!  {chr(point)}" for point in range(0x250)),
     "a" * 100_001,
     "!" * 999 + " " * 77 + "\n" * 9,
     "".join(random.Random(0).choices("etaoinshr", k=60_000)),
