@@ -12,6 +12,7 @@ corpus is one row per shard.
 
 import hashlib
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinmap.llm.words import phrase_hashes, positions, split_words
+from pinmap.operators.tiles import Schema
 
 ANCHOR_SHARE = 0.4
 MIXED = 0
@@ -36,7 +38,9 @@ class Shards:
     rows: DataFrame
     count: int
 
-    def meet(self, messages: DataFrame, work, schema) -> DataFrame:
+    def meet(
+        self, messages: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: Schema
+    ) -> DataFrame:
         """`work` for the documents of each shard and the `messages` with that `shard`."""
         both = self.rows.groupBy("shard").cogroup(messages.groupBy("shard"))
         return both.applyInArrow(work, schema)

@@ -19,12 +19,10 @@ def write_corpus(spark, folder, texts):
     labels = [(doc, int(doc not in JUNK), 0) for doc in range(0, 130, 2)] + [(1, None, None)]
     labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{folder}/labels.parquet")
-    return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory):
-    """The rows before the first stage and after each one."""
+def folder(spark, tmp_path_factory):
     texts = [(doc, prose(doc, 150)) for doc in range(60)]
     # Junk is deliberately corrupted text, made up for the test.
     texts += [(doc, prose(doc, 150).upper().replace(" ", "!! ")) for doc in JUNK]
@@ -32,10 +30,17 @@ def stages(spark, tmp_path_factory):
     texts += [(doc, f"{prose(doc, 80)}\n{PASSAGE}\n{prose(doc + 50, 40)}") for doc in (300, 301)]
     texts += [(302, f"{prose(3, 70)} {prose(4, 70)}"), (None, prose(400, 150))]
     folder = tmp_path_factory.mktemp("corpus")
-    docs = write_corpus(spark, folder, texts)
+    write_corpus(spark, folder, texts)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def stages(spark, folder):
+    """The rows before the first stage and after each one."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
-        stage(spark, docs, str(folder)).write.parquet(f"{folder}/{name}")
+        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         found[name] = docs.collect()
     return found
@@ -72,6 +77,30 @@ def test_what_the_mixture_draws_is_encoded(stages):
     assert sorted(row.token_ids for row in stages["encoding"]) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("quality", [3, 3, 4, 5, None]),
+        ("near_duplicates", [0, 1, 2, 3, 5, None]),
+        ("repeated_passages", [0, 1, 2, 3, 3, 5, None]),
+        ("mixing", None),
+        ("encoding", [0, 1, 2, 3, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, folder, name, expected):
+    texts = [(0, None), (1, ""), (2, " \n"), *((doc, prose(0, 150)) for doc in (3, 3, 4, None))]
+    rows = [(*row, None, None, None) for row in (*texts, (5, prose(5, 100_000)))]
+    docs = with_clashing_columns(spark.createDataFrame(rows, f"{COLUMNS}, n_chars long"))
+    docs = docs.withColumns({own: F.lit("mine") for own in ("epoch", "n_removed", "component_id")})
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
+    assert all(r.epoch == r.n_removed == r.component_id == r.kept == "mine" for r in result)
+    if expected:
+        assert sorted((row.doc_id for row in result), key=str) == expected
+    else:
+        # The long text fills the budget, after whichever others the shuffle puts before it.
+        assert {5} <= ids(result) <= {3, 4, 5, None}
+
+
 def test_no_documents_give_no_rows_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("stopped")
