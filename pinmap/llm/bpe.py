@@ -6,23 +6,24 @@ offset table.
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
+from array import array
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinmap.llm.backtracking import WordEncoder, token_tables
-from pinmap.llm.batches import BATCH_BYTES, bounded_runs, list_array, map_texts
+from pinmap.llm.batches import bounded_runs, list_array, map_texts, struct_array
 from pinmap.llm.pretokenizer import SPECIAL, Pretokenizer, token_bytes
 
 # Large, so that most of a batch's words are repeats.
 ENCODED_BYTES = 4 << 20
-CACHED_WORDS = 1 << 18
+DECODED_IDS = 1 << 19
+CACHED_WORDS = 400_000
 LONGEST_CACHED = 48
 # Added to a word's last byte, where the vocabulary tells word ends apart.
 WORD_END = 0x100
@@ -35,44 +36,69 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and empty texts give no ids. Each row is encoded by itself, so ids, repeats and other
     columns don't matter, and no rows give none.
     """
-    definition = _read_definition(tokenizer_path)
+    ids_of = _encoding(documents.sparkSession, tokenizer_path)
+    return documents.withColumn("token_ids", _from_text(ids_of, "array<int>"))
+
+
+def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add, or replace, `decoded_text`: `token_ids` as the file's tokenizer decodes them.
+
+    Special tokens are kept. Without a decoder in the file, tokens are joined by spaces. Null and
+    unknown ids are skipped, a null or empty list gives the empty text, and bytes that are no
+    UTF-8 become U+FFFD.
+    """
+    texts_of = _decoding(rows.sparkSession, tokenizer_path)
+
+    def work(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (texts_of(batch[run]) for run in bounded_runs(_lengths(batch), DECODED_IDS))
+
+    return rows.withColumn("decoded_text", F.arrow_udf(work, "string")(F.col("token_ids")))
+
+
+def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encode` and then `decode`, in one Python process per task instead of two."""
+    spark = documents.sparkSession
+    ids_of, texts_of = _encoding(spark, tokenizer_path), _decoding(spark, tokenizer_path)
+
+    def work(texts: list[bytes]) -> pa.Array:
+        ids = ids_of(texts)
+        return struct_array(ids=ids, text=texts_of(ids))
+
+    both = _from_text(work, "struct<ids:array<int>,text:string>")
+    return documents.withColumns({"token_ids": both["ids"], "decoded_text": both["text"]})
+
+
+def _from_text(work: Callable[[list[bytes]], pa.Array], kind: str) -> Column:
+    return map_texts(F.make_valid_utf8(F.col("text").cast("string")), work, kind, ENCODED_BYTES)
+
+
+def _encoding(spark: SparkSession, path: str) -> Callable[[list[bytes]], pa.ListArray]:
+    definition = _read_definition(path)
     model = definition.pop("model")
     suffix = model.get("end_of_word_suffix") or ""
     spellings = {_spelling(token, suffix): number for token, number in model["vocab"].items()}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(_spelling(left, suffix), _spelling(right, suffix)) for left, right in pairs]
-    tables = documents.sparkSession.sparkContext.broadcast(token_tables(spellings, merges))
-    in_this_task = []
+    tables, in_this_task = spark.sparkContext.broadcast(token_tables(spellings, merges)), []
 
-    def work(texts: list[bytes]) -> pa.Array:
+    def ids_of(texts: list[bytes]) -> pa.ListArray:
         if not in_this_task:
             in_this_task.append(_TextEncoder(definition, WordEncoder(*tables.value), bool(suffix)))
         return in_this_task[0].encode(texts)
 
-    valid = F.make_valid_utf8(F.col("text").cast("string"))
-    return documents.withColumn("token_ids", map_texts(valid, work, "array<int>", ENCODED_BYTES))
+    return ids_of
 
 
-def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add, or replace, `decoded_text`: `token_ids` as the file's tokenizer decodes them.
-
-    Special tokens are kept. Without a decoder in the file, tokens are joined by spaces. Null and
-    unknown ids are skipped, a null or empty list gives the empty text, and bytes that are no
-    UTF-8 become U+FFFD.
-    """
-    pieces, separator = _decoded_pieces(_read_definition(tokenizer_path))
+def _decoding(spark: SparkSession, path: str) -> Callable[[pa.ListArray], pa.Array]:
+    pieces, separator = _decoded_pieces(_read_definition(path))
     # An Arrow binary array is one buffer of all the tokens' bytes and a table of offsets into it.
-    table = pa.array([*pieces, b""], pa.large_binary())
-    shared = rows.sparkSession.sparkContext.broadcast(table)
+    table = spark.sparkContext.broadcast(pa.array([*pieces, b""], pa.large_binary()))
+    return lambda lists: _gather(table.value, lists.flatten(), _lengths(lists), len(separator))
 
-    def work(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for run in bounded_runs(lengths, BATCH_BYTES):
-                yield _gather(shared.value, batch[run].flatten(), lengths[run], len(separator))
 
-    decoded = F.arrow_udf(work, "string")(F.col("token_ids"))
-    return rows.withColumn("decoded_text", decoded)
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
 def _read_definition(path: str) -> dict:
@@ -109,25 +135,39 @@ class _TextEncoder:
     """Cuts texts into chunks and chunks into words, and expands only the distinct ones of each."""
 
     def __init__(self, definition: dict, encoder: WordEncoder, mark_ends: bool):
-        specials = {SPECIAL + t["content"].encode(): t["id"] for t in definition["added_tokens"]}
-
-        def word_ids(word: bytes) -> tuple[int, ...]:
-            if word in specials:
-                return (specials[word],)
-            return tuple(encoder.encode(_symbols(word, mark_ends)))
-
-        self._cutter = Pretokenizer(definition)
-        self._fresh, self._cached = word_ids, lru_cache(CACHED_WORDS)(word_ids)
+        self._cutter, self._encoder, self._mark_ends = Pretokenizer(definition), encoder, mark_ends
+        self._specials = {
+            SPECIAL + token["content"].encode(): _packed([token["id"]])
+            for token in definition["added_tokens"]
+        }
+        self._known = dict(self._specials)
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         return _expanded(self._cutter.chunks(texts), self._chunk_ids)
 
     def _chunk_ids(self, chunks: np.ndarray) -> pa.ListArray:
-        return _expanded(_lists(map(self._cutter.words, chunks), pa.binary()), self._word_ids)
+        words, counts = [], []
+        for own in map(self._cutter.words, chunks):
+            words += own
+            counts.append(len(own))
+        return _expanded(list_array(pa.array(words, pa.binary()), counts), self._word_ids)
 
     def _word_ids(self, words: np.ndarray) -> pa.ListArray:
-        ids = (self._cached(w) if len(w) <= LONGEST_CACHED else self._fresh(w) for w in words)
-        return _lists(ids, pa.int32())
+        if len(self._known) > CACHED_WORDS:
+            self._known = dict(self._specials)
+        packed = [self._known.get(word) or self._learn(word) for word in words]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return list_array(ids, [len(one) // ids.itemsize for one in packed])
+
+    def _learn(self, word: bytes) -> bytes:
+        packed = _packed(self._encoder.encode(_symbols(word, self._mark_ends)))
+        if len(word) <= LONGEST_CACHED:
+            self._known[word] = packed
+        return packed
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 def _expanded(lists: pa.ListArray, expand: Callable[[np.ndarray], pa.ListArray]) -> pa.ListArray:
@@ -137,14 +177,6 @@ def _expanded(lists: pa.ListArray, expand: Callable[[np.ndarray], pa.ListArray])
     return pa.ListArray.from_arrays(parts.offsets.take(lists.offsets), parts.values)
 
 
-def _lists(rows: Iterable[Sequence], kind: pa.DataType) -> pa.ListArray:
-    values, lengths = [], []
-    for row in rows:
-        values += row
-        lengths.append(len(row))
-    return list_array(pa.array(values, kind), lengths)
-
-
 def _decoded_pieces(definition: dict) -> tuple[list[bytes], bytes]:
     """What each id adds to a decoded text, beginning with the separator, and that separator."""
     as_bytes, separator = (token_bytes, b"") if definition.get("decoder") else (str.encode, b" ")

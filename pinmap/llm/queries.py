@@ -68,9 +68,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
-    documents = read_table(spark, data_dir, "documents")
-    decoded = bpe.decode(bpe.encode(documents, tokenizer_path()), tokenizer_path())
-    return decoded.select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),

@@ -74,6 +74,7 @@ def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, file):
     documents = documents.withColumn("token_ids", documents.doc)
     rows = bpe.decode(bpe.encode(documents, path_of(file)), path_of(file)).collect()
     assert len(rows) == len(texts) + 2
+    assert_same_rows(bpe.round_trip(documents, path_of(file)), rows)
     for row in rows:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded_text == library.decode(row.token_ids, skip_special_tokens=False)
