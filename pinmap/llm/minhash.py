@@ -6,7 +6,7 @@ Jaccard decides. That happens in two passes, so that a huge group of near copies
 proportion to its size and yet no link is lost:
 
 1. Each document joins the first leader of its lists that passes the estimate. A leader's
-   followers are verified in blocks, which a few shared anchor documents tie together.
+   followers are verified in blocks, which all meet a few central anchor documents.
 2. Documents that the first pass has connected or compared are a *circle*. Wherever a leader's
    lists still hold several circles, documents with too many shingles of their own are ruled out,
    the other pairs across circles are estimated in tiles, and the survivors are verified.
@@ -23,6 +23,7 @@ from pinmap.llm.bottom_k import SKETCH_TYPE, Similarity
 from pinmap.llm.forests import merge_roots
 from pinmap.operators.components import with_component
 from pinmap.operators.joins import lookup_join
+from pinmap.operators.ranking import top_k
 from pinmap.operators.tiles import block_count, map_groups, map_tiles
 from pinmap.sources.scratch import compact, materialize, measure
 
@@ -104,30 +105,40 @@ def _listed(originals: DataFrame, similarity: Similarity) -> DataFrame:
     searched = (
         shared.agg(shortest_first.alias("shared"))
         .where("size(shared) >= needed")
-        .selectExpr("doc", "slice(shared, 1, size(shared) - needed + 1) AS searched")
-        .selectExpr("doc", "array_distinct(searched.leader) AS leaders")
+        .selectExpr(
+            "doc",
+            "array_distinct(slice(shared.leader, 1, size(shared) - needed + 1)) AS leaders",
+            "aggregate(shared.size, 0L, (total, size) -> total + size) AS centrality",
+        )
     )
-    return searched.join(originals.select("doc", "n_shingles", "sketch", "share"), "doc")
+    return searched.join(originals.drop("digest"), "doc")
 
 
 def _blocks(listed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's `leader`, its `block` out of that leader's `blocks`, and `is_anchor`."""
-    offers = listed.select("doc", "sketch", "share", F.explode("leaders").alias("leader"))
+    """Each document's `leader`, its `block` out of that leader's `blocks`, and `is_anchor`.
+
+    The anchors are the followers most like the others, such as the text that all were edited from.
+    """
+    own = ["doc", "share", "centrality", "copies"]
+    offers = listed.select(*own, "sketch", F.explode("leaders").alias("leader"))
     offers = offers.join(listed.selectExpr("doc AS leader", "sketch AS theirs"), "leader", "left")
     passes = similarity.estimate_passes(F.col("sketch"), F.col("theirs"))
     chosen = F.min(F.when(F.col("theirs").isNotNull() & passes, F.col("leader")))
-    followers = offers.groupBy("doc", "share").agg(F.coalesce(chosen, "doc").alias("leader"))
+    followers = offers.groupBy(own).agg(F.coalesce(chosen, "doc").alias("leader"))
     followers = materialize(compact(followers))
-    sizes = followers.groupBy("leader").agg(F.count("*"), block_count(F.col("share")))
-    large = sizes.toDF("leader", "members", "blocks").where("blocks > 1")
-    sized = lookup_join(followers, large, ["leader"], "left").fillna(1, ["members", "blocks"])
+    sizes = followers.groupBy("leader").agg(block_count(F.col("share")).alias("blocks"))
+    order = [F.desc("centrality"), F.desc("copies"), "doc"]
+    central = top_k(followers, ["leader"], order, ANCHORS, "place").groupBy("leader")
+    anchors = central.agg(F.array_agg("doc").alias("anchors"))
+    large = sizes.where("blocks > 1").join(anchors, "leader")
+    sized = lookup_join(followers, large, ["leader"], "left").fillna(1, ["blocks"])
     return sized.select(
         "doc",
         "share",
         "leader",
         "blocks",
         F.pmod(F.xxhash64("doc"), "blocks").cast("int").alias("block"),
-        (F.pmod(F.xxhash64("doc", "leader"), "members") < ANCHORS).alias("is_anchor"),
+        F.expr("coalesce(array_contains(anchors, doc), false) AS is_anchor"),
     )
 
 
@@ -155,7 +166,7 @@ def _unsettled(listed: DataFrame, settled: DataFrame) -> DataFrame:
     The lists of one leader mostly have the same members, and are taken as one.
     """
     homes = settled.where("circle IS NOT NULL").drop("root")
-    members = materialize(compact(listed.join(homes, "doc")))
+    members = materialize(compact(listed.drop("centrality", "copies").join(homes, "doc")))
     entries = members.withColumn("list", F.explode("leaders")).drop("leaders")
     circles = entries.groupBy("list", "circle").count().groupBy("list")
     main = F.max(F.struct("count", "circle"))["circle"]

@@ -35,13 +35,14 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, block_documents):
     assert_same_rows(near_duplicates(corpus(spark, rows), Similarity(), block_documents), expected)
 
 
-def test_pages_of_one_template_just_under_the_threshold_are_not_compared(spark, monkeypatch):
+def test_neither_template_pages_nor_edits_of_one_text_are_all_compared(spark, monkeypatch):
     def never(*_):
         raise AssertionError("sketches were compared in a tile")
 
     monkeypatch.setattr(Similarity, "estimates_pass", never)
     pages = [f"{prose(10, 100)} {prose(seed, 14)}" for seed in range(1000, 4000)]
-    copies = [reworded(prose(11, 200), seed, 1) for seed in range(3000)]
+    # Most of these are near only to the text that they were edited from, which comes last.
+    copies = [*(reworded(prose(11, 200), seed, 4) for seed in range(2999)), prose(11, 200)]
     sizes = near_duplicates(corpus(spark, pages + copies)).groupBy("component_id").count()
     assert_same_rows(sizes, [*((doc, 1) for doc in range(3000)), (3000, 3000)])
 
