@@ -33,8 +33,10 @@ def map_texts(
 
     def each_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            _release_memory()
             for run in bounded_runs(pc.binary_length(batch).to_numpy(), limit):
                 yield work(batch[run].to_pylist())
+        _release_memory()
 
     return F.arrow_udf(each_batch, kind)(utf8(text))
 
@@ -47,3 +49,9 @@ def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.List
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Columns side by side, as a function that returns a struct must give them."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _release_memory() -> None:
+    """A Python process serves many tasks, and each of its allocators would keep its own peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -20,8 +20,8 @@ from pinmap.llm.backtracking import WordEncoder, token_tables
 from pinmap.llm.batches import bounded_runs, list_array, map_texts, struct_array
 from pinmap.llm.pretokenizer import SPECIAL, Pretokenizer, token_bytes
 
-# Large, so that most of a batch's words are repeats.
-ENCODED_BYTES = 4 << 20
+# Enough for most of a batch's words to be repeats. A batch takes twenty times its size in memory.
+ENCODED_BYTES = 1 << 20
 DECODED_IDS = 1 << 19
 CACHED_WORDS = 400_000
 LONGEST_CACHED = 48
