@@ -74,6 +74,8 @@ def _fit(
         flatness = sums["curvatures"] / sums["intercept"] ** 2 / penalty + 1 / sums["intercept"]
         if math.sqrt(sums["squares"]) * flatness <= tolerance:
             return terms.frame
+        if not step and not momentum:
+            raise ArithmeticError(f"rounding keeps the weights from coming within {tolerance}")
         momentum, last_norm = max((sums["norm"] - sums["overlap"]) / last_norm, 0.0), sums["norm"]
 
 
@@ -109,7 +111,7 @@ def _stepped(
     )
     moved = terms.withColumn("weight", F.col("weight") + step * F.col("direction"))
     carried = (F.max(name).alias(name) for name in ("row_count", "weight", "direction"))
-    summed = parts.unionByName(moved, allowMissingColumns=True).groupBy("term")
+    summed = parts.unionByName(moved.drop("residual"), allowMissingColumns=True).groupBy("term")
     summed = summed.agg(
         *carried,
         F.max("gradient").alias("earlier"),
