@@ -16,6 +16,7 @@ from pinmap.functions.columns import quoted
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 WORD_BYTES = 8
+MERGED_PARTITIONS = 32
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,14 +49,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def compact(frame: DataFrame) -> DataFrame:
-    """A table of few bytes in no more partitions than there are cores, to be materialized.
+    """A table of narrow rows in fewer partitions than a shuffle has, to be materialized.
 
-    Stored straight from a wide shuffle, it would be thousands of nearly empty files.
+    Stored straight from a wide shuffle, it would be thousands of nearly empty files. It gets one
+    partition per core, or more if the shuffle width says that the data is large: a cluster that
+    grows on demand may have only two cores at this moment.
     """
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_wide = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0) > cores
-    return frame.repartition(cores) if is_wide else frame
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    partitions = max(spark.sparkContext.defaultParallelism, width // MERGED_PARTITIONS)
+    return frame.repartition(partitions) if width > partitions else frame
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from pinmap.operators.heavy_hitters import heavy_hitters
 from pinmap.operators.joins import BROADCAST_SETTING, lookup_join, salted_join
 from pinmap.operators.ranking import hash_sample, running_totals, top_k
 from pinmap.operators.tiles import map_tiles
+from pinmap.sources.scratch import compact
 from tests.support import assert_same_rows, plan_of, session_with
 
 BOXES = "box long, x_min double, y_min double, x_max double, y_max double"
@@ -137,3 +138,10 @@ def test_both_sides_of_a_group_meet_once_in_small_tiles(either_spark, share):
     found = map_tiles(rows, ["kind"], "id", pairs, "a long, b long")
     left, right = rows.where("is_left").alias("l"), rows.where("NOT is_left").alias("r")
     assert_same_rows(found, left.join(right, "kind").select("l.id", "r.id"))
+
+
+@pytest.mark.parametrize("width, partitions", [(8, 3), (200, 8), (3200, 100)])
+def test_a_compacted_table_widens_with_the_shuffle_on_the_same_cores(spark, width, partitions):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(width)})
+    places = compact(session.range(0, 3000, 1, 3)).select(F.spark_partition_id())
+    assert len(set(places.collect())) == partitions
