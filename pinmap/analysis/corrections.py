@@ -4,6 +4,8 @@ A version of an incident is newer if its `updated_on` is later or, on a tie, its
 higher. Null is older than anything, and a record from the first export has no `change_id`.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,19 @@ def version_history(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def versions_as_of(incidents: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
+    """Each incident's version that was current at a wall-clock `moment`, with its `change_id`.
+
+    A version counts from its `updated_on`, that instant included, or from the start if it has
+    none. An incident whose versions are all later is left out.
+    """
+    cutoff = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    versions = as_first_versions(incidents).unionByName(updates)
+    known = versions.where(F.col("updated_on").isNull() | (F.col("updated_on") <= cutoff))
+    newest = F.max_by(F.struct("*"), F.struct(*VERSION)).alias("newest")
+    return known.groupBy(ID).agg(newest).select("newest.*")
+
+
 def corrected_columns(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     """For each column, the exported incidents whose current version differs in it.
 

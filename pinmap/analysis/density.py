@@ -177,3 +177,28 @@ def stratified_sample(incidents: DataFrame, side: float, per_cell: int, seed: in
     weight = f"count / least(count, {per_cell}) AS weight"
     sized = drawn.join(located.groupBy(CELL).count(), CELL)
     return sized.selectExpr("incident_id", "x", "y", *CELL, weight)
+
+
+def beat_conflicts(
+    incidents: DataFrame, side: float, min_support: int = 5, min_percent: int = 75
+) -> DataFrame:
+    """The incidents that name another beat than the `usual_beat` of their cell.
+
+    A beat is usual if its `support` is at least `min_support` of the cell's incidents and
+    `min_percent` of that `cell_total`. Incidents without a beat or a point on the globe neither
+    vote nor conflict, and repeated rows count once.
+    """
+    if not 50 < min_percent <= 100:
+        raise ValueError("a usual beat must hold more than half of a cell, and at most all of it")
+    located = incidents.where(GLOBE.holds() & F.col("beat").isNotNull())
+    placed = located.select("incident_id", "beat", *cell_columns(side))
+    votes = placed.groupBy(*CELL, "beat").agg(F.count_distinct("incident_id").alias("votes"))
+    leading = votes.groupBy(CELL).agg(
+        F.max_by("beat", "votes").alias("usual_beat"),
+        F.max("votes").alias("support"),
+        F.sum("votes").alias("cell_total"),
+    )
+    support = F.col("support")
+    clear = (support >= min_support) & (100 * support >= min_percent * F.col("cell_total"))
+    conflicts = lookup_join(placed, leading.where(clear), CELL).where("beat != usual_beat")
+    return conflicts.drop(*CELL).distinct()

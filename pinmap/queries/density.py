@@ -172,3 +172,19 @@ CENTRES_SQL = f"""
         avg(sqrt((p.x - c.x) ** 2 + (p.y - c.y) ** 2)) AS mean_distance
     FROM centres_{CENTRE_ITERATIONS} c LEFT JOIN members_{CENTRE_ITERATIONS} p USING (centre_no)
     GROUP BY centre_no, c.x, c.y"""
+
+
+def beat_boundary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents that lie among another beat's, to check their codes before beats are drawn."""
+    return density.beat_conflicts(read_table(spark, data_dir, "incidents"), side=1 / 256)
+
+
+BEAT_CONFLICTS_SQL = f"""
+    WITH placed AS (
+        SELECT DISTINCT incident_id, beat, floor(x * 256) AS cell_x, floor(y * 256) AS cell_y
+        FROM incidents WHERE {sql.ON_GLOBE} AND beat IS NOT NULL),
+    voted AS (SELECT *, mode(beat) OVER (PARTITION BY cell_x, cell_y) AS usual_beat FROM placed)
+    SELECT incident_id, beat, usual_beat,
+        count(*) FILTER (beat = usual_beat) OVER cell AS support, count(*) OVER cell AS cell_total
+    FROM voted WINDOW cell AS (PARTITION BY cell_x, cell_y)
+    QUALIFY beat != usual_beat AND support >= 5 AND 4 * support >= 3 * cell_total"""

@@ -1,9 +1,11 @@
 """Queries that compare the register's export with its later deliveries, or merge the two."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinmap.analysis.corrections import corrected_columns, version_history
+from pinmap.analysis.corrections import corrected_columns, version_history, versions_as_of
 from pinmap.jobs.reports import compare_tables
 from pinmap.jobs.stores import DailyCounts, merge_updates
 from pinmap.queries import definitions as sql
@@ -11,6 +13,7 @@ from pinmap.sources.dataset import read_tables, table_path
 from pinmap.sources.scratch import scratch_folder
 
 TABLES = ("incidents", "incident_updates")
+REPORTED_ON = datetime(2022, 1, 1)
 
 _CURRENT_SQL = """(
     FROM (FROM incidents UNION ALL BY NAME FROM incident_updates)
@@ -80,6 +83,19 @@ VERSION_SPANS_SQL = """
         PARTITION BY incident_id ORDER BY updated_on NULLS FIRST, change_id NULLS FIRST)"""
 
 
+def incidents_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register as it stood when 2022 began, to reproduce a report made on that day."""
+    return versions_as_of(*read_tables(spark, data_dir, *TABLES), REPORTED_ON)
+
+
+PAST_REGISTER_SQL = f"""
+    FROM (FROM incidents UNION ALL BY NAME FROM incident_updates)
+    WHERE coalesce(updated_on <= TIMESTAMP '{REPORTED_ON}', true)
+    QUALIFY row_number() OVER (
+        PARTITION BY incident_id ORDER BY updated_on DESC NULLS LAST, change_id DESC NULLS LAST
+    ) = 1"""
+
+
 def incident_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of the export, how many incidents the later deliveries correct in it."""
     return corrected_columns(*read_tables(spark, data_dir, *TABLES))

@@ -65,6 +65,8 @@ DEFINITIONS = {
     updates.refresh_daily_counts: updates.REFRESHED_COUNTS_SQL,
     updates.incident_correction_audit: updates.CORRECTED_COLUMNS_SQL,
     updates.incident_version_history: updates.VERSION_SPANS_SQL,
+    updates.incidents_as_of: updates.PAST_REGISTER_SQL,
+    density.beat_boundary_conflicts: density.BEAT_CONFLICTS_SQL,
     density.hotspot_hit_rates: density.HIT_RATES_SQL,
     density.density_tile_pyramid: density.TILE_PYRAMID_SQL,
     density.incident_heat_surface: density.HEAT_SURFACE_SQL,

@@ -71,3 +71,22 @@ def test_patrols_go_where_the_twelve_months_before_were_busiest(spark):
     expected = [(2020, 1, 3, 0, 0, 0.0), (2021, 1, 4, 1, 1, 0.25), (2021, 2, 1, 1, 0, 0.0)]
     found = density.hit_rates(counts, density.patrol_cells(counts, 1))
     assert_same_rows(found, [(date(year, month, 1), *rest) for year, month, *rest in expected])
+
+
+def test_the_register_of_a_past_moment_knows_nothing_later(shuffling_spark):
+    export = [(1, "a", MONDAY), (2, "a", None), (3, "a", FRIDAY), (4, "a", FRIDAY)] * 2
+    later = [(1, "b", TUESDAY), (1, "c", TUESDAY), (2, "b", FRIDAY), (3, "old", MONDAY)]
+    updates = [(*row, change) for change, row in enumerate(later)]
+    tables = (export, RECORD), (updates, f"{RECORD}, change_id long")
+    frames = (shuffling_spark.createDataFrame(*table) for table in tables)
+    expected = [(1, "c", TUESDAY, 1), (2, "a", None, None), (3, "old", MONDAY, 3)]
+    assert_same_rows(corrections.versions_as_of(*frames, TUESDAY), expected)
+
+
+def test_a_beat_conflicts_only_where_another_clearly_leads(spark):
+    cells = {0.5: [*"aaab", None], 1.0: "aaabb", 2.5: "aab", None: "aaab"}
+    places = [(x, 0.5, beat) for x, beats in cells.items() for beat in beats]
+    rows = [(number, *place) for number, place in enumerate(places)]
+    incidents = spark.createDataFrame(rows + rows[3:4] * 5, f"{POINTS}, beat string")
+    found = density.beat_conflicts(incidents, 1.0, min_support=3, min_percent=65)
+    assert_same_rows(found, [(3, "b", "a", 3, 4)])
