@@ -1,7 +1,7 @@
 """Judging URLs by site rules and, where no rule fits, by boosted trees on lexical features.
 
-Everything here is a column expression. The trees are fitted by MLlib and then compiled to CASE
-expressions, so URLs are judged inside the scan's generated code.
+No row leaves the JVM. The trees are fitted by MLlib and then compiled to CASE expressions, so URLs
+are judged inside the scan's generated code. So are a few rules; a whole blocklist is joined.
 """
 
 import re
@@ -89,7 +89,10 @@ def fit_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), min_probability: float = 0.5
+    pages: DataFrame,
+    model: UrlModel,
+    rules: Sequence[Rule] | DataFrame = (),
+    min_probability: float = 0.5,
 ) -> DataFrame:
     """Add, or replace, `host`, `path`, `rule`, `verdict` and `block_probability` for each `url`.
 
@@ -97,21 +100,20 @@ def judge_urls(
     `#`. A null URL, or one without `://`, has both empty. The longest rule that fits decides,
     and of equally long ones a block. Without a rule, a URL is blocked if the model's probability
     reaches `min_probability`. Each row is judged by itself, and no rows give none.
+
+    Give more than a few dozen rules as a table of `verdict`, `host` and `path`, of any size. In it
+    a null path means `/`, and a row with a null host or an unknown verdict is ignored.
     """
+    with_rule = _with_joined_rule if isinstance(rules, DataFrame) else _with_compiled_rule
     rows = pages.select(F.struct(*map(quoted, pages.columns)).alias("row"), "url")
-    rows = _with_features(rows.withColumns(_parts(F.col("url"))), model)
+    rows = _with_features(with_rule(rows.withColumns(_parts(F.col("url"))), rules), model)
     # A column for each tree keeps the generated methods small enough for the JVM to compile.
     votes = {f"tree_{number}": F.expr(tree) for number, tree in enumerate(model.trees)}
     odds = F.exp(-sum(map(F.col, votes), F.lit(0.0)))
     probability = 1 / (1 + odds) if votes else F.lit(model.block_rate)
-    name = F.lit(None).cast("string")
-    verdict = F.when(probability >= min_probability, BLOCK).otherwise(ALLOW)
-    for rule in sorted(rules, key=lambda rule: (len(str(rule)), rule.verdict, str(rule))):
-        fits = rule.fits(F.col("host"), F.col("path"))
-        name = F.when(fits, str(rule)).otherwise(name)
-        verdict = F.when(fits, rule.verdict).otherwise(verdict)
-    added = {"host": F.col("host"), "path": F.col("path"), "rule": name, "verdict": verdict}
-    added["block_probability"] = probability
+    predicted = F.when(probability >= min_probability, BLOCK).otherwise(ALLOW)
+    added = {name: F.col(name) for name in ("host", "path", "rule")}
+    added |= {"verdict": F.coalesce("ruling", predicted), "block_probability": probability}
     kept = {n: F.col("row")[n] for n in pages.columns if n.lower() not in added}
     return rows.withColumns(votes).select(*(value.alias(n) for n, value in (kept | added).items()))
 
@@ -134,6 +136,42 @@ def _parts(url: Column) -> dict[str, Column]:
     return {"url": url, "host": host, "path": path, "query": query, "suffix": suffix}
 
 
+def _with_compiled_rule(parts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the longest `rule` that fits and its `ruling`, by trying every rule on every row."""
+    name = ruling = F.lit(None).cast("string")
+    for rule in sorted(rules, key=lambda rule: (len(str(rule)), rule.verdict, str(rule))):
+        fits = rule.fits(F.col("host"), F.col("path"))
+        name = F.when(fits, str(rule)).otherwise(name)
+        ruling = F.when(fits, rule.verdict).otherwise(ruling)
+    return parts.withColumns({"rule": name, "ruling": ruling})
+
+
+def _with_joined_rule(parts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the longest `rule` that fits and its `ruling`, by looking up the ones that could.
+
+    A URL tries each ending of its host, with its path cut to each length that this site's rules
+    have. A site with a million rules therefore costs no more than its different lengths.
+    """
+
+    def labels(host: str) -> Column:
+        return F.size(F.split(host, r"\."))
+
+    given = rules.selectExpr("verdict", "host AS site", "coalesce(path, '/') AS prefix").dropna()
+    same_place = given.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy("site", "prefix")
+    rulings = compact(same_place.agg(F.max("verdict").alias("ruling")))
+    known = measure(rulings, depth=F.max(labels("site")), reach=F.max(F.length("prefix")))
+    lengths = known.frame.selectExpr("site", "length(prefix) AS length").distinct()
+    parts = parts.withColumn("stem", F.substring("path", 1, known.statistics["reach"] or 0))
+    depths = F.sequence(F.lit(1), F.least(labels("host"), F.lit(known.statistics["depth"] or 1)))
+    sites = parts.select("host", "stem").distinct().withColumn("depth", F.explode(depths))
+    sites = sites.withColumn("site", F.expr("substring_index(host, '.', -depth)"))
+    tried = lookup_join(sites, lengths, ["site"]).withColumn("prefix", F.left("stem", "length"))
+    fits = lookup_join(tried, known, ["site", "prefix"]).selectExpr("*", "site || prefix AS rule")
+    longest = F.max(F.struct(F.length("rule"), "ruling", "rule"))
+    decided = fits.groupBy("host", "stem").agg(*(longest[n].alias(n) for n in ("rule", "ruling")))
+    return lookup_join(parts, decided, ["host", "stem"], "left")
+
+
 def _lexical_features() -> dict[str, Column]:
     def occurrences(part: str, characters: str) -> Column:
         return F.length(part) - F.length(F.translate(part, characters, ""))

@@ -65,6 +65,33 @@ def test_the_longest_rule_decides_and_odd_urls_have_no_parts(spark, model):
     assert all(row.verdict in (ALLOW, BLOCK) and row.row == "mine" for row in judged.collect())
 
 
+def test_a_blocklist_table_decides_as_trying_every_rule_does(either_spark):
+    chance = random.Random(0)
+
+    def place(most_labels, most_letters):
+        host = ".".join(chance.choices(["a", "b", "ab", ""], k=chance.randint(1, most_labels)))
+        return host, "/" + "".join(chance.choices("xé/", k=chance.randint(0, most_letters)))
+
+    def decide(host, path):
+        fits = (r for r in rules if f".{host}".endswith(f".{r[1]}") and path.startswith(r[2]))
+        _, verdict, rule = max(((len(h + p), v, h + p) for v, h, p in fits), default=[None] * 3)
+        return host, path, rule, verdict
+
+    rules = [(chance.choice([ALLOW, BLOCK]), *place(3, 3)) for _ in range(60)]
+    rules += [(BLOCK, "forum.test", f"/user/{number}") for number in range(5000)]
+    rules += [(ALLOW, "forum.test", "/user/7"), (ALLOW, "test", "/")]
+    places = [place(5, 5) for _ in range(300)] + [("", ""), ("a", ""), ("odd.example", "/")]
+    places += [("m.forum.test", path) for path in ("/user/7", "/user/71234", "/about")] * 2
+    odd = [(ALLOW, "test", None), (BLOCK, None, "/"), ("maybe", "example", "/"), (None, "a", "/")]
+    table = either_spark.createDataFrame(rules[:-1] + odd, ["verdict", "host", "path"])
+    pages = either_spark.createDataFrame([(f"http://{h}{p}",) for h, p in places], "url string")
+    constant = fit_url_model(labelled(either_spark, []))
+    judged = judge_urls(with_clashing_columns(pages), constant, table)
+    ruled = F.when(F.col("rule").isNotNull(), F.col("verdict"))
+    assert_same_rows(judged.select("host", "path", "rule", ruled), [decide(*p) for p in places])
+    assert {row.rule for row in judge_urls(pages, constant, table.limit(0)).collect()} == {None}
+
+
 def test_entropy_is_in_bits_per_character(spark):
     texts = spark.createDataFrame([("",), ("aaa",), ("abab",), ("aaé😀",)], "text string")
     assert [row[0] for row in texts.select(entropy(texts.text)).collect()] == [0, 0, 1, 1.5]
