@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pinmap.functions.columns import ColumnOrName, column, quoted
 from pinmap.llm.batches import utf8
 from pinmap.llm.best_fit import Runs, pack, pack_evenly
-from pinmap.operators.joins import lookup_join
+from pinmap.operators.joins import lookup_join, salted_join
 from pinmap.operators.ranking import running_totals
 from pinmap.sources.scratch import compact, materialize
 
@@ -65,7 +65,7 @@ def assign_shards(
 
     ranked = running_totals(groups, [F.desc("size"), "key"], rank=F.lit(1))
     homes = ranked.select("key", "rank", _shard_of_rank(rows, runs).alias("shard"))
-    members = items.join(homes, "key").select("row", "shard", "rank")
+    members = salted_join(items, homes, ["key"]).select("row", "shard", "rank")
     numbered = running_totals(members, ["shard", "rank", "row.doc_id"], position=F.lit(1))
     firsts = numbered.groupBy("shard").agg(F.min("position").alias("first"))
     kept = (F.col("row")[n].alias(n) for n in rows.columns if n.lower() not in ("shard", "slot"))
@@ -74,8 +74,12 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write rows with a `shard` and a `slot` as one Parquet file per shard, in order of slots."""
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write rows with a `shard` and a `slot` as one folder of Parquet files per shard.
+
+    Each file holds a run of consecutive slots in order, and the files are numbered in that order
+    too, so a large shard is written by many tasks.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 

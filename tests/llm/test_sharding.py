@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pinmap.llm.best_fit import pack, pack_evenly
 from pinmap.llm.queries import balanced_shards
 from pinmap.llm.sharding import assign_shards, record_size, text_digest, write_shards
 from tests.llm.corpora import corpus, with_clashing_columns
-from tests.support import stored_rows
+from tests.support import session_with, stored_rows
 
 SIZES = st.lists(st.integers(0, 60), max_size=80).map(lambda sizes: sorted(sizes, reverse=True))
 
@@ -111,3 +112,15 @@ def test_the_sample_corpus_fills_24_shards_evenly(spark, medium_data):
     assert max(loads.values()) < 1.001 * min(loads.values())
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
     assert_gapless(found)
+
+
+def test_a_group_with_most_rows_is_placed_and_written_by_many_tasks(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = session.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, id, -1) AS site")
+    placed = assign_shards(rows, "site", F.lit(1), shards=3)
+    write_shards(placed, str(tmp_path / "shards"))
+    files = sorted((tmp_path / "shards" / "shard=0").glob("*.parquet"))
+    parts = [pq.ParquetFile(file).read().to_pylist() for file in files]
+    written = [(row["slot"], row["doc_id"]) for part in parts for row in part]
+    assert written == list(enumerate(doc for doc in range(9000) if doc % 3))
+    assert max(map(len, parts)) < 2000
