@@ -29,10 +29,9 @@ class Level:
             raise ValueError("weights must be finite and not negative")
 
     def weight_of(self, name: Column) -> Column:
-        weight = F.lit(float(self.default_weight))
-        for known, given in self.weights.items():
-            weight = F.when(name == known, float(given)).otherwise(weight)
-        return weight
+        place = F.array_position(F.lit(list(self.weights)).cast("array<string>"), name)
+        weights = F.lit([float(w) for w in (self.default_weight, *self.weights.values())])
+        return weights[F.coalesce(place, F.lit(0))]
 
 
 @dataclass(frozen=True)

@@ -41,6 +41,15 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark, available, expected
     assert quotas(spark, leaves | {"spam/en/a": 9000}, tokens=1200) == [*expected, 0]
 
 
+def test_thousands_of_sources_each_get_their_own_weight(spark):
+    weights = {f"site{number}": 1 + number % 3 for number in range(1500)}
+    rows = [([name], 100) for name in (*weights, "unlisted", None)]
+    leaves = spark.createDataFrame(rows, "path array<string>, available long")
+    recipe = Recipe([Level("source", weights, default_weight=5)], tokens=3010)
+    found = {row.path[0]: row.quota for row in allot_budget(leaves, recipe).collect()}
+    assert found == weights | {"unlisted": 5, None: 5}
+
+
 def test_each_leaf_reads_whole_epochs_and_then_the_shortest_prefix(spark):
     chance = random.Random(0)
     paths = [("web", "en", "hot")] * 6
