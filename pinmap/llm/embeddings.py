@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pinmap.llm.batches import struct_array
 from pinmap.llm.forests import merge_roots
 from pinmap.operators.components import with_component
+from pinmap.operators.joins import salted_join
 from pinmap.operators.ranking import hash_sample
 from pinmap.operators.tiles import map_tiles
 from pinmap.sources.scratch import Measured, compact, materialize, measure
@@ -64,7 +65,7 @@ def near_duplicate_vectors(
     classes = with_component(partners, "node", found.select("node", "root"))
     labelled = originals.frame.join(classes, "node", "left")
     component = F.coalesce("component", "node", "vec_id")
-    return rows.join(labelled, "vector", "left").select(
+    return salted_join(rows, labelled, ["vector"], "left").select(
         "vec_id",
         F.expr("coalesce(copies - 1, 0) + coalesce(partners, 0)").alias("n_links"),
         component.alias("component_id"),

@@ -22,7 +22,7 @@ from pinmap.llm.batches import map_texts, utf8
 from pinmap.llm.bottom_k import SKETCH_TYPE, Similarity
 from pinmap.llm.forests import merge_roots
 from pinmap.operators.components import with_component
-from pinmap.operators.joins import lookup_join
+from pinmap.operators.joins import lookup_join, salted_join
 from pinmap.operators.ranking import top_k
 from pinmap.operators.tiles import block_count, map_groups, map_tiles
 from pinmap.sources.scratch import compact, materialize, measure
@@ -98,9 +98,9 @@ def _listed(originals: DataFrame, similarity: Similarity) -> DataFrame:
     needed = F.ceil(F.size("sketch") * similarity.min_shared / similarity.sketch_size).cast("int")
     postings = originals.select("doc", needed.alias("needed"), F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("size"), F.min("doc").alias("leader"))
-    # Once stored, the lists are a plain side of the join, so Spark can split a very long one.
     lists = materialize(compact(lists.where("size > 1")))
-    shared = postings.join(lists, "value").groupBy("doc", "needed")
+    lengths = lists.selectExpr("value", "size AS count")
+    shared = salted_join(postings, lists, ["value"], key_counts=lengths).groupBy("doc", "needed")
     shortest_first = F.sort_array(F.collect_list(F.struct("size", "value", "leader")))
     searched = (
         shared.agg(shortest_first.alias("shared"))
@@ -121,7 +121,8 @@ def _blocks(listed: DataFrame, similarity: Similarity) -> DataFrame:
     """
     own = ["doc", "share", "centrality", "copies"]
     offers = listed.select(*own, "sketch", F.explode("leaders").alias("leader"))
-    offers = offers.join(listed.selectExpr("doc AS leader", "sketch AS theirs"), "leader", "left")
+    leaders = listed.selectExpr("doc AS leader", "sketch AS theirs")
+    offers = salted_join(offers, leaders, ["leader"], "left")
     passes = similarity.estimate_passes(F.col("sketch"), F.col("theirs"))
     chosen = F.min(F.when(F.col("theirs").isNotNull() & passes, F.col("leader")))
     followers = offers.groupBy(own).agg(F.coalesce(chosen, "doc").alias("leader"))
