@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pinmap.llm.batches import struct_array
 from pinmap.llm.forests import merge_roots
 from pinmap.operators.components import with_component
-from pinmap.operators.joins import salted_join
+from pinmap.operators.joins import lookup_join
 from pinmap.operators.ranking import hash_sample
 from pinmap.operators.tiles import map_tiles
 from pinmap.sources.scratch import Measured, compact, materialize, measure
@@ -63,9 +63,12 @@ def near_duplicate_vectors(
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     classes = with_component(partners, "node", found.select("node", "root"))
-    labelled = originals.frame.join(classes, "node", "left")
+    # Only copies need their vector to find their node, so the others are not shuffled again.
+    matched = lookup_join(rows, originals.frame.where("copies > 1"), ["vector"], "left")
+    node = F.when(F.col("vector").isNotNull(), F.coalesce("node", "vec_id"))
+    members = matched.select("vec_id", "copies", node.alias("node"))
     component = F.coalesce("component", "node", "vec_id")
-    return salted_join(rows, labelled, ["vector"], "left").select(
+    return lookup_join(members, classes, ["node"], "left").select(
         "vec_id",
         F.expr("coalesce(copies - 1, 0) + coalesce(partners, 0)").alias("n_links"),
         component.alias("component_id"),
