@@ -1,10 +1,14 @@
+from itertools import pairwise
+
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pinmap.llm.queries import tokenizer_path
 from tests.llm.corpora import CLASHING, prose, reworded, with_clashing_columns
+from tests.support import assert_same_rows
 
 COLUMNS = "doc_id long, text string, lang string, source string"
 PASSAGE = prose(1000, 60)
@@ -77,6 +81,19 @@ def test_what_the_mixture_draws_is_encoded(stages):
     assert sorted(row.token_ids for row in stages["encoding"]) == sorted(expected)
 
 
+@pytest.mark.parametrize("earlier, name", list(pairwise(dict(corpus_pipeline.STAGES))))
+def test_tasks_that_fail_after_their_rows_change_nothing(spark, folder, stages, earlier, name):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    docs = spark.read.parquet(f"{folder}/{earlier}")
+    numbered = docs.toDF(*(f"_{number}" for number in range(len(docs.columns))))
+    failing = numbered.mapInArrow(fail_once, numbered.schema).toDF(*docs.columns)
+    assert_same_rows(dict(corpus_pipeline.STAGES)[name](spark, failing, folder), stages[name])
+
+
 @pytest.mark.parametrize(
     "name, expected",
     [
