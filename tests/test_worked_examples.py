@@ -2,10 +2,13 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
+
 from pinmap.analysis import corrections, coverage, density, zones
 from pinmap.functions.geometry import RINGS_TYPE
 from pinmap.functions.grid import Box
-from tests.support import assert_same_rows, layer_of, rectangle, session_with
+from pinmap.queries.density import BEAT_CONFLICTS_SQL, beat_boundary_conflicts
+from tests.support import assert_matches_sql, assert_same_rows, layer_of, rectangle, session_with
 
 POINTS = "incident_id long, x double, y double"
 RECORD = "incident_id long, beat string, updated_on timestamp_ntz"
@@ -90,3 +93,14 @@ def test_a_beat_conflicts_only_where_another_clearly_leads(spark):
     incidents = spark.createDataFrame(rows + rows[3:4] * 5, f"{POINTS}, beat string")
     found = density.beat_conflicts(incidents, 1.0, min_support=3, min_percent=65)
     assert_same_rows(found, [(3, "b", "a", 3, 4)])
+
+
+def test_a_wrong_beat_code_is_found_by_the_query_and_its_definition(either_spark, tmp_path):
+    cells = {-87.7: "aaaaaabc", -87.6: "aaaaabc", -87.5: "aaaab", 200.0: "aaaaaab"}
+    places = [(x, 41.8, beat) for x, beats in cells.items() for beat in beats]
+    rows = [(number, *place) for number, place in enumerate(places)] * 2
+    incidents = either_spark.createDataFrame(rows, f"{POINTS}, beat string")
+    pq.write_table(incidents.toArrow(), tmp_path / "incidents.parquet")
+    found = beat_boundary_conflicts(either_spark, str(tmp_path))
+    assert_same_rows(found, [(6, "b", "a", 6, 8), (7, "c", "a", 6, 8)])
+    assert_matches_sql(found.toArrow(), BEAT_CONFLICTS_SQL, tmp_path)
