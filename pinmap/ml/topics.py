@@ -2,21 +2,25 @@
 
 A post has only a handful of keywords, too few to blend topics as LDA assumes. The model is a
 mixture of unigrams (Nigam et al., 2000): one topic per post, fitted by expectation-maximisation.
-It is a table with a row for every keyword. Each pass joins it to the posts' keywords, lets the
-topics claim each post, and sums the claims per keyword again.
+It is a table with a row for every keyword. Each pass lets the topics claim each post, and sums
+the claims per keyword again. Tasks do both for the common keywords as they read the posts, so a
+pass shuffles only their sums and the posts that hold a rare keyword (see `vocabulary`).
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.functions.text import distinct_keywords
-from pinmap.operators.joins import lookup_join, spread
+from pinmap.ml.vocabulary import IS_RARE, Vocabulary
+from pinmap.operators.joins import spread
 from pinmap.operators.ranking import top_k
 from pinmap.operators.spatial_join import spatial_join
-from pinmap.sources.scratch import Measured, materialize, measure
+from pinmap.sources.scratch import materialize
 
 # A keyword's topics are trusted by half once it is in this many other posts. Without that, rare
 # keywords would tie their posts to the topics that they happened to start in.
@@ -26,70 +30,131 @@ LABEL_KEYWORDS = 8
 
 @dataclass(frozen=True)
 class TopicModel:
-    """For each `keyword`, its `posts` and the part of them that each topic claims (`topic_<n>`)."""
+    """For each `keyword`, its `posts` and the part of them that each topic claims (`topic_<n>`).
 
-    table: Measured
+    `totals` has what each topic claims of all `posts`, and of all occurrences of `keywords`.
+    """
+
+    table: DataFrame
+    totals: dict[str, list[float]]
     topics: list[str]
+    vocabulary: Vocabulary
 
     @classmethod
-    def from_claims(cls, claimed: DataFrame, topics: list[str]) -> "TopicModel":
-        """From rows of a `keyword`, its post's `length`, and each topic's claim on that post."""
-        sums = (F.sum(topic).alias(topic) for topic in topics)
-        sizes = F.array(*(F.sum(F.col(topic) / F.col("length")) for topic in topics))
-        keywords = claimed.groupBy("keyword")
-        table = keywords.agg(F.count("*").alias("posts"), *sums, sizes.alias("sizes"))
-        posts = F.array(*(F.sum(F.col("sizes")[number]) for number in range(len(topics))))
-        return cls(measure(table, keywords=F.array(*map(F.sum, topics)), posts=posts), topics)
+    def at_random(cls, vocabulary: Vocabulary, topics: list[str], seed: int) -> "TopicModel":
+        """Divide each keyword among the topics by a hash of its text."""
+        draws = (f"-ln((pmod(xxhash64({seed}, '{t}', keyword), 999) + 1) / 1000)" for t in topics)
+        drawn = vocabulary.table.withColumns(dict(zip(topics, map(F.expr, draws))))
+        drawn = drawn.withColumn("total", F.expr(" + ".join(topics)))
+        sums = (
+            F.array(*(F.expr(f"sum({t} / total * {size})") for t in topics)).alias(of)
+            for of, size in (("posts", "weight"), ("keywords", "posts"))
+        )
+        claims = (f"{topic} / total * posts AS {topic}" for topic in topics)
+        table = drawn.selectExpr("keyword", "place", "posts", *claims)
+        return cls(table, drawn.agg(*sums).first().asDict(), topics, vocabulary)
 
     def shares(self, of: str) -> list[float]:
         """Each topic's share of all `posts`, or of all occurrences of `keywords`."""
-        sizes = [(size or 0) + 1 for size in self.table.statistics[of]]
+        sizes = [(size or 0) + 1 for size in self.totals[of]]
         return [size / sum(sizes) for size in sizes]
 
-    def evidence(self) -> Measured:
+    def evidence(self) -> DataFrame:
         """For each keyword, the log of how much likelier it is in each topic than overall."""
         trust = f"((posts - 1) / (posts - 1 + {HALF_TRUST_POSTS}))"
         lifts = (
             f"ln({trust} * {topic} / posts / {share!r}D + 1 - {trust}) AS {topic}"
             for topic, share in zip(self.topics, self.shares("keywords"))
         )
-        return self.table.reshaped(self.table.frame.selectExpr("keyword", "posts", *lifts))
+        return self.table.selectExpr("keyword", "place", "posts", *lifts)
 
     def claims(self, posts: DataFrame) -> DataFrame:
-        """Add each topic's probability to distinct rows with `keywords`."""
-        held = posts.withColumn("keyword", F.explode("keywords"))
-        logs = (
-            (F.sum(topic) + math.log(share)).alias(topic)
-            for topic, share in zip(self.topics, self.shares("posts"))
-        )
-        summed = lookup_join(held, self.evidence(), ["keyword"]).groupBy(posts.columns).agg(*logs)
-        best = summed.withColumn("best", F.array_max(F.array(*self.topics)))
-        odds = best.withColumns({topic: F.expr(f"exp({topic} - best)") for topic in self.topics})
-        odds = odds.withColumn("total", F.expr(" + ".join(self.topics)))
-        return odds.selectExpr(*posts.columns, *(f"{t} / total AS {t}" for t in self.topics))
+        """Each topic's probability for distinct rows, in place of `post_id` and `keywords`."""
+        kept, topics, claim = posts.drop("post_id", "keywords"), self.topics, self._claimer()
+        columns = kept.columns
+
+        def claimed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = [*batch.select(columns).columns, *claim(batch)]
+                yield pa.record_batch(values, names=[*columns, *topics])
+
+        schema = kept.withColumns(dict.fromkeys(topics, F.lit(None).cast("double"))).schema
+        return self._with_rare_lifts(self.vocabulary.encode(posts)).mapInArrow(claimed, schema)
+
+    def refitted(self, encoded: DataFrame) -> "TopicModel":
+        """The model after one more pass over the encoded posts."""
+        topics, common, claim = self.topics, self.vocabulary.common, self._claimer()
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _sum_claims(((batch, claim(batch)) for batch in batches), common.value, topics)
+
+        fields = ["total_of string", "keyword string", "place int", "posts long"]
+        schema = ", ".join([*fields, *(f"{topic} double" for topic in topics)])
+        parts = self._with_rare_lifts(encoded).mapInArrow(summed, schema)
+        sums = (F.sum(name).alias(name) for name in ("posts", *topics))
+        stored = materialize(parts.groupBy("total_of", "keyword", "place").agg(*sums))
+        totals = dict.fromkeys(self.totals, [0.0] * len(topics))
+        for of, *sizes in stored.select("total_of", *topics).dropna().collect():
+            totals[of] = sizes
+        # The evidence of a lone keyword is nil whatever its claims, so they are not summed.
+        lone = self.vocabulary.table.where("place IS NULL AND posts = 1").drop("weight")
+        lone = lone.withColumns(dict.fromkeys(topics, F.lit(0.0)))
+        table = stored.where("total_of IS NULL").drop("total_of").unionByName(lone)
+        return replace(self, table=table, totals=totals)
 
     def labels(self) -> dict[str, str]:
         """For each topic, the keywords that most set it apart from posts in general."""
-        lifts = self.evidence().frame.unpivot(["keyword", "posts"], self.topics, "topic", "lift")
+        lifts = self.evidence().unpivot(["keyword", "posts"], self.topics, "topic", "lift")
         order = [F.expr("-posts * exp(lift) * lift"), "keyword"]
         leading = top_k(lifts, ["topic"], order, LABEL_KEYWORDS, "place").orderBy("place").collect()
         return {t: ",".join(row.keyword for row in leading if row.topic == t) for t in self.topics}
 
+    def _with_rare_lifts(self, encoded: DataFrame) -> DataFrame:
+        """Add `rare_lifts`: per topic, the evidence of a post's rare keywords, if it has any."""
+        # Spark is many times slower at handing null arrays to Arrow than empty ones.
+        empty = F.array().cast("array<double>")
+        plain = encoded.withColumn("rare_lifts", empty)
+        if not self.vocabulary.has_rare:
+            return plain
+        mixed = encoded.where("size(rare) > 0")
+        lifts = (
+            mixed.select("post", F.explode("rare").alias("keyword"))
+            .join(self.evidence().where(IS_RARE).hint("merge"), "keyword")
+            .groupBy("post")
+            .agg(F.array(*map(F.sum, self.topics)).alias("rare_lifts"))
+        )
+        mixed = mixed.join(lifts.hint("merge"), "post", "left")
+        mixed = mixed.withColumn("rare_lifts", F.coalesce("rare_lifts", empty))
+        return plain.where("size(rare) = 0").unionByName(mixed)
+
+    def _claimer(self) -> Callable[[pa.RecordBatch], np.ndarray]:
+        """A function for tasks that gives a row of claims per topic on a batch of posts."""
+        common = self.evidence().where("place IS NOT NULL").select("place", *self.topics)
+        common = common.toArrow().sort_by("place")
+        lifts = np.stack([common[topic].to_numpy() for topic in self.topics])
+        shared = self.table.sparkSession.sparkContext.broadcast(lifts)
+        priors = np.log(self.shares("posts"))[:, None]
+
+        def claim(batch: pa.RecordBatch) -> np.ndarray:
+            (post, place), rare = _elements(batch["common"]), batch["rare_lifts"]
+            sums = [np.bincount(post, lift[place], batch.num_rows) for lift in shared.value]
+            logs = np.stack(sums, dtype=float)
+            mixed = rare.value_lengths().to_numpy() > 0
+            logs[:, mixed] += rare.flatten().to_numpy().reshape(-1, len(logs)).T
+            logs = logs * batch["repeats"].to_numpy() + priors
+            odds = np.exp(logs - logs.max(axis=0))
+            return odds / odds.sum(axis=0)
+
+        return claim
+
 
 def fit_topics(posts: DataFrame, topics: int, passes: int, seed: int) -> TopicModel:
     """Learn from materialized rows of `post_id` and `keywords`, starting from random claims."""
-
-    def by_keyword(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "size(keywords) AS length", "explode(keywords) AS keyword")
-
-    names = [f"topic_{number}" for number in range(topics)]
-    draws = (f"-ln((pmod(xxhash64({seed}, '{name}', keyword), 999) + 1) / 1000)" for name in names)
-    drawn = by_keyword(posts).withColumns(dict(zip(names, map(F.expr, draws))))
-    drawn = drawn.withColumn("total", F.expr(" + ".join(names)))
-    claimed = drawn.withColumns({name: F.col(name) / F.col("total") for name in names})
-    model = TopicModel.from_claims(claimed, names)
+    vocabulary = Vocabulary.of(posts, topics)
+    encoded = vocabulary.encode(posts)
+    model = TopicModel.at_random(vocabulary, [f"topic_{number}" for number in range(topics)], seed)
     for _ in range(passes):
-        model = TopicModel.from_claims(by_keyword(model.claims(posts)), names)
+        model = model.refitted(encoded)
     return model
 
 
@@ -103,8 +168,8 @@ def county_topic_mix(
     shares sum to 1.
     """
     keywords = distinct_keywords("keywords").alias("keywords")
-    posts = posts.select("post_id", keywords, "x", "y").where("array_size(keywords) > 0").distinct()
-    posts = materialize(spread(posts, "post_id"))
+    posts = posts.select("post_id", keywords, "x", "y").where("array_size(keywords) > 0")
+    posts = materialize(spread(posts, "post_id").distinct())
     model = fit_topics(posts.drop("x", "y"), topics, passes, seed)
     labels, sizes = model.labels(), dict(zip(model.topics, model.shares("posts")))
     largest_first = sorted(model.topics, key=sizes.get, reverse=True)
@@ -116,3 +181,34 @@ def county_topic_mix(
         .selectExpr("*", "posexplode(shares) AS (topic_no, topic_share)")
         .select("geoid", "topic_no", label.alias("topic_keywords"), "topic_share", "post_count")
     )
+
+
+def _sum_claims(
+    claimed: Iterator[tuple[pa.RecordBatch, np.ndarray]], common: pa.Array, topics: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """A task's claims: a row per use of a rare keyword, per common keyword and per total."""
+
+    def rows(sums: np.ndarray, posts: np.ndarray, **keys: pa.Array) -> pa.RecordBatch:
+        kinds = {"total_of": common.type, "keyword": common.type, "place": pa.int32()}
+        unset = {name: pa.nulls(len(posts), kind) for name, kind in kinds.items()}
+        return pa.record_batch(unset | keys | {"posts": posts} | dict(zip(topics, sums)))
+
+    sums, posts = np.zeros((len(topics), len(common))), np.zeros(len(common), np.int64)
+    totals = np.zeros((len(topics), 2))
+    for batch, claims in claimed:
+        totals[:, 0] += claims.sum(axis=1)
+        totals[:, 1] += (claims * batch["length"].to_numpy()).sum(axis=1)
+        post, place = _elements(batch["common"])
+        np.add.at(posts, place, 1)
+        for own_sums, own_claims in zip(sums, claims):
+            np.add.at(own_sums, place, own_claims[post])
+        if len(post := batch["rare"].value_parent_indices().to_numpy()):
+            yield rows(claims[:, post], np.ones_like(post), keyword=batch["rare"].flatten())
+    seen = np.flatnonzero(posts).astype(np.int32)
+    yield rows(sums[:, seen], posts[seen], keyword=common.take(seen), place=pa.array(seen))
+    yield rows(totals, np.zeros(2, np.int64), total_of=pa.array(["posts", "keywords"], common.type))
+
+
+def _elements(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each element of lists of whole numbers."""
+    return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(np.intp)

@@ -6,7 +6,7 @@ from pinmap.operators.joins import BROADCAST_SETTING
 from pinmap.session import get_session
 from pinmap.sources.scratch import SCRATCH_SETTING
 from tests import odd_dataset
-from tests.support import session_with
+from tests.support import plan_of, session_with
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,20 @@ def either_spark(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch, capsys):
+    """The plans of all intermediate results that the test has materialized so far."""
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recorded(frame):
+        plans.append(plan_of(frame, capsys))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def samples():
     if "TEST_DATA_DIR" not in os.environ:

@@ -11,7 +11,7 @@ import pytest
 from pinmap.analysis.emerging import emerging_hotspots
 from pinmap.analysis.keywords import frequent_pairs
 from pinmap.ml.forecast import held_out_forecast
-from pinmap.ml.topics import county_topic_mix
+from pinmap.ml.topics import HALF_TRUST_POSTS, county_topic_mix, fit_topics
 from pinmap.queries import calendar, density, keywords, zones
 from pinmap.queries import definitions as sql
 from pinmap.sources.dataset import read_table
@@ -92,6 +92,43 @@ def test_topics_recover_planted_themes_among_any_number_of_keywords(spark, count
     assert [row.post_count for row in leading] == [count / 2] * 2
 
 
+def test_further_passes_do_not_shuffle_the_posts_again(spark, stored_plans):
+    posts = spark.createDataFrame([(n, [f"a{n % 3}", f"b{n % 5}"]) for n in range(30)], POSTS)
+
+    def shuffles(passes):
+        stored_plans.clear()
+        fit_topics(posts, topics=2, passes=passes, seed=0)
+        return "".join(stored_plans).count("hashpartitioning(post")
+
+    assert shuffles(3) == shuffles(1)
+
+
+@pytest.mark.parametrize("common_bytes", [0, 150, 10_000], ids=["none", "some", "all"])
+def test_topics_are_the_same_whichever_keywords_are_common(spark, monkeypatch, common_bytes):
+    monkeypatch.setattr("pinmap.ml.vocabulary.COMMON_BYTES", common_bytes)
+    draw = random.Random(0)
+    texts = [sorted({f"é{int(draw.paretovariate(0.5))}" for _ in range(3)}) for _ in range(80)]
+    texts.append(["lone"])
+    posts = spark.createDataFrame(list(enumerate(texts)), POSTS)
+    start = fit_topics(posts, topics=3, passes=0, seed=0)
+    table = start.table.select("keyword", *start.topics).collect()
+    holds = np.array([[row.keyword in text for row in table] for text in texts], float)
+    counts, sums = holds.sum(axis=0)[:, None], np.array([row[1:] for row in table])
+    claims = holds @ (sums / counts) / holds.sum(axis=1, keepdims=True)
+    trust = (counts - 1) / (counts - 1 + HALF_TRUST_POSTS)
+    for _ in range(3):
+        sizes = sums.sum(axis=0) + 1
+        lifts = np.log(trust * sums / counts / (sizes / sizes.sum()) + 1 - trust)
+        odds = np.exp(holds @ lifts) * (claims.sum(axis=0) + 1)
+        claims = odds / odds.sum(axis=1, keepdims=True)
+        sums = holds.T @ claims
+
+    model = fit_topics(posts, topics=3, passes=2, seed=0)
+    found = model.claims(posts.withColumn("number", posts.post_id))
+    assert_same_rows(found, [(number, *row) for number, row in enumerate(claims.tolist())])
+    assert model.table.count() == len(table)
+
+
 def test_every_county_with_keywords_gets_a_whole_mix(spark, odd_data):
     expected = f"""
         SELECT geoid, count(DISTINCT post_id), 1::DOUBLE
