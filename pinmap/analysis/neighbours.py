@@ -4,6 +4,7 @@ Distances are planar degrees and include their limit. Copies of a row count once
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from pinmap.functions.parsing import is_finite
 from pinmap.functions.periods import HOUR_SECONDS, clock_seconds, from_clock_seconds
 from pinmap.operators.components import with_component
 from pinmap.operators.event_counts import events_within
-from pinmap.operators.joins import lookup_join
+from pinmap.operators.joins import lookup_join, salted_join
 from pinmap.operators.nearest import nearest_points
-from pinmap.operators.proximity import Question, aggregating, search_within, tight_cell
-from pinmap.sources.scratch import materialize, measure
+from pinmap.operators.proximity import Join, Question, aggregating, search_within, tight_cell
+from pinmap.sources.scratch import compact, materialize, measure
 
 HALF_ID = 2**32
 
@@ -102,45 +103,61 @@ def series(incidents: DataFrame, radius: float, hours: int) -> DataFrame:
     Incidents of one type in the same tight cell and slot of `hours` are all linked, so they form
     a single knot. Two addresses in reach are linked if they have incidents in the same slot, or
     if the last of one slot is recent enough for the first of the next.
+
+    Knots, links and series outgrow the incidents as a city fills up, so none of them is broadcast.
     """
-    span = hours * HOUR_SECONDS
-    knot_key = ["primary_type", "slot", "cell"]
-    events = _events(incidents.where("primary_type IS NOT NULL")).withColumns(
-        {"slot": F.floor(F.col("second") / span), "cell": tight_cell(radius)}
-    )
-    knots = events.groupBy(knot_key).agg(
-        F.min("incident_id").alias("knot"), F.count("*").alias("size")
-    )
-    # Most incidents are alone in their knot, and need no entry to find its name.
-    events = lookup_join(events, knots.where("size > 1").drop("size"), knot_key, "left")
-    events = events.withColumn("knot", F.coalesce("knot", "incident_id")).drop("cell")
+    span, address = hours * HOUR_SECONDS, ["primary_type", "slot", "x", "y", "knot"]
+    events = _in_knots(_timed_points(incidents.where("primary_type IS NOT NULL")), radius, span)
+    # Most rows are alone in their knot. Only the others can be copies or share an address.
+    alone, together = events.where("is_alone"), events.where("NOT is_alone")
 
+    firsts = together.groupBy(address).agg(F.min("second").alias("second"))
     seekers = (
-        events.groupBy("primary_type", "slot", "x", "y", F.col("knot").alias("seeker"))
-        .agg((F.min("second") - span).alias("since"))
+        firsts.unionByName(alone.select(*address, "second"))
+        .selectExpr("* EXCEPT (knot, second)", "knot AS seeker", f"second - {span} AS since")
         .withColumn("slot", F.expr("explode(array(slot, slot - 1))"))
     )
     which_knots = Question(
         aggregating(F.min("knot").alias("knot"), F.max("second").alias("latest")),
         answer=lambda met: met.select("seeker", "knot").distinct(),
         relevant="latest >= since AND seeker != knot",
-        narrow=_not_yet_linked,
+        narrow=partial(_not_yet_linked, join=salted_join),
     )
-    links = search_within(seekers, events, radius, which_knots, ["primary_type", "slot"])
-    members = with_component(events, "knot", links).withColumnRenamed("component", "series_id")
+    keys = ["primary_type", "slot"]
+    links = search_within(seekers, events, radius, which_knots, keys, join=salted_join)
+    members = together.distinct().unionByName(alone).select("incident_id", "second", "knot")
+    members = with_component(members, "knot", links).withColumnRenamed("component", "series_id")
+    members = materialize(members.drop("knot"))
     chains = members.groupBy("series_id").agg(
         F.count("*").alias("series_size"),
         from_clock_seconds(F.min("second")).alias("first_time"),
         from_clock_seconds(F.max("second")).alias("last_time"),
     )
-    chained = lookup_join(members, chains.where("series_size > 1"), ["series_id"])
+    chained = salted_join(members, chains.where("series_size > 1"), ["series_id"])
     return chained.select("incident_id", "series_id", "series_size", "first_time", "last_time")
 
 
 def _events(incidents: DataFrame) -> DataFrame:
+    return materialize(_timed_points(incidents).distinct())
+
+
+def _timed_points(incidents: DataFrame) -> DataFrame:
     second = clock_seconds("incident_time").alias("second")
     located = dated(incidents.where(is_finite("x", "y")))
-    return materialize(located.select("incident_id", "primary_type", "x", "y", second).distinct())
+    return located.select("incident_id", "primary_type", "x", "y", second)
+
+
+def _in_knots(events: DataFrame, radius: float, span: int) -> DataFrame:
+    """Add each row's `slot`, the least id of its `knot`, and whether it `is_alone` there."""
+    key = ["primary_type", "slot", "cell"]
+    slot = F.floor(F.col("second") / span)
+    events = events.withColumns({"slot": slot, "cell": tight_cell(radius)})
+    knots = events.groupBy(key).agg(F.min("incident_id").alias("knot"), F.count("*").alias("count"))
+    shared = materialize(compact(knots.where("count > 1")))
+    named = salted_join(events, shared, key, "left", key_counts=shared).withColumns(
+        {"knot": F.coalesce("knot", "incident_id"), "is_alone": F.isnull("count")}
+    )
+    return materialize(named.drop("cell", "count"))
 
 
 def _crowded(addresses: DataFrame, radius: float, needed: int) -> DataFrame:
@@ -191,6 +208,6 @@ def _cluster_addresses(addresses: DataFrame, cores: DataFrame, radius: float) ->
     return lookup_join(seekers, clusters, ["seeker"], "left").drop("seeker")
 
 
-def _not_yet_linked(links: DataFrame, undecided: DataFrame) -> DataFrame:
+def _not_yet_linked(links: DataFrame, undecided: DataFrame, join: Join = lookup_join) -> DataFrame:
     """One link between a seeker and a knot is enough."""
-    return lookup_join(undecided, links, ["seeker", "knot"], "anti")
+    return join(undecided, links, ["seeker", "knot"], "anti")

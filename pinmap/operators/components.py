@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinmap.operators.joins import lookup_join
+from pinmap.operators.joins import salted_join
 from pinmap.sources.scratch import compact, materialize, measure
 
 CHUNK_LINKS = 1_000_000
@@ -20,7 +20,8 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
     in its own range of nodes, at most `chunk_links` at a time. Where tasks merge a node into
     different roots, those roots are the links of the next pass. Long chains shrink
     geometrically, and the links of one busy node are divided among tasks like any others. The
-    last pass is the one whose links make a single chunk.
+    last pass is the one whose links make a single chunk. Labels are as many as linked nodes, so
+    they are joined by shuffles and never broadcast.
     """
 
     def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,22 +33,22 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
         both_ways = pending.frame.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         ranged = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
         roots = materialize(ranged.mapInArrow(merge_locally, "node long, root long"))
-        least = measure(roots.groupBy("node").agg(F.min("root").alias("component")))
-        disputed = lookup_join(roots, least, ["node"]).where("root != component")
+        least = materialize(roots.groupBy("node").agg(F.min("root").alias("component")))
+        disputed = salted_join(roots, least, ["node"]).where("root != component")
         pending = measure(disputed.selectExpr("root AS a", "component AS b").distinct())
-        passes.append(least.frame)
+        passes.append(least)
 
     labels = pending.frame.coalesce(1).mapInArrow(merge_locally, "node long, component long")
     for earlier in reversed(passes):
-        merged = lookup_join(earlier, labels.toDF("component", "final"), ["component"], "left")
+        merged = salted_join(earlier, labels.toDF("component", "final"), ["component"], "left")
         labels = merged.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add the `component` of each row's node; a node without links is its own component."""
-    labels = connected_components(links).withColumnRenamed("node", node)
-    labelled = lookup_join(rows, labels, [node], "left")
+    labels = materialize(connected_components(links).withColumnRenamed("node", node))
+    labelled = salted_join(rows, labels, [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 

@@ -26,6 +26,7 @@ PARTS_ACROSS = 4
 MAX_DEPTH = 16
 
 Summarise = Callable[[DataFrame, list[str]], DataFrame]
+Join = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,13 @@ def search_within(
     radius: float,
     question: Question,
     keys: Sequence[str] = (),
+    join: Join = lookup_join,
 ) -> DataFrame:
     """Answer `question` from disjoint groups that make up the targets within `radius` of a probe.
 
     Both tables have finite `x` and `y`, and meet only where their `keys` are equal. No group
-    reaches across two of the cells given by `tight_cell`.
+    reaches across two of the cells given by `tight_cell`. `join` brings probes and groups
+    together; `salted_join` suits a search with about as many groups as probes.
     """
     cell = [*keys, "_cell_x", "_cell_y"]
     reached, enclosed = (f"{d} <= {radius * radius}D" for d in squared_distances_to_box("x", "y"))
@@ -63,7 +66,7 @@ def search_within(
     def meet(waiting: DataFrame, members: DataFrame, part: list[str], asked: Question) -> DataFrame:
         parts = members.selectExpr("*", f"{part[0]} AS _part_x", f"{part[1]} AS _part_y")
         summaries = asked.summarise(parts, [*cell, "_part_x", "_part_y"])
-        return lookup_join(waiting, summaries, cell).where(reached).where(asked.relevant)
+        return join(waiting, summaries, cell).where(reached).where(asked.relevant)
 
     # Keys thin the targets out, so wider cells pay: a probe then overlaps fewer of them.
     side = 2 * radius * (PARTS_ACROSS if keys else 1)
@@ -87,6 +90,7 @@ def search_within(
         side /= PARTS_ACROSS
         part = [_cell(axis, side) for axis in "xy"]
         targets = materialize(lookup_join(placed, crowded, cell, "semi"))
+        pending = lookup_join(pending, crowded, cell, "semi")
         if side > radius / 2:
             undecided = meet(pending, targets, part, _WHERE_ONLY)
         else:

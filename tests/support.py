@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -56,6 +57,11 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def broadcast_columns(*plans):
+    inputs = re.findall(r"BroadcastExchange\nInput .*", "".join(plans))
+    return set(re.findall(r"(\w+)#\d", "".join(inputs)))
+
+
 def assert_same_rows(actual, expected):
     """Compare DataFrames or lists of tuples as multisets, allowing for rounding in floats."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)

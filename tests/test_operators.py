@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinmap.operators.box_join import points_in_boxes
-from pinmap.operators.components import connected_components
+from pinmap.operators.components import connected_components, with_component
 from pinmap.operators.diff import count_differences, set_differences
 from pinmap.operators.heavy_hitters import heavy_hitters
 from pinmap.operators.joins import BROADCAST_SETTING, lookup_join, salted_join
 from pinmap.operators.ranking import hash_sample, running_totals, top_k
 from pinmap.operators.tiles import map_tiles
 from pinmap.sources.scratch import compact
-from tests.support import assert_same_rows, plan_of, session_with
+from tests.support import assert_same_rows, broadcast_columns, plan_of, session_with
 
 BOXES = "box long, x_min double, y_min double, x_max double, y_max double"
 
@@ -81,6 +81,15 @@ def test_components_join_chains_and_stars_across_tasks(fixed_width_spark):
     assert_same_rows(connected_components(frame, chunk_links=64), expected)
 
 
+def test_labels_of_components_are_not_broadcast(spark, stored_plans, capsys):
+    links = spark.range(6).selectExpr("2 * id", "2 * id + 1")
+    in_passes = connected_components(links, chunk_links=4)
+    labelled = with_component(spark.range(13), "id", links)
+    plans = [*stored_plans, plan_of(in_passes, capsys), plan_of(labelled, capsys)]
+    assert broadcast_columns(*plans) == {"_hot", "_ways"}
+    assert_same_rows(labelled, [(node, node - node % 2) for node in range(13)])
+
+
 def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
 

@@ -10,7 +10,7 @@ import pytest
 from pinmap.operators import event_counts
 from pinmap.operators.proximity import CROWDED_SETTING
 from pinmap.queries import neighbours
-from tests.support import assert_matches_sql, session_with
+from tests.support import assert_matches_sql, broadcast_columns, plan_of, session_with
 
 STEP = 2.0**-16
 
@@ -62,6 +62,13 @@ def test_opening_crowded_cells_loses_and_doubles_nothing(spark, crowded_data, qu
     assert_matches_sql(result, definition, crowded_data)
 
 
+def test_series_broadcast_no_table_of_incidents(spark, crowded_data, stored_plans, capsys):
+    series = neighbours.incident_series(session_with(spark, {CROWDED_SETTING: "16"}), crowded_data)
+    hot_keys, crowded_cells = {"_hot", "_ways"}, {"primary_type", "slot", "_cell_x", "_cell_y"}
+    assert broadcast_columns(*stored_plans, plan_of(series, capsys)) == hot_keys | crowded_cells
+    assert_matches_sql(series.toArrow(), neighbours.SERIES_SQL, crowded_data)
+
+
 def test_a_crowd_in_many_small_tiles_is_counted_exactly(shuffling_spark, crowded_data, monkeypatch):
     monkeypatch.setattr(event_counts, "TILE_ROWS", 40)
     monkeypatch.setattr(event_counts, "LEAF_EVENTS", 3)
