@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pinmap.analysis.corrections import VERSION
 from pinmap.analysis.ranges import match_requests
 from pinmap.analysis.records import dated, incident_day, is_arrest
 from pinmap.analysis.zones import with_zip_code
+from pinmap.functions.columns import quoted
 from pinmap.ml.classifier import ArrestClassifier
 from pinmap.ml.experiments import with_verdict
 from pinmap.ml.features import TEXTS
@@ -28,6 +30,7 @@ from pinmap.streaming.runner import (
     append_to,
     parquet_stream,
     upsert_into,
+    with_piece,
     without_copies,
 )
 
@@ -83,16 +86,30 @@ def count_zip_days(
 def keep_latest_versions(
     spark: SparkSession, input_path: str, output_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep each incident's newest record and its `version_count`, in a table by `INCIDENT_KEY`."""
+    """Keep each incident's newest record and its `version_count`, in a table by `INCIDENT_KEY`.
+
+    A copy would change the count, but never which record is the newest. So copies are found
+    among the bare ids, and whole records skip those two shuffles.
+    """
+    arriving = parquet_stream(spark, input_path, pace)
+    details = (quoted(name) for name in arriving.columns if name not in (*INCIDENT_KEY, *VERSION))
+    # The version comes first, so the greatest record is the newest.
+    record = F.struct(*VERSION, *details)
+    # Rows without an id count as one change though they may differ, so they keep their record.
+    unnamed = F.when(F.isnull("change_id"), record).alias("record")
+    changes = with_piece(arriving)
+    fresh = without_copies(changes.select(*INCIDENT_KEY, "change_id", unnamed), "change_id")
+    named = changes.where("change_id IS NOT NULL").repartition(*INCIDENT_KEY, "_piece")
     latest = (
-        without_copies(parquet_stream(spark, input_path, pace), "change_id")
+        fresh.select(*INCIDENT_KEY, "record", F.lit(True).alias("is_fresh"))
+        .union(named.select(*INCIDENT_KEY, record, F.lit(False)))
         .groupBy(*INCIDENT_KEY)
-        .agg(
-            F.expr("max_by(struct(*), struct(updated_on, change_id)) AS record"),
-            F.count("*").alias("version_count"),
-        )
+        .agg(F.max("record").alias("record"), F.count_if("is_fresh").alias("version_count"))
+        .where("version_count > 0")
+        .select(*INCIDENT_KEY, "record.*", "version_count")
+        .select(*map(quoted, arriving.columns), "version_count")
     )
-    return upsert_into(latest.select("record.*", "version_count"), output_path, INCIDENT_KEY, pace)
+    return upsert_into(latest, output_path, INCIDENT_KEY, pace)
 
 
 def raise_range_alerts(

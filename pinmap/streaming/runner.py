@@ -20,6 +20,7 @@ STATE_PARTITIONS_SETTING = "spark.pinmap.streamStatePartitions"
 CLUSTER_STATE_PARTITIONS, LOCAL_STATE_PARTITIONS = 1024, 8
 # By default Spark skips, without a word, files that are a week older than the newest it has seen.
 MAX_FILE_AGE = "36500d"
+PIECE_ROWS = 4096
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,6 +72,17 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
     return thinned.drop("_split").dropDuplicates([key])
 
 
+def with_piece(rows: DataFrame) -> DataFrame:
+    """Add `_piece` to a `parquet_stream`, which tells short stretches of its files apart.
+
+    Rows dealt out by a key and their piece spread evenly, so that a task has to sort neither a
+    whole input split nor all rows of a hot key. Add it before the stream branches: otherwise Spark
+    lists the files for each branch, and they may see a new file in different batches.
+    """
+    piece = F.expr(f"hash(_metadata.file_path, _metadata.row_index DIV {PIECE_ROWS})")
+    return rows.withColumn("_piece", piece)
+
+
 def append_to(rows: DataFrame, output_path: str, pace: Pace) -> StreamingQuery:
     """Append a stream to a Parquet table, exactly once."""
     writer = rows.writeStream.format("parquet").option("path", output_path)

@@ -57,6 +57,13 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def shuffled(spark, unit):
+    """The `Records` or `Bytes` that a local session has written to shuffles so far."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+    counters = metrics.getSourcesByName("executor").head().metricRegistry()
+    return counters.counter(f"shuffle{unit}Written").getCount()
+
+
 def broadcast_columns(*plans):
     inputs = re.findall(r"BroadcastExchange\nInput .*", "".join(plans))
     return set(re.findall(r"(\w+)#\d", "".join(inputs)))

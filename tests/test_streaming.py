@@ -24,10 +24,12 @@ from tests.support import (
     plan_of,
     rectangle,
     session_with,
+    shuffled,
     stored_rows,
 )
 
 ONE_BY_ONE = Pace(files_per_batch=1)
+CHANGE_COLUMNS = "change_id long, incident_id long, description string, updated_on timestamp_ntz"
 
 
 def pieces_of(data_dir, name, folder):
@@ -38,6 +40,20 @@ def pieces_of(data_dir, name, folder):
     return {file.name: file.read_bytes() for file in sorted(folder.glob("*.parquet"))}
 
 
+def deliver_to(job, spark, folder, rows, columns):
+    """Add one file to the input of a job and let it catch up. Gives the path of its table."""
+    source, output = folder_with(folder / "in", {}), f"{folder}/out"
+    table = spark.createDataFrame(rows, columns).toArrow()
+    pq.write_table(table, f"{source}/{len(os.listdir(source))}.parquet")
+    job(spark, source, output).awaitTermination()
+    return output
+
+
+def latest_after(spark, folder, changes):
+    output = deliver_to(incidents.keep_latest_versions, spark, folder, changes, CHANGE_COLUMNS)
+    return KeyedTable(spark, output, incidents.INCIDENT_KEY).read()
+
+
 def run_with_a_stop(start, files, folder):
     """Stop after the second batch is written but before Spark records that, then resume.
 
@@ -96,6 +112,45 @@ def test_an_older_version_never_replaces_a_newer_one(spark, odd_data, tmp_path):
     assert_matches_sql(latest.toArrow(), streams.LATEST_VERSIONS_SQL, odd_data)
 
 
+def test_whole_records_are_not_shuffled_to_find_copies(spark, tmp_path):
+    # Random descriptions, made up for the test so that a shuffle cannot compress them.
+    draw, time = np.random.default_rng(0), datetime(2020, 1, 1)
+    changes = [(number, number, draw.bytes(2000).hex(), time) for number in range(300)]
+    before = shuffled(spark, "Bytes")
+    latest = latest_after(spark, tmp_path, changes)
+    assert 0 < shuffled(spark, "Bytes") - before < 2.5 * sum(len(row[2]) for row in changes)
+    assert_same_rows(latest, [(*row, 1) for row in changes])
+
+
+def test_ids_and_records_come_from_one_listing_of_the_files(spark, odd_data, tmp_path):
+    source = table_path(odd_data, "incident_updates")
+    stream = incidents.keep_latest_versions(spark, source, str(tmp_path))
+    stream.awaitTermination()
+    assert len(stream.recentProgress[0].sources) == 1
+
+
+def test_latest_versions_of_empty_repeated_and_null_deliveries(spark, tmp_path):
+    early, late = datetime(2020, 1, 1), datetime(2020, 1, 2)
+    assert latest_after(spark, tmp_path, []).isEmpty()
+    first = [(1, 1, "z", late), (2, 1, None, late), (3, None, "", None), (None, 2, "a", early)]
+    latest_after(spark, tmp_path, first * 2)
+    older = [(4, 1, "y", early), (5, 1, "x", None), (0, None, "w", None)]
+    ids_taken = [(None, 2, "b", late), (None, 3, "c", late), (1, 4, "d", late)]
+    assert_same_rows(
+        latest_after(spark, tmp_path, first + older + ids_taken),
+        [(2, 1, None, late, 4), (3, None, "", None, 2), (None, 2, "a", early, 1)],
+    )
+
+
+def test_a_flood_of_one_record_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "PIECE_ROWS", 10)
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    pq.write_table(pa.table({"incident_id": [7] * 4000}), file := f"{tmp_path}/flood.parquet")
+    dealt = runner.with_piece(session.read.parquet(file)).repartition("incident_id", "_piece")
+    sizes = dealt.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(size for _, size in sizes) < 1000
+
+
 def test_no_alert_is_lost_or_repeated(spark, odd_data, tmp_path):
     def start(source, output):
         requests = table_path(odd_data, "report_requests")
