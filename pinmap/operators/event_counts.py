near_repeat_incidents: merge simultaneous events only in crowded cells

Symptom: The search shuffled about eight times the bytes of its input.
Evidence: On 1.5 million incidents, a shuffle of 51 MB served only to merge events at the same point and second, which removed under 1% of them.
Fix: Events in quiet cells are joined as they are. They are still merged in crowded cells, where it saves work, and everywhere if some event has no id. posts_near_incidents shares this search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 713 -> 630 s, shuffle 4.35 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 214 -> 260 MB; at 6 GB of input CPU 3949 -> 2992 s, shuffle 29.49 -> 20.62 GB, spill 0.16 -> 0.16 GB, read 2.02 -> 2.02 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 833 -> 625 s, shuffle 4.35 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 214 -> 260 MB.

@@ -1,9 +1,9 @@
 """Counting the events that lie near a probe in place and time, without listing their pairs.
 
-Events at one point and second are merged, and space and time are cut into cells. A probe visits
-the few cells that its circle and window overlap. In a quiet cell it is joined to the events
-themselves. A crowded cell is cut into tiles of bounded size, in which all probes descend a k-d
-tree together, and a probe leaves each tile as one row.
+Space and time are cut into cells, and a probe visits the few that its circle and window overlap.
+In a quiet cell it is joined to the events themselves. In a crowded cell, events at one point and
+second are merged and cut into tiles of bounded size, in which all probes descend a k-d tree
+together, and a probe leaves each tile as one row.
 """
 
 from collections.abc import Sequence
@@ -36,17 +36,20 @@ def events_within(
     cell, side = [*keys, "slot", "_cell_x", "_cell_y"], CELL_RADII * radius
     slots = f"explode(sequence(floor(since / {span}), floor((since + {span - 1}) / {span}))) slot"
     visits = overlapped_cells(probes.selectExpr("*", slots), radius, side)
-    moments = events.groupBy(*keys, "x", "y", F.col("second").alias("last_second"))
-    moments = moments.agg(F.count("*").alias("matches"), F.min("event_id").alias("last_id"))
-    moments = in_cells(moments.selectExpr("*", f"floor(last_second / {span}) AS slot"), side)
-    moments = measure(moments.withColumnsRenamed({"x": "event_x", "y": "event_y"}))
-    sizes = moments.frame.groupBy(cell).count()
+    placed = in_cells(events.selectExpr("*", f"floor(second / {span}) AS slot"), side)
+    answer = "1L AS matches", "second AS last_second", "event_id AS last_id"
+    placed = placed.selectExpr(*cell, "x AS event_x", "y AS event_y", *answer)
+    placed = measure(placed, unnamed=F.count_if(F.isnull("last_id")))
+    sizes = placed.frame.groupBy(cell).count()
     crowded = measure(sizes.where(F.col("count") > crowded_limit(events)).drop("count"))
 
-    quiet = moments.reshaped(lookup_join(moments.frame, crowded, cell, "anti"))
+    quiet = lookup_join(placed.frame, crowded, cell, "anti")
+    if placed.statistics["unnamed"]:
+        # An event without an id goes by that of another at its point and second.
+        quiet = _moments(quiet, cell)
     squared = "(x - event_x) * (x - event_x) + (y - event_y) * (y - event_y)"
     joined = (
-        lookup_join(lookup_join(visits, crowded, cell, "anti"), quiet, cell)
+        lookup_join(lookup_join(visits, crowded, cell, "anti"), placed.reshaped(quiet), cell)
         .where(f"last_second - since BETWEEN 0 AND {span - 1} AND {squared} <= {radius * radius}D")
         .select(*probes.columns, *ANSWER)
     )
@@ -61,14 +64,21 @@ def events_within(
         columns = asking.select(carried).filter(found).columns
         return pa.table([*columns, matches[found], *latest.take(last[found])], [*carried, *ANSWER])
 
-    both = visits.selectExpr("*", "true AS is_left").unionByName(
-        moments.frame.selectExpr("*", "false AS is_left"), allowMissingColumns=True
+    visitors, crowd = (lookup_join(part, crowded, cell, "semi") for part in (visits, placed.frame))
+    rows = visitors.selectExpr("*", "true AS is_left").unionByName(
+        _moments(crowd, cell).selectExpr("*", "false AS is_left"), allowMissingColumns=True
     )
-    rows = lookup_join(both, crowded, cell, "semi")
     rows = materialize(rows.selectExpr("*", "xxhash64(*) AS draw", f"1 / {TILE_ROWS} AS share"))
     return joined.union(map_tiles(rows, cell, "draw", count, joined.schema.toNullable()))
 
 
+def _moments(placed: DataFrame, cell: list[str]) -> DataFrame:
+    """One row for all events at the same point and second."""
+    return placed.groupBy(*cell, "event_x", "event_y", "last_second").agg(
+        F.count("*").alias("matches"), F.min("last_id").alias("last_id")
+    )
+
+
 def _count_in_tile(
     probes: pa.Table, events: pa.Table, radius: float, span: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -7,12 +7,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pinmap.analysis.neighbours import near_repeats
 from pinmap.operators import event_counts
 from pinmap.operators.proximity import CROWDED_SETTING
 from pinmap.queries import neighbours
-from tests.support import assert_matches_sql, broadcast_columns, plan_of, session_with
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    broadcast_columns,
+    plan_of,
+    session_with,
+    shuffled,
+)
 
 STEP = 2.0**-16
+INCIDENT_COLUMNS = "incident_id long, primary_type string, x double, y double, date_text string"
 
 
 def clumped_rows(seed, count, scale):
@@ -25,6 +34,18 @@ def clumped_rows(seed, count, scale):
         yield number, x, y, datetime(2021, 3, 1) + timedelta(hours=12 * draw.randrange(24))
 
 
+def rows_shuffled_per_event(session, count=2000):
+    """Of a search in which scattered events are each found by one probe."""
+    draw = random.Random(2)
+    rows = [(n, draw.uniform(0, 1e5), draw.uniform(0, 1e5), 997 * n) for n in range(count)]
+    events = session.createDataFrame(rows, "event_id long, x double, y double, second long")
+    probes = events.selectExpr("event_id AS probe", "x", "y", "second - 50 AS since")
+    before = shuffled(session, "Records")
+    found = event_counts.events_within(probes, events, radius=1.0, span=100)
+    assert_same_rows(found.select("probe", "matches", "last_id"), [(n, 1, n) for n in range(count)])
+    return (shuffled(session, "Records") - before) / count
+
+
 @pytest.fixture(scope="module")
 def crowded_data(tmp_path_factory):
     incidents = [
@@ -75,3 +96,25 @@ def test_a_crowd_in_many_small_tiles_is_counted_exactly(shuffling_spark, crowded
     monkeypatch.setattr(event_counts, "crowded_limit", lambda _: 60)
     result = neighbours.near_repeat_incidents(shuffling_spark, crowded_data).toArrow()
     assert_matches_sql(result, neighbours.NEAR_REPEATS_SQL, crowded_data)
+
+
+def test_few_events_in_quiet_cells_are_shuffled_only_to_size_the_cells(spark):
+    assert 0 < rows_shuffled_per_event(spark) < 1.5
+
+
+def test_near_repeats_of_null_repeated_and_simultaneous_rows(either_spark):
+    def at(number, day, x=0.0, kind="THEFT"):
+        return number, kind, x, 0.0, day and f"03/{day:02}/2021 01:00:00 PM"
+
+    def repeats(rows):
+        return near_repeats(either_spark.createDataFrame(rows, INCIDENT_COLUMNS), 1 / 512, 168)
+
+    day = 86_400
+    simultaneous = [at(2, 1), at(1, 1), at(1, 1), at(3, 8, x=-1 / 512), at(4, 9)]
+    unusable = [at(5, 2, kind=None), at(6, None), at(7, 2, x=None), at(8, 2, x=float("nan"))]
+    unnamed = [at(None, 1, kind=""), at(9, 1, kind=""), at(10, 2, kind="")]
+    assert_same_rows(
+        repeats(simultaneous + unusable + unnamed),
+        [(3, 2, 1, 7 * day), (4, 1, 3, day), (10, 2, 9, day)],
+    )
+    assert repeats([]).isEmpty()
