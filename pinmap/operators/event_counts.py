near_repeat_incidents: send each incident to fewer time slots

Symptom: The search still shuffled about seven times the bytes of its input.
Evidence: A slot was as long as the search window, so nearly every window overlapped two. 1.5 million incidents became 4.6 million visits, 180 of the 322 MB shuffled.
Fix: A slot now lasts eight windows, and a cell is crowded at the same number of events per window. Crowded cells are cut back into single windows, so their tiles do not grow. posts_near_incidents shares this search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 713 -> 630 s, shuffle 4.35 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 214 -> 260 MB; at 6 GB of input CPU 3949 -> 2992 s, shuffle 29.49 -> 20.62 GB, spill 0.16 -> 0.16 GB, read 2.02 -> 2.02 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 833 -> 625 s, shuffle 4.35 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 214 -> 260 MB.

@@ -1,16 +1,17 @@
 """Counting the events that lie near a probe in place and time, without listing their pairs.
 
 Space and time are cut into cells, and a probe visits the few that its circle and window overlap.
-In a quiet cell it is joined to the events themselves. In a crowded cell, events at one point and
-second are merged and cut into tiles of bounded size, in which all probes descend a k-d tree
-together, and a probe leaves each tile as one row.
+In a quiet cell it is joined to the events themselves. A cell is crowded if it averages more than
+`crowded_limit` events per window. There, events at one point and second are merged and cut into
+tiles of bounded size, in which all probes descend a k-d tree together, and a probe leaves each
+tile as one row.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinmap.operators.joins import lookup_join
@@ -19,6 +20,8 @@ from pinmap.operators.tiles import map_tiles
 from pinmap.sources.scratch import materialize, measure
 
 CELL_RADII = 8
+# A probe is shuffled once for each slot that its window overlaps, so a slot lasts many windows.
+SLOT_WINDOWS = 8
 TILE_ROWS = 1 << 16
 LEAF_EVENTS = 64
 ANSWER = ("matches", "last_second", "last_id")
@@ -34,14 +37,14 @@ def events_within(
     their number `matches`, the `last_second` among them and the least `last_id` at that second.
     """
     cell, side = [*keys, "slot", "_cell_x", "_cell_y"], CELL_RADII * radius
-    slots = f"explode(sequence(floor(since / {span}), floor((since + {span - 1}) / {span}))) slot"
-    visits = overlapped_cells(probes.selectExpr("*", slots), radius, side)
-    placed = in_cells(events.selectExpr("*", f"floor(second / {span}) AS slot"), side)
+    length, limit = SLOT_WINDOWS * span, SLOT_WINDOWS * crowded_limit(events)
+    visits = overlapped_cells(probes.withColumn("slot", _each_slot(span, length)), radius, side)
+    placed = in_cells(events.selectExpr("*", f"floor(second / {length}) AS slot"), side)
     answer = "1L AS matches", "second AS last_second", "event_id AS last_id"
     placed = placed.selectExpr(*cell, "x AS event_x", "y AS event_y", *answer)
     placed = measure(placed, unnamed=F.count_if(F.isnull("last_id")))
     sizes = placed.frame.groupBy(cell).count()
-    crowded = measure(sizes.where(F.col("count") > crowded_limit(events)).drop("count"))
+    crowded = measure(sizes.where(F.col("count") > limit).drop("count"))
 
     quiet = lookup_join(placed.frame, crowded, cell, "anti")
     if placed.statistics["unnamed"]:
@@ -65,6 +68,14 @@ def events_within(
         return pa.table([*columns, matches[found], *latest.take(last[found])], [*carried, *ANSWER])
 
     visitors, crowd = (lookup_join(part, crowded, cell, "semi") for part in (visits, placed.frame))
+    # Tiles multiply with the square of a crowd, so there a slot is cut into single windows.
+    visitors = (
+        visitors.withColumnRenamed("slot", "_long_slot")
+        .withColumn("slot", _each_slot(span, span))
+        .where(f"floor(slot / {SLOT_WINDOWS}) = _long_slot")
+        .drop("_long_slot")
+    )
+    crowd = crowd.withColumn("slot", F.floor(F.col("last_second") / span))
     rows = visitors.selectExpr("*", "true AS is_left").unionByName(
         _moments(crowd, cell).selectExpr("*", "false AS is_left"), allowMissingColumns=True
     )
@@ -72,6 +83,12 @@ def events_within(
     return joined.union(map_tiles(rows, cell, "draw", count, joined.schema.toNullable()))
 
 
+def _each_slot(span: int, length: int) -> Column:
+    """One row for each slot of `length` seconds that a probe's window overlaps."""
+    first, last = (F.floor((F.col("since") + shift) / length) for shift in (0, span - 1))
+    return F.explode(F.sequence(first, last))
+
+
 def _moments(placed: DataFrame, cell: list[str]) -> DataFrame:
     """One row for all events at the same point and second."""
     return placed.groupBy(*cell, "event_x", "event_y", "last_second").agg(

@@ -90,18 +90,42 @@ def test_series_broadcast_no_table_of_incidents(spark, crowded_data, stored_plan
     assert_matches_sql(series.toArrow(), neighbours.SERIES_SQL, crowded_data)
 
 
-def test_a_crowd_in_many_small_tiles_is_counted_exactly(shuffling_spark, crowded_data, monkeypatch):
+@pytest.mark.parametrize("windows", [1, 2])
+def test_a_crowd_in_many_small_tiles_is_counted_exactly(
+    shuffling_spark, crowded_data, monkeypatch, capsys, windows
+):
+    monkeypatch.setattr(event_counts, "SLOT_WINDOWS", windows)
     monkeypatch.setattr(event_counts, "TILE_ROWS", 40)
     monkeypatch.setattr(event_counts, "LEAF_EVENTS", 3)
     monkeypatch.setattr(event_counts, "crowded_limit", lambda _: 60)
-    result = neighbours.near_repeat_incidents(shuffling_spark, crowded_data).toArrow()
-    assert_matches_sql(result, neighbours.NEAR_REPEATS_SQL, crowded_data)
+    result = neighbours.near_repeat_incidents(shuffling_spark, crowded_data)
+    assert "FlatMapGroupsInArrow" in plan_of(result, capsys)
+    assert_matches_sql(result.toArrow(), neighbours.NEAR_REPEATS_SQL, crowded_data)
+
+
+def test_a_crowd_that_thins_out_is_counted_across_slots(spark, capsys):
+    # Every five hours across the start of 1970, where slot numbers change sign, then every 84.
+    hours = [*range(-1500, 1400, 5), *range(1400, 4500, 84)]
+    rows = [
+        (h, "THEFT", 0.0, 0.0, f"{datetime(1970, 1, 1) + timedelta(hours=h):%m/%d/%Y %I:%M:%S %p}")
+        for h in hours
+    ]
+    incidents = session_with(spark, {CROWDED_SETTING: "4"}).createDataFrame(rows, INCIDENT_COLUMNS)
+    result = near_repeats(incidents, radius=1 / 512, hours=168)
+    assert "FlatMapGroupsInArrow" in plan_of(result, capsys)
+    earlier = {h: [other for other in hours if 0 < h - other <= 168] for h in hours[1:]}
+    assert_same_rows(result, [(h, len(e), e[-1], 3600 * (h - e[-1])) for h, e in earlier.items()])
 
 
 def test_few_events_in_quiet_cells_are_shuffled_only_to_size_the_cells(spark):
     assert 0 < rows_shuffled_per_event(spark) < 1.5
 
 
+def test_a_probe_is_shuffled_to_under_two_cells_on_average(shuffling_spark):
+    # An event itself is shuffled twice: to size its cell, and to meet the probes.
+    assert 1 < rows_shuffled_per_event(shuffling_spark) - 2 < 2
+
+
 def test_near_repeats_of_null_repeated_and_simultaneous_rows(either_spark):
     def at(number, day, x=0.0, kind="THEFT"):
         return number, kind, x, 0.0, day and f"03/{day:02}/2021 01:00:00 PM"
