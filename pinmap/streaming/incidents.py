@@ -14,6 +14,7 @@ from pinmap.analysis.ranges import match_requests
 from pinmap.analysis.records import dated, incident_day, is_arrest
 from pinmap.analysis.zones import with_zip_code
 from pinmap.functions.columns import quoted
+from pinmap.functions.periods import period_start
 from pinmap.ml.classifier import ArrestClassifier
 from pinmap.ml.experiments import with_verdict
 from pinmap.ml.features import TEXTS
@@ -183,7 +184,7 @@ def _touches(days: list[int]) -> Column:
 def _merge_runs(table: KeyedTable, batch: DataFrame, version: int) -> None:
     days = _block_days(batch)
     if not table.next_version():
-        table.replace(_in_order_of_time(_joined_runs(days.frame)), version)
+        table.replace(_first_runs(days.frame), version)
         return
     stored = materialize(_runs_near(table.read(), days))
     runs = _joined_runs(stored.union(days.frame))
@@ -202,29 +203,50 @@ def _block_days(batch: DataFrame) -> Measured:
     return measure(days.drop("incident_day"), days=F.collect_set(_day_number("first_time")))
 
 
+def _first_runs(days: DataFrame) -> DataFrame:
+    """The runs of a new table, joined in the same shuffle that lays them out by month.
+
+    Only a run that touches the first or last day of a month can go on in another, so only those
+    are shuffled again.
+    """
+    months = days.withColumn("month", period_start("first_time", "month"))
+    runs = materialize(_joined_runs(months.repartitionByRange("month", "street_block"), "month"))
+    at_edge = F.expr("day(first_time) = 1 OR date(last_time) = last_day(last_time)")
+    crossing = _in_order_of_time(_joined_runs(runs.where(at_edge)))
+    return _sorted_with_days(runs.where(~at_edge)).union(crossing)
+
+
 def _in_order_of_time(runs: DataFrame) -> DataFrame:
+    return _sorted_with_days(runs.repartitionByRange("first_time", "street_block"))
+
+
+def _sorted_with_days(runs: DataFrame) -> DataFrame:
     days = {f"{end}_day": _day_number(f"{end}_time") for end in ("first", "last")}
-    ranged = runs.withColumns(days).repartitionByRange("first_time", "street_block")
-    return ranged.sortWithinPartitions("first_time")
+    return runs.sortWithinPartitions("first_time").withColumns(days)
 
 
 def _day_number(time: str) -> Column:
     return F.unix_date(F.col(time).cast("date"))
 
 
-def _joined_runs(runs: DataFrame) -> DataFrame:
-    """Merge a block's runs that overlap or follow each other within 24 hours."""
-    in_order = Window.partitionBy("street_block").orderBy("first_time")
-    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = F.col("first_time") - reached > F.expr(RUN_GAP)
-    return (
-        runs.withColumn("breaks", breaks)
-        .withColumn("run", F.count_if("breaks").over(in_order))
-        .groupBy("street_block", "run")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("incident_count").alias("incident_count"),
-        )
-        .drop("run")
+def _joined_runs(runs: DataFrame, *within: str) -> DataFrame:
+    """Merge a block's runs that overlap or follow each other within 24 hours.
+
+    Runs that differ in a column of `within` stay apart. A merged run is read off the running totals
+    at its last row and at the last row of the run before, so one sort is all that a task holds.
+    """
+    in_order = Window.partitionBy(*within, "street_block").orderBy("first_time")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        "earliest": F.min("first_time").over(so_far),
+        "reached": F.max("last_time").over(so_far),
+        "total": F.sum("incident_count").over(so_far),
+        "next_time": F.lead("first_time").over(in_order),
+    }
+    ends = runs.withColumns(running).where(f"next_time IS NULL OR next_time - reached > {RUN_GAP}")
+    return ends.select(
+        "street_block",
+        F.coalesce(F.lag("next_time").over(in_order), "earliest").alias("first_time"),
+        F.col("reached").alias("last_time"),
+        (F.col("total") - F.lag("total", default=0).over(in_order)).alias("incident_count"),
     )

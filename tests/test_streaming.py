@@ -30,6 +30,7 @@ from tests.support import (
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 CHANGE_COLUMNS = "change_id long, incident_id long, description string, updated_on timestamp_ntz"
+REPORT_COLUMNS = "incident_id long, street_block string, date_text string"
 
 
 def pieces_of(data_dir, name, folder):
@@ -54,6 +55,18 @@ def latest_after(spark, folder, changes):
     return KeyedTable(spark, output, incidents.INCIDENT_KEY).read()
 
 
+def runs_after(spark, folder, reports):
+    rows = [(*report, time and f"{time:%m/%d/%Y %I:%M:%S %p}") for *report, time in reports]
+    output = deliver_to(incidents.track_block_runs, spark, folder, rows, REPORT_COLUMNS)
+    return KeyedTable(spark, output, incidents.RUN_KEY).read().drop("first_day", "last_day")
+
+
+def scattered_reports(count=4000):
+    """Every five hours, on blocks that take turns."""
+    start = datetime(2020, 1, 1)
+    return [(n, f"block {n % 400}", start + timedelta(hours=5 * n)) for n in range(count)]
+
+
 def run_with_a_stop(start, files, folder):
     """Stop after the second batch is written but before Spark records that, then resume.
 
@@ -238,3 +251,35 @@ def test_a_small_batch_reads_only_the_runs_nearby(spark, tmp_path, monkeypatch,
     assert "GreaterThanOrEqual(last_day,18282)" in plan_of(read[0], capsys)
     burst = ("A", datetime(2020, 1, 21), datetime(2020, 1, 23), 3)
     assert_same_rows(incidents.read_bursts(spark, f"{tmp_path}/out"), [burst])
+
+
+def test_runs_are_joined_and_laid_out_by_time_in_one_shuffle(spark, tmp_path):
+    reports, before = scattered_reports(), shuffled(spark, "Records")
+    runs = runs_after(spark, tmp_path, reports)
+    assert 0 < shuffled(spark, "Records") - before < 4.5 * len(reports)
+    assert_same_rows(runs, [(block, time, time, 1) for _, block, time in reports])
+    files = list(tmp_path.glob("out/*.full/*.parquet"))
+    assert len(files) >= 8
+    for times in (pq.read_table(file)["first_time"].to_pylist() for file in files):
+        assert times == sorted(times) and times[-1] - times[0] < timedelta(days=200)
+
+
+def test_runs_cross_months_among_empty_repeated_and_null_deliveries(spark, tmp_path):
+    day, second = timedelta(days=1), timedelta(seconds=1)
+    start, march = datetime(2019, 12, 20), datetime(2020, 3, 1)
+    timed = [("long", start + n * day) for n in range(80)]
+    timed += [("", march - day), ("", march), ("late", march - second)]
+    timed += [("late", march + day - second), ("apart", march - day), ("apart", march + second)]
+    timed += [("tied", start), ("tied", start), ("tied", None), (None, start)]
+    reports = [(n, *report) for n, report in enumerate(timed)] + [(None, "tied", start)]
+    expected = [
+        ("long", start, start + 79 * day, 80),
+        ("", march - day, march, 2),
+        ("late", march - second, march + day - second, 2),
+        ("apart", march - day, march - day, 1),
+        ("apart", march + second, march + second, 1),
+        ("tied", start, start, 3),
+    ]
+    assert_same_rows(runs_after(spark, tmp_path / "at-once", reports * 2), expected)
+    assert runs_after(spark, tmp_path / "later", []).isEmpty()
+    assert_same_rows(runs_after(spark, tmp_path / "later", reports * 2), expected)
