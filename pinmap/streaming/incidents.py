@@ -19,7 +19,7 @@ from pinmap.ml.classifier import ArrestClassifier
 from pinmap.ml.experiments import with_verdict
 from pinmap.ml.features import TEXTS
 from pinmap.operators.diff import set_differences
-from pinmap.operators.joins import lookup_join
+from pinmap.operators.joins import HOT_KEY_SAMPLE, lookup_join, task_count
 from pinmap.operators.spatial_join import ZoneGrid
 from pinmap.sources.dataset import RAW_INCIDENT_COLUMNS, RAW_INCIDENT_TYPES, ZIP_KEY, read_zip_areas
 from pinmap.sources.delimited import file_lines, parse_lines, with_types
@@ -160,7 +160,7 @@ def read_bursts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _runs_near(stored: DataFrame, days: Measured) -> DataFrame:
-    """The stored runs that a batch, summed by `_block_days`, could extend or join."""
+    """The stored runs that a batch, as `_block_days` gives it, could extend or join."""
     reach = days.frame.groupBy("street_block").agg(
         F.expr(f"min(first_time) - {RUN_GAP} AS since"),
         F.expr(f"max(last_time) + {RUN_GAP} AS until"),
@@ -194,13 +194,34 @@ def _merge_runs(table: KeyedTable, batch: DataFrame, version: int) -> None:
 
 
 def _block_days(batch: DataFrame) -> Measured:
-    """A run for each block and day, which bounds even the busiest block by the calendar."""
-    days = batch.groupBy("street_block", incident_day()).agg(
-        F.min("incident_time").alias("first_time"),
-        F.max("incident_time").alias("last_time"),
-        F.count("*").alias("incident_count"),
+    """The batch as runs that each lie within one block and day.
+
+    A busy block gets a run per day, which bounds it by the calendar. Other blocks seldom have two
+    incidents in a day, so theirs are not shuffled to be summed: each is a run of its own.
+    """
+    reports = batch.select("street_block", "incident_time")
+    reports = measure(reports, days=F.collect_set(_day_number("incident_time")))
+    busy = _busy_blocks(reports)
+    is_busy = F.col("street_block").isin(busy)
+    single = reports.frame.where(~is_busy).selectExpr(
+        "street_block",
+        "incident_time AS first_time",
+        "incident_time AS last_time",
+        "1L AS incident_count",
     )
-    return measure(days.drop("incident_day"), days=F.collect_set(_day_number("first_time")))
+    days = reports.frame.where(is_busy).groupBy("street_block", incident_day())
+    days = days.agg(F.min("incident_time"), F.max("incident_time"), F.count("*"))
+    return reports.reshaped(single.union(days.drop("incident_day")) if busy else single)
+
+
+def _busy_blocks(reports: Measured) -> list[str]:
+    """Blocks that hold over a quarter of a task's fair share: at most about four per task.
+
+    A sample decides only how the work is divided; every report is counted.
+    """
+    limit = max(1, reports.rows * HOT_KEY_SAMPLE / (4 * task_count(reports.frame)))
+    counts = reports.frame.sample(HOT_KEY_SAMPLE, seed=0).groupBy("street_block").count()
+    return [block for block, _ in counts.where(F.col("count") > limit).collect()]
 
 
 def _first_runs(days: DataFrame) -> DataFrame:

@@ -256,7 +256,8 @@ def test_a_small_batch_reads_only_the_runs_nearby(spark, tmp_path, monkeypatch,
 def test_runs_are_joined_and_laid_out_by_time_in_one_shuffle(spark, tmp_path):
     reports, before = scattered_reports(), shuffled(spark, "Records")
     runs = runs_after(spark, tmp_path, reports)
-    assert 0 < shuffled(spark, "Records") - before < 4.5 * len(reports)
+    # Two shuffles before that one drop the copies.
+    assert 0 < shuffled(spark, "Records") - before < 3.5 * len(reports)
     assert_same_rows(runs, [(block, time, time, 1) for _, block, time in reports])
     files = list(tmp_path.glob("out/*.full/*.parquet"))
     assert len(files) >= 8
@@ -264,6 +265,19 @@ def test_runs_are_joined_and_laid_out_by_time_in_one_shuffle(spark, tmp_path):
         assert times == sorted(times) and times[-1] - times[0] < timedelta(days=200)
 
 
+def test_only_a_busy_block_is_summed_into_daily_runs(spark, tmp_path):
+    start, quiet = datetime(2020, 1, 31), scattered_reports()
+    busy = [(-1 - n, "busy", start + timedelta(minutes=2 * n)) for n in range(1000)]
+    columns = "incident_id long, street_block string, incident_time timestamp_ntz"
+    batch, before = spark.createDataFrame(quiet + busy, columns), shuffled(spark, "Records")
+    assert incidents._block_days(batch).frame.count() == len(quiet) + 2
+    assert shuffled(spark, "Records") - before < len(quiet) / 10
+    bursts = runs_after(spark, tmp_path, quiet + busy[::2]).where("incident_count > 1")
+    assert_same_rows(bursts, [("busy", start, busy[-2][2], 500)])
+    bursts = runs_after(spark, tmp_path, busy).where("incident_count > 1")
+    assert_same_rows(bursts, [("busy", start, busy[-1][2], 1000)])
+
+
 def test_runs_cross_months_among_empty_repeated_and_null_deliveries(spark, tmp_path):
     day, second = timedelta(days=1), timedelta(seconds=1)
     start, march = datetime(2019, 12, 20), datetime(2020, 3, 1)
